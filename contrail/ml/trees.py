@@ -1,0 +1,41 @@
+"""Decision trees as plain arrays, the form in which the speed model and the isolation forest are kept."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+
+# The threshold of a node that does not split: every point goes left.
+NO_SPLIT = np.inf
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Complete binary trees of one depth, a row of each array per tree.
+
+    Nodes are numbered level by level, so node i has the children 2i + 1 and 2i + 2. A point goes to the second if
+    its feature number ``split_features[i]`` is at least ``thresholds[i]``.
+    """
+
+    split_features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Iterable[tuple]) -> "Trees":
+        """Stack trees that are given as (split features, thresholds, leaves)."""
+        return cls(*map(np.array, zip(*trees, strict=True)))
+
+    def total(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the sum of the leaves that it reaches."""
+        count, width = points.shape
+        values, row_starts = points.ravel(), np.arange(count) * width
+        inner_nodes = self.thresholds.shape[1]
+        total = np.zeros(count)
+        for features, thresholds, leaves in zip(self.split_features, self.thresholds, self.leaves, strict=True):
+            node = np.zeros(count, dtype=np.intp)
+            for _ in range(inner_nodes.bit_length()):
+                goes_right = values.take(row_starts + features.take(node)) >= thresholds.take(node)
+                node = 2 * node + 1 + goes_right
+            total += leaves.take(node - inner_nodes)
+        return total
