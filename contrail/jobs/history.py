@@ -1,35 +1,85 @@
-"""The four tables that every report is made from, wherever they are kept."""
+"""The tables that reports and models are made from, whether they lie in a warehouse or in a capture."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import layers
 from contrail.operators.messages import enrich
-from contrail.schemas import COORDINATES
+from contrail.schemas import SCORES, SLICE_END
 from contrail.sources.capture import OBSERVATIONS, SEGMENTS
 from contrail.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class History:
-    """Enriched observations, segments, traffic per batch and country, and traffic per hour."""
-
-    observations: DataFrame
-    segments: DataFrame
-    countries: DataFrame
-    hours: DataFrame
-
-    @classmethod
-    def of_warehouse(cls, warehouse: Warehouse) -> "History":
-        """The stored layers."""
-        observations = warehouse.staging.read().withColumn("observation_id", F.xxhash64(*COORDINATES.names))
-        return cls(observations, warehouse.rollup.read(), warehouse.country.read(), warehouse.hourly.read())
-
-    @classmethod
-    def of_capture(cls, spark: SparkSession, capture: str) -> "History":
-        """A capture's tables. It holds no country or hourly figures, so these are derived batch by batch."""
-        observations = enrich(OBSERVATIONS.read(spark, capture))
-        countries, hours = layers.country_snapshot(observations), layers.hourly_batch_counts(observations)
-        return cls(observations, SEGMENTS.read(spark, capture), countries, hours)
+class StoredHistory:
+    """The warehouse's layers. Each is listed once, so all of a job's results see the same loads of it."""
+
+    warehouse: Warehouse
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """The enriched observations."""
+        return layers.with_observation_id(self.warehouse.staging.read())
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """The segments, for uses that need no model scores."""
+        return self.warehouse.rollup.read()
+
+    @cached_property
+    def scored_segments(self) -> DataFrame:
+        """The segments with the scores of the last training run; those that came after it have none.
+
+        Time is part of the join key, so a filter for recent rows prunes both tables.
+        """
+        key = [SLICE_END, "last_updated", "segment_id"]
+        scores = self.warehouse.scored_rollup.read().select(*key, *SCORES.names)
+        return self.segments.drop(*SCORES.names).join(scores, key, "left")
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        """Traffic per batch and country."""
+        return self.warehouse.country.read()
+
+    @cached_property
+    def hours(self) -> DataFrame:
+        """Traffic per event hour."""
+        return self.warehouse.hourly.read()
+
+
+@dataclass(frozen=True)
+class CapturedHistory:
+    """A capture's tables. It holds no country or hourly figures, so these are derived batch by batch."""
+
+    spark: SparkSession
+    capture: str
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """The enriched observations."""
+        return enrich(OBSERVATIONS.read(self.spark, self.capture))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """The segments."""
+        return SEGMENTS.read(self.spark, self.capture)
+
+    @property
+    def scored_segments(self) -> DataFrame:
+        """The segments again, since they were captured with their scores."""
+        return self.segments
+
+    @property
+    def countries(self) -> DataFrame:
+        """Traffic per batch and country."""
+        return layers.country_snapshot(self.observations)
+
+    @property
+    def hours(self) -> DataFrame:
+        """Traffic per batch and event hour."""
+        return layers.hourly_batch_counts(self.observations)
+
+
+History = StoredHistory | CapturedHistory

@@ -50,18 +50,18 @@ def refresh_dashboard(
     history: History, warehouse: Warehouse, now: datetime, country: str | None = None, hours: int = 24
 ) -> dict[str, DataFrame]:
     """The data of all eleven panels at the moment ``now``. ``country`` filters the map, ``hours`` spans the series."""
-    segments = history.segments
+    segments, scored = history.segments, history.scored_segments
     latest = traffic.recent_segments(segments, now)
     panels = {
         "summary_metrics": partial(traffic.summary_metrics, segments, now),
-        "flight_map": partial(maps.flight_map, segments, now, country),
+        "flight_map": partial(maps.flight_map, scored, now, country),
         "country_traffic": partial(traffic.busiest_countries, history.countries, now),
         "velocity_histogram": partial(distributions.segment_speed_histogram, latest),
         "altitude_share": partial(distributions.band_shares, latest, "segments"),
         "traffic_time_series": partial(traffic.time_series, history.hours, now, hours * HOUR),
         "heatmap_points": partial(maps.weighted_positions, segments, now),
-        "cluster_points": partial(maps.cluster_points, segments, now),
-        "anomaly_alerts": partial(alerts.alerts, segments, now),
+        "cluster_points": partial(maps.cluster_points, scored, now),
+        "anomaly_alerts": partial(alerts.alerts, scored, now),
         "region_summary": partial(traffic.region_summary, segments, now),
         "distinct_countries": partial(traffic.distinct_countries, segments, now),
     }

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.jobs.history import History
 from contrail.jobs.reports import store_report
 from contrail.ml import features, registry, scoring
 from contrail.ml.anomalies import AnomalyTrainer
@@ -70,18 +71,19 @@ def train_for_scoring(
 
 
 def train_and_publish(
-    segments: DataFrame, warehouse: Warehouse, store: ModelStore, now: datetime, trainers: Sequence[Trainer] = TRAINERS
+    history: History, warehouse: Warehouse, store: ModelStore, now: datetime, trainers: Sequence[Trainer] = TRAINERS
 ) -> DataFrame:
     """Train models on the last week's segments, register them, and return their rows of the registry.
 
-    If all three were trained, they also score the training rows, and the warehouse's rollup becomes ``segments``
-    with those scores written back.
+    If all three were trained, they also score the training rows, and all segments are stored with those scores
+    written back.
     """
-    rows = features.training_set(segments, now)
+    rows = features.training_set(history.segments, now)
     runs = train_for_scoring(trainers, rows, store)
     registered = _register(warehouse, list(runs.values()))
     if len(runs) == len(TRAINERS):
-        warehouse.rollup.replace(scoring.write_back(segments, scoring.score_segments(rows, store)))
+        scores = scoring.score_segments(rows, store)
+        warehouse.scored_rollup.replace(scoring.write_back(history.scored_segments, scores))
     return registered
 
 

@@ -21,6 +21,9 @@ POSITION = ("longitude", "latitude", "baro_altitude")
 # What orders messages that carry the same event time.
 MESSAGE_ORDER = ("kafka_partition", "kafka_offset")
 
+# An observation id holds its message's offset above this many bits of partition number.
+PARTITION_BITS = 16
+
 
 def raw_rows(observations: DataFrame) -> DataFrame:
     """Each message's non-null fields as JSON text, under an id that follows from its coordinates."""
@@ -39,6 +42,12 @@ def staging_rows(observations: DataFrame) -> DataFrame:
     return observations.withColumns(stamps).select(schemas.STAGING.names)
 
 
+def with_observation_id(staging: DataFrame) -> DataFrame:
+    """Add an id that is unique within a topic and grows with the offset, so it orders an aircraft's messages."""
+    offset_first = F.shiftleft("kafka_offset", PARTITION_BITS).bitwiseOR(F.col("kafka_partition"))
+    return staging.withColumn("observation_id", offset_first)
+
+
 def batch_bounds(observations: DataFrame, batch: str = "ingested_at") -> DataFrame:
     """The earliest and latest event time of each batch."""
     event_time = from_epoch(F.col("event_timestamp"))
@@ -54,14 +63,17 @@ def aircraft_rollup(observations: DataFrame, tie_breakers: Sequence[str], batch:
     segments = observations.groupBy(batch, F.col("ingested_at").alias("last_updated"), *SEGMENT_KEYS).agg(
         *_last_known(POSITION, tie_breakers), *_flight_measures()
     )
-    return look_up(segments, batch_bounds(observations, batch), batch).drop(batch)
+    return look_up(segments, batch_bounds(observations, batch), batch).drop("ingested_at")
 
 
-def unscored_segments(rollup: DataFrame, load_id: int) -> DataFrame:
-    """Rollup rows ready to be stored: with an id that a replay repeats, and no model scores yet."""
-    identity = F.to_json(F.struct(F.unix_micros("last_updated"), *SEGMENT_KEYS, *POSITION))
+def unscored_segments(rollup: DataFrame, origin: Column) -> DataFrame:
+    """Rollup rows ready to be stored: with an id that a replay repeats, and no model scores yet.
+
+    ``origin``, such as the number of a load, tells apart the rows of batches that share a write time.
+    """
+    identity = F.to_json(F.struct(F.unix_micros("last_updated"), *SEGMENT_KEYS))
     no_scores = {field.name: F.lit(None).cast(field.dataType) for field in schemas.SCORES}
-    return rollup.withColumns({"segment_id": F.xxhash64(identity, F.lit(load_id)), **no_scores})
+    return rollup.withColumns({"segment_id": F.xxhash64(identity, origin), **no_scores})
 
 
 def aircraft_state(observations: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:

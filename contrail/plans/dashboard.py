@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.functions.times import HOUR
 from contrail.jobs import reports
-from contrail.jobs.history import History
+from contrail.jobs.history import CapturedHistory
 from contrail.operators import alerts, distributions, maps, traffic
 from contrail.plans.inputs import new_warehouse
 from contrail.plans.warehouse import country_snapshot, hourly_batch_counts
@@ -118,11 +118,11 @@ def dashboard_refresh(
     spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME, country: str | None = None, hours: int = 24
 ) -> DataFrame:
     """Store all eleven panels, and return the rows and total of each."""
-    panels = reports.refresh_dashboard(History.of_capture(spark, capture), new_warehouse(spark), now, country, hours)
+    panels = reports.refresh_dashboard(CapturedHistory(spark, capture), new_warehouse(spark), now, country, hours)
     return reports.count_digest(panels, "panel")
 
 
 def visual_report(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Store the six views of the visual study, and return the rows and total of each."""
-    views = reports.build_visuals(History.of_capture(spark, capture), new_warehouse(spark), now)
+    views = reports.build_visuals(CapturedHistory(spark, capture), new_warehouse(spark), now)
     return reports.count_digest(views, "view_name")

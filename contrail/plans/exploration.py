@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.jobs import reports
-from contrail.jobs.history import History
+from contrail.jobs.history import CapturedHistory
 from contrail.operators import distributions, observations, profiling, traffic
 from contrail.operators.observations import CANDIDATE_FEATURES, EXPLORATION_SPAN, FEATURE_SPAN, MEASURES
 from contrail.plans.inputs import enriched_observations, latest_enriched, new_warehouse
@@ -49,7 +49,7 @@ def airborne_sample(spark: SparkSession, capture: str, now: datetime = CAPTURE_T
 
 def exploration_report(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Store the whole exploration study, and return its main figures."""
-    return reports.exploration_digest(reports.explore(History.of_capture(spark, capture), new_warehouse(spark), now))
+    return reports.exploration_digest(reports.explore(CapturedHistory(spark, capture), new_warehouse(spark), now))
 
 
 def speed_histogram(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
@@ -81,7 +81,7 @@ def feature_summary(spark: SparkSession, capture: str, now: datetime = CAPTURE_T
 
 def feature_table_build(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Store the whole feature study, and return each observation's features."""
-    table = reports.build_features(History.of_capture(spark, capture), new_warehouse(spark), now)["feature_table"]
+    table = reports.build_features(CapturedHistory(spark, capture), new_warehouse(spark), now)["feature_table"]
     engineered = [name for name in table.columns if name not in observations.FEATURE_INPUTS]
     return table.select("observation_id", "velocity_kmh", *engineered)
 

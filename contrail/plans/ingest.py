@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.jobs.loading import set_aside_invalid
+from contrail.jobs.loading import audit_messages
 from contrail.operators import messages, payloads, snapshots
 from contrail.plans.inputs import new_warehouse
 from contrail.schemas import COORDINATES, MESSAGE_FIELDS
@@ -43,9 +43,7 @@ def message_enrich(spark: SparkSession, capture: str) -> DataFrame:
 
 def message_validate(spark: SparkSession, capture: str) -> DataFrame:
     """Every message with the constraints that it breaks. The failing ones are also stored."""
-    validated = messages.validate(messages.parse(MESSAGES.read(spark, capture), list(messages.MAX_LENGTHS)))
-    set_aside_invalid(new_warehouse(spark), validated, load_id=0)
-    return validated.select(*COORDINATES.names, "icao24", "is_valid", "validation_note")
+    return audit_messages(new_warehouse(spark), MESSAGES.read(spark, capture))
 
 
 def batch_ingest_counts(spark: SparkSession, capture: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from contrail import schemas
 from contrail.jobs import training
+from contrail.jobs.history import CapturedHistory
 from contrail.jobs.training import TRAINERS, Run
 from contrail.ml import clusters, features, metrics, registry, scoring
 from contrail.ml.anomalies import AnomalyTrainer
@@ -101,7 +102,7 @@ def train_all_models(spark: SparkSession, capture: str, now: datetime = CAPTURE_
     """The whole training job on top of the past runs: fit, save, register, score and write back."""
     warehouse = new_warehouse(spark)
     registry.register(warehouse.model_runs, MODEL_RUNS.read(spark, capture))
-    registered = training.train_and_publish(SEGMENTS.read(spark, capture), warehouse, _new_store(spark), now)
+    registered = training.train_and_publish(CapturedHistory(spark, capture), warehouse, _new_store(spark), now)
     return registered.drop("run_id", "trained_at")
 
 

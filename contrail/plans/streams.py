@@ -10,7 +10,6 @@ from contrail.operators.traffic import headline_figures
 from contrail.plans.inputs import new_warehouse
 from contrail.session import new_work_folder
 from contrail.sources.capture import MESSAGES, OBSERVATIONS, SEGMENTS, SNAPSHOTS
-from contrail.sources.tables import REBUILT_LOAD
 from contrail.sources.topics import FolderTopic
 from contrail.streaming import ingest, publish, traffic
 
@@ -46,7 +45,7 @@ def feed_to_summary(spark: SparkSession, capture: str) -> DataFrame:
     staging = warehouse.staging.replace(layers.staging_rows(observations).withColumn("ingested_at", F.col("received_at")))
     polls = staging.withColumn("snapshot_id", messages.snapshot_of(F.col("event_id")))
     rollup = layers.aircraft_rollup(polls, layers.MESSAGE_ORDER, batch="snapshot_id")
-    segments = warehouse.rollup.replace(layers.unscored_segments(rollup, REBUILT_LOAD))
+    segments = warehouse.rollup.replace(layers.unscored_segments(rollup, F.col("snapshot_id")))
     periods = segments.withColumn("period_start", slot_start(F.col("last_updated"), 10 * MINUTE))
     return headline_figures(periods, "period_start")
 
@@ -81,7 +80,7 @@ def stream_hourly_counts(spark: SparkSession, capture: str) -> DataFrame:
     """The hourly table as the message stream leaves it."""
     warehouse = new_warehouse(spark)
     traffic.start_hourly_counts(MESSAGES.stream(spark, capture), warehouse, interval=None).awaitTermination()
-    return warehouse.hourly.read().select(schemas.HOURLY.names)
+    return warehouse.hourly_counts.read().select(schemas.HOURLY.names)
 
 
 def stream_country_snapshots(spark: SparkSession, capture: str) -> DataFrame:

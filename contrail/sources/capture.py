@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.sources.files import Folder
-from contrail.sources.topics import stream_files
+from contrail.sources.files import Folder, stream_files
 
 # The moment that queries on a capture take as "now" unless they are given another.
 CAPTURE_TIME = datetime(2025, 3, 10, 12, 20, tzinfo=UTC)

@@ -1,6 +1,23 @@
-"""The few file system calls that tables need, on whatever storage the session is set up for."""
+"""Folders of files, on whatever storage the session is set up for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from contrail.session import task_slots
+
+# A backlog of files is worked off in batches of this many bytes for each task slot of the cluster.
+BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet file, or a folder of them that may keep growing, oldest file first."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(spark))
+    # Spark streams folders and patterns but not single files, so such a name is given as a pattern.
+    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
 
 
 class Folder:
@@ -30,6 +47,10 @@ class Folder:
         """The bytes stored in and under the entry ``name``."""
         return self._storage.getContentSummary(self._entry(name)).getLength()
 
+    def remove(self, name: str) -> None:
+        """Remove the entry ``name`` with all that is under it. Only for what the caller has made itself."""
+        self._storage.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._locate(f"{self.path}/{name}")
 

@@ -2,7 +2,8 @@
 
 A table is a folder of numbered versions. Replacing it writes the next version and then marks it complete,
 so readers never see half a table, a failed job leaves the old one in force, and a job may read the table
-that it replaces. Earlier versions are left for the storage's retention rules. A table has one writer at a time.
+that it replaces. A table has one writer at a time. A long-running writer clears away the older ones of the versions
+that it wrote itself; what earlier runs left is never removed, and is for the storage's retention rules.
 """
 
 import re
@@ -16,10 +17,14 @@ from pyspark.sql.types import StructType
 from contrail.functions.times import DAY, slot_end
 from contrail.schemas import LOAD_ID, LONG, SLICE_END, struct
 from contrail.session import literal_table
-from contrail.sources.files import Folder
+from contrail.sources.files import Folder, stream_files
 
 COMPLETE_MARK = "_COMPLETE"
 VERSION_NAME = re.compile(r"v\d+")
+LOAD_MARKS = "_LOADED"
+
+# How many of its own versions a writer keeps, so that the readers of a recent one can finish.
+KEPT_VERSIONS = 20
 
 # The load that rows get when a whole table is rebuilt. Appended loads count from 0.
 REBUILT_LOAD = -1
@@ -38,6 +43,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        self._own_versions: list[str] = []
 
     def location(self) -> str | None:
         """The folder of the version in force, or None if nothing is stored."""
@@ -61,6 +67,9 @@ class Table:
         location = f"{self._folder.path}/{version}"
         rows.write.partitionBy(*self.partition_columns).parquet(location)
         self._folder.touch(f"{version}/{COMPLETE_MARK}")
+        self._own_versions.append(version)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._folder.remove(self._own_versions.pop(0))
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -115,10 +124,14 @@ class PartitionedTable(Table):
 
     def write_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in; other partitions stay."""
+        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._open().path, mode="overwrite")
+
+    def _open(self) -> Folder:
+        """The folder of the version in force, which is begun empty if there is none."""
         if not self.location():
             self._folder.touch(f"{self._next_version()}/{COMPLETE_MARK}")
-        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(), mode="overwrite")
+        return Folder(self.spark, self.location())
 
 
 @dataclass(frozen=True)
@@ -161,8 +174,15 @@ class LoadTable(SlicedTable):
     partition_columns = (SLICE_END, LOAD_ID)
 
     def append(self, rows: DataFrame, load_id: int) -> None:
-        """Add a load. Writing the same load again, as after a failure, takes the place of the first attempt."""
-        self.write_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        """Add a load, unless the table holds it already. What a broken attempt left of it is written anew."""
+        version, mark = self._open(), f"{LOAD_MARKS}/{load_id}"
+        if not version.holds(mark):
+            self.write_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
+            version.touch(mark)
+
+    def stream(self) -> DataFrame:
+        """Follow the version in force from its first load."""
+        return stream_files(self.spark, self._open().path, self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))

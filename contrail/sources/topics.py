@@ -6,17 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from contrail.schemas import MESSAGE
-from contrail.session import task_slots
+from contrail.sources.files import stream_files
 
 # The most messages that one batch takes from a broker, unless told otherwise.
 BROKER_BATCH_LIMIT = 5_000
 
-# A backlog of files is worked off in batches of this many bytes for each task slot of the cluster.
-BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
-
 # Delivery settings for publishing: acknowledged by all replicas, not doubled by retries, sent in compressed batches.
 DELIVERY_OPTIONS = {
     "kafka.acks": "all",
@@ -37,17 +33,6 @@ KAFKA_COLUMNS = {
 }
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or a folder of them that may keep growing, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(spark))
-    # Spark streams folders and patterns but not single files, so such a name is given as a pattern.
-    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
-
-
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Records of the Kafka connector as messages."""
     return records.select([F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])

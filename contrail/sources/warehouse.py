@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from contrail import schemas
 from contrail.functions.times import DAY
-from contrail.sources.tables import KeyedTable, LoadTable, Table
+from contrail.sources.tables import KeyedTable, LoadTable, SlicedTable, Table
 from contrail.sources.totals import PeriodTotals
 
 # The tables that the ingest job feeds.
@@ -16,9 +16,12 @@ LAYERS = ("raw", "staging", "rollup", "country", "hourly")
 
 # The tables that other jobs keep.
 SIDE_TABLES = (
+    "scored_rollup",
+    "database_rejects",
     "landing",
     "rejected",
     "aircraft",
+    "hourly_counts",
     "country_slots",
     "active_periods",
     "speed_predictions",
@@ -28,7 +31,7 @@ SIDE_TABLES = (
 
 
 class Warehouse:
-    """The tables under ``root``. Nothing is created until it is written.
+    """The tables under ``root``. Nothing is created until it is written, and each table is written by one job.
 
     Tables are partitioned into slices of ``slice_length``. Each batch reads the slices that it touches, so a busy
     feed is better served by an hour or less than by the default. Keep one length for the life of a warehouse.
@@ -38,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.slice_length = slice_length
+        self._report_tables: dict[str, Table] = {}
 
     @cached_property
     def raw(self) -> LoadTable:
@@ -51,7 +55,7 @@ class Warehouse:
 
     @cached_property
     def rollup(self) -> LoadTable:
-        """The segments, with their model scores once these are written back."""
+        """The segments as they were ingested, without model scores."""
         return self._loads("rollup", schemas.ROLLUP, "last_updated")
 
     @cached_property
@@ -64,6 +68,16 @@ class Warehouse:
         """Traffic per event hour, one row each."""
         return self._totals("hourly", "bucket", means=schemas.TRAFFIC_MEANS)
 
+    @cached_property
+    def scored_rollup(self) -> SlicedTable:
+        """The segments with scores written back. Being a table of its own, it lets training run beside ingestion."""
+        return SlicedTable(self.spark, f"{self.root}/scored_rollup", schemas.ROLLUP, "last_updated", self.slice_length)
+
+    @cached_property
+    def database_rejects(self) -> LoadTable:
+        """The messages that were not sent to a relational database, with the constraints that they break."""
+        return self._loads("database_rejects", schemas.REJECTED, "received_at")
+
     @cached_property
     def database_hourly(self) -> PeriodTotals:
         """Traffic per event hour of the messages that were sent to a relational database."""
@@ -75,15 +89,20 @@ class Warehouse:
         return self._loads("landing", schemas.MESSAGE, "received_at")
 
     @cached_property
-    def rejected(self) -> LoadTable:
-        """The messages that break a constraint, with the reasons."""
-        return self._loads("rejected", schemas.REJECTED, "received_at")
+    def rejected(self) -> Table:
+        """The messages that failed the last validation, with the reasons."""
+        return Table(self.spark, f"{self.root}/rejected", schemas.REJECTED)
 
     @cached_property
     def aircraft(self) -> KeyedTable:
         """The current state of each aircraft."""
         return KeyedTable(self.spark, f"{self.root}/aircraft", schemas.AIRCRAFT, "icao24")
 
+    @cached_property
+    def hourly_counts(self) -> PeriodTotals:
+        """The same figures as ``hourly``, kept by a job of their own."""
+        return self._totals("hourly_counts", "bucket", means=schemas.TRAFFIC_MEANS)
+
     @cached_property
     def country_slots(self) -> PeriodTotals:
         """Traffic per slot of receipt time and country, one row each however the slot was split into batches."""
@@ -112,7 +131,8 @@ class Warehouse:
 
     def report_table(self, report: str, name: str) -> Table:
         """One stored result of a report."""
-        return Table(self.spark, f"{self.root}/reports/{report}/{name}")
+        path = f"{self.root}/reports/{report}/{name}"
+        return self._report_tables.setdefault(path, Table(self.spark, path))
 
     def progress_folder(self, job: str) -> str:
         """Where a streaming job records its progress. It lies with the tables, since it numbers their loads."""

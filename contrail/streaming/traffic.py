@@ -21,9 +21,9 @@ REFRESH_INTERVAL = timedelta(seconds=30)
 def start_hourly_counts(
     messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = BATCH_INTERVAL
 ) -> StreamingQuery:
-    """Keep the hourly table current on its own, for a warehouse that the full ingest job does not feed."""
+    """Keep one row per event hour, for a site that wants the hourly figures without the whole ingest job."""
     hours = layers.with_event_hour(_readings(messages, "event_timestamp"))
-    return for_each_batch(hours, warehouse.hourly.append, warehouse.progress_folder("hourly"), interval)
+    return for_each_batch(hours, warehouse.hourly_counts.append, warehouse.progress_folder("hourly_counts"), interval)
 
 
 def start_country_slots(
