@@ -111,13 +111,14 @@ class Database:
 
     def _publish(self, statement, name: str, row_count: int) -> None:
         layer, table, incoming = LAYERS[name], self._table(name), self._table(f"{name}_incoming")
+        arrived = _single(statement, f"SELECT COUNT(*) FROM {incoming}")
+        if arrived != row_count:
+            raise IncompleteLoadError(f"{incoming} holds {arrived} rows, but {row_count} were sent.")
         if layer.has_unique_time:
             time = f'"{layer.time_column}"'
             statement.executeUpdate(f"DELETE FROM {table} WHERE {time} IN (SELECT {time} FROM {incoming})")
         columns = [f'CAST("{c}" AS {WIDE_TEXT})' if c in COLUMN_LENGTHS else f'"{c}"' for c in layer.schema.names]
-        moved = statement.executeLargeUpdate(f"INSERT INTO {table} SELECT {', '.join(columns)} FROM {incoming}")
-        if moved != row_count:
-            raise IncompleteLoadError(f"{incoming} holds {moved} rows, but {row_count} were sent.")
+        statement.execute(f"INSERT INTO {table} SELECT {', '.join(columns)} FROM {incoming}")
 
     def _table(self, name: str) -> str:
         return f"{self.prefix}_{name}"
@@ -146,7 +147,9 @@ def scratch_database(spark: SparkSession) -> Database:
     if not url:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-        url = f"jdbc:derby:{new_work_folder(spark, 'database').removeprefix('file:')};create=true"
+        folder = new_work_folder(spark, "database").removeprefix("file:")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+        url = f"jdbc:derby:{folder};create=true"
     return Database(spark, url, prefix=f"flights_{uuid.uuid4().hex[:8]}")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -33,6 +34,17 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("contrail-tests", settings)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
 
@@ -54,7 +66,10 @@ def table(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
 def deliver(folder: Path, schema: StructType, rows: list[dict]) -> None:
     """Add one Parquet file to ``folder``."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    # Streams ignore hidden files, so they never see this one half written.
+    pq.write_table(arrow_table(schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def message(offset: int, value: dict | bytes | None, received_at: datetime = NOW, partition: int = 0) -> dict:
