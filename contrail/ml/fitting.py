@@ -50,9 +50,12 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, features: Sequence[str]) -> np.n
     return np.column_stack([batch[name].to_numpy() for name in features])
 
 
-def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The squared distance from each point of ``first``, by row, to each of ``second``, by column."""
-    squares = (-2 * first) @ second.T
-    squares += np.einsum("ij,ij->i", first, first)[:, None]
-    squares += np.einsum("ij,ij->i", second, second)
-    return np.maximum(squares, 0, out=squares)
+def lift(points: np.ndarray) -> np.ndarray:
+    """Each point p as the column (p, 1, |p|²), in which squared distances, sums and counts are all linear."""
+    return np.vstack([points.T, np.ones(len(points)), np.einsum("ij,ij->i", points, points)]).copy(order="C")
+
+
+def squared_distances(targets: np.ndarray, lifted: np.ndarray) -> np.ndarray:
+    """The squared distance from each target, by row, to each lifted point, by column: -2tp + |t|² + |p|²."""
+    squares = np.column_stack([-2 * targets, np.square(targets).sum(axis=1), np.ones(len(targets))]) @ lifted
+    return np.abs(squares, out=squares)

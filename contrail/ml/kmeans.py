@@ -7,18 +7,21 @@ which leaves few steps to take over all the rows.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from contrail.ml.features import ROW_KEY
-from contrail.ml.fitting import as_matrix, squared_distances
+from contrail.ml.fitting import as_matrix, lift, squared_distances
 from contrail.ml.scaling import Scaling
 from contrail.operators.sampling import many_samples
+from contrail.schemas import DOUBLE, LONG, struct
 from contrail.session import cached, spread
 
 # The rows from which each start gets its first centres.
@@ -27,6 +30,16 @@ SEEDING_ROWS = 4_096
 # A start has settled when the squared distances that its centres would move add up to less than this.
 TOLERANCE = 1e-4
 
+PARTIAL_TALLY = struct(
+    start=LONG,
+    centre=LONG,
+    members=LONG,
+    sums=ArrayType(DOUBLE),
+    inertia=DOUBLE,
+    worst_cost=DOUBLE,
+    worst_point=ArrayType(DOUBLE),
+)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -39,27 +52,36 @@ class Clustering:
 
 @dataclass(frozen=True)
 class _Tally:
-    """For each centre of a start: its members' number, sum and squared distances, and the farthest of them."""
+    """How points fall to a start's centres: each centre's members and their sum, and the worst served point."""
 
     members: np.ndarray
     sums: np.ndarray
-    costs: np.ndarray
-    reaches: np.ndarray
-    farthest: np.ndarray
+    inertia: float
+    worst_cost: float
+    worst_point: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray, centres: np.ndarray) -> "_Tally":
-        distances = squared_distances(points, centres)
-        owner = distances.argmin(axis=1)
-        owned = owner == np.arange(len(centres))[:, None]
-        costs = owned * distances[np.arange(len(points)), owner]
-        return cls(owned.sum(axis=1), owned @ points, costs.sum(axis=1), costs.max(axis=1), points[costs.argmax(axis=1)])
+    def of(cls, lifted: np.ndarray, centres: np.ndarray) -> "_Tally":
+        distances = squared_distances(centres, lifted)
+        costs = distances.min(axis=0)
+        owned, unclaimed = distances == costs, np.ones(len(costs), dtype=bool)
+        for claims in owned:
+            claims &= unclaimed
+            unclaimed ^= claims
+        totals = owned.astype(float) @ lifted.T
+        return cls(totals[:, -2].astype(np.int64), totals[:, :-2], costs.sum(), costs.max(), lifted[:-2, costs.argmax()])
+
+    def __add__(self, other: "_Tally") -> "_Tally":
+        worse = max(self, other, key=lambda tally: tally.worst_cost)
+        return replace(
+            worse, members=self.members + other.members, sums=self.sums + other.sums, inertia=self.inertia + other.inertia
+        )
 
     def step(self, centres: np.ndarray) -> np.ndarray:
         """Move each centre to its members' mean, and one without members to the worst served point."""
         moved = np.where(self.members[:, None] > 0, self.sums / np.maximum(self.members, 1)[:, None], centres)
-        if self.members.min() == 0 and self.reaches.max() > TOLERANCE**2:
-            moved[self.members.argmin()] = self.farthest[self.reaches.argmax()]
+        if self.members.min() == 0 and self.worst_cost > TOLERANCE**2:
+            moved[self.members.argmin()] = self.worst_point
         return moved
 
 
@@ -86,7 +108,7 @@ def _seed_starts(
 
     def seed_start(key: tuple, drawn: pa.Table) -> pa.Table:
         start = key[0].as_py()
-        sample = as_matrix(drawn.sort_by("draw"), scaling.features)
+        sample = lift(as_matrix(drawn.sort_by("draw"), scaling.features))
         chance = np.random.default_rng([seed, start])
         centres = [_refine(sample, _spread_out(sample, k, chance), max_iterations).tolist() for k in sizes]
         return pa.table({"start": [start] * len(sizes), "centres": centres})
@@ -104,7 +126,7 @@ def _settle(points: DataFrame, features: Sequence[str], moving: list[np.ndarray]
         for centres, tally in zip(moving, _tally_all(points, features, moving), strict=True):
             moved = tally.step(centres)
             if _has_settled(centres, moved) or iteration == max_iterations:
-                settled.append(Clustering(centres, tally.members, float(tally.costs.sum())))
+                settled.append(Clustering(centres, tally.members, tally.inertia))
             else:
                 stepped.append(moved)
         if not (moving := stepped):
@@ -113,40 +135,47 @@ def _settle(points: DataFrame, features: Sequence[str], moving: list[np.ndarray]
 
 
 def _tally_all(points: DataFrame, features: Sequence[str], starts: list[np.ndarray]) -> list[_Tally]:
-    """One scan that tallies the points for all the starts. A task hands on one row per centre and batch."""
+    """One scan that tallies the points for all the starts. Each task hands on one row per centre."""
 
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
         for batch in batches:
-            block = as_matrix(batch, features)
-            tallies = [vars(_Tally.of(block, centres)) for centres in starts]
-            parts = {part: np.concatenate([tally[part] for tally in tallies]).tolist() for part in tallies[0]}
-            yield pa.record_batch({"centre": np.arange(len(parts["members"])), **parts})
+            lifted = lift(as_matrix(batch, features))
+            latest = [_Tally.of(lifted, centres) for centres in starts]
+            tallies = list(map(add, tallies, latest)) if tallies else latest
+        rows = [
+            (start, centre, tally.members[centre], tally.sums[centre], tally.inertia, tally.worst_cost, tally.worst_point)
+            for start, tally in enumerate(tallies)
+            for centre in range(len(tally.members))
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows, strict=True)), names=PARTIAL_TALLY.names)
 
-    schema = "centre long, members long, sums array<double>, costs double, reaches double, farthest array<double>"
     totals = (
         points.select(*features)
-        .mapInArrow(tally_batches, schema)
-        .groupBy("centre")
+        .mapInArrow(tally_partition, PARTIAL_TALLY)
+        .groupBy("start", "centre")
         .agg(
-            F.sum("members"),
-            F.array([F.sum(F.col("sums")[axis]) for axis in range(len(features))]),
-            F.sum("costs"),
-            F.max("reaches"),
-            F.max_by("farthest", "reaches"),
+            F.sum("members").alias("members"),
+            F.array([F.sum(F.col("sums")[axis]) for axis in range(len(features))]).alias("sums"),
+            F.struct(F.sum("inertia"), F.max("worst_cost"), F.max_by("worst_point", "worst_cost")).alias("overall"),
         )
     )
-    _, *parts = zip(*sorted(totals.collect()), strict=True)
-    ends = np.cumsum([len(centres) for centres in starts])[:-1]
-    return [_Tally(*own) for own in zip(*(np.split(np.array(part), ends) for part in parts), strict=True)]
+    by_start = (list(rows) for _, rows in groupby(sorted(totals.collect()), key=lambda row: row.start))
+    return [
+        _Tally(np.array([row.members for row in rows]), np.array([row.sums for row in rows]), *rows[0].overall)
+        for rows in by_start
+    ]
 
 
 def _spread_out(sample: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: each centre is the best of a few points drawn by squared distance from the earlier ones."""
-    centres = sample[[chance.integers(len(sample))]]
+    points = sample[:-2].T
+    centres = chance.choice(points, size=1)
     while len(centres) < k:
-        gaps = squared_distances(sample, centres).min(axis=1) + np.finfo(float).tiny
-        candidates = sample[chance.choice(len(sample), size=3, p=gaps / gaps.sum())]
-        remaining = np.minimum(gaps[:, None], squared_distances(sample, candidates)).sum(axis=0)
+        gaps = squared_distances(centres, sample).min(axis=0) + np.finfo(float).tiny
+        candidates = chance.choice(points, size=3, p=gaps / gaps.sum())
+        remaining = np.minimum(gaps, squared_distances(candidates, sample)).sum(axis=1)
         centres = np.vstack([centres, candidates[remaining.argmin()]])
     return centres
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from contrail.functions.features import or_zero, ratio
 from contrail.ml.features import ROW_KEY, SPEED_LABEL
-from contrail.ml.fitting import as_matrix, squared_distances
+from contrail.ml.fitting import as_matrix, lift, squared_distances
 from contrail.ml.scaling import Scaling
 from contrail.operators.filters import complete
 from contrail.operators.sampling import DEFAULT_SEED, sample
@@ -112,7 +112,7 @@ def silhouette(rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int
 
 def _distance_totals(points: DataFrame, probes: pa.Table, features: list[str]) -> DataFrame:
     """From each task, for each probe and cluster: the task's members and their summed distance to the probe."""
-    probe_points, probe_clusters = as_matrix(probes, features), probes["cluster_id"].to_numpy()
+    lifted_probes, probe_clusters = lift(as_matrix(probes, features)), probes["cluster_id"].to_numpy()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distances, members = defaultdict(float), Counter()
@@ -122,7 +122,7 @@ def _distance_totals(points: DataFrame, probes: pa.Table, features: list[str]) -
                 own = block[clusters == cluster]
                 members[cluster] += len(own)
                 for first in range(0, len(own), BLOCK_ROWS):
-                    squares = squared_distances(own[first : first + BLOCK_ROWS], probe_points)
+                    squares = squared_distances(own[first : first + BLOCK_ROWS], lifted_probes)
                     distances[cluster] += np.sqrt(squares, out=squares).sum(axis=0)
         for cluster, distance in distances.items():
             yield pa.record_batch(

@@ -23,10 +23,15 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
         """Measure ``features``, which have no nulls in ``rows``, in one scan."""
+        return cls(list(features), *rows.agg(*cls.measures(features)).first())
+
+    @staticmethod
+    def measures(features: Sequence[str]) -> list[Column]:
+        """The aggregates that give the means, deviations and row count, for use in a scan that does more."""
         means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in features]
         # Rounding can leave a constant with a tiny deviation, so constants are told by their extremes.
         deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in features]
-        return cls(list(features), *rows.agg(F.array(means), F.array(deviations), F.count("*")).first())
+        return [F.array(means), F.array(deviations), F.count(features[0])]
 
     def columns(self) -> list[Column]:
         """The standardised features, under their own names."""

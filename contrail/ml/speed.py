@@ -45,6 +45,18 @@ class Grid:
     scaling: Scaling
     cuts: list[np.ndarray]
 
+    @classmethod
+    def at_quantiles(cls, scaling: Scaling, quantiles: list[list[float]]) -> "Grid":
+        """Cut each feature at its quantiles, and right after any value that is several of them, within ``MAX_CELLS``."""
+        cuts = []
+        for standardised in scaling.standardise(np.transpose(quantiles)).T:
+            values, repeats = np.unique(standardised, return_counts=True)
+            cuts.append(np.union1d(values, np.nextafter(values[repeats > 1], np.inf)))
+        while math.prod(len(axis) + 1 for axis in cuts) > MAX_CELLS:
+            finest = max(range(len(cuts)), key=lambda axis: len(cuts[axis]))
+            cuts[finest] = cuts[finest][1::2]
+        return cls(scaling, cuts)
+
     @property
     def shape(self) -> tuple[int, ...]:
         """The number of bins of each feature."""
@@ -53,12 +65,13 @@ class Grid:
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``cell``, the number of a row's combination of bins; null if a feature is."""
         scaled = {f"scaled_{axis}": column for axis, column in enumerate(self.scaling.columns())}
+        splits = {name: [-math.inf, *cuts, math.inf] for name, cuts in zip(scaled, self.cuts, strict=True) if len(cuts)}
         located, cell = rows.withColumns(scaled), F.lit(0)
-        for name, cuts in zip(scaled, self.cuts, strict=True):
-            if len(cuts):
-                splits = [-math.inf, *cuts, math.inf]
-                located = Bucketizer(splits=splits, inputCol=name, outputCol=f"{name}_bin").transform(located)
-                cell = cell * (len(cuts) + 1) + F.col(f"{name}_bin").cast("long")
+        if splits:
+            bins = [f"{name}_bin" for name in splits]
+            located = Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), outputCols=bins).transform(located)
+            for name, edges in zip(bins, splits.values(), strict=True):
+                cell = cell * (len(edges) - 1) + F.col(name)
         return located.select(*rows.columns, F.when(all_present(scaled), cell).cast("long").alias("cell"))
 
     def corners(self) -> np.ndarray:
@@ -117,32 +130,20 @@ class SpeedTrainer:
     def fit(self, rows: DataFrame) -> Fit | None:
         """Fit the model. Neither the scaling, the bins nor the trees see a held-out row."""
         rows = self.split(rows)
-        row_count = rows.count()
+        seen = rows.select([F.when(~F.col("is_test"), F.col(name).cast("double")).alias(name) for name in self.features])
+        levels = F.lit(np.linspace(0, 1, self.max_bins + 1)[1:-1])
+        sketches = F.array([F.percentile_approx(name, levels, 16 * self.max_bins) for name in self.features])
+        row_count, quantiles, *measures = seen.agg(F.count("*"), sketches, *Scaling.measures(self.features)).first()
         if row_count < MIN_TRAINING_ROWS:
             return None
-        training = rows.where(~F.col("is_test"))
-        grid = self._choose_bins(training, Scaling.fit(training, self.features))
-        model = self._boost(grid, self._histogram(training, grid))
+        grid = Grid.at_quantiles(Scaling(list(self.features), *measures), quantiles)
+        model = self._boost(grid, self._histogram(rows.where(~F.col("is_test")), grid))
         return Fit(model, row_count, model.transform(rows))
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """MAE, RMSE and R² on the held-out rows."""
         return regression_report(fit.scored.where("is_test")).drop("pair_count").first().asDict()
 
-    def _choose_bins(self, training: DataFrame, scaling: Scaling) -> Grid:
-        """Cut at quantiles, and right after any value common enough to be several of them, within ``MAX_CELLS``."""
-        levels = np.linspace(0, 1, self.max_bins + 1)[1:-1].tolist()
-        accuracy = 16 * self.max_bins
-        scaled = training.select(scaling.columns())
-        cuts = []
-        for quantiles in scaled.agg(*[F.percentile_approx(name, levels, accuracy) for name in scaling.features]).first():
-            values, repeats = np.unique(quantiles, return_counts=True)
-            cuts.append(np.union1d(values, np.nextafter(values[repeats > 1], np.inf)))
-        while math.prod(len(axis) + 1 for axis in cuts) > MAX_CELLS:
-            finest = max(range(len(cuts)), key=lambda axis: len(cuts[axis]))
-            cuts[finest] = cuts[finest][1::2]
-        return Grid(scaling, cuts)
-
     def _histogram(self, training: DataFrame, grid: Grid) -> pa.Table:
         """The rows and the summed label of each bundle of each cell."""
         bundle = F.floor(BUNDLES * uniform("bundle", self.seed, ROW_KEY)).alias("bundle")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.functions.times import BATCH_INTERVAL, event_hour, from_epoch, slot_end
 from contrail.operators.joins import look_up
+from contrail.operators.ranking import order_key
 
 # Within a batch, a new segment begins whenever one of these changes.
 SEGMENT_KEYS = ("icao24", "callsign", "origin_country", "altitude_level", "flight_region")
@@ -61,7 +62,7 @@ def aircraft_rollup(observations: DataFrame, tie_breakers: Sequence[str], batch:
     for when several share a write time.
     """
     segments = observations.groupBy(batch, F.col("ingested_at").alias("last_updated"), *SEGMENT_KEYS).agg(
-        *_last_known(POSITION, tie_breakers), *_flight_measures()
+        *_last_known(observations, POSITION, tie_breakers), *_flight_measures()
     )
     return look_up(segments, batch_bounds(observations, batch), batch).drop("ingested_at")
 
@@ -80,7 +81,7 @@ def aircraft_state(observations: DataFrame, tie_breakers: Sequence[str]) -> Data
     """One row per aircraft: what was last known of it and its measures so far. Works on a stream too."""
     event_time = from_epoch(F.col("event_timestamp"))
     return observations.groupBy("icao24").agg(
-        *_last_known(("callsign", "origin_country", *POSITION), tie_breakers),
+        *_last_known(observations, ("callsign", "origin_country", *POSITION), tie_breakers),
         *_flight_measures(),
         F.min(event_time).alias("first_seen"),
         F.max(event_time).alias("last_seen"),
@@ -108,9 +109,9 @@ def _traffic_by(observations: DataFrame, *keys: str) -> DataFrame:
     return observations.groupBy(*keys).agg(F.count_distinct("icao24").alias("flight_count"), *means)
 
 
-def _last_known(names: Sequence[str], tie_breakers: Sequence[str]) -> list[Column]:
+def _last_known(observations: DataFrame, names: Sequence[str], tie_breakers: Sequence[str]) -> list[Column]:
     """For each column on its own, the non-null value with the latest event time. Undated rows come first."""
-    order = F.struct("event_timestamp", *tie_breakers)
+    order = order_key(observations, ["event_timestamp", *tie_breakers])
     return [F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in names]
 
 

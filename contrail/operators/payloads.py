@@ -3,12 +3,24 @@
 Both operators read a ``payload`` column, which the raw table has and ``with_payload`` adds to messages.
 """
 
+import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.parsing import as_flag, as_integer, as_number, computed_once, json_variant, utf8_text
+from contrail.functions.parsing import (
+    as_flag,
+    as_integer,
+    as_number,
+    computed_once,
+    json_object,
+    json_variant,
+    utf8_text,
+)
+from contrail.schemas import STRING, struct
 
 READERS = {"string": lambda token: token, "double": as_number, "bigint": as_integer, "boolean": as_flag}
 
@@ -26,7 +38,7 @@ def search(
     ``wildcards`` are LIKE patterns for the whole text; ``expressions`` are regular and may match anywhere.
     """
     payload = F.col("payload")
-    hits = [F.when(payload.like(pattern), name) for name, pattern in (wildcards or {}).items()]
+    hits = [F.when(_fits_wildcards(payload, pattern), name) for name, pattern in (wildcards or {}).items()]
     hits += [F.when(payload.rlike(pattern), name) for name, pattern in (expressions or {}).items()]
     if not hits:
         raise ValueError("Give at least one wildcard pattern or regular expression.")
@@ -34,9 +46,27 @@ def search(
 
 
 def extract(rows: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add a column for each of ``fields``, given as ``name: (path, type)``, such as ``("$.relay.squawk", "string")``."""
-    parsed = rows.select("*", computed_once(json_variant(F.col("payload"))).alias("document"))
-    columns = {
-        name: READERS[kind](F.try_variant_get("document", path, "string")) for name, (path, kind) in fields.items()
-    }
-    return parsed.withColumns(columns).drop("document")
+    """Add a column for each of ``fields``, which are ``name: (path, type)`` like ``("$.relay.squawk", "string")``.
+
+    The fast typed parser picks out the top-level members. Only a row that has a member into which some path leads
+    is also parsed in full.
+    """
+    roots = {path: re.match(r"\$\.(\w+)", path) for path, _ in fields.values()}
+    if not all(roots.values()):
+        raise ValueError("Each path must begin with a top-level member, like $.relay.")
+    members = struct(**{root[1]: STRING for root in roots.values()})
+    tokens = {path: F.col("members")[root[1]] for path, root in roots.items()}
+    nested = [path for path, root in roots.items() if path != root[0]]
+    has_nested = reduce(or_, (tokens[path].isNotNull() for path in nested), F.lit(False))
+    tokens |= {path: F.try_variant_get("document", path, "string") for path in nested}
+    return (
+        rows.select("*", computed_once(json_object(F.col("payload"), members)).alias("members"))
+        .withColumn("document", F.when(has_nested, json_variant(F.col("payload"))))
+        .withColumns({name: READERS[kind](tokens[path]) for name, (path, kind) in fields.items()})
+        .drop("members", "document")
+    )
+
+
+def _fits_wildcards(text: Column, pattern: str) -> Column:
+    """LIKE, after a plain search for the pattern's longest literal has ruled out most rows."""
+    return text.contains(max(re.split(r"[%_\\]", pattern), key=len)) & text.like(pattern)

@@ -95,13 +95,16 @@ def _narrow(rows: DataFrame, searches: Searches, small_range: int) -> Searches:
 
 def _buckets(rows: DataFrame, ranges: Sequence[Extent], small_range: int) -> DataFrame:
     """The number and the extremes of the values in each bucket of each range."""
-    members = [(F.col(extent.column), F.col(extent.column).between(extent.low, extent.high)) for extent in ranges]
+    columns = sorted({extent.column for extent in ranges})
+    value, choice = F.col("value"), F
+    for number, extent in enumerate(ranges):
+        is_its_column = F.col("column") == columns.index(extent.column)
+        choice = choice.when(is_its_column & value.between(extent.low, extent.high), number)
     values = (
-        rows.where(reduce(or_, (is_inside for _, is_inside in members)))
-        .select(F.posexplode(F.array([F.when(is_inside, v.cast("double")) for v, is_inside in members])).alias("range", "value"))
-        .where(F.col("value").isNotNull())
+        rows.select(F.posexplode(F.array([F.col(name).cast("double") for name in columns])).alias("column", "value"))
+        .withColumn("range", choice)
+        .where(F.col("range").isNotNull())
     )
-    value = F.col("value")
     _, size, low, high = (F.lit(list(part))[F.col("range")] for part in zip(*ranges, strict=True))
     # The two ends get buckets of their own, so a range shrinks however its values are spread.
     bucket = (

@@ -1,8 +1,9 @@
-"""Numbering rows by an order, without sorting a whole table or a whole group in one task.
+"""Ordering and numbering rows, without sorting a whole table or a whole group in one task.
 
-Each function adds ``place``, counted from 1. The order must leave no ties.
+Rows are numbered in ``place``, from 1. The order must leave no ties.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,24 @@ from contrail.session import materialize, task_slots
 POSITION_BITS = 33
 
 
+def order_key(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """One value that orders ``rows`` like the integer ``columns`` in turn, nulls first.
+
+    That is a struct in general, but an aggregate such as ``max_by`` has to sort its input to keep a struct. So if
+    the columns' ranges fit into one 64-bit number together, they are packed into one, which can be hashed.
+    """
+    if rows.isStreaming:
+        return F.struct(*columns)
+    spans = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
+    widths = [(high or 0) - (low or 0) + 2 for low, high in spans]
+    if math.prod(widths) >= 2**63:
+        return F.struct(*columns)
+    key = F.lit(0).cast("long")
+    for name, (low, _), width in zip(columns, spans, widths, strict=True):
+        key = key * width + F.coalesce(F.col(name).cast("long") - (low or 0) + 1, F.lit(0))
+    return key
+
+
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows. Each task keeps only its own first rows, and only the winners are numbered."""
     return rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
