@@ -3,9 +3,12 @@
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 from pathlib import Path
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +32,13 @@ TRAINERS = {trainer.name: trainer for trainer in training.TRAINERS}
 
 
 def topic(text: str) -> Topic:
-    """``kafka://<servers>/<name>`` as a broker's topic, and anything else as a folder."""
-    if not text.startswith("kafka://"):
-        return FolderTopic(text)
-    servers, name = text.removeprefix("kafka://").split("/")
-    return KafkaTopic(servers, name)
+    """``kafka://<servers>/<name>[?<connector options>]`` or ``<folder>[?file_messages=<number>]``."""
+    address, _, query = text.partition("?")
+    options = dict(parse_qsl(query))
+    if not address.startswith("kafka://"):
+        return FolderTopic(address, **{name: int(value) for name, value in options.items()})
+    servers, name = address.removeprefix("kafka://").split("/")
+    return KafkaTopic(servers, name, options)
 
 
 def moment(text: str) -> datetime:
@@ -49,6 +54,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+CONNECTION_OPTIONS = {
+    "--prefix": {"default": "flights", "help": "start of the database's table names (default: flights)"},
+    "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
+}
+
 # The options, in the groups by which jobs ask for them.
 OPTIONS = {
     "warehouse": {
@@ -60,22 +70,23 @@ OPTIONS = {
         "--interval": {"type": seconds, "default": BATCH_INTERVAL, "help": "seconds between batches (default: 15)"},
         "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     },
-    "limit": {"--batch-limit": {"type": int, "help": "most messages (broker; default: 5000) or files in a batch"}},
-    "history": {"--capture": {"help": "read this capture and not the warehouse's own tables"}},
+    "limit": {"--batch-limit": {"type": int, "help": "most messages in a batch (default: 5000 for a broker or tail)"}},
+    "history": {
+        "--capture": {"help": "read this capture and not the warehouse's layers"},
+        "--url": {"help": "read the layers of the database at this JDBC address and not the warehouse's"},
+        **CONNECTION_OPTIONS,
+    },
     "now": {"--now": {"type": moment, "help": "the moment to look back from (default: the clock)"}},
     "models": {"--models": {"required": True, "help": "folder of the model store"}},
     "publisher": {
         "--snapshots": {"required": True, "help": "folder in which feed snapshots are landed"},
         "--progress": {"required": True, "help": "folder in which the job records its progress"},
     },
-    "database": {
-        "--url": {"required": True, "help": "JDBC address"},
-        "--prefix": {"default": "flights", "help": "start of the table names (default: flights)"},
-        "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
-    },
+    "database": {"--url": {"required": True, "help": "JDBC address"}, **CONNECTION_OPTIONS},
     "panels": {
         "--country": {"help": "show only this country on the map"},
         "--hours": {"type": int, "default": 24, "help": "span of the time series (default: 24)"},
+        "--every": {"type": seconds, "help": "refresh at this interval in seconds until stopped (default: once)"},
     },
     "choice": {"--model": {"choices": [*TRAINERS, "all"], "default": "all", "help": "what to train (default: all)"}},
     "requests": {"--requests": {"required": True, "help": "Parquet table of requests"}},
@@ -107,6 +118,11 @@ class Jobs:
         self.spark = spark
         self.options = options
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The warehouse that the options name."""
+        return Warehouse(self.spark, self.options.warehouse, self.options.slice)
+
     @job("publisher", "topic", "pace")
     def publish(self) -> None:
         """Turn landed feed snapshots into messages."""
@@ -122,9 +138,14 @@ class Jobs:
     @job("topic", "database", "warehouse", "pace", "limit")
     def database(self) -> None:
         """Feed the same five tables in a relational database."""
-        properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
-        database = Database(self.spark, self.options.url, self.options.prefix, properties)
-        self._follow(ingest.start_database_load, self._messages(), database=database)
+        self._follow(ingest.start_database_load, self._messages(), database=self._database())
+
+    @job("topic", "warehouse", "pace", "limit")
+    def tail(self) -> DataFrame:
+        """Store the observations that arrive from now on, without loading the topic's backlog."""
+        limit = self.options.batch_limit
+        ingest.start_tail(self.options.topic, self.warehouse, limit, self._interval()).awaitTermination()
+        return loading.tail_audit(self.warehouse)
 
     @job("topic", "warehouse", "pace", "limit")
     def land(self) -> None:
@@ -149,7 +170,7 @@ class Jobs:
     @job("warehouse", "pace")
     def active(self) -> None:
         """Follow the rollup and keep the active aircraft at every 30 seconds."""
-        self._follow(traffic.start_active_periods, self._warehouse().rollup.stream())
+        self._follow(traffic.start_active_periods, self.warehouse.rollup.stream())
 
     @job("topic", "warehouse", "models", "pace", "limit")
     def predict_speeds(self) -> None:
@@ -159,63 +180,68 @@ class Jobs:
     @job("warehouse", "models", "pace")
     def flag_anomalies(self) -> None:
         """Follow the rollup and score each new segment with the anomaly detector."""
-        self._follow(scoring.start_anomaly_flags, self._warehouse().rollup.stream(), store=self._store())
+        self._follow(scoring.start_anomaly_flags, self.warehouse.rollup.stream(), store=self._store())
 
     @job("topic", "warehouse")
     def backfill(self) -> DataFrame:
         """Rebuild the five tables from all retained messages."""
-        loading.backfill(self._warehouse(), self.options.topic.read(self.spark))
+        loading.backfill(self.warehouse, self.options.topic.read(self.spark))
         return self.counts()
 
     @job("warehouse")
     def counts(self) -> DataFrame:
         """Count the rows of the five tables."""
-        return loading.layer_counts(self._warehouse())
+        return loading.layer_counts(self.warehouse)
 
     @job("topic", "warehouse")
     def validate(self) -> DataFrame:
         """Check all retained messages against the constraints, and set the failing ones aside."""
-        verdicts = loading.audit_messages(self._warehouse(), self.options.topic.read(self.spark))
+        verdicts = loading.audit_messages(self.warehouse, self.options.topic.read(self.spark))
         return verdicts.groupBy("is_valid", "validation_note").count()
 
     @job("warehouse", "history", "now", "panels")
     def dashboard(self) -> DataFrame:
         """Store the data of all dashboard panels."""
-        country, hours = self.options.country, self.options.hours
-        panels = reports.refresh_dashboard(self._history(), self._warehouse(), self._now(), country, hours)
-        return reports.count_digest(panels, "panel")
+        country, hours, every = self.options.country, self.options.hours, self.options.every
+        while True:
+            started = time.monotonic()
+            panels = reports.refresh_dashboard(self._history(), self.warehouse, self._now(), country, hours)
+            if not every:
+                return reports.count_digest(panels, "panel")
+            time.sleep(max(0.0, started + every.total_seconds() - time.monotonic()))
 
     @job("warehouse", "history", "now")
     def explore(self) -> DataFrame:
         """Store the exploration study of the last hour."""
-        return reports.exploration_digest(reports.explore(self._history(), self._warehouse(), self._now()))
+        return reports.exploration_digest(reports.explore(self._history(), self.warehouse, self._now()))
 
     @job("warehouse", "history", "now")
     def features(self) -> DataFrame:
         """Store the feature study of the last two hours."""
-        return reports.build_features(self._history(), self._warehouse(), self._now())["feature_summary"]
+        return reports.build_features(self._history(), self.warehouse, self._now())["feature_summary"]
 
     @job("warehouse", "history", "now")
     def visuals(self) -> DataFrame:
         """Store the views of the visual study."""
-        return reports.count_digest(reports.build_visuals(self._history(), self._warehouse(), self._now()), "view_name")
+        return reports.count_digest(reports.build_visuals(self._history(), self.warehouse, self._now()), "view_name")
 
     @job("warehouse", "history", "now", "models", "choice")
     def train(self) -> DataFrame:
         """Train and register one model, or all three and write their scores back."""
         chosen = [trainer for name, trainer in TRAINERS.items() if self.options.model in (name, "all")]
-        return training.train_and_publish(self._history(), self._warehouse(), self._store(), self._now(), chosen)
+        return training.train_and_publish(self._history(), self.warehouse, self._store(), self._now(), chosen)
 
     @job("warehouse", "history", "models")
     def study(self) -> DataFrame:
         """Store the modelling study. Its models go to the store's subfolder 'study'."""
         store = ModelStore(self.spark, f"{self.options.models}/study")
-        return training.run_study(self._history().segments, self._warehouse(), store)["metrics"]
+        return training.run_study(self._history().segments(), self.warehouse, store)["metrics"]
 
     @job("warehouse", "history")
     def elbow(self) -> DataFrame:
         """Store the cost of clustering the segments into two to nine patterns."""
-        return self._warehouse().report_table("modelling", "elbow_curve").replace(elbow_curve(self._history().segments))
+        curve = elbow_curve(self._history().segments())
+        return self.warehouse.report_table("modelling", "elbow_curve").replace(curve)
 
     @job("models")
     def models(self) -> DataFrame:
@@ -226,22 +252,22 @@ class Jobs:
     def predict(self) -> DataFrame:
         """Store the answers to a table of speed prediction requests."""
         requests = self.spark.read.schema(schemas.PREDICT_REQUEST).parquet(self.options.requests)
-        answers = self._warehouse().report_table("requests", "answers").replace(answer_requests(requests, self._store()))
-        return answers.groupBy("status").count()
+        answers = answer_requests(requests, self._store())
+        return self.warehouse.report_table("requests", "answers").replace(answers).groupBy("status").count()
 
-    @job("warehouse", "query")
+    @job("warehouse", "history", "query")
     def sql(self) -> DataFrame:
-        """Run a query on the warehouse's tables."""
-        return adhoc.run_query(self.spark, self._warehouse().read_tables(), self.options.text, self.options.parameters)
+        """Run a query on the tables, which it addresses by name."""
+        return adhoc.run_query(self.spark, self._history().tables(), self.options.text, self.options.parameters)
 
     @job("warehouse", "patterns")
     def search(self) -> DataFrame:
         """Search the text of the raw table."""
         wildcards, expressions = ({text: text for text in given} for given in (self.options.like, self.options.regex))
-        return payloads.search(self._warehouse().raw.read().select(schemas.RAW.names), wildcards, expressions)
+        return payloads.search(self.warehouse.raw.read().select(schemas.RAW.names), wildcards, expressions)
 
     def _follow(self, start: Callable, stream: DataFrame, **arguments) -> None:
-        start(stream, warehouse=self._warehouse(), interval=self._interval(), **arguments).awaitTermination()
+        start(stream, warehouse=self.warehouse, interval=self._interval(), **arguments).awaitTermination()
 
     def _interval(self) -> timedelta | None:
         return None if self.options.once else self.options.interval
@@ -252,12 +278,15 @@ class Jobs:
     def _observations(self) -> DataFrame:
         return with_observation_id(loading.to_staging(self._messages()))
 
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.slice)
+    def _database(self) -> Database | None:
+        if not self.options.url:
+            return None
+        properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
+        return Database(self.spark, self.options.url, self.options.prefix, properties)
 
     def _history(self) -> History:
         capture = self.options.capture
-        return CapturedHistory(self.spark, capture) if capture else StoredHistory(self._warehouse())
+        return CapturedHistory(self.spark, capture) if capture else StoredHistory(self.warehouse, self._database())
 
     def _store(self) -> ModelStore:
         return ModelStore(self.spark, self.options.models)

@@ -11,8 +11,6 @@ from contrail.functions.flight import first_label
 SPEED_CLASSES = ("slow", "medium", "fast", "very_fast", "supersonic")
 SPEED_CLASS_EDGES = (0, 150, 350, 600, 900, 1_500)
 
-STATUSES = GROUND, AIRBORNE, UNKNOWN_STATUS = ("Ground", "Airborne", "Unknown")
-
 
 def or_zero(value: Column) -> Column:
     """``value``, with 0 in place of null."""
@@ -52,10 +50,14 @@ def heading_radians(true_track: Column) -> Column:
 
 def ground_status(on_ground: Column) -> Column:
     """The three-valued ground flag as a label."""
-    return first_label({GROUND: on_ground, AIRBORNE: ~on_ground}, UNKNOWN_STATUS)
+    return first_label({"Ground": on_ground, "Airborne": ~on_ground}, "Unknown")
+
+
+def clip(value: Column, low: float, high: float) -> Column:
+    """``value``, moved to the nearer bound if it lies beyond one. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def rescale(value: Column, low: Column, high: Column) -> Column:
     """Map ``low`` to 0 and ``high`` to 1, clipping what lies beyond. Equal bounds give 0."""
-    share = ratio(value - low, high - low)
-    return F.when(value.isNotNull(), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    return F.when(value.isNotNull(), clip(ratio(value - low, high - low), 0.0, 1.0))

@@ -24,8 +24,9 @@ REGION_BOXES = {
 
 def first_label(conditions: dict[str, Column], default: str | None = None) -> Column:
     """The first label whose condition holds, or else ``default``."""
-    choice = F
-    for label, condition in conditions.items():
+    (label, condition), *others = conditions.items()
+    choice = F.when(condition, label)
+    for label, condition in others:
         choice = choice.when(condition, label)
     return choice.otherwise(default)
 

@@ -1,52 +1,58 @@
-"""The tables that reports and models are made from, whether they lie in a warehouse or in a capture."""
+"""The tables that reports and models are made from, whether they lie in a warehouse, a database or a capture.
+
+Each is read whole or from a moment ``since``. A job reads a table once and derives all its results from that, so
+that they all see the same loads.
+"""
 
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import layers
+from contrail.operators.filters import not_before
 from contrail.operators.messages import enrich
-from contrail.schemas import SCORES, SLICE_END
-from contrail.sources.capture import OBSERVATIONS, SEGMENTS
-from contrail.sources.warehouse import Warehouse
+from contrail.schemas import SCORES
+from contrail.sources.capture import OBSERVATIONS, SEGMENTS, read_capture
+from contrail.sources.database import Database
+from contrail.sources.warehouse import LAYERS, SIDE_TABLES, Warehouse
 
 
 @dataclass(frozen=True)
 class StoredHistory:
-    """The warehouse's layers. Each is listed once, so all of a job's results see the same loads of it."""
+    """The layers of the warehouse, or those of ``database`` if one is given. Scores are always the warehouse's."""
 
     warehouse: Warehouse
+    database: Database | None = None
 
-    @cached_property
-    def observations(self) -> DataFrame:
+    def observations(self, since: datetime | None = None) -> DataFrame:
         """The enriched observations."""
-        return layers.with_observation_id(self.warehouse.staging.read())
+        return layers.with_observation_id(self._layer("staging", since))
 
-    @cached_property
-    def segments(self) -> DataFrame:
+    def segments(self, since: datetime | None = None) -> DataFrame:
         """The segments, for uses that need no model scores."""
-        return self.warehouse.rollup.read()
-
-    @cached_property
-    def scored_segments(self) -> DataFrame:
-        """The segments with the scores of the last training run; those that came after it have none.
+        return self._layer("rollup", since)
 
-        Time is part of the join key, so a filter for recent rows prunes both tables.
-        """
-        key = [SLICE_END, "last_updated", "segment_id"]
-        scores = self.warehouse.scored_rollup.read().select(*key, *SCORES.names)
-        return self.segments.drop(*SCORES.names).join(scores, key, "left")
+    def with_scores(self, segments: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The segments with the scores of the last training run; those that came after it have none."""
+        key = ["last_updated", "segment_id"]
+        scores = self.warehouse.scored_rollup.read(since).select(*key, *SCORES.names)
+        return segments.drop(*SCORES.names).join(scores, key, "left")
 
-    @cached_property
-    def countries(self) -> DataFrame:
+    def countries(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and country."""
-        return self.warehouse.country.read()
+        return self._layer("country", since)
 
-    @cached_property
-    def hours(self) -> DataFrame:
+    def hours(self, since: datetime | None = None) -> DataFrame:
         """Traffic per event hour."""
-        return self.warehouse.hourly.read()
+        return self._layer("hourly", since)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name, for ad-hoc queries."""
+        return self.warehouse.read_tables(SIDE_TABLES) | {name: self._layer(name, None) for name in LAYERS}
+
+    def _layer(self, name: str, since: datetime | None) -> DataFrame:
+        return self.database.read(name, since) if self.database else self.warehouse.table(name).read(since)
 
 
 @dataclass(frozen=True)
@@ -56,30 +62,29 @@ class CapturedHistory:
     spark: SparkSession
     capture: str
 
-    @cached_property
-    def observations(self) -> DataFrame:
+    def observations(self, since: datetime | None = None) -> DataFrame:
         """The enriched observations."""
-        return enrich(OBSERVATIONS.read(self.spark, self.capture))
+        return enrich(not_before(OBSERVATIONS.read(self.spark, self.capture), "ingested_at", since))
 
-    @cached_property
-    def segments(self) -> DataFrame:
+    def segments(self, since: datetime | None = None) -> DataFrame:
         """The segments."""
-        return SEGMENTS.read(self.spark, self.capture)
+        return not_before(SEGMENTS.read(self.spark, self.capture), "last_updated", since)
 
-    @property
-    def scored_segments(self) -> DataFrame:
-        """The segments again, since they were captured with their scores."""
-        return self.segments
+    def with_scores(self, segments: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The segments as they are, since they were captured with their scores."""
+        return segments
 
-    @property
-    def countries(self) -> DataFrame:
+    def countries(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and country."""
-        return layers.country_snapshot(self.observations)
+        return layers.country_snapshot(self.observations(since))
 
-    @property
-    def hours(self) -> DataFrame:
+    def hours(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and event hour."""
-        return layers.hourly_batch_counts(self.observations)
+        return not_before(layers.hourly_batch_counts(self.observations()), "bucket", since)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name, for ad-hoc queries."""
+        return read_capture(self.spark, self.capture)
 
 
 History = StoredHistory | CapturedHistory

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.times import HOUR
+from contrail.functions.times import DAY, HOUR
 from contrail.jobs.history import History
 from contrail.operators import alerts, distributions, maps, observations, profiling, traffic
 from contrail.operators.digests import table_totals, union_all
@@ -50,15 +50,16 @@ def refresh_dashboard(
     history: History, warehouse: Warehouse, now: datetime, country: str | None = None, hours: int = 24
 ) -> dict[str, DataFrame]:
     """The data of all eleven panels at the moment ``now``. ``country`` filters the map, ``hours`` spans the series."""
-    segments, scored = history.segments, history.scored_segments
-    latest = traffic.recent_segments(segments, now)
+    since, series_span = now - traffic.PANEL_SPAN, hours * HOUR
+    segments = history.segments(since)
+    scored = history.with_scores(segments, since)
     panels = {
         "summary_metrics": partial(traffic.summary_metrics, segments, now),
         "flight_map": partial(maps.flight_map, scored, now, country),
-        "country_traffic": partial(traffic.busiest_countries, history.countries, now),
-        "velocity_histogram": partial(distributions.segment_speed_histogram, latest),
-        "altitude_share": partial(distributions.band_shares, latest, "segments"),
-        "traffic_time_series": partial(traffic.time_series, history.hours, now, hours * HOUR),
+        "country_traffic": partial(traffic.busiest_countries, history.countries(since), now),
+        "velocity_histogram": partial(distributions.segment_speed_histogram, segments),
+        "altitude_share": partial(distributions.band_shares, segments, "segments"),
+        "traffic_time_series": partial(traffic.time_series, history.hours(now - series_span), now, series_span),
         "heatmap_points": partial(maps.weighted_positions, segments, now),
         "cluster_points": partial(maps.cluster_points, scored, now),
         "anomaly_alerts": partial(alerts.alerts, scored, now),
@@ -70,21 +71,22 @@ def refresh_dashboard(
 
 def build_visuals(history: History, warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """The visual study: density map, two days of traffic, speed-altitude grid, leaderboard, globe and region radar."""
+    segments = history.segments(now - traffic.PANEL_SPAN)
     views = {
-        "geo_density_grid": partial(maps.density_grid, history.segments, now),
-        "traffic_time_series": partial(traffic.time_series, history.hours, now, 48 * HOUR),
-        "speed_altitude_density": partial(distributions.speed_altitude_density, history.segments),
-        "country_leaderboard": partial(traffic.leaderboard, history.countries, now),
-        "globe_positions": partial(maps.globe_positions, history.segments, now),
-        "region_index": partial(traffic.region_index, history.segments, now),
+        "geo_density_grid": partial(maps.density_grid, segments, now),
+        "traffic_time_series": partial(traffic.time_series, history.hours(now - 2 * DAY), now, 2 * DAY),
+        "speed_altitude_density": partial(distributions.speed_altitude_density, history.segments()),
+        "country_leaderboard": partial(traffic.leaderboard, history.countries(now - traffic.LEADERBOARD_SPAN), now),
+        "globe_positions": partial(maps.globe_positions, segments, now),
+        "region_index": partial(traffic.region_index, segments, now),
     }
     return store_report(warehouse, "visuals", views)
 
 
 def explore(history: History, warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """The exploration study: what the last hour's observations look like, and what is missing from them."""
-    latest = observations.recent_observations(history.observations, now)
-    counted = {"table": history.observations, "recent": latest}
+    latest = history.observations(now - observations.EXPLORATION_SPAN)
+    counted = {"table": history.observations(), "recent": latest}
     results = {
         "row_counts": lambda: table_totals(counted, "rows", {}).drop("total"),
         "observation_statistics": partial(profiling.describe, latest, observations.MEASURES),
@@ -99,7 +101,7 @@ def explore(history: History, warehouse: Warehouse, now: datetime) -> dict[str,
 
 def build_features(history: History, warehouse: Warehouse, now: datetime) -> dict[str, DataFrame]:
     """The feature study: the last two hours' observations with engineered features, and summaries of these."""
-    latest = observations.recent_observations(history.observations, now, observations.FEATURE_SPAN)
+    latest = history.observations(now - observations.FEATURE_SPAN)
     table = warehouse.report_table("features", "feature_table").replace(observations.feature_table(latest))
     summaries = {
         "speed_histogram": partial(distributions.observed_speed_histogram, table),
@@ -121,7 +123,7 @@ def exploration_digest(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The main figures of a stored exploration study, as (``section``, ``item``, ``figure``) rows."""
 
     def section(name: str, result: str, item: Column, figure: Column) -> DataFrame:
-        return stored[result].select(F.lit(name).alias("section"), item.alias("item"), figure.cast("double").alias("figure"))
+        return stored[result].select(F.lit(name), item, figure.cast("double")).toDF("section", "item", "figure")
 
     return union_all(
         [

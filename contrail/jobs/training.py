@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.jobs.history import History
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 TRAINERS = (SpeedTrainer(), ClusterTrainer(), AnomalyTrainer())
 STUDY_TRAINERS = (SpeedTrainer(features.STUDY_SPEED_FEATURES), ClusterTrainer(), AnomalyTrainer())
 
-STUDY_METRIC = struct(model_name=STRING, metric_name=STRING, training_rows=LONG, metric_value=DOUBLE)
+MODEL_METRIC = struct(model_name=STRING, metric_name=STRING, training_rows=LONG, metric_value=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,9 @@ def train(trainer: Trainer, rows: DataFrame, store: ModelStore, evaluate: bool =
     return Run(trainer, fit, path, metrics, datetime.now(UTC))
 
 
-def train_each(trainers: Sequence[Trainer], rows: DataFrame, store: ModelStore, evaluate: bool = True) -> dict[str, Run]:
+def train_each(
+    trainers: Sequence[Trainer], rows: DataFrame, store: ModelStore, evaluate: bool = True
+) -> dict[str, Run]:
     """Train several models side by side, and return the runs of those not skipped by model name."""
     runs = run_together(rows.sparkSession, [partial(train, trainer, rows, store, evaluate) for trainer in trainers])
     return {run.trainer.name: run for run in runs if run}
@@ -75,15 +77,18 @@ def train_and_publish(
 ) -> DataFrame:
     """Train models on the last week's segments, register them, and return their rows of the registry.
 
-    If all three were trained, they also score the training rows, and all segments are stored with those scores
-    written back.
+    All their metrics are stored as a report. If all three were trained, they also score the training rows, and all
+    segments are stored with those scores written back.
     """
-    rows = features.training_set(history.segments, now)
-    runs = train_for_scoring(trainers, rows, store)
-    registered = _register(warehouse, list(runs.values()))
+    rows = features.training_set(history.segments(now - features.TRAINING_SPAN), now)
+    runs = list(train_for_scoring(trainers, rows, store).values())
+    steps = [
+        partial(_register, warehouse, runs),
+        partial(warehouse.report_table("training", "metrics").replace, _metrics_table(warehouse.spark, runs)),
+    ]
     if len(runs) == len(TRAINERS):
-        scores = scoring.score_segments(rows, store)
-        warehouse.scored_rollup.replace(scoring.write_back(history.scored_segments, scores))
+        steps.append(partial(_write_scores_back, history, warehouse, store, rows))
+    registered, *_ = run_together(warehouse.spark, steps)
     return registered
 
 
@@ -95,10 +100,7 @@ def run_study(segments: DataFrame, warehouse: Warehouse, store: ModelStore) -> d
     spark = warehouse.spark
     runs = train_each(STUDY_TRAINERS, features.study_set(segments), store)
     speed, clusters, anomalies = (runs.get(trainer.name) for trainer in STUDY_TRAINERS)
-    figures = [
-        (name, metric, run.fit.row_count, value) for name, run in runs.items() for metric, value in run.metrics.items()
-    ]
-    results = {"metrics": partial(literal_table, spark, figures, STUDY_METRIC)}
+    results = {"metrics": partial(_metrics_table, spark, list(runs.values()))}
     if speed:
         held_out = speed.fit.scored.where("is_test")
         results["speed_importances"] = partial(speed.fit.model.ranked_importances, spark)
@@ -111,6 +113,18 @@ def run_study(segments: DataFrame, warehouse: Warehouse, store: ModelStore) -> d
     return store_report(warehouse, "modelling", results)
 
 
+def _write_scores_back(history: History, warehouse: Warehouse, store: ModelStore, rows: DataFrame) -> None:
+    stored = history.with_scores(history.segments())
+    warehouse.scored_rollup.replace(scoring.write_back(stored, scoring.score_segments(rows, store)))
+
+
+def _metrics_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    figures = [
+        (run.trainer.name, metric, run.fit.row_count, value) for run in runs for metric, value in run.metrics.items()
+    ]
+    return literal_table(spark, figures, MODEL_METRIC)
+
+
 def _register(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
     last_id = warehouse.model_runs.read().agg(F.max("run_id")).first()[0] or 0
     records = [

@@ -1,11 +1,10 @@
-"""The anomaly detector: an isolation forest (Liu, Ting and Zhou, "Isolation forest", 2008).
+"""The anomaly detector: an isolation forest.
 
 Each tree is grown in a task from its own small sample, and all the samples are drawn in one scan. The forest's size
 depends on its settings alone, so it travels with the scoring function and scoring needs no shuffle.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -17,22 +16,25 @@ from pyspark.sql import functions as F
 from contrail.functions.features import rescale
 from contrail.functions.scores import is_anomaly
 from contrail.ml.features import ANOMALY_FEATURES, MIN_TRAINING_ROWS, ROW_KEY
-from contrail.ml.fitting import Fit, as_matrix
+from contrail.ml.fitting import Fit
+from contrail.ml.forest import Forest, LeafIndex, grow_tree
+from contrail.ml.points import as_matrix
 from contrail.ml.scaling import Scaling
-from contrail.ml.trees import NO_SPLIT, Trees
 from contrail.operators.filters import all_present, complete
 from contrail.operators.sampling import DEFAULT_SEED, many_samples
 from contrail.session import materialize, spread
 
+LEAF = "tree long, low array<double>, high array<double>, path double"
+
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """A forest whose leaves hold path lengths, as multiples of the usual one, and the raw scores that map to 0 and 1."""
+    """A forest on standardised features, and the raw scores that map to 0 and to 1."""
 
     outputs: ClassVar = ("raw_score", "anomaly_score", "is_anomaly")
 
     scaling: Scaling
-    trees: Trees
+    forest: Forest
     low_score: float = 0.0
     high_score: float = 1.0
 
@@ -42,21 +44,23 @@ class AnomalyModel:
 
     def raw_score(self) -> Column:
         """The score in (0, 1] that is higher for rows isolated sooner; null for a row that lacks a feature."""
-        trees = self.trees
+        forest = self.forest
 
         @F.arrow_udf("double")
-        def mean_path(*features: pa.Array) -> pa.Array:
-            points = np.column_stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-            return pa.array(trees.total(points) / len(trees.leaves))
+        def mean_path(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            index = LeafIndex(forest)
+            for points in batches:
+                matrix = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
+                yield pa.array(index.mean_paths(matrix))
 
-        return F.when(all_present(self.scaling.features), F.pow(2.0, -mean_path(*self.scaling.columns())))
+        return F.when(all_present(self.scaling.features), F.pow(2.0, -mean_path(F.array(self.scaling.columns()))))
 
     def calibrate(self, rows: DataFrame, keep: Sequence[str]) -> tuple["AnomalyModel", DataFrame]:
         """Score ``rows`` so that the least gets 0 and the greatest 1, and return the model with those bounds too.
 
         The raw scores are stored with the columns in ``keep``, so the forest runs over each row only once.
         """
-        raw = materialize(spread(rows).select(*keep, self.raw_score().alias("raw_score")), "scores")
+        raw = materialize(rows.select(*keep, self.raw_score().alias("raw_score")), "scores")
         low, high = raw.agg(F.min("raw_score"), F.max("raw_score")).first()
         model = replace(self, low_score=low or 0.0, high_score=high or 0.0)
         return model, model._grade(raw)
@@ -85,50 +89,24 @@ class AnomalyTrainer:
         scaling = Scaling.fit(rows, self.features)
         if scaling.row_count < MIN_TRAINING_ROWS:
             return None
-        model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(rows, [ROW_KEY])
+        model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(spread(rows), [ROW_KEY])
         return Fit(model, scaling.row_count, scored)
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """The percentage of the fitted rows that are flagged."""
         return {self.key_metric: 100 * fit.scored.where("is_anomaly").count() / fit.row_count}
 
-    def _grow(self, rows: DataFrame, scaling: Scaling) -> Trees:
+    def _grow(self, rows: DataFrame, scaling: Scaling) -> Forest:
         features, seed = scaling.features, self.seed
 
-        def grow_tree(key: tuple, drawn: pa.Table) -> pa.Table:
-            number = key[0].as_py()
-            tree = _isolate(as_matrix(drawn, features), np.random.default_rng([seed, number]))
-            return pa.table([[number], *([part] for part in tree)], ["tree", "split_features", "thresholds", "leaves"])
+        def leaves_of(key: tuple, drawn: pa.Table) -> pa.Table:
+            tree = key[0].as_py()
+            leaves = grow_tree(as_matrix(drawn, features), np.random.default_rng([seed, tree]))
+            lows, highs, paths = zip(*leaves, strict=True)
+            return pa.table({"tree": [tree] * len(paths), "low": lows, "high": highs, "path": paths})
 
         points = rows.select(ROW_KEY, *scaling.columns())
         samples = many_samples(points, scaling.row_count, self.trees, self.sample_size, ROW_KEY, seed)
-        schema = "tree long, split_features array<long>, thresholds array<double>, leaves array<double>"
-        grown = samples.groupBy("sample_id").applyInArrow(grow_tree, schema)
-        return Trees.of(tree for _, *tree in sorted(grown.collect()))
-
-
-def usual_path(size: int) -> float:
-    """How many random splits it takes on average to isolate one of ``size`` points."""
-    return size - 1.0 if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma - (size - 1) / size)
-
-
-def _isolate(sample: np.ndarray, chance: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Split the sample at random until its points stand alone or the tree is as deep as a balanced one."""
-    depth = (len(sample) - 1).bit_length()
-    inner_nodes = 2**depth - 1
-    features, thresholds, paths = np.zeros(inner_nodes, np.int64), np.full(inner_nodes, NO_SPLIT), np.zeros(2**depth)
-    pending = [(0, 0, sample)]
-    while pending:
-        node, level, points = pending.pop()
-        low, high = points.min(axis=0), points.max(axis=0)
-        varying = np.flatnonzero(low < high)
-        if level == depth or not len(varying):
-            leftmost = (node + 1) * 2 ** (depth - level) - 1
-            paths[leftmost - inner_nodes] = level + usual_path(len(points))
-            continue
-        feature = features[node] = varying[chance.integers(len(varying))]
-        drawn = chance.uniform(low[feature], high[feature])
-        thresholds[node] = min(max(drawn, np.nextafter(low[feature], np.inf)), high[feature])
-        goes_right = points[:, feature] >= thresholds[node]
-        pending += [(2 * node + 1, level + 1, points[~goes_right]), (2 * node + 2, level + 1, points[goes_right])]
-    return features, thresholds, paths / usual_path(len(sample))
+        # A tree has no more leaves than its sample has rows.
+        grown = samples.groupBy("sample_id").applyInArrow(leaves_of, LEAF).toArrow().sort_by("tree")
+        return Forest(*(np.array(column.to_pylist()) for column in grown.columns))

@@ -17,7 +17,7 @@ from contrail.ml.scaling import Scaling
 from contrail.operators.filters import complete
 from contrail.operators.sampling import DEFAULT_SEED
 from contrail.schemas import DOUBLE, INT, LONG, struct
-from contrail.session import literal_table
+from contrail.session import literal_table, run_together
 
 
 @dataclass(frozen=True)
@@ -67,17 +67,20 @@ class ClusterTrainer:
         scaling = Scaling.fit(rows, self.features)
         if scaling.row_count < MIN_TRAINING_ROWS:
             return None
-        (best,) = best_clusterings(rows, scaling, [self.clusters], self.starts, self.max_iterations, self.seed).values()
+        fits = best_clusterings(rows, scaling, [self.clusters], self.starts, self.max_iterations, self.seed)
+        best = fits[self.clusters]
         order = np.argsort(best.centres[:, 0], kind="stable")
-        model = ClusterModel(scaling, best.centres[order], best.members[order].tolist())
+        model = ClusterModel(scaling, best.centres[order], best.members[order].astype(int).tolist())
         return Fit(model, scaling.row_count, model.transform(rows))
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """The mean silhouette and the Davies-Bouldin index."""
-        return {
-            "silhouette": metrics.silhouette(fit.scored, fit.model.scaling, seed=self.seed).first().silhouette,
-            "davies_bouldin": metrics.davies_bouldin(fit.scored, fit.model.scaling).first().davies_bouldin,
+        rows, scaling = fit.scored, fit.model.scaling
+        measures = {
+            "silhouette": lambda: metrics.silhouette(rows, scaling, seed=self.seed).first().silhouette,
+            "davies_bouldin": lambda: metrics.davies_bouldin(rows, scaling).first().davies_bouldin,
         }
+        return dict(zip(measures, run_together(rows.sparkSession, measures.values()), strict=True))
 
 
 def description_schema(features: Sequence[str]) -> StructType:

@@ -81,7 +81,11 @@ def completeness(rows: DataFrame, features_by_model: Mapping[str, Sequence[str]]
     figures = {}
     for name, features in features_by_model.items():
         whole = F.count_if(all_present(features))
-        figures[name] = {"candidate_rows": F.count("*"), "complete_rows": whole, "can_train": whole >= MIN_TRAINING_ROWS}
+        figures[name] = {
+            "candidate_rows": F.count("*"),
+            "complete_rows": whole,
+            "can_train": whole >= MIN_TRAINING_ROWS,
+        }
     return per_label(rows, "model_name", figures)
 
 

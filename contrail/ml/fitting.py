@@ -4,8 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from contrail.ml.scaling import Scaling
@@ -43,19 +41,3 @@ class Trainer(Protocol):
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """The model's metrics, ``key_metric`` among them."""
-
-
-def as_matrix(batch: pa.RecordBatch | pa.Table, features: Sequence[str]) -> np.ndarray:
-    """The ``features`` of an Arrow batch, one row per point."""
-    return np.column_stack([batch[name].to_numpy() for name in features])
-
-
-def lift(points: np.ndarray) -> np.ndarray:
-    """Each point p as the column (p, 1, |p|²), in which squared distances, sums and counts are all linear."""
-    return np.vstack([points.T, np.ones(len(points)), np.einsum("ij,ij->i", points, points)]).copy(order="C")
-
-
-def squared_distances(targets: np.ndarray, lifted: np.ndarray) -> np.ndarray:
-    """The squared distance from each target, by row, to each lifted point, by column: -2tp + |t|² + |p|²."""
-    squares = np.column_stack([-2 * targets, np.square(targets).sum(axis=1), np.ones(len(targets))]) @ lifted
-    return np.abs(squares, out=squares)

@@ -1,192 +1,187 @@
-"""Euclidean k-means with many starts, which share every pass over the data.
+"""Euclidean k-means with many starts, in a few passes over the data.
 
-MLlib fits one start at a time, so twenty starts, or eighty for an elbow curve, would each scan the rows for each of
-their iterations. Here one scan moves the centres of all unsettled starts by a step of Lloyd's algorithm. Starts are
-seeded by k-means++ (Arthur and Vassilvitskii, 2007) and refined on a sample of their own (Bradley and Fayyad, 1998),
-which leaves few steps to take over all the rows.
+MLlib fits one start at a time and scans the rows in each of its iterations, which makes hundreds of scans for twenty
+starts and thousands for an elbow curve. Here one aggregation pools all the rows into a bounded number of weighted
+points, on which the starts compete, each in its own task. Lloyd's algorithm then takes the winners on over the rows
+themselves until they settle, which as a rule takes one to three scans, shared by all numbers of clusters.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
-from operator import add
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from contrail.ml.features import ROW_KEY
-from contrail.ml.fitting import as_matrix, lift, squared_distances
+from contrail.ml.points import as_matrix, as_points, pool
 from contrail.ml.scaling import Scaling
-from contrail.operators.sampling import many_samples
-from contrail.schemas import DOUBLE, LONG, struct
-from contrail.session import cached, spread
+from contrail.session import cached
 
-# The rows from which each start gets its first centres.
-SEEDING_ROWS = 4_096
+# Pools begin this many standard deviations wide, and are widened until there are no more than ``MAX_POOLS``.
+POOL_WIDTH = 1 / 8
+MAX_POOLS = 50_000
 
 # A start has settled when the squared distances that its centres would move add up to less than this.
 TOLERANCE = 1e-4
 
-PARTIAL_TALLY = struct(
-    start=LONG,
-    centre=LONG,
-    members=LONG,
-    sums=ArrayType(DOUBLE),
-    inertia=DOUBLE,
-    worst_cost=DOUBLE,
-    worst_point=ArrayType(DOUBLE),
+# A squared distance below this is rounding error.
+NEGLIGIBLE = 1e-18
+
+START_RESULT = "k long, inertia double, centres array<array<double>>"
+CENTRE_TALLY = (
+    "k long, centre long, members double, sums array<double>, "
+    "inertia double, worst_cost double, worst_point array<double>"
 )
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres in standardised space, their members, and the squared distances of all rows to their nearest."""
+    """How points fall to ``centres``.
 
-    centres: np.ndarray
-    members: np.ndarray
-    inertia: float
-
-
-@dataclass(frozen=True)
-class _Tally:
-    """How points fall to a start's centres: each centre's members and their sum, and the worst served point."""
+    ``members`` and ``sums`` count and add up the points nearest to each centre. ``inertia`` is the sum of all squared
+    distances, and ``worst_cost`` the greatest of them, which is that of ``worst_point``.
+    """
 
+    centres: np.ndarray
     members: np.ndarray
     sums: np.ndarray
     inertia: float
     worst_cost: float
-    worst_point: np.ndarray
+    worst_point: Sequence[float]
 
     @classmethod
-    def of(cls, lifted: np.ndarray, centres: np.ndarray) -> "_Tally":
-        distances = squared_distances(centres, lifted)
-        costs = distances.min(axis=0)
-        owned, unclaimed = distances == costs, np.ones(len(costs), dtype=bool)
-        for claims in owned:
-            claims &= unclaimed
-            unclaimed ^= claims
-        totals = owned.astype(float) @ lifted.T
-        return cls(totals[:, -2].astype(np.int64), totals[:, :-2], costs.sum(), costs.max(), lifted[:-2, costs.argmax()])
-
-    def __add__(self, other: "_Tally") -> "_Tally":
-        worse = max(self, other, key=lambda tally: tally.worst_cost)
-        return replace(
-            worse, members=self.members + other.members, sums=self.sums + other.sums, inertia=self.inertia + other.inertia
-        )
-
-    def step(self, centres: np.ndarray) -> np.ndarray:
-        """Move each centre to its members' mean, and one without members to the worst served point."""
-        moved = np.where(self.members[:, None] > 0, self.sums / np.maximum(self.members, 1)[:, None], centres)
-        if self.members.min() == 0 and self.worst_cost > TOLERANCE**2:
+    def of(cls, centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> "Clustering":
+        """Give each point to its nearest centre."""
+        squares = _squared_distances(centres, points)
+        owners, costs = squares.argmin(axis=0), squares.min(axis=0)
+        members = np.bincount(owners, weights, len(centres))
+        sums = np.column_stack([np.bincount(owners, weights * axis, len(centres)) for axis in points.T])
+        return cls(centres, members, sums, costs @ weights, costs.max(), points[costs.argmax()])
+
+    def next_centres(self) -> np.ndarray:
+        """Each centre moved to its members' mean, and one without members to the worst served point."""
+        has_members = self.members > 0
+        moved = self.centres.copy()
+        moved[has_members] = self.sums[has_members] / self.members[has_members, None]
+        if self._wastes_a_centre():
             moved[self.members.argmin()] = self.worst_point
         return moved
 
+    def is_settled(self) -> bool:
+        """Whether another step would change next to nothing."""
+        return not self._wastes_a_centre() and np.square(self.next_centres() - self.centres).sum() < TOLERANCE
+
+    def _wastes_a_centre(self) -> bool:
+        return self.members.min() == 0 and self.worst_cost > NEGLIGIBLE
+
+
+# Centres and clusterings by their number of clusters.
+Centres = dict[int, np.ndarray]
+Clusterings = dict[int, Clustering]
+
 
 def best_clusterings(
     rows: DataFrame, scaling: Scaling, sizes: Sequence[int], starts: int, max_iterations: int, seed: int
-) -> dict[int, Clustering]:
+) -> Clusterings:
     """For each number of clusters in ``sizes``, which ascend, the best of ``starts`` fits to all the rows."""
-    with cached(spread(rows.select(ROW_KEY, *scaling.columns()))) as points:
-        seeds = _seed_starts(points, scaling, sizes, starts, max_iterations, seed)
-        fits = _settle(points, scaling.features, seeds, max_iterations)
-        best = {k: min((fit for fit in fits if len(fit.centres) == k), key=lambda fit: fit.inertia) for k in sizes}
-        for fewer, more in pairwise(sizes):
-            # More clusters can always do as well as fewer, by starting from their centres.
-            if best[more].inertia > best[fewer].inertia:
-                grown = np.resize(best[fewer].centres, best[more].centres.shape)
-                (best[more],) = _settle(points, scaling.features, [grown], max_iterations)
+    points, features = as_points(rows, scaling), scaling.features
+    with cached(pool(points, features, POOL_WIDTH)) as pools:
+        winners = _best_starts(_few_enough(pools, features), features, sizes, starts, max_iterations, seed)
+    assign = partial(_assign_rows, points, features)
+    best = _lloyd(assign, winners, max_iterations)
+    for fewer, more in pairwise(sizes):
+        # More clusters can always do as well as fewer, by starting from their centres.
+        if best[more].inertia > best[fewer].inertia:
+            best |= _lloyd(assign, {more: np.resize(best[fewer].centres, (more, len(features)))}, max_iterations)
     return best
 
 
-def _seed_starts(
-    points: DataFrame, scaling: Scaling, sizes: Sequence[int], starts: int, max_iterations: int, seed: int
-) -> list[np.ndarray]:
-    """The first centres of every start for every size, each start's worked out in a task of its own."""
-
-    def seed_start(key: tuple, drawn: pa.Table) -> pa.Table:
-        start = key[0].as_py()
-        sample = lift(as_matrix(drawn.sort_by("draw"), scaling.features))
-        chance = np.random.default_rng([seed, start])
-        centres = [_refine(sample, _spread_out(sample, k, chance), max_iterations).tolist() for k in sizes]
-        return pa.table({"start": [start] * len(sizes), "centres": centres})
-
-    samples = many_samples(points, scaling.row_count, starts, SEEDING_ROWS, ROW_KEY, seed)
-    seeded = samples.groupBy("sample_id").applyInArrow(seed_start, "start long, centres array<array<double>>")
-    return [np.array(centres) for _, centres in sorted(seeded.collect())]
-
-
-def _settle(points: DataFrame, features: Sequence[str], moving: list[np.ndarray], max_iterations: int) -> list[Clustering]:
-    """Run Lloyd's algorithm over all the points from each of the starts in ``moving``."""
-    settled = []
-    for iteration in range(1, max_iterations + 1):
-        stepped = []
-        for centres, tally in zip(moving, _tally_all(points, features, moving), strict=True):
-            moved = tally.step(centres)
-            if _has_settled(centres, moved) or iteration == max_iterations:
-                settled.append(Clustering(centres, tally.members, tally.inertia))
-            else:
-                stepped.append(moved)
-        if not (moving := stepped):
+def _lloyd(assign: Callable[[Centres], Clusterings], moving: Centres, max_iterations: int) -> Clusterings:
+    """Lloyd's algorithm: assign the points and move the centres, until each set of centres has settled."""
+    latest = {}
+    for _ in range(max_iterations):
+        latest |= assign(moving)
+        moving = {k: latest[k].next_centres() for k in moving if not latest[k].is_settled()}
+        if not moving:
             break
-    return settled
+    return latest
+
+
+def _few_enough(finest: DataFrame, features: Sequence[str]) -> DataFrame:
+    pools, width = finest, POOL_WIDTH
+    while pools.count() > MAX_POOLS:
+        width *= 2
+        pools = pool(finest, features, width)
+    return pools
+
+
+def _best_starts(
+    pools: DataFrame, features: Sequence[str], sizes: Sequence[int], starts: int, max_iterations: int, seed: int
+) -> Centres:
+    """Run every start on its own copy of the pools, and keep the best for each number of clusters."""
+
+    def run_start(key: tuple, copy: pa.Table) -> pa.Table:
+        means = as_matrix(copy, features)
+        # The order in which pools arrive must not decide which of them are drawn.
+        order = np.lexsort(means.round(9).T)
+        means, weights = means[order], copy["weight"].to_numpy()[order]
+
+        def assign(moving: Centres) -> Clusterings:
+            return {k: Clustering.of(centres, means, weights) for k, centres in moving.items()}
 
+        chance = np.random.default_rng([seed, key[0].as_py()])
+        fits = _lloyd(assign, {k: _spread_out(means, weights, k, chance) for k in sizes}, max_iterations)
+        results = [{"k": k, "inertia": fit.inertia, "centres": fit.centres.tolist()} for k, fit in fits.items()]
+        return pa.Table.from_pylist(results)
 
-def _tally_all(points: DataFrame, features: Sequence[str], starts: list[np.ndarray]) -> list[_Tally]:
-    """One scan that tallies the points for all the starts. Each task hands on one row per centre."""
+    copies = pools.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+    results = sorted(copies.groupBy("start").applyInArrow(run_start, START_RESULT).collect())
+    return {k: np.array(next(result.centres for result in results if result.k == k)) for k in sizes}
 
-    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
+
+def _assign_rows(points: DataFrame, features: Sequence[str], moving: Centres) -> Clusterings:
+    """One scan that assigns all the points to each set of centres. Only a tally per centre is shuffled."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lifted = lift(as_matrix(batch, features))
-            latest = [_Tally.of(lifted, centres) for centres in starts]
-            tallies = list(map(add, tallies, latest)) if tallies else latest
-        rows = [
-            (start, centre, tally.members[centre], tally.sums[centre], tally.inertia, tally.worst_cost, tally.worst_point)
-            for start, tally in enumerate(tallies)
-            for centre in range(len(tally.members))
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), names=PARTIAL_TALLY.names)
+            matrix, weights = as_matrix(batch, features), batch["weight"].to_numpy()
+            for k, centres in moving.items():
+                fit = Clustering.of(centres, matrix, weights)
+                own = {"centre": np.arange(k), "members": fit.members, "sums": list(fit.sums)}
+                shared = {"inertia": fit.inertia, "worst_cost": fit.worst_cost, "worst_point": fit.worst_point}
+                yield pa.record_batch({"k": [k] * k, **own, **{name: [value] * k for name, value in shared.items()}})
 
     totals = (
-        points.select(*features)
-        .mapInArrow(tally_partition, PARTIAL_TALLY)
-        .groupBy("start", "centre")
+        points.mapInArrow(tally, CENTRE_TALLY)
+        .groupBy("k", "centre")
         .agg(
             F.sum("members").alias("members"),
             F.array([F.sum(F.col("sums")[axis]) for axis in range(len(features))]).alias("sums"),
-            F.struct(F.sum("inertia"), F.max("worst_cost"), F.max_by("worst_point", "worst_cost")).alias("overall"),
+            F.struct(F.sum("inertia"), F.max("worst_cost"), F.max_by("worst_point", "worst_cost")).alias("shared"),
         )
     )
-    by_start = (list(rows) for _, rows in groupby(sorted(totals.collect()), key=lambda row: row.start))
-    return [
-        _Tally(np.array([row.members for row in rows]), np.array([row.sums for row in rows]), *rows[0].overall)
-        for rows in by_start
-    ]
+    tallies, clusterings = sorted(totals.collect()), {}
+    for k, centres in moving.items():
+        own = [row for row in tallies if row.k == k]
+        members, sums = np.array([row.members for row in own]), np.array([row.sums for row in own])
+        clusterings[k] = Clustering(centres, members, sums, *own[0].shared)
+    return clusterings
 
 
-def _spread_out(sample: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each centre is the best of a few points drawn by squared distance from the earlier ones."""
-    points = sample[:-2].T
-    centres = chance.choice(points, size=1)
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each centre is the best of a few far from the earlier ones."""
+    centres = chance.choice(points, size=1, p=weights / weights.sum())
     while len(centres) < k:
-        gaps = squared_distances(centres, sample).min(axis=0) + np.finfo(float).tiny
-        candidates = chance.choice(points, size=3, p=gaps / gaps.sum())
-        remaining = np.minimum(gaps, squared_distances(candidates, sample)).sum(axis=1)
+        gaps = _squared_distances(centres, points).min(axis=0) + NEGLIGIBLE
+        candidates = chance.choice(points, size=3, p=gaps * weights / (gaps @ weights))
+        remaining = np.minimum(gaps, _squared_distances(candidates, points)) @ weights
         centres = np.vstack([centres, candidates[remaining.argmin()]])
     return centres
 
 
-def _refine(sample: np.ndarray, centres: np.ndarray, max_iterations: int) -> np.ndarray:
-    for _ in range(max_iterations):
-        centres, before = _Tally.of(sample, centres).step(centres), centres
-        if _has_settled(before, centres):
-            break
-    return centres
-
-
-def _has_settled(before: np.ndarray, after: np.ndarray) -> bool:
-    return np.square(after - before).sum() < TOLERANCE
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The squared distance from each centre, by row, to each point, by column."""
+    return sum(np.square(axis - coordinates[:, None]) for axis, coordinates in zip(points.T, centres.T, strict=True))

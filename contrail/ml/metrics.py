@@ -1,6 +1,5 @@
 """Measures of how well predictions fit and how well clusters are separated."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -11,18 +10,24 @@ from pyspark.sql.types import StructType
 
 from contrail.functions.features import or_zero, ratio
 from contrail.ml.features import ROW_KEY, SPEED_LABEL
-from contrail.ml.fitting import as_matrix, lift, squared_distances
+from contrail.ml.points import as_matrix, as_points, pool
 from contrail.ml.scaling import Scaling
 from contrail.operators.filters import complete
 from contrail.operators.sampling import DEFAULT_SEED, sample
 from contrail.schemas import DOUBLE, INT, LONG, struct
-from contrail.session import literal_table, spread
+from contrail.session import literal_table
 
 # The Davies-Bouldin index compares every cluster with every other, and is refused for more clusters than this.
 MAX_CLUSTERS = 20_000
 
-# The rows whose distances to all probes are held at once; few enough to stay in the processor's cache.
-BLOCK_ROWS = 64
+# For the silhouette of more rows than this, neighbours are pooled, in cells of this share of the usual distance.
+UNPOOLED_ROWS = 100_000
+POOL_SHARE = 1 / 32
+
+# The points whose distances to all probes are held at once; few enough to stay in the processor's cache.
+BLOCK_ROWS = 32
+
+DISTANCE_TALLY = "probe long, cluster_id long, is_own boolean, distance double, members long"
 
 
 def regression_report(rows: DataFrame, actual: str = SPEED_LABEL, predicted: str = "predicted_velocity") -> DataFrame:
@@ -41,10 +46,8 @@ def regression_report(rows: DataFrame, actual: str = SPEED_LABEL, predicted: str
 def actual_vs_predicted(scored: DataFrame, size: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of actual and predicted speeds, with axis bounds that hold all the pairs."""
     pairs = scored.select(ROW_KEY, F.col(SPEED_LABEL).alias("actual"), F.col("predicted_velocity").alias("predicted"))
-    axis = pairs.agg(
-        F.min(F.least("actual", "predicted")).alias("axis_low"), F.max(F.greatest("actual", "predicted")).alias("axis_high")
-    )
-    bounds = {name: F.lit(bound).cast("double") for name, bound in axis.first().asDict().items()}
+    low, high = pairs.agg(F.min(F.least("actual", "predicted")), F.max(F.greatest("actual", "predicted"))).first()
+    bounds = {"axis_low": F.lit(low).cast("double"), "axis_high": F.lit(high).cast("double")}
     return sample(pairs, size, ROW_KEY, seed).withColumns(bounds)
 
 
@@ -58,47 +61,49 @@ def davies_bouldin(rows: DataFrame, scaling: Scaling) -> DataFrame:
 
     Distances are Euclidean in standardised space (Davies and Bouldin, "A cluster separation measure", 1979).
     """
-    spark = rows.sparkSession
-    means = F.array([F.avg(name) for name in scaling.features])
-    clusters = sorted(rows.groupBy("cluster_id").agg(F.count("*"), means).take(MAX_CLUSTERS + 1))
+    centre = F.array([F.avg(name) for name in scaling.features]).alias("centre")
+    clusters = rows.groupBy("cluster_id").agg(F.count("*").alias("members"), centre).take(MAX_CLUSTERS + 1)
     if len(clusters) > MAX_CLUSTERS:
         raise ValueError(f"cluster_id has more than {MAX_CLUSTERS} values.")
-    numbers = [number for number, _, _ in clusters]
-    centroids = scaling.standardise(np.reshape([centre for _, _, centre in clusters], (-1, len(scaling.features))))
 
-    axes = [f"centroid_{name}" for name in scaling.features]
-    by_cluster = literal_table(
-        spark,
-        [(number, *centroid) for number, centroid in zip(numbers, centroids, strict=True)],
-        struct(cluster_id=INT, **dict.fromkeys(axes, DOUBLE)),
-    )
-    distance = F.sqrt(scaling.squared_distance([F.col(axis) for axis in axes]))
-    measured = rows.join(F.broadcast(by_cluster), "cluster_id").groupBy("cluster_id").agg(F.avg(distance))
-    scatters = np.array([scatter for _, scatter in sorted(measured.collect())])
-
-    worst = np.zeros(len(clusters))
+    numbers = [cluster.cluster_id for cluster in clusters]
+    centroids = np.array([scaling.standardise(np.array(cluster.centre)) for cluster in clusters])
+    scatters = _scatters(rows, scaling, numbers, centroids)
+    overlaps = np.zeros(len(clusters))
     for index, centroid in enumerate(centroids):
         apart = np.linalg.norm(centroids - centroid, axis=1)
-        worst[index] = np.max((scatters[apart > 0] + scatters[index]) / apart[apart > 0], initial=0.0)
-    return literal_table(
-        spark,
-        [
-            (number, members, *centre, scatter, overlap, worst.mean())
-            for (number, members, centre), scatter, overlap in zip(clusters, scatters, worst, strict=True)
-        ],
-        struct(struct(cluster_id=INT, members=LONG), centre_schema(scaling.features), scatter=DOUBLE, worst_ratio=DOUBLE, davies_bouldin=DOUBLE),
-    )
+        overlaps[index] = np.max((scatters[apart > 0] + scatters[index]) / apart[apart > 0], initial=0.0)
 
+    profiles = [
+        (cluster.cluster_id, cluster.members, *cluster.centre, scatter, overlap, overlaps.mean())
+        for cluster, scatter, overlap in zip(clusters, scatters, overlaps, strict=True)
+    ]
+    described = struct(struct(cluster_id=INT, members=LONG), centre_schema(scaling.features))
+    schema = struct(described, scatter=DOUBLE, worst_ratio=DOUBLE, davies_bouldin=DOUBLE)
+    return literal_table(rows.sparkSession, profiles, schema)
 
-def silhouette(rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def silhouette(
+    rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int = DEFAULT_SEED, unpooled_rows: int = UNPOOLED_ROWS
+) -> DataFrame:
     """One row: the rows, their distinct ``cluster_id``, and their mean silhouette (Rousseeuw, 1987).
 
-    The silhouettes of ``probes`` random rows are computed exactly, from their Euclidean distances to all rows. Their
-    mean is an unbiased estimate with a standard error below 1 / sqrt(probes), and exact if there are no more rows.
+    The silhouettes of ``probes`` random rows are computed from their Euclidean distances to all rows. Their mean has
+    a standard error below 1 / sqrt(probes), and is exact if there are no more rows. Beyond ``unpooled_rows``, close
+    neighbours in a cluster are measured together from their mean, so that the work is little more than two scans.
     """
-    points = rows.select(ROW_KEY, "cluster_id", *scaling.columns())
-    totals = _distance_totals(spread(points.drop(ROW_KEY)), sample(points, probes, ROW_KEY, seed).toArrow(), scaling.features)
-    per_cluster = totals.groupBy("probe", "cluster_id", "is_own").agg(F.sum("distance").alias("distance"), F.sum("members").alias("members"))
+    points = as_points(rows, scaling, ROW_KEY, "cluster_id")
+    drawn = sample(points, probes, ROW_KEY, seed).toArrow()
+    if scaling.row_count > unpooled_rows:
+        usual_distance = np.median(np.linalg.norm(np.diff(as_matrix(drawn, scaling.features), axis=0), axis=1))
+        width = max(POOL_SHARE * usual_distance, np.finfo(float).eps)
+        points = pool(points, scaling.features, float(width), "cluster_id")
+
+    per_cluster = (
+        _distance_tallies(points.drop(ROW_KEY), drawn, scaling.features)
+        .groupBy("probe", "cluster_id", "is_own")
+        .agg(F.sum("distance").alias("distance"), F.sum("members").alias("members"))
+    )
     within = F.max(F.when(F.col("is_own"), F.try_divide("distance", F.col("members") - 1)))
     between = F.min(F.when(~F.col("is_own"), F.col("distance") / F.col("members")))
     per_probe = per_cluster.groupBy("probe").agg(
@@ -110,29 +115,51 @@ def silhouette(rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int
     return per_probe.agg(*counts, or_zero(F.avg("silhouette")).alias("silhouette"))
 
 
-def _distance_totals(points: DataFrame, probes: pa.Table, features: list[str]) -> DataFrame:
-    """From each task, for each probe and cluster: the task's members and their summed distance to the probe."""
-    lifted_probes, probe_clusters = lift(as_matrix(probes, features)), probes["cluster_id"].to_numpy()
+def _scatters(rows: DataFrame, scaling: Scaling, numbers: list[int], centroids: np.ndarray) -> np.ndarray:
+    """The mean distance of each numbered cluster's members from its centroid."""
+    axes = [f"centroid_{name}" for name in scaling.features]
+    by_cluster = literal_table(
+        rows.sparkSession,
+        [(number, *centroid) for number, centroid in zip(numbers, centroids, strict=True)],
+        struct(cluster_id=INT, **dict.fromkeys(axes, DOUBLE)),
+    )
+    distance = F.sqrt(scaling.squared_distance([F.col(axis) for axis in axes]))
+    # An inner join would add a null filter, in which a computed ``cluster_id`` is worked out a second time.
+    measured = rows.join(F.broadcast(by_cluster), "cluster_id", "left").groupBy("cluster_id").agg(F.avg(distance))
+    scatters = dict(measured.collect())
+    return np.array([scatters[number] for number in numbers])
+
+
+def _distance_tallies(points: DataFrame, probes: pa.Table, features: list[str]) -> DataFrame:
+    """For each batch of points, probe and cluster: the cluster's members and their summed distance to the probe."""
+    targets, probe_clusters = as_matrix(probes, features), probes["cluster_id"].to_numpy()
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distances, members = defaultdict(float), Counter()
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, clusters = as_matrix(batch, features), batch["cluster_id"].to_numpy()
+            matrix, weights = as_matrix(batch, features), batch["weight"].to_numpy()
+            clusters = batch["cluster_id"].to_numpy()
             for cluster in np.unique(clusters):
-                own = block[clusters == cluster]
-                members[cluster] += len(own)
-                for first in range(0, len(own), BLOCK_ROWS):
-                    squares = squared_distances(own[first : first + BLOCK_ROWS], lifted_probes)
-                    distances[cluster] += np.sqrt(squares, out=squares).sum(axis=0)
-        for cluster, distance in distances.items():
-            yield pa.record_batch(
-                {
-                    "probe": np.arange(len(distance)),
-                    "cluster_id": np.full(len(distance), cluster, np.int64),
-                    "is_own": probe_clusters == cluster,
-                    "distance": distance,
-                    "members": np.full(len(distance), members[cluster]),
-                }
-            )
-
-    return points.mapInArrow(measure, "probe long, cluster_id long, is_own boolean, distance double, members long")
+                is_member = clusters == cluster
+                yield pa.record_batch(
+                    {
+                        "probe": np.arange(len(targets)),
+                        "cluster_id": np.full(len(targets), cluster, np.int64),
+                        "is_own": probe_clusters == cluster,
+                        "distance": _summed_distances(targets, matrix[is_member], weights[is_member]),
+                        "members": np.full(len(targets), weights[is_member].sum()),
+                    }
+                )
+
+    return points.mapInArrow(tally, DISTANCE_TALLY)
+
+
+def _summed_distances(targets: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each target's weighted sum of distances to the points. |p - t|² is the product (p, |p|², 1) · (-2t, 1, |t|²)."""
+    left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * targets.T, np.ones(len(targets)), np.square(targets).sum(axis=1)])
+    totals = np.zeros(len(targets))
+    for first in range(0, len(points), BLOCK_ROWS):
+        block = slice(first, first + BLOCK_ROWS)
+        squares = left[block] @ right
+        totals += weights[block] @ np.sqrt(np.abs(squares, out=squares), out=squares)
+    return totals

@@ -1,10 +1,9 @@
 """The model registry: every training run is kept, and exactly one of each model name is active."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.times import minute_label
-from contrail.operators.joins import look_up
 from contrail.schemas import MODEL_RUN
 from contrail.sources.tables import Table
 
@@ -18,7 +17,6 @@ def register(registry: Table, runs: DataFrame, promote: bool = False) -> DataFra
     earlier = registry.read().join(runs.select("run_id"), "run_id", "left_anti")
     history = earlier.select(*MODEL_RUN.names, F.lit(False).alias("promoted"))
     history = history.unionByName(runs.select(*MODEL_RUN.names, F.lit(promote).alias("promoted")))
-    newest = F.max_by("run_id", F.struct("promoted", "trained_at", "run_id")).alias("active_run")
-    marked = look_up(history, history.groupBy("model_name").agg(newest), "model_name")
-    stamps = {"version": minute_label(F.col("trained_at")), "is_active": F.col("run_id") == F.col("active_run")}
-    return registry.replace(marked.withColumns(stamps))
+    newest_first = Window.partitionBy("model_name").orderBy(F.desc("promoted"), F.desc("trained_at"), F.desc("run_id"))
+    stamps = {"version": minute_label(F.col("trained_at")), "is_active": F.row_number().over(newest_first) == 1}
+    return registry.replace(history.withColumns(stamps))

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,12 +14,16 @@ from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
 from contrail.operators.joins import look_up
 from contrail.schemas import DOUBLE, SCORES, struct
+from contrail.session import checkpointed, spread
 
 # The meaning of the four numbers in each row of a request's ``features``.
 REQUEST_FEATURES = ("baro_altitude", "vertical_rate", "on_ground_ratio", "true_track")
 
 REQUEST_BODY = struct(features=ArrayType(ArrayType(DOUBLE)))
 
+# Which scores a segment gets: those of its aircraft's oldest or latest scored segment, or its own.
+Pick = Literal["oldest", "latest", "own"]
+
 
 def score_segments(rows: DataFrame, store: ModelStore) -> DataFrame:
     """Give every row all three saved models' scores, with the saved medians in place of missing features.
@@ -28,13 +32,13 @@ def score_segments(rows: DataFrame, store: ModelStore) -> DataFrame:
     """
     names = (SpeedTrainer.name, ClusterTrainer.name, AnomalyTrainer.name, MEDIANS)
     speed, clusters, anomalies, medians = store.load_all(names)
-    filled = medians.fill(rows).withColumn("was_imputed", F.col("filled_count") > 0)
+    filled = spread(medians.fill(rows)).withColumn("was_imputed", F.col("filled_count") > 0)
     keep = [ROW_KEY, "icao24", "last_updated", "was_imputed", "predicted_velocity", "cluster_id"]
     _, scored = anomalies.calibrate(clusters.transform(speed.transform(filled)), keep)
     return scored.select(*keep, "anomaly_score")
 
 
-def write_back(segments: DataFrame, scores: DataFrame, pick: Literal["oldest", "latest", "own"] = "oldest") -> DataFrame:
+def write_back(segments: DataFrame, scores: DataFrame, pick: Pick = "oldest") -> DataFrame:
     """The segments with new scores in place of the stored ones, and ``was_updated``. Nothing else changes.
 
     With 'oldest' or 'latest', that scored row of an aircraft gives its scores to all the aircraft's segments. With
@@ -45,11 +49,13 @@ def write_back(segments: DataFrame, scores: DataFrame, pick: Literal["oldest", "
     else:
         choose = {"oldest": F.min_by, "latest": F.max_by}[pick]
         winner = choose(F.struct(*SCORES.names), F.struct("last_updated", ROW_KEY)).alias("winner")
-        key, winners = "icao24", scores.groupBy("icao24").agg(winner).select("icao24", "winner.*")
-    changes = winners.select(key, F.lit(True).alias("is_scored"), *[F.col(name).alias(f"new_{name}") for name in SCORES.names])
+        key, winners = "icao24", checkpointed(scores.groupBy("icao24").agg(winner).select("icao24", "winner.*"))
+
+    new_scores = [F.col(name).alias(f"new_{name}") for name in SCORES.names]
+    joined = look_up(segments, winners.select(key, F.lit(True).alias("is_scored"), *new_scores), key)
     was_updated = F.col("is_scored").isNotNull()
     replaced = {name: F.when(was_updated, F.col(f"new_{name}")).otherwise(F.col(name)) for name in SCORES.names}
-    return look_up(segments, changes, key).withColumns(replaced).select(*segments.columns, was_updated.alias("was_updated"))
+    return joined.withColumns(replaced).select(*segments.columns, was_updated.alias("was_updated"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -57,17 +63,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     A request is valid if its ``features`` are one or more rows of exactly four finite JSON numbers.
     """
-    parsed = requests.select("request_id", computed_once(json_object(F.col("body"), REQUEST_BODY)["features"]).alias("rows"))
-    is_valid = (F.size("rows") > 0) & F.forall("rows", lambda row: (F.size(row) == len(REQUEST_FEATURES)) & F.forall(row, is_finite))
-    listed = parsed.select("request_id", F.posexplode_outer(F.when(is_valid, F.col("rows"))).alias("position", "row"))
-    return listed.select(
-        "request_id",
-        F.coalesce("position", F.lit(-1)).alias("row_index"),
-        F.when(F.col("position").isNull(), "rejected").otherwise("ok").alias("status"),
-        *[F.get("row", index).alias(name) for index, name in enumerate(REQUEST_FEATURES)],
+
+    def is_complete(row: Column) -> Column:
+        return (F.size(row) == len(REQUEST_FEATURES)) & F.forall(row, is_finite)
+
+    feature_rows = computed_once(json_object(F.col("body"), REQUEST_BODY)["features"])
+    valid_rows = F.when((F.size("rows") > 0) & F.forall("rows", is_complete), F.col("rows"))
+    return (
+        requests.select("request_id", feature_rows.alias("rows"))
+        .select("request_id", F.posexplode_outer(valid_rows).alias("position", "row"))
+        .select(
+            "request_id",
+            F.coalesce("position", F.lit(-1)).alias("row_index"),
+            F.when(F.col("position").isNull(), "rejected").otherwise("ok").alias("status"),
+            *[F.get("row", index).alias(name) for index, name in enumerate(REQUEST_FEATURES)],
+        )
     )
 
 
 def answer_requests(requests: DataFrame, store: ModelStore) -> DataFrame:
     """Answer a table or stream of requests with the saved speed model, without which this raises."""
-    return store.load(SpeedTrainer.name).transform(parse_requests(requests))
+    return store.load(SpeedTrainer.name).transform(parse_requests(spread(requests)))

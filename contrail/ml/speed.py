@@ -1,4 +1,4 @@
-"""The speed model: gradient-boosted regression trees (Friedman, "Stochastic gradient boosting", 2002).
+"""The speed model: gradient-boosted regression trees, trained in two passes over the data.
 
 Like MLlib's, these trees split only between quantile bins. Rows that share all their bins then always share a leaf,
 and under squared loss a tree needs no more of them than their number and their summed label. So Spark reduces all
@@ -19,11 +19,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.ml.boosting import Histogram, boost
 from contrail.ml.features import MIN_TRAINING_ROWS, ROW_KEY, SPEED_FEATURES, SPEED_LABEL
 from contrail.ml.fitting import Fit
 from contrail.ml.metrics import regression_report
 from contrail.ml.scaling import Scaling
-from contrail.ml.trees import NO_SPLIT, Trees
 from contrail.operators.filters import all_present, complete
 from contrail.operators.sampling import DEFAULT_SEED, hold_out, uniform
 from contrail.schemas import DOUBLE, INT, STRING, struct
@@ -40,65 +40,66 @@ IMPORTANCE = struct(feature=STRING, importance=DOUBLE, place=INT)
 
 @dataclass(frozen=True)
 class Grid:
-    """For each standardised feature, the ascending values at which a new bin begins."""
+    """For each standardised feature, the ``edges`` of its bins, from minus to plus infinity."""
 
     scaling: Scaling
-    cuts: list[np.ndarray]
+    edges: list[list[float]]
 
     @classmethod
     def at_quantiles(cls, scaling: Scaling, quantiles: list[list[float]]) -> "Grid":
-        """Cut each feature at its quantiles, and right after any value that is several of them, within ``MAX_CELLS``."""
+        """Cut each feature that varies at its quantiles, leaving out cuts until the grid is within ``MAX_CELLS``.
+
+        A value that is several quantiles at once, such as an altitude of 0, gets a bin to itself.
+        """
         cuts = []
-        for standardised in scaling.standardise(np.transpose(quantiles)).T:
-            values, repeats = np.unique(standardised, return_counts=True)
-            cuts.append(np.union1d(values, np.nextafter(values[repeats > 1], np.inf)))
+        for levels, deviation in zip(scaling.standardise(np.transpose(quantiles)).T, scaling.deviations, strict=True):
+            values, repeats = np.unique(levels, return_counts=True)
+            cuts.append(np.union1d(values, np.nextafter(values[repeats > 1], np.inf)).tolist() if deviation else [])
         while math.prod(len(axis) + 1 for axis in cuts) > MAX_CELLS:
-            finest = max(range(len(cuts)), key=lambda axis: len(cuts[axis]))
-            cuts[finest] = cuts[finest][1::2]
-        return cls(scaling, cuts)
+            finest = max(cuts, key=len)
+            del finest[::2]
+        return cls(scaling, [[-math.inf, *axis, math.inf] for axis in cuts])
 
     @property
     def shape(self) -> tuple[int, ...]:
         """The number of bins of each feature."""
-        return tuple(len(cuts) + 1 for cuts in self.cuts)
+        return tuple(len(edges) - 1 for edges in self.edges)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``cell``, the number of a row's combination of bins; null if a feature is."""
-        scaled = {f"scaled_{axis}": column for axis, column in enumerate(self.scaling.columns())}
-        splits = {name: [-math.inf, *cuts, math.inf] for name, cuts in zip(scaled, self.cuts, strict=True) if len(cuts)}
-        located, cell = rows.withColumns(scaled), F.lit(0)
-        if splits:
-            bins = [f"{name}_bin" for name in splits]
-            located = Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), outputCols=bins).transform(located)
-            for name, edges in zip(bins, splits.values(), strict=True):
-                cell = cell * (len(edges) - 1) + F.col(name)
-        return located.select(*rows.columns, F.when(all_present(scaled), cell).cast("long").alias("cell"))
-
-    def corners(self) -> np.ndarray:
-        """The least point of every cell, in the order of their numbers."""
-        edges = np.meshgrid(*[np.append(-np.inf, cuts) for cuts in self.cuts], indexing="ij")
-        return np.column_stack([edge.ravel() for edge in edges])
+        located, cell = rows, F.lit(0)
+        for name, scaled, edges in zip(self.scaling.features, self.scaling.columns(), self.edges, strict=True):
+            if len(edges) > 2:
+                bucketizer = Bucketizer(splits=edges, inputCol=f"{name}_scaled", outputCol=f"{name}_bin")
+                located = bucketizer.transform(located.withColumn(f"{name}_scaled", scaled))
+                cell = cell * (len(edges) - 1) + F.col(f"{name}_bin")
+        known_cell = F.when(all_present(self.scaling.features), cell).cast("long")
+        return located.select(*rows.columns, known_cell.alias("cell"))
 
 
 @dataclass(frozen=True)
 class SpeedModel:
-    """Predicts km/h. ``importances`` are the features' shares of the squared error that the splits removed."""
+    """The km/h that the trees together predict for each cell of a grid.
+
+    ``importances`` are the features' shares of the squared error that the trees' splits removed.
+    """
 
     outputs: ClassVar = ("predicted_velocity",)
 
-    scaling: Scaling
-    mean_speed: float
-    trees: Trees
+    grid: Grid
+    speeds: np.ndarray
     importances: list[float]
 
+    @property
+    def scaling(self) -> Scaling:
+        """The features' names, means and deviations."""
+        return self.grid.scaling
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_velocity``; null for a row that lacks a feature."""
-        splits = self.trees.thresholds != NO_SPLIT
-        axes = range(len(self.scaling.features))
-        grid = Grid(self.scaling, [np.unique(self.trees.thresholds[splits & (self.trees.split_features == a)]) for a in axes])
-        speeds = self.mean_speed + self.trees.total(grid.corners())
-        by_cell = rows.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(speeds)), "predicted_velocity": speeds}))
-        return grid.locate(rows.drop(*self.outputs)).join(F.broadcast(by_cell), "cell", "left").drop("cell")
+        by_cell = pa.table({"cell": np.arange(len(self.speeds)), "predicted_velocity": self.speeds})
+        predictions = F.broadcast(rows.sparkSession.createDataFrame(by_cell))
+        return self.grid.locate(rows.drop(*self.outputs)).join(predictions, "cell", "left").drop("cell")
 
     def ranked_importances(self, spark: SparkSession) -> DataFrame:
         """The features, numbered from the least important up."""
@@ -129,62 +130,31 @@ class SpeedTrainer:
 
     def fit(self, rows: DataFrame) -> Fit | None:
         """Fit the model. Neither the scaling, the bins nor the trees see a held-out row."""
-        rows = self.split(rows)
-        seen = rows.select([F.when(~F.col("is_test"), F.col(name).cast("double")).alias(name) for name in self.features])
+        rows, is_training = self.split(rows), ~F.col("is_test")
+        seen = rows.select([F.when(is_training, F.col(name).cast("double")).alias(name) for name in self.features])
         levels = F.lit(np.linspace(0, 1, self.max_bins + 1)[1:-1])
         sketches = F.array([F.percentile_approx(name, levels, 16 * self.max_bins) for name in self.features])
         row_count, quantiles, *measures = seen.agg(F.count("*"), sketches, *Scaling.measures(self.features)).first()
         if row_count < MIN_TRAINING_ROWS:
             return None
+
         grid = Grid.at_quantiles(Scaling(list(self.features), *measures), quantiles)
-        model = self._boost(grid, self._histogram(rows.where(~F.col("is_test")), grid))
+        histogram = self._histogram(rows.where(is_training), grid)
+        speeds, gains = boost(histogram, self.trees, self.depth, self.learning_rate, self.subsample, self.seed)
+        model = SpeedModel(grid, speeds.ravel(), (gains / (gains.sum() or 1)).tolist())
         return Fit(model, row_count, model.transform(rows))
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """MAE, RMSE and R² on the held-out rows."""
         return regression_report(fit.scored.where("is_test")).drop("pair_count").first().asDict()
 
-    def _histogram(self, training: DataFrame, grid: Grid) -> pa.Table:
-        """The rows and the summed label of each bundle of each cell."""
+    def _histogram(self, training: DataFrame, grid: Grid) -> Histogram:
         bundle = F.floor(BUNDLES * uniform("bundle", self.seed, ROW_KEY)).alias("bundle")
-        bundles = grid.locate(training).groupBy("cell", bundle)
-        sums = bundles.agg(F.count("*").alias("rows"), F.sum(SPEED_LABEL).alias("label_sum"))
-        return sums.toArrow().sort_by([("cell", "ascending"), ("bundle", "ascending")])
-
-    def _boost(self, grid: Grid, histogram: pa.Table) -> SpeedModel:
-        bins = np.column_stack(np.unravel_index(histogram["cell"].to_numpy(), grid.shape))
-        counts, label_sums = histogram["rows"].to_numpy(), histogram["label_sum"].to_numpy()
-        mean_speed = label_sums.sum() / counts.sum()
-        errors = label_sums - counts * mean_speed
-        chance = np.random.default_rng(self.seed)
-        trees, gains = [], np.zeros(len(grid.cuts))
-        for _ in range(self.trees):
-            drawn = chance.random(len(counts)) < self.subsample
-            features, thresholds, node = [], [], np.zeros(len(counts), dtype=np.intp)
-            for level in range(self.depth):
-                feature, last_left, gain = _best_splits(node, 2**level, bins, counts * drawn, errors * drawn)
-                features += feature.tolist()
-                thresholds += [grid.cuts[f][b] if g else NO_SPLIT for f, b, g in zip(feature, last_left, gain, strict=True)]
-                gains += np.bincount(feature, gain, len(gains))
-                node = 2 * node + ((gain[node] > 0) & (bins[np.arange(len(node)), feature[node]] > last_left[node]))
-            leaf_rows, leaf_errors = (np.bincount(node, part * drawn, 2**self.depth) for part in (counts, errors))
-            leaves = self.learning_rate * leaf_errors / np.maximum(leaf_rows, 1)
-            errors = errors - counts * leaves[node]
-            trees.append((features, thresholds, leaves))
-        return SpeedModel(grid.scaling, float(mean_speed), Trees.of(trees), (gains / (gains.sum() or 1)).tolist())
-
-
-def _best_splits(
-    node: np.ndarray, nodes: int, bins: np.ndarray, counts: np.ndarray, errors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node of a level: the feature and last left bin of its best split, and the squared error it removes."""
-    shape = (nodes, bins.shape[1], bins.max() + 1)
-    slots = ((node[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
-    left_rows, left_error = (
-        np.bincount(slots, np.repeat(part, shape[1]), math.prod(shape)).reshape(shape).cumsum(axis=2)
-        for part in (counts, errors)
-    )
-    right_rows, right_error = left_rows[..., -1:] - left_rows, left_error[..., -1:] - left_error
-    contrast = left_error / np.maximum(left_rows, 1) - right_error / np.maximum(right_rows, 1)
-    gains = (contrast**2 * left_rows * right_rows / np.maximum(left_rows + right_rows, 1)).reshape(nodes, -1)
-    return *np.unravel_index(gains.argmax(axis=1), shape[1:]), gains.max(axis=1)
+        bundles = (
+            grid.locate(training)
+            .groupBy("cell", bundle)
+            .agg(F.count("*").alias("rows"), F.sum(SPEED_LABEL).alias("label_sum"))
+            .toArrow()
+            .sort_by([("cell", "ascending"), ("bundle", "ascending")])
+        )
+        return Histogram(grid.shape, *(bundles[name].to_numpy() for name in ("cell", "rows", "label_sum")))

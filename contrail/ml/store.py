@@ -68,13 +68,16 @@ class ModelStore:
             ((kind, (record,)),) = table.read().toArrow().to_pydict().items()
             return _from_record(STORED_TYPES[kind], record)
         except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
-            raise ModelUnavailableError(f"The model at {table.location()} is damaged ({type(error).__name__}).") from error
+            reason = f"The model at {table.location()} is damaged ({type(error).__name__})."
+            raise ModelUnavailableError(reason) from error
 
     def load_all(self, names: Sequence[str]) -> list:
         """The current models of all these names."""
         return run_together(self.spark, [partial(self.load, name) for name in names])
 
-    def status(self, names: Sequence[str], originals: Mapping[str, Model] | None = None, rows: DataFrame | None = None) -> DataFrame:
+    def status(
+        self, names: Sequence[str], originals: Mapping[str, Model] | None = None, rows: DataFrame | None = None
+    ) -> DataFrame:
         """Load each of ``names`` on its own and report how that went. One failure does not hold up the others.
 
         A model that is in ``originals`` as it was before saving also has to score ``rows`` as that one does.

@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.features import STATUSES, ground_status
+from contrail.functions.features import ground_status
 from contrail.operators.filters import complete
-from contrail.operators.quantiles import QUARTILES, exact_quantiles, extents
-from contrail.schemas import DOUBLE, STRING, struct
-from contrail.session import literal_table
+from contrail.operators.quantiles import QUARTILES, extents
 
 # An aircraft counts as flying above this speed in km/h and this altitude in metres.
 FLYING_KMH = 50
@@ -59,40 +57,38 @@ def cruising(segments: DataFrame) -> DataFrame:
 
 def speed_altitude_density(segments: DataFrame, bins: int = 40) -> DataFrame:
     """Cruising segments per cell of a grid that spans their speeds and altitudes in equal bins."""
-    points = cruising(segments).select(F.col("avg_velocity_kmh").alias("speed"), F.col("avg_altitude").alias("altitude"))
-    bin_of, edge_of = [], []
+    points = cruising(segments).select("avg_velocity_kmh", "avg_altitude").toDF("speed", "altitude")
+    bin_numbers, lower_edges = [], []
     for axis, size, low, high in extents(points, points.columns):
-        low, width = (low, high - low) if size else (0.0, 0.0)
-        position = F.coalesce(F.floor(F.try_divide(bins * (F.col(axis) - low), F.lit(width))), F.lit(0))
-        bin_of.append(F.least(position, F.lit(bins - 1)).cast("int").alias(f"{axis}_bin"))
-        edge_of.append((low + F.col(f"{axis}_bin") * width / bins).alias(f"{axis}_from"))
-    cells = points.groupBy(bin_of).agg(F.count("*").alias("segments"))
-    return cells.select("speed_bin", "altitude_bin", *edge_of, "segments")
+        start, width = (low, high - low) if size else (0.0, 0.0)
+        position = F.floor(bins * (F.col(axis) - start) / width) if width else F.lit(0)
+        bin_numbers.append(F.least(position, F.lit(bins - 1)).cast("int").alias(f"{axis}_bin"))
+        lower_edges.append((start + F.col(f"{axis}_bin") * width / bins).alias(f"{axis}_from"))
+    cells = points.groupBy(bin_numbers).agg(F.count("*").alias("segments"))
+    return cells.select("speed_bin", "altitude_bin", *lower_edges, "segments")
 
 
 def status_speed_box(observations: DataFrame, top_kmh: int = TOP_KMH) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers of plausible speeds, per ground status."""
-    speed = F.col("velocity_kmh")
-    speeds = observations.where(speed.between(0, top_kmh)).select(ground_status(F.col("on_ground")).alias("status"), speed)
-    side_by_side = speeds.select([F.when(F.col("status") == status, speed).alias(status) for status in STATUSES])
-    quartiles = exact_quantiles(side_by_side, extents(side_by_side, STATUSES), list(QUARTILES.values()))
-    # At most one row for each of the three statuses.
-    boxes = literal_table(
-        observations.sparkSession,
-        [(status, *box) for status, box in quartiles.items()],
-        struct(status=STRING, **dict.fromkeys(QUARTILES, DOUBLE)),
-    )
+    """Exact quartiles, whiskers and the number of outliers of plausible speeds, per ground status.
+
+    Enriched speeds have two decimals, so one scan reduces any number of rows to at most ``100 * top_kmh + 1`` counts
+    for each of the three statuses. Everything else is worked out from these.
+    """
+    speed, status = F.col("velocity_kmh"), ground_status(F.col("on_ground")).alias("status")
+    counts = observations.where(speed.between(0, top_kmh)).groupBy(status, speed).count()
+    quartiles = F.percentile(speed, list(QUARTILES.values()), F.col("count")).over(Window.partitionBy("status"))
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
     is_inside = speed.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        speeds.join(F.broadcast(boxes), "status")
+        counts.withColumn("quartiles", quartiles)
+        .withColumns({name: F.col("quartiles")[index] for index, name in enumerate(QUARTILES)})
         .groupBy("status")
         .agg(
-            F.count("*").alias("observations"),
+            F.sum("count").alias("observations"),
             *[F.first(name).alias(name) for name in QUARTILES],
             F.min(F.when(is_inside, speed)).alias("whisker_low"),
             F.max(F.when(is_inside, speed)).alias("whisker_high"),
-            F.count_if(~is_inside).alias("outliers"),
+            F.sum(F.when(is_inside, 0).otherwise(F.col("count"))).alias("outliers"),
         )
     )
 

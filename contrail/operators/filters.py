@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 from contrail.schemas import SLICE_END
 
 
-def recent(rows: DataFrame, time_column: str, now: datetime, span: timedelta) -> DataFrame:
-    """The rows at or after ``now - span``, with no upper bound. Older slices of a stored table are not opened."""
-    start = now - span
+def not_before(rows: DataFrame, time_column: str, start: datetime | None) -> DataFrame:
+    """The rows at or after ``start``, or all without one. Older slices of a stored table are not opened."""
+    if start is None:
+        return rows
     if SLICE_END in rows.columns:
         rows = rows.where(F.col(SLICE_END) > int(start.timestamp()))
     return rows.where(F.col(time_column) >= F.lit(start))
 
 
+def recent(rows: DataFrame, time_column: str, now: datetime, span: timedelta) -> DataFrame:
+    """The rows at or after ``now - span``, with no upper bound."""
+    return not_before(rows, time_column, now - span)
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))

@@ -1,6 +1,8 @@
-"""Joining a large table to a lookup table of unknown size, when a few keys may hold most of the rows."""
+"""Joins of large tables in which a few keys may hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import task_slots
@@ -22,18 +24,34 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Left-join ``lookup``, which has one row per ``key``, without piling one key's rows up in one task.
 
-    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and the rows of
-    each hot key are dealt out over all task slots, each of which gets a copy of that key's lookup row.
+    A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and the rows of each hot
+    key are dealt out over all task slots, each of which gets a copy of that key's lookup row. Either way ``lookup``
+    is read twice, so one that is costly to compute should be checkpointed first.
     """
     if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, "left")
     parts = task_slots(rows.sparkSession)
     copies = F.when(F.xxhash64(key).isin(_hot_key_hashes(rows, key, parts)), parts).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), copies))
+    dealt = rows.withColumn("salt", F.pmod(repeatable_hash(rows), copies))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [key, "salt"], "left").drop("salt")
 
 
+def repeatable_hash(rows: DataFrame) -> Column:
+    """A hash of each row by which rows can be dealt out to tasks.
+
+    It leaves out the doubles. A mean can come out differently in its last digit when a lost task is run again, and
+    a row that then went to another task would be lost or doubled.
+    """
+    return F.hash(*[name for name, kind in rows.dtypes if kind != "double"])
+
+
+def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` is not among those of ``others``. Null is a value like any other."""
+    known = others.select([F.col(name).alias(f"known_{name}") for name in key])
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], "left_anti")
+
+
 def _hot_key_hashes(rows: DataFrame, key: str, parts: int) -> list[int]:
     """The hashes of the keys with more than one part's share of the rows. There are fewer than ``parts``."""
     fair_share = rows.agg(F.count("*") / parts).scalar()

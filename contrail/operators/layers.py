@@ -13,6 +13,7 @@ from contrail import schemas
 from contrail.functions.times import BATCH_INTERVAL, event_hour, from_epoch, slot_end
 from contrail.operators.joins import look_up
 from contrail.operators.ranking import order_key
+from contrail.session import checkpointed
 
 # Within a batch, a new segment begins whenever one of these changes.
 SEGMENT_KEYS = ("icao24", "callsign", "origin_country", "altitude_level", "flight_region")
@@ -49,22 +50,26 @@ def with_observation_id(staging: DataFrame) -> DataFrame:
     return staging.withColumn("observation_id", offset_first)
 
 
-def batch_bounds(observations: DataFrame, batch: str = "ingested_at") -> DataFrame:
+def batch_bounds(observations: DataFrame) -> DataFrame:
     """The earliest and latest event time of each batch."""
-    event_time = from_epoch(F.col("event_timestamp"))
-    return observations.groupBy(batch).agg(F.min(event_time).alias("window_start"), F.max(event_time).alias("window_end"))
+    return observations.groupBy("ingested_at").agg(*_event_span("window_start", "window_end"))
 
 
 def aircraft_rollup(observations: DataFrame, tie_breakers: Sequence[str], batch: str = "ingested_at") -> DataFrame:
     """One segment per batch, aircraft, callsign, country, band and region, with the whole batch's time bounds.
 
-    ``tie_breakers`` order rows of equal event time. ``batch`` names another column that tells batches apart,
-    for when several share a write time.
+    ``tie_breakers`` order rows of equal event time. ``batch`` names another column that tells batches apart, for
+    when several share a write time. A first scan of just those columns finds the bounds and the spans of the order.
     """
-    segments = observations.groupBy(batch, F.col("ingested_at").alias("last_updated"), *SEGMENT_KEYS).agg(
-        *_last_known(observations, POSITION, tie_breakers), *_flight_measures()
-    )
-    return look_up(segments, batch_bounds(observations, batch), batch).drop("ingested_at")
+    order = ["event_timestamp", *tie_breakers]
+    own_spans = [F.array(F.min(name), F.max(name)).alias(name) for name in order]
+    batches = checkpointed(observations.groupBy(batch).agg(*_event_span("window_start", "window_end"), *own_spans))
+    whole_spans = [F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in order]
+    last_position = _last_known(POSITION, order_key(batches.agg(*whole_spans).first().asDict()))
+
+    groups = observations.groupBy(batch, F.col("ingested_at").alias("last_updated"), *SEGMENT_KEYS)
+    segments = groups.agg(*last_position, *_flight_measures())
+    return look_up(segments, batches.drop(*order), batch).drop("ingested_at")
 
 
 def unscored_segments(rollup: DataFrame, origin: Column) -> DataFrame:
@@ -72,19 +77,23 @@ def unscored_segments(rollup: DataFrame, origin: Column) -> DataFrame:
 
     ``origin``, such as the number of a load, tells apart the rows of batches that share a write time.
     """
-    identity = F.to_json(F.struct(F.unix_micros("last_updated"), *SEGMENT_KEYS))
+    # The hash passes over nulls, so it is also told which of the keys are null.
+    segment_id = F.xxhash64("last_updated", origin, *SEGMENT_KEYS, *map(F.isnull, SEGMENT_KEYS))
     no_scores = {field.name: F.lit(None).cast(field.dataType) for field in schemas.SCORES}
-    return rollup.withColumns({"segment_id": F.xxhash64(identity, origin), **no_scores})
+    return rollup.withColumns({"segment_id": segment_id, **no_scores})
+
+
+def in_time_ranges(segments: DataFrame) -> DataFrame:
+    """A long history's segments in even ranges of time, so that each task writes few files and reads can skip them."""
+    return segments.repartitionByRange("last_updated", "segment_id")
 
 
 def aircraft_state(observations: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     """One row per aircraft: what was last known of it and its measures so far. Works on a stream too."""
-    event_time = from_epoch(F.col("event_timestamp"))
     return observations.groupBy("icao24").agg(
-        *_last_known(observations, ("callsign", "origin_country", *POSITION), tie_breakers),
+        *_last_known(("callsign", "origin_country", *POSITION), F.struct("event_timestamp", *tie_breakers)),
         *_flight_measures(),
-        F.min(event_time).alias("first_seen"),
-        F.max(event_time).alias("last_seen"),
+        *_event_span("first_seen", "last_seen"),
     )
 
 
@@ -109,9 +118,13 @@ def _traffic_by(observations: DataFrame, *keys: str) -> DataFrame:
     return observations.groupBy(*keys).agg(F.count_distinct("icao24").alias("flight_count"), *means)
 
 
-def _last_known(observations: DataFrame, names: Sequence[str], tie_breakers: Sequence[str]) -> list[Column]:
-    """For each column on its own, the non-null value with the latest event time. Undated rows come first."""
-    order = order_key(observations, ["event_timestamp", *tie_breakers])
+def _event_span(first: str, last: str) -> list[Column]:
+    event_time = from_epoch(F.col("event_timestamp"))
+    return [F.min(event_time).alias(first), F.max(event_time).alias(last)]
+
+
+def _last_known(names: Sequence[str], order: Column) -> list[Column]:
+    """For each column on its own, the last non-null value in ``order``."""
     return [F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in names]
 
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import MINUTE
 from contrail.operators.filters import complete, located
-from contrail.operators.ranking import top, top_per_group
+from contrail.operators.ranking import newest, newest_per_group
 from contrail.operators.traffic import PANEL_SPAN, recent_segments
 
 MAP_SPAN = 15 * MINUTE
@@ -39,7 +39,7 @@ def flight_map(
     positions = located(recent_segments(segments, now, span))
     if country:
         positions = positions.where(F.col("origin_country") == country)
-    return top(positions, _newest_first(), limit).select(*MAP_COLUMNS).fillna(DISPLAY_DEFAULTS)
+    return newest(positions, "last_updated", "segment_id", limit).select(*MAP_COLUMNS).fillna(DISPLAY_DEFAULTS)
 
 
 def flight_map_by_country(
@@ -47,7 +47,7 @@ def flight_map_by_country(
 ) -> DataFrame:
     """The newest positions of every named country, so that switching the map's filter needs no new query."""
     positions = located(recent_segments(segments, now, span)).where(F.col("origin_country") != "")
-    return top_per_group(positions, "origin_country", _newest_first(), limit, "segment_id").select(*MAP_COLUMNS)
+    return newest_per_group(positions, "origin_country", "last_updated", "segment_id", limit).select(*MAP_COLUMNS)
 
 
 def weighted_positions(
@@ -97,7 +97,3 @@ def cluster_points(segments: DataFrame, now: datetime, span: timedelta = PANEL_S
         "anomaly_score",
         "predicted_velocity",
     )
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("last_updated"), F.desc("segment_id")]

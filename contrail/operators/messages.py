@@ -38,7 +38,8 @@ def encode(decoded: DataFrame) -> DataFrame:
 
     The event id and sequence number follow from the vector's place in its snapshot, so a replay repeats them.
     """
-    fields = enrich(decoded, include_edges=False).withColumn("event_id", F.concat_ws(":", "snapshot_id", "vector_index"))
+    event_id = F.concat_ws(":", "snapshot_id", "vector_index")
+    fields = enrich(decoded, include_edges=False).withColumn("event_id", event_id)
     key = F.when(F.col("icao24") != "", F.col("icao24")).otherwise(FALLBACK_KEY)
     value = F.to_json(F.struct(*MESSAGE_FIELDS.names), {"ignoreNullFields": "false"})
     return fields.select(

@@ -9,6 +9,7 @@ from contrail.functions import features, flight
 from contrail.functions.times import HOUR
 from contrail.operators.distributions import FLYING_KMH
 from contrail.operators.filters import complete, located, recent
+from contrail.operators.ranking import newest
 from contrail.operators.sampling import DEFAULT_SEED, sample
 
 EXPLORATION_SPAN = HOUR
@@ -55,9 +56,9 @@ def recent_observations(observations: DataFrame, now: datetime, span: timedelta
     return recent(observations, "ingested_at", now, span)
 
 
-def newest(observations: DataFrame, limit: int = 5_000) -> DataFrame:
+def latest(observations: DataFrame, limit: int = 5_000) -> DataFrame:
     """The observations written last."""
-    return observations.orderBy(F.desc("ingested_at"), F.desc("observation_id")).limit(limit)
+    return newest(observations, "ingested_at", "observation_id", limit).drop("place")
 
 
 def positions(observations: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """Statistical profiles of a table's columns. Each result has a fixed, small number of rows."""
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.features import clip
 from contrail.functions.times import DAY, slot_start
 from contrail.operators.layers import with_event_hour
 from contrail.operators.quantiles import QUARTILES, Extent, exact_quantiles, numeric
-from contrail.schemas import DOUBLE, LONG, STRING, struct
+from contrail.schemas import DOUBLE, struct
 from contrail.session import literal_table
 
 
@@ -70,28 +69,29 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     The rows are summed up once, grouped by which features they have; each pair then adds up the groups that have
     both. That needs a sixth of the running totals that a ``corr`` for each pair would keep.
     """
-    groups = _sums_by_presence(rows, features)
+    a, b, count = F.col("a"), F.col("b"), F.col("rows")
+    sums, products, lows, highs = map(F.col, ("sums", "products", "lows", "highs"))
 
-    def correlate(a: str, b: str) -> tuple[int, float | None]:
-        shared = [group for group in groups if group[f"sum {a}"] is not None and group[f"sum {b}"] is not None]
-        count = sum(group["rows"] for group in shared)
+    def shared(figure: Column) -> Column:
+        return F.when(sums[a].isNotNull() & sums[b].isNotNull(), figure)
 
-        def over(combine: Callable, figure: str) -> float:
-            return combine(group[figure] for group in shared)
+    def comoment(first: Column, second: Column) -> Column:
+        expected = F.try_divide(F.sum(shared(sums[first])) * F.sum(shared(sums[second])), F.sum(shared(count)))
+        return F.sum(shared(products[first][second])) - expected
 
-        def comoment(*pair: str) -> float:
-            first, second = sorted(pair)
-            return over(sum, f"sum {first}*{second}") - over(sum, f"sum {first}") * over(sum, f"sum {second}") / count
+    def varies(feature: Column) -> Column:
+        return (F.min(shared(lows[feature])) < F.max(shared(highs[feature]))) & (comoment(feature, feature) > 0)
 
-        if count < 2 or any(over(min, f"min {name}") == over(max, f"max {name}") for name in (a, b)):
-            return count, None
-        spread = comoment(a, a) * comoment(b, b)
-        return count, max(-1.0, min(1.0, comoment(a, b) / math.sqrt(spread))) if spread > 0 else None
-
-    return literal_table(
-        rows.sparkSession,
-        [(a, b, *correlate(a, b)) for a, b in product(features, repeat=2)],
-        struct(feature_a=STRING, feature_b=STRING, pair_count=LONG, correlation=DOUBLE),
+    correlation = F.try_divide(comoment(a, b), F.sqrt(comoment(a, a) * comoment(b, b)))
+    return (
+        _sums_by_presence(rows, features)
+        .select("*", F.posexplode(F.lit(list(features))).alias("a", "feature_a"))
+        .select("*", F.posexplode(F.lit(list(features))).alias("b", "feature_b"))
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.coalesce(F.sum(shared(count)), F.lit(0)).alias("pair_count"),
+            F.when(varies(a) & varies(b), clip(correlation, -1.0, 1.0)).alias("correlation"),
+        )
     )
 
 
@@ -107,14 +107,12 @@ def approximate_aircraft(observations: DataFrame, sketch_bits: int = 14) -> Data
         # Sketches skip empty text, so they are given the address's hash.
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("icao24"), sketch_bits).alias("sketch"))
     )
-    periods = {"hour": F.col("bucket"), "day": slot_start(F.col("bucket"), DAY), "all": F.lit(None).cast("timestamp")}
-    every_grain = F.inline(
-        F.array([F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in periods.items()])
-    )
+    starts = {"hour": F.col("bucket"), "day": slot_start(F.col("bucket"), DAY), "all": F.lit(None).cast("timestamp")}
+    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     # The overall row exists even when there are no observations.
     nothing = observations.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("grain"), F.lit(0).alias("rows"))
     return (
-        hours.select(every_grain, "rows", "sketch")
+        hours.select(F.inline(F.array(periods)), "rows", "sketch")
         .unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "period_start")
         .agg(F.sum("rows").alias("observations"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft"))
@@ -130,15 +128,25 @@ def per_label(rows: DataFrame, label_name: str, figures: Mapping[str, Mapping[st
     return rows.agg(F.array(records).alias("records")).select(F.inline("records"))
 
 
-def _sums_by_presence(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Sums, extremes and sums of products for each combination of present features: at most 2^features rows.
+def _sums_by_presence(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For each combination of present features, its rows and each feature's sum, extremes and sums of products.
 
-    Values are centred on their means first, which keeps the sums of products precise.
+    Values are centred on their means first, which keeps the sums of products precise. The combination without any
+    feature is always there, so that every pair gets its row even from an empty table.
     """
     means = rows.agg(*[F.avg(numeric(name)).alias(name) for name in features]).first()
     centred = rows.select([(numeric(name) - (means[name] or 0.0)).alias(name) for name in features])
+    blank = literal_table(rows.sparkSession, [[None] * len(features)], struct(**dict.fromkeys(features, DOUBLE)))
     presence = sum(F.col(name).isNotNull().cast("long") * 2**bit for bit, name in enumerate(features))
-    singles = [of(name).alias(f"{of.__name__} {name}") for name in features for of in (F.sum, F.min, F.max)]
-    pairs = combinations_with_replacement(sorted(features), 2)
-    products = [F.sum(F.col(a) * F.col(b)).alias(f"sum {a}*{b}") for a, b in pairs]
-    return centred.groupBy(presence.alias("presence")).agg(F.count("*").alias("rows"), *singles, *products).collect()
+    products = [F.array([F.sum(F.col(min(a, b)) * F.col(max(a, b))) for b in features]) for a in features]
+    return (
+        centred.union(blank)
+        .groupBy(presence.alias("presence"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.array([F.sum(name) for name in features]).alias("sums"),
+            F.array([F.min(name) for name in features]).alias("lows"),
+            F.array([F.max(name) for name in features]).alias("highs"),
+            F.array(products).alias("products"),
+        )
+    )

@@ -6,15 +6,15 @@ A pass is one scan whose shuffle carries only bucket counts, and a trillion valu
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.schemas import DOUBLE, INT, LONG, struct
+from contrail.session import literal_table
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 BUCKETS = 8_192
@@ -22,9 +22,12 @@ BUCKETS = 8_192
 # A range with at most this many values is counted value by value. It bounds what one task has to sort.
 SMALL_RANGE = 200_000
 
+RANGE = struct(series=INT, size=LONG, low=DOUBLE, high=DOUBLE)
+SEARCH = struct(RANGE, rank=LONG, offset=LONG)
+
 
 class Extent(NamedTuple):
-    """The ``size`` values of ``column`` that lie from ``low`` to ``high``, both of which occur."""
+    """The number of values in ``column``, and the least and the greatest of them."""
 
     column: str
     size: int
@@ -32,8 +35,15 @@ class Extent(NamedTuple):
     high: float
 
 
-# For each range, the ranks sought in it, each with its offset from the range's least value.
-Searches = dict[Extent, dict[int, int]]
+class Search(NamedTuple):
+    """A series' value of ``rank`` is known to be at ``offset`` among its ``size`` values from ``low`` to ``high``."""
+
+    series: int
+    size: int
+    low: float
+    high: float
+    rank: int
+    offset: int
 
 
 def numeric(name: str) -> Column:
@@ -42,33 +52,38 @@ def numeric(name: str) -> Column:
 
 
 def extents(rows: DataFrame, columns: Sequence[str]) -> list[Extent]:
-    """The whole extent of each column."""
+    """The extent of each column."""
     values = {name: numeric(name) for name in columns}
-    found = rows.agg(*[F.struct(F.lit(name), F.count(v), F.min(v), F.max(v)) for name, v in values.items()])
-    return [Extent(*extent) for extent in found.first()]
+    figures = [F.struct(F.lit(name), F.count(value), F.min(value), F.max(value)) for name, value in values.items()]
+    return [Extent(*extent) for extent in rows.agg(*figures).first()]
 
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[Extent], probabilities: Sequence[float], small_range: int = SMALL_RANGE
 ) -> dict[str, list[float]]:
     """The quantiles of each column that has values: p lies at position p * (n - 1), interpolated linearly."""
-    positions = {whole: [p * (whole.size - 1) for p in probabilities] for whole in columns if whole.size}
-    searches = {
-        whole: {rank: rank for position in wanted for rank in (math.floor(position), math.ceil(position))}
-        for whole, wanted in positions.items()
-    }
-    found = {}
-    while searches:
-        for extent in [extent for extent in searches if extent.low == extent.high]:
-            found |= {(extent.column, rank): extent.low for rank in searches.pop(extent)}
-        if searches:
-            searches = _narrow(rows, searches, small_range)
-
-    def value_at(column: str, position: float) -> float:
-        below, above = found[column, math.floor(position)], found[column, math.ceil(position)]
+    columns = [extent for extent in columns if extent.size]
+    side_by_side = F.array([F.col(extent.column).cast("double") for extent in columns])
+    values = rows.select(F.posexplode(side_by_side).alias("series", "value"))
+
+    searches = [
+        Search(series, size, low, high, rank, offset=rank)
+        for series, (_, size, low, high) in enumerate(columns)
+        for rank in {nearest(p * (size - 1)) for p in probabilities for nearest in (math.floor, math.ceil)}
+    ]
+    while unfinished := [search for search in searches if search.low < search.high]:
+        finished = [search for search in searches if search.low == search.high]
+        searches = finished + _narrow(values, unfinished, small_range)
+    found = {(search.series, search.rank): search.low for search in searches}
+
+    def value_at(series: int, position: float) -> float:
+        below, above = found[series, math.floor(position)], found[series, math.ceil(position)]
         return below if below == above else below + (above - below) * (position % 1)
 
-    return {whole.column: [value_at(whole.column, p) for p in wanted] for whole, wanted in positions.items()}
+    return {
+        extent.column: [value_at(series, p * (extent.size - 1)) for p in probabilities]
+        for series, extent in enumerate(columns)
+    }
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -76,43 +91,31 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: median for name, (median,) in exact_quantiles(rows, extents(rows, columns), [0.5]).items()}
 
 
-def _narrow(rows: DataFrame, searches: Searches, small_range: int) -> Searches:
-    """One pass over the rows, which moves each search into the bucket that holds its rank."""
-    ranges = list(searches)
-    before = F.sum("held").over(Window.partitionBy("range").orderBy("bucket")) - F.col("held")
-    sought = F.lit([list(offsets.values()) for offsets in searches.values()])[F.col("range")]
-    is_sought = F.exists(sought, lambda offset: (offset - F.col("before")).between(0, F.col("held") - 1))
-    hits = _buckets(rows, ranges, small_range).withColumn("before", before).where(is_sought)
-
-    narrowed = defaultdict(dict)
-    for hit in hits.collect():
-        outer = ranges[hit.range]
-        for rank, offset in searches[outer].items():
-            if 0 <= offset - hit.before < hit.held:
-                narrowed[Extent(outer.column, hit.held, hit.low, hit.high)][rank] = offset - hit.before
-    return narrowed
-
-
-def _buckets(rows: DataFrame, ranges: Sequence[Extent], small_range: int) -> DataFrame:
-    """The number and the extremes of the values in each bucket of each range."""
-    columns = sorted({extent.column for extent in ranges})
-    value, choice = F.col("value"), F
-    for number, extent in enumerate(ranges):
-        is_its_column = F.col("column") == columns.index(extent.column)
-        choice = choice.when(is_its_column & value.between(extent.low, extent.high), number)
-    values = (
-        rows.select(F.posexplode(F.array([F.col(name).cast("double") for name in columns])).alias("column", "value"))
-        .withColumn("range", choice)
-        .where(F.col("range").isNotNull())
+def _narrow(values: DataFrame, searches: list[Search], small_range: int) -> list[Search]:
+    """One pass over the values, which moves each search into the bucket that holds its rank."""
+    sought = literal_table(values.sparkSession, searches, SEARCH).select("series", "low", "rank", "offset")
+    ranges = literal_table(values.sparkSession, {search[: len(RANGE)] for search in searches}, RANGE)
+    before = F.sum("held").over(Window.partitionBy("series", "low").orderBy("bucket")) - F.col("held")
+    offset_in_bucket = F.col("offset") - F.col("before")
+    narrowed = (
+        values.join(F.broadcast(ranges), "series")
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy("series", "low", _bucket(small_range).alias("bucket"))
+        .agg(F.count("*").alias("held"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .withColumn("before", before)
+        .join(F.broadcast(sought), ["series", "low"])
+        .where(offset_in_bucket.between(0, F.col("held") - 1))
+        .select("series", "held", "least", "greatest", "rank", offset_in_bucket)
     )
-    _, size, low, high = (F.lit(list(part))[F.col("range")] for part in zip(*ranges, strict=True))
-    # The two ends get buckets of their own, so a range shrinks however its values are spread.
-    bucket = (
-        F.when(size <= small_range, value)
+    return [Search(*row) for row in narrowed.collect()]
+
+
+def _bucket(small_range: int) -> Column:
+    """A value's bucket in its range. The ends get their own, so that a range shrinks however its values are spread."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    return (
+        F.when(F.col("size") <= small_range, value)
         .when(value == low, -1.0)
         .when(value == high, BUCKETS + 1.0)
         .otherwise(F.nanvl(F.rint(F.try_divide(value - low, high - low) * BUCKETS), F.lit(0.0)))
     )
-    return values.groupBy("range", bucket.alias("bucket")).agg(
-        F.count("*").alias("held"), F.min(value).alias("low"), F.max(value).alias("high")
-    )

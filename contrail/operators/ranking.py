@@ -4,32 +4,31 @@ Rows are numbered in ``place``, from 1. The order must leave no ties.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.session import materialize, task_slots
+from contrail.operators.joins import look_up
+from contrail.session import checkpointed, materialize, task_slots
 
 # ``monotonically_increasing_id`` holds a row's position in its partition in this many low bits.
 POSITION_BITS = 33
 
 
-def order_key(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """One value that orders ``rows`` like the integer ``columns`` in turn, nulls first.
+def order_key(spans: Mapping[str, Sequence[int | None]]) -> Column:
+    """One value that orders rows like some integer columns in turn, nulls first.
 
-    That is a struct in general, but an aggregate such as ``max_by`` has to sort its input to keep a struct. So if
-    the columns' ranges fit into one 64-bit number together, they are packed into one, which can be hashed.
+    ``spans`` gives each column's least and greatest value. The key is a struct in general, but an aggregate such as
+    ``max_by`` has to sort its input to keep a struct. So if the spans fit into one 64-bit number together, the columns
+    are packed into one, which a hash aggregate can keep.
     """
-    if rows.isStreaming:
-        return F.struct(*columns)
-    spans = rows.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    widths = [(high or 0) - (low or 0) + 2 for low, high in spans]
-    if math.prod(widths) >= 2**63:
-        return F.struct(*columns)
+    widths = {name: (high or 0) - (low or 0) + 2 for name, (low, high) in spans.items()}
+    if math.prod(widths.values()) >= 2**63:
+        return F.struct(*spans)
     key = F.lit(0).cast("long")
-    for name, (low, _), width in zip(columns, spans, widths, strict=True):
-        key = key * width + F.coalesce(F.col(name).cast("long") - (low or 0) + 1, F.lit(0))
+    for name, (low, _) in spans.items():
+        key = key * widths[name] + F.coalesce(F.col(name).cast("long") - (low or 0) + 1, F.lit(0))
     return key
 
 
@@ -53,6 +52,24 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: i
     return leaders(leaders(rows, group, part), group)
 
 
+def newest(rows: DataFrame, time_column: str, row_key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the greatest time, and then the greatest ``row_key``.
+
+    A count of the times alone finds the second at which they begin, so that the scan of the other columns can skip
+    everything older.
+    """
+    last_seconds = _rows_per_second(rows, time_column).orderBy(F.desc("second")).limit(limit)
+    candidates = rows.where(F.col(time_column) >= _cutoffs(last_seconds, limit).scalar())
+    return top(candidates, [F.desc(time_column), F.desc(row_key)], limit)
+
+
+def newest_per_group(rows: DataFrame, group: str, time_column: str, row_key: str, limit: int) -> DataFrame:
+    """``newest`` for each non-null group. Only the rows of a group's last seconds are shuffled."""
+    cutoffs = checkpointed(_cutoffs(_rows_per_second(rows, time_column, group), limit, group))
+    candidates = look_up(rows, cutoffs, group).where(F.col(time_column) >= F.col("cutoff")).select(rows.columns)
+    return top_per_group(candidates, group, [F.desc(time_column), F.desc(row_key)], limit, row_key)
+
+
 def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Every row with its place: its position in a sorted range, plus the sizes of the ranges before it.
 
@@ -66,3 +83,14 @@ def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     starts = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("start"))
     placed = stored.join(F.broadcast(starts), "range").withColumn("place", F.col("start") + F.col("position") + 1)
     return placed.select(*rows.columns, "place")
+
+
+def _rows_per_second(rows: DataFrame, time_column: str, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, F.unix_seconds(time_column).alias("second")).count()
+
+
+def _cutoffs(seconds: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """Per ``keys``, the last second from which on there are ``limit`` rows, or else the first of all."""
+    later_rows = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("second"))) - F.col("count")
+    needed = seconds.withColumn("later_rows", later_rows).where(F.col("later_rows") < limit)
+    return needed.groupBy(*keys).agg(F.timestamp_seconds(F.min("second")).alias("cutoff"))

@@ -47,8 +47,8 @@ def is_usable(vector: Column) -> Column:
 
 def state_vectors(snapshots: DataFrame) -> DataFrame:
     """One row per element of each readable snapshot, usable or not, with its position and the poll's time."""
-    poll_time = F.coalesce(as_integer(F.col("body.time")), F.unix_seconds("fetched_at"))
-    polls = _parse_bodies(snapshots).select("snapshot_id", "fetched_at", poll_time.alias("event_timestamp"), "body.states")
+    poll_time = F.coalesce(as_integer(F.col("body.time")), F.unix_seconds("fetched_at")).alias("event_timestamp")
+    polls = _parse_bodies(snapshots).select("snapshot_id", "fetched_at", poll_time, "body.states")
     return polls.select("*", F.posexplode("states").alias("vector_index", "vector")).drop("states")
 
 
@@ -79,6 +79,7 @@ def _parse_bodies(snapshots: DataFrame) -> DataFrame:
     The typed parser gives up on all of ``states`` if one element is no array. Only such bodies go through the
     much slower variant parser, which nulls that element alone.
     """
-    lenient = F.try_variant_get(json_variant(F.col("body")), "$", BODY.simpleString())
-    body = bind(json_object(F.col("body"), BODY), lambda typed: F.when(typed["states"].isNull(), lenient).otherwise(typed))
+    text = F.col("body")
+    lenient = F.try_variant_get(json_variant(text), "$", BODY.simpleString())
+    body = bind(json_object(text, BODY), lambda typed: F.when(typed["states"].isNull(), lenient).otherwise(typed))
     return snapshots.select("snapshot_id", "fetched_at", computed_once(body).alias("body"))

@@ -13,9 +13,11 @@ from contrail.functions.times import DAY, HOUR, MINUTE
 from contrail.operators.filters import complete, recent
 from contrail.operators.ranking import top
 
-# How far back most panels look.
+# How far back most panels look. Only the time series looks further.
 PANEL_SPAN = 30 * MINUTE
 
+LEADERBOARD_SPAN = HOUR
+
 
 def recent_segments(segments: DataFrame, now: datetime, span: timedelta = PANEL_SPAN) -> DataFrame:
     """The segments written in the last ``span``."""
@@ -24,8 +26,8 @@ def recent_segments(segments: DataFrame, now: datetime, span: timedelta = PANEL_
 
 def summary_metrics(segments: DataFrame, now: datetime, span: timedelta = 10 * MINUTE) -> DataFrame:
     """One row of headline figures, rounded for display."""
-    figures = headline_figures(recent_segments(segments, now, span))
-    return figures.withColumns({"avg_speed_kmh": F.round("avg_speed_kmh", 1), "avg_altitude_m": F.round("avg_altitude_m")})
+    rounded = {"avg_speed_kmh": F.round("avg_speed_kmh", 1), "avg_altitude_m": F.round("avg_altitude_m")}
+    return headline_figures(recent_segments(segments, now, span)).withColumns(rounded)
 
 
 def headline_figures(segments: DataFrame, *keys: str) -> DataFrame:
@@ -62,7 +64,9 @@ def busiest_countries(
     return ranked.select("origin_country", "place", "flight_count", "avg_altitude", "avg_velocity")
 
 
-def leaderboard(country_snapshots: DataFrame, now: datetime, span: timedelta = HOUR, limit: int = 20) -> DataFrame:
+def leaderboard(
+    country_snapshots: DataFrame, now: datetime, span: timedelta = LEADERBOARD_SPAN, limit: int = 20
+) -> DataFrame:
     """``busiest_countries`` over a longer span, cut shorter."""
     return busiest_countries(country_snapshots, now, span, limit)
 
@@ -82,7 +86,8 @@ def countries_by_aircraft(observations: DataFrame, limit: int = 20) -> DataFrame
     """The countries with the most distinct aircraft, however many batches show them."""
     fleets = complete(observations, ["origin_country"]).groupBy("origin_country")
     counted = fleets.agg(F.count_distinct("icao24").alias("aircraft"))
-    return top(counted, [F.desc("aircraft"), F.asc("origin_country")], limit).select("origin_country", "place", "aircraft")
+    ranked = top(counted, [F.desc("aircraft"), F.asc("origin_country")], limit)
+    return ranked.select("origin_country", "place", "aircraft")
 
 
 def region_summary(segments: DataFrame, now: datetime, span: timedelta = PANEL_SPAN) -> DataFrame:

@@ -23,7 +23,9 @@ def active_flights(spark: SparkSession, capture: str, now: datetime = CAPTURE_TI
     return traffic.active_flights(SEGMENTS.read(spark, capture), now)
 
 
-def flight_map(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME, country: str | None = None) -> DataFrame:
+def flight_map(
+    spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME, country: str | None = None
+) -> DataFrame:
     """The 2,000 newest positions for the world map."""
     return maps.flight_map(SEGMENTS.read(spark, capture), now, country)
 
@@ -94,6 +96,12 @@ def globe_positions(spark: SparkSession, capture: str, now: datetime = CAPTURE_T
     return maps.globe_positions(SEGMENTS.read(spark, capture), now)
 
 
+def cruise_filter(spark: SparkSession, capture: str) -> DataFrame:
+    """The speed and altitude of every segment, of any age, that is fast and high enough to be in flight."""
+    cruising = distributions.cruising(SEGMENTS.read(spark, capture))
+    return cruising.select("segment_id", "avg_velocity_kmh", "avg_altitude")
+
+
 def speed_altitude_density(spark: SparkSession, capture: str) -> DataFrame:
     """All cruising segments on a 40 by 40 grid of speed and altitude."""
     return distributions.speed_altitude_density(SEGMENTS.read(spark, capture))

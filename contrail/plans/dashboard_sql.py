@@ -118,6 +118,11 @@ GLOBE_POSITIONS = f"""
     FROM {_LATEST} WHERE {_IS_LOCATED}
 """
 
+CRUISE_FILTER = """
+    SELECT segment_id, avg_velocity_kmh, avg_altitude
+    FROM flight_segments WHERE avg_velocity_kmh > 50 AND avg_altitude > 100
+"""
+
 SPEED_ALTITUDE_DENSITY = """
     SELECT speed_bin, altitude_bin, v_low + speed_bin * v_width / 40 AS speed_from,
            h_low + altitude_bin * h_width / 40 AS altitude_from, count(*) AS segments

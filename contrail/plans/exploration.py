@@ -14,7 +14,7 @@ from contrail.sources.capture import CAPTURE_TIME, OBSERVATIONS
 
 def latest_observations(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """The 5,000 newest observations of the last hour."""
-    return observations.newest(observations.recent_observations(OBSERVATIONS.read(spark, capture), now))
+    return observations.latest(observations.recent_observations(OBSERVATIONS.read(spark, capture), now))
 
 
 def located_positions(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
@@ -52,6 +52,11 @@ def exploration_report(spark: SparkSession, capture: str, now: datetime = CAPTUR
     return reports.exploration_digest(reports.explore(CapturedHistory(spark, capture), new_warehouse(spark), now))
 
 
+def feature_slice(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
+    """The last two hours' observations with km/h, band and region: what the feature study starts from."""
+    return latest_enriched(spark, capture, now, FEATURE_SPAN).select(*observations.FEATURE_INPUTS)
+
+
 def speed_histogram(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """The last two hours' speeds in bins of 30 km/h."""
     return distributions.observed_speed_histogram(latest_enriched(spark, capture, now, FEATURE_SPAN))

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from contrail.operators.observations import CANDIDATE_FEATURES, MEASURES
+from contrail.operators.observations import CANDIDATE_FEATURES, FEATURE_INPUTS, MEASURES
 from contrail.plans.inputs_sql import DESCRIPTION_FIGURES, SUMMARY_FIGURES, observations_of_last, per_column
 from contrail.schemas import OBSERVATION
 
@@ -69,6 +69,8 @@ EXPLORATION_REPORT = f"""
     UNION ALL SELECT 'bands', altitude_level, observations FROM ({ALTITUDE_FREQUENCIES})
 """
 
+FEATURE_SLICE = f"SELECT {', '.join(FEATURE_INPUTS)} FROM {_LAST_TWO_HOURS}"
+
 SPEED_HISTOGRAM = f"""
     SELECT (velocity_kmh - velocity_kmh % 30)::INT AS bin_start, count(*) AS observations
     FROM {_LAST_TWO_HOURS} WHERE velocity_kmh >= 0 AND velocity_kmh < 1200

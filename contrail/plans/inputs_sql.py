@@ -58,7 +58,8 @@ STAGED_MESSAGES = f"""(
 
 OBSERVATIONS = f"(SELECT *, {DERIVED} FROM flight_observations)"
 
-TRAFFIC = "count(DISTINCT icao24) AS flight_count, avg(velocity_kmh) AS avg_velocity, avg(baro_altitude) AS avg_altitude"
+TRAFFIC = """
+    count(DISTINCT icao24) AS flight_count, avg(velocity_kmh) AS avg_velocity, avg(baro_altitude) AS avg_altitude"""
 
 SEGMENT_KEYS = "icao24, callsign, origin_country, altitude_level, flight_region"
 

@@ -30,7 +30,8 @@ DERIVED_FEATURES = ("on_ground_ratio", "altitude_log", "speed_delta")
 def training_set(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """The last week's usable segments with their model features."""
     labels = (ROW_KEY, "icao24", "origin_country", "altitude_level", "flight_region")
-    return training_rows(spark, capture, now).select(*labels, *SEGMENT_MEASURES, *DERIVED_FEATURES, "vertical_rate", "true_track")
+    fallbacks = ("vertical_rate", "true_track")
+    return training_rows(spark, capture, now).select(*labels, *SEGMENT_MEASURES, *DERIVED_FEATURES, *fallbacks)
 
 
 def training_set_statistics(spark: SparkSession, capture: str) -> DataFrame:
@@ -40,7 +41,8 @@ def training_set_statistics(spark: SparkSession, capture: str) -> DataFrame:
 
 def complete_case_gate(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Whether each model has enough complete training rows."""
-    return features.completeness(training_rows(spark, capture, now), {trainer.name: trainer.features for trainer in TRAINERS})
+    features_by_model = {trainer.name: trainer.features for trainer in TRAINERS}
+    return features.completeness(training_rows(spark, capture, now), features_by_model)
 
 
 def median_impute(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:

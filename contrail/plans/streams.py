@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.functions.times import MINUTE, slot_start
+from contrail.jobs import loading
 from contrail.operators import layers, messages
 from contrail.operators.traffic import headline_figures
 from contrail.plans.inputs import new_warehouse
@@ -41,11 +42,11 @@ def snapshot_publish(spark: SparkSession, capture: str) -> DataFrame:
 def feed_to_summary(spark: SparkSession, capture: str) -> DataFrame:
     """The whole chain: feed, messages, staging, rollup with one batch per poll, and headlines per ten minutes."""
     warehouse = new_warehouse(spark)
-    observations = messages.to_observations(_publish(spark, capture).read(spark))
-    staging = warehouse.staging.replace(layers.staging_rows(observations).withColumn("ingested_at", F.col("received_at")))
+    observations = loading.to_staging(_publish(spark, capture).read(spark))
+    staging = warehouse.staging.replace(observations.withColumn("ingested_at", F.col("received_at")))
     polls = staging.withColumn("snapshot_id", messages.snapshot_of(F.col("event_id")))
     rollup = layers.aircraft_rollup(polls, layers.MESSAGE_ORDER, batch="snapshot_id")
-    segments = warehouse.rollup.replace(layers.unscored_segments(rollup, F.col("snapshot_id")))
+    segments = warehouse.rollup.replace(layers.in_time_ranges(layers.unscored_segments(rollup, F.col("snapshot_id"))))
     periods = segments.withColumn("period_start", slot_start(F.col("last_updated"), 10 * MINUTE))
     return headline_figures(periods, "period_start")
 

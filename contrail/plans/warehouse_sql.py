@@ -52,12 +52,13 @@ HOURLY_COUNTS_UPSERT = f"""
 
 
 def _layers(staged: str) -> dict[str, tuple[str, str]]:
+    dated = f"{staged} WHERE event_timestamp IS NOT NULL"
     return {
         "raw": (f"FROM {staged}", "1"),
         "staging": (f"FROM {staged}", "1"),
         "rollup": (f"SELECT count(*) AS n FROM {staged} GROUP BY ingested_at, {SEGMENT_KEYS}", "n"),
         "country": (f"SELECT {TRAFFIC} FROM {staged} GROUP BY ingested_at, origin_country", "flight_count"),
-        "hourly": (f"SELECT {TRAFFIC} FROM {staged} WHERE event_timestamp NOTNULL GROUP BY {EVENT_HOUR}", "flight_count"),
+        "hourly": (f"SELECT {TRAFFIC} FROM {dated} GROUP BY {EVENT_HOUR}", "flight_count"),
     }
 
 

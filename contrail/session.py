@@ -22,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parquet keeps no statistics for Spark's default type of timestamp, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small cached aggregate shrink to a few partitions like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -48,12 +52,21 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that the result outlives any executor."""
+    """Compute a large result once into a Parquet table in the shared folder, where it outlives any executor."""
     folder = new_work_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute an aggregate once into a checkpoint in the shared folder, which is quicker to write than a table."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within the block. Lineage stays, so lost partitions are computed again."""
@@ -82,7 +95,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every task slot a share of ``rows`` before costly work. A scan with enough splits is left as it is."""
+def spread(rows: DataFrame, *ranges_of: str) -> DataFrame:
+    """Deal a scan out over all task slots before costly work, if its splits would leave most of them idle.
+
+    Rows are dealt in turn, or in ranges of the named columns.
+    """
     slots = task_slots(rows.sparkSession)
-    return rows if rows.rdd.getNumPartitions() >= slots else rows.repartition(slots)
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= slots:
+        return rows
+    return rows.repartitionByRange(slots, *ranges_of) if ranges_of else rows.repartition(slots)

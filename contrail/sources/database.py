@@ -9,12 +9,16 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from contrail import schemas
+from contrail.operators.filters import not_before
+from contrail.operators.joins import repeatable_hash
 from contrail.operators.messages import MAX_LENGTHS
 from contrail.session import literal_table, new_work_folder, run_together
 
@@ -29,7 +33,7 @@ WIDE_TEXT = "VARCHAR(4000)"
 
 @dataclass(frozen=True)
 class Layer:
-    """A layer's columns, the time by which reads are split, the other required columns, and whether the time is unique."""
+    """A layer's columns and constraints. Reads are split by its time, which is always required."""
 
     schema: StructType
     time_column: str
@@ -63,15 +67,21 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, layer: str) -> DataFrame:
-        """A layer, read in parallel ranges of its time column. Filters and column choices reach the database."""
-        table, time = self._table(layer), f'"{LAYERS[layer].time_column}"'
+    def read(self, layer: str, since: datetime | None = None) -> DataFrame:
+        """A layer, whole or from ``since`` on, in parallel ranges of time. Filters and projections are pushed down."""
+        table, time_column = self._table(layer), LAYERS[layer].time_column
+        time = f'"{time_column}"'
         reader = self.spark.read.options(**self.properties, fetchsize=10_000)
         span = reader.jdbc(self.url, f"(SELECT MIN({time}) AS low, MAX({time}) AS high FROM {table}) AS span")
-        low, high = span.selectExpr("string(low)", "string(high)").first()
-        if low is not None:
-            reader = reader.options(partitionColumn=time, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        return reader.jdbc(self.url, table)
+        start = F.least(F.greatest("low", F.lit(since)), "high")
+        low, high = span.select(start.cast("string"), F.col("high").cast("string")).first()
+        if high is not None:
+            reader.options(partitionColumn=time, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        return not_before(reader.jdbc(self.url, table), time_column, since)
+
+    def read_tables(self) -> dict[str, DataFrame]:
+        """The rows of the layers, by name."""
+        return {layer: self.read(layer) for layer in LAYERS}
 
     def append(self, feeds: Mapping[str, DataFrame], load_id: int) -> None:
         """Add a load's rows to each layer, unless that load is there already. Hourly rows replace their hour."""
@@ -93,9 +103,10 @@ class Database:
                 return
         for name, layer in LAYERS.items():
             required = (layer.time_column, *layer.required)
-            strict = StructType([StructField(c.name, c.dataType, c.name not in required) for c in layer.schema])
-            writer = self._writer(literal_table(self.spark, [], strict))
-            if bounded := [f"{c} VARCHAR({COLUMN_LENGTHS[c]})" for c in strict.names if c in COLUMN_LENGTHS]:
+            columns = [StructField(own.name, own.dataType, own.name not in required) for own in layer.schema]
+            bounded = [f"{text} VARCHAR({size})" for text, size in COLUMN_LENGTHS.items() if text in layer.schema.names]
+            writer = self._writer(literal_table(self.spark, [], StructType(columns)))
+            if bounded:
                 writer = writer.option("createTableColumnTypes", ", ".join(bounded))
             writer.jdbc(self.url, self._table(name), mode="ignore")
         with self._transaction() as statement:
@@ -106,7 +117,8 @@ class Database:
 
     def _send(self, layer: str, rows: DataFrame) -> int:
         rows = rows.select(LAYERS[layer].schema.names)
-        self._writer(rows.repartition(self.connections)).jdbc(self.url, self._table(f"{layer}_incoming"), mode="overwrite")
+        shares = rows.repartition(self.connections, repeatable_hash(rows))
+        self._writer(shares).jdbc(self.url, self._table(f"{layer}_incoming"), mode="overwrite")
         return rows.count()
 
     def _publish(self, statement, name: str, row_count: int) -> None:
@@ -117,7 +129,10 @@ class Database:
         if layer.has_unique_time:
             time = f'"{layer.time_column}"'
             statement.executeUpdate(f"DELETE FROM {table} WHERE {time} IN (SELECT {time} FROM {incoming})")
-        columns = [f'CAST("{c}" AS {WIDE_TEXT})' if c in COLUMN_LENGTHS else f'"{c}"' for c in layer.schema.names]
+        columns = [
+            f'CAST("{column}" AS {WIDE_TEXT})' if column in COLUMN_LENGTHS else f'"{column}"'
+            for column in layer.schema.names
+        ]
         statement.execute(f"INSERT INTO {table} SELECT {', '.join(columns)} FROM {incoming}")
 
     def _table(self, name: str) -> str:

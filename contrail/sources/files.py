@@ -9,25 +9,36 @@ from contrail.session import task_slots
 BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet file, or a folder of them that may keep growing, oldest file first."""
-    reader = spark.readStream.schema(schema)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, skip_missing: bool = False
+) -> DataFrame:
+    """Stream a Parquet file, or a folder of them that may keep growing, oldest file first.
+
+    With ``skip_missing``, a file that is removed before its turn comes does not stop the stream.
+    """
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", skip_missing)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_SLOT * task_slots(spark))
-    # Spark streams folders and patterns but not single files, so such a name is given as a pattern.
-    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
+    if path.endswith(".parquet"):
+        # Spark streams folders and patterns but not single files, so the name is given as a pattern for itself.
+        path = f"{path.removesuffix('.parquet')}[.]parquet"
+    return reader.parquet(path)
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, storage=None):
         self.path = str(path).rstrip("/")
-        self._location = self._locate(self.path)
-        self._storage = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark = spark
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._storage = storage or self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def child(self, name: str) -> "Folder":
+        """The folder ``name`` inside this one."""
+        return Folder(self._spark, f"{self.path}/{name}", self._storage)
 
     def names(self) -> list[str]:
         """The names of the entries directly inside."""
@@ -37,22 +48,16 @@ class Folder:
 
     def holds(self, name: str) -> bool:
         """Whether the entry ``name`` exists."""
-        return self._storage.exists(self._entry(name))
+        return self._storage.exists(self.child(name)._location)
 
     def touch(self, name: str) -> None:
         """Create the empty file ``name``, and the folders that lead to it."""
-        self._storage.create(self._entry(name), False).close()
-
-    def size_of(self, name: str) -> int:
-        """The bytes stored in and under the entry ``name``."""
-        return self._storage.getContentSummary(self._entry(name)).getLength()
-
-    def remove(self, name: str) -> None:
-        """Remove the entry ``name`` with all that is under it. Only for what the caller has made itself."""
-        self._storage.delete(self._entry(name), True)
+        self._storage.create(self.child(name)._location, False).close()
 
-    def _entry(self, name: str):
-        return self._locate(f"{self.path}/{name}")
+    def size_in_bytes(self) -> int:
+        """The bytes stored in and under the folder."""
+        return self._storage.getContentSummary(self._location).getLength()
 
-    def _locate(self, path: str):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    def remove(self) -> None:
+        """Remove the folder with all that is in it. Only for one that the caller has made itself."""
+        self._storage.delete(self._location, True)

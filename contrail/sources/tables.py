@@ -1,27 +1,34 @@
 """Parquet tables that can be replaced in one step and appended to without doubling a repeated load.
 
-A table is a folder of numbered versions. Replacing it writes the next version and then marks it complete,
-so readers never see half a table, a failed job leaves the old one in force, and a job may read the table
-that it replaces. A table has one writer at a time. A long-running writer clears away the older ones of the versions
-that it wrote itself; what earlier runs left is never removed, and is for the storage's retention rules.
+A table is a folder of numbered versions. Replacing it writes the next version and then marks it complete, so readers
+never see half a table, a failed job leaves the old one in force, and a job may read the table that it replaces.
+
+A table has one writer at a time. A long-running writer clears away the older ones of the versions that it wrote
+itself; what earlier runs left is never removed, and is for the storage's retention rules.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.functions.times import DAY, slot_end
+from contrail.operators.filters import not_before
 from contrail.schemas import LOAD_ID, LONG, SLICE_END, struct
 from contrail.session import literal_table
 from contrail.sources.files import Folder, stream_files
 
+VERSION_NAME = re.compile(r"v(\d+)")
+SLICE_NAME = re.compile(rf"{SLICE_END}=(-?\d+)")
+
+# The empty files by which a version tells that it is whole, how long its slices are, and which loads it holds.
 COMPLETE_MARK = "_COMPLETE"
-VERSION_NAME = re.compile(r"v\d+")
-LOAD_MARKS = "_LOADED"
+SLICE_MARK = "_SLICE_SECONDS_{:.0f}"
+LOAD_MARK = "_LOADED/{}"
 
 # How many of its own versions a writer keeps, so that the readers of a recent one can finish.
 KEPT_VERSIONS = 20
@@ -34,6 +41,10 @@ class MissingTableError(LookupError):
     """A table without a declared schema was read before anything was stored in it."""
 
 
+class SliceLengthError(ValueError):
+    """Rows were to be added to a table in slices of another length than those it has."""
+
+
 class Table:
     """A table that is always written whole. With a declared schema it starts out empty."""
 
@@ -43,56 +54,50 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._own_versions: list[str] = []
+        self._own_versions: list[Folder] = []
 
     def location(self) -> str | None:
         """The folder of the version in force, or None if nothing is stored."""
         version = self._current_version()
-        return version and f"{self._folder.path}/{version}"
+        return version and version.path
 
     def size_in_bytes(self) -> int:
         """The stored size of the version in force."""
         version = self._current_version()
-        return self._folder.size_of(version) if version else 0
+        return version.size_in_bytes() if version else 0
 
     def read(self) -> DataFrame:
         """The rows of the version in force."""
         location = self.location()
-        return self._scan(location, [location] if location else [])
+        if location:
+            return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(location)
+        if not self.schema:
+            raise MissingTableError(f"Nothing is stored at {self._folder.path}.")
+        return literal_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        rows = self._conform(rows)
-        version = self._next_version()
-        location = f"{self._folder.path}/{version}"
-        rows.write.partitionBy(*self.partition_columns).parquet(location)
-        self._folder.touch(f"{version}/{COMPLETE_MARK}")
+        rows, version = self._conform(rows), self._next_version()
+        rows.write.partitionBy(*self.partition_columns).parquet(version.path)
+        self._put_in_force(version)
         self._own_versions.append(version)
         if len(self._own_versions) > KEPT_VERSIONS:
-            self._folder.remove(self._own_versions.pop(0))
-        return self.spark.read.schema(rows.schema).parquet(location)
+            self._own_versions.pop(0).remove()
+        return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
-    def _scan(self, location: str | None, paths: list[str]) -> DataFrame:
-        if paths:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.option("basePath", location).parquet(*paths)
-        if not self.schema:
-            raise MissingTableError(f"Nothing is stored at {self._folder.path}.")
-        return literal_table(self.spark, [], self.schema)
-
-    def _versions(self) -> list[int]:
-        numbers = (int(name[1:]) for name in self._folder.names() if VERSION_NAME.fullmatch(name))
-        return sorted(numbers, reverse=True)
+    def _put_in_force(self, version: Folder) -> None:
+        version.touch(COMPLETE_MARK)
 
-    def _current_version(self) -> str | None:
-        names = (f"v{number}" for number in self._versions())
-        return next((name for name in names if self._folder.holds(f"{name}/{COMPLETE_MARK}")), None)
+    def _current_version(self) -> Folder | None:
+        newest_first = sorted(_numbers(self._folder, VERSION_NAME), reverse=True)
+        versions = (self._folder.child(f"v{number}") for number in newest_first)
+        return next((version for version in versions if version.holds(COMPLETE_MARK)), None)
 
-    def _next_version(self) -> str:
-        return f"v{max(self._versions(), default=0) + 1}"
+    def _next_version(self) -> Folder:
+        return self._folder.child(f"v{max(_numbers(self._folder, VERSION_NAME), default=0) + 1}")
 
 
 class KeyedTable(Table):
@@ -105,33 +110,9 @@ class KeyedTable(Table):
     def upsert(self, changed: DataFrame) -> None:
         """Insert the rows with new keys, and let the others take the place of the stored ones."""
         whole_row = F.struct(*self.schema.names)
-        stored, new = self.read().select(self.key, whole_row.alias("stored")), changed.select(self.key, whole_row.alias("new"))
-        self.replace(stored.join(new, self.key, "full").select(F.coalesce("new", "stored").alias("row")).select("row.*"))
-
-
-class PartitionedTable(Table):
-    """A table whose partitions can be read and rewritten on their own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, struct(schema, **dict.fromkeys(self.partition_columns, LONG)))
-
-    def read_partitions(self, values: list[int]) -> DataFrame:
-        """The rows under these values of the first partition column. No other folder is listed."""
-        location = self.location()
-        wanted = {f"{self.partition_columns[0]}={value}" for value in values}
-        stored = Folder(self.spark, location).names() if location else []
-        return self._scan(location, [f"{location}/{name}" for name in stored if name in wanted])
-
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in; other partitions stay."""
-        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._open().path, mode="overwrite")
-
-    def _open(self) -> Folder:
-        """The folder of the version in force, which is begun empty if there is none."""
-        if not self.location():
-            self._folder.touch(f"{self._next_version()}/{COMPLETE_MARK}")
-        return Folder(self.spark, self.location())
+        stored = self.read().select(self.key, whole_row.alias("stored"))
+        both = stored.join(changed.select(self.key, whole_row.alias("new")), self.key, "full")
+        self.replace(both.select(F.coalesce("new", "stored").alias("row")).select("row.*"))
 
 
 @dataclass(frozen=True)
@@ -142,17 +123,46 @@ class Coverage:
     condition: Column
 
 
-class SlicedTable(PartitionedTable):
-    """A table partitioned into slices of time, each named by the epoch second at which it ends."""
+class SlicedTable(Table):
+    """A table partitioned into slices of time, each named by the epoch second at which it ends.
+
+    With ``regroup``, rows are shuffled by slice before they are written. That suits the narrow output of an
+    aggregation, of which every task would otherwise write a small file into every slice.
+    """
 
     partition_columns = (SLICE_END,)
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, time_column: str, slice_length: timedelta = DAY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time_column: str,
+        slice_length: timedelta = DAY,
+        regroup: bool = False,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, struct(schema, **dict.fromkeys(self.partition_columns, LONG)))
         self.time_column = time_column
         self.slice_length = slice_length
+        self._regroup = regroup
+        self._slice_mark = SLICE_MARK.format(slice_length.total_seconds())
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All rows, or those at or after ``since``, for which the files of older slices are not even listed."""
+        version = self._current_version()
+        if not (since and version):
+            return super().read()
+        slices = [end for end in _numbers(version, SLICE_NAME) if end > since.timestamp()]
+        return not_before(self.read_slices(slices), self.time_column, since)
+
+    def read_slices(self, slices: Iterable[int]) -> DataFrame:
+        """The rows of the slices that end at these seconds."""
+        version = self._current_version()
+        stored = sorted(set(slices).intersection(_numbers(version, SLICE_NAME))) if version else []
+        if not stored:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", version.path)
+        return reader.parquet(*[f"{version.path}/{SLICE_END}={end}" for end in stored])
 
     def coverage(self, rows: DataFrame) -> Coverage:
         """Find out which slices and which span of time ``rows`` fall in."""
@@ -161,11 +171,35 @@ class SlicedTable(PartitionedTable):
         slices, *span = rows.agg(F.collect_set(self._slice_end()), F.min(micros), F.max(micros)).first()
         return Coverage(slices, moment.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span)))
 
+    def read_covered(self, coverage: Coverage) -> DataFrame:
+        """The stored rows that lie in the same slices and span of time as those of ``coverage``."""
+        return self.read_slices(coverage.slices).where(coverage.condition)
+
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in; other partitions stay."""
+        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._open().path, mode="overwrite")
+
+    def _open(self) -> Folder:
+        """The version to add rows to, which is begun empty if there is none."""
+        version = self._current_version()
+        if not version:
+            version = self._next_version()
+            self._put_in_force(version)
+        elif not version.holds(self._slice_mark):
+            raise SliceLengthError(f"The slices of {version.path} are not {self.slice_length} long.")
+        return version
+
+    def _put_in_force(self, version: Folder) -> None:
+        version.touch(self._slice_mark)
+        super()._put_in_force(version)
+
     def _slice_end(self) -> Column:
         return F.unix_seconds(slot_end(F.col(self.time_column), self.slice_length))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(rows.withColumn(SLICE_END, self._slice_end()))
+        conformed = super()._conform(rows.withColumn(SLICE_END, self._slice_end()))
+        return conformed.hint("rebalance", SLICE_END) if self._regroup else conformed
 
 
 class LoadTable(SlicedTable):
@@ -173,16 +207,28 @@ class LoadTable(SlicedTable):
 
     partition_columns = (SLICE_END, LOAD_ID)
 
+    def holds(self, load_id: int) -> bool:
+        """Whether that load was stored to its end."""
+        version = self._current_version()
+        return version is not None and version.holds(LOAD_MARK.format(load_id))
+
     def append(self, rows: DataFrame, load_id: int) -> None:
         """Add a load, unless the table holds it already. What a broken attempt left of it is written anew."""
-        version, mark = self._open(), f"{LOAD_MARKS}/{load_id}"
-        if not version.holds(mark):
+        if not self.holds(load_id):
             self.write_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
-            version.touch(mark)
+            self._open().touch(LOAD_MARK.format(load_id))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's only load, the ``REBUILT_LOAD``, and return them as stored."""
+        stored = super().replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
+        self._open().touch(LOAD_MARK.format(REBUILT_LOAD))
+        return stored
 
     def stream(self) -> DataFrame:
         """Follow the version in force from its first load."""
         return stream_files(self.spark, self._open().path, self.schema)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(rows if LOAD_ID in rows.columns else rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
+
+def _numbers(folder: Folder, pattern: re.Pattern) -> list[int]:
+    """The numbers in the names of those entries of ``folder`` that fit ``pattern``."""
+    return [int(match[1]) for match in map(pattern.fullmatch, folder.names()) if match]

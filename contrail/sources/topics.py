@@ -1,4 +1,7 @@
-"""Message topics: on a Kafka broker, or in a folder of Parquet files with the same columns."""
+"""Message topics: on a Kafka broker, or in a folder of Parquet files with the same columns.
+
+Both kinds can be read whole, streamed from their start, tailed from their end, and written to.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from contrail.schemas import MESSAGE
-from contrail.sources.files import stream_files
+from contrail.session import task_slots
+from contrail.sources.files import Folder, stream_files
 
-# The most messages that one batch takes from a broker, unless told otherwise.
-BROKER_BATCH_LIMIT = 5_000
+# The most messages that one batch takes from a broker, or from any topic's tail, unless told otherwise.
+BATCH_LIMIT = 5_000
 
 # Delivery settings for publishing: acknowledged by all replicas, not doubled by retries, sent in compressed batches.
 DELIVERY_OPTIONS = {
@@ -32,6 +36,9 @@ KAFKA_COLUMNS = {
     "msg_value": "value",
 }
 
+# The empty file by which a job's progress folder tells that a folder's backlog has been passed over.
+BACKLOG_MARK = "_BACKLOG_SKIPPED"
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Records of the Kafka connector as messages."""
@@ -40,7 +47,10 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. The session needs Spark's Kafka connector; ``options`` are passed on to it."""
+    """A topic on a broker. The session needs Spark's Kafka connector; ``options`` are passed on to it.
+
+    Readers carry on past expired offsets, and split the topic's few partitions among all task slots.
+    """
 
     servers: str
     name: str
@@ -48,43 +58,66 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the broker still retains."""
-        options = self._options(subscribe=self.name, failOnDataLoss="false")
-        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
+        return from_kafka_columns(spark.read.format("kafka").options(**self._reader_options(spark)).load())
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """Follow the topic from its latest offsets, ``batch_limit`` messages at a time, past expired offsets."""
-        options = self._options(
-            subscribe=self.name,
-            startingOffsets="latest",
-            failOnDataLoss="false",
-            maxOffsetsPerTrigger=str(batch_limit or BROKER_BATCH_LIMIT),
-        )
-        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+        """Follow the topic from its oldest message, at most ``batch_limit`` messages at a time."""
+        return self._follow(spark, "earliest", batch_limit)
+
+    def tail(self, spark: SparkSession, progress_folder: str, batch_limit: int | None = None) -> DataFrame:
+        """Follow the topic from its latest offsets, which the connector itself records in ``progress_folder``."""
+        return self._follow(spark, "latest", batch_limit)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that sends each key and value at least once; the broker assigns partitions and offsets."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         return records.writeStream.format("kafka").options(**self._options(topic=self.name, **DELIVERY_OPTIONS))
 
+    def _follow(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
+        limit = str(batch_limit or BATCH_LIMIT)
+        options = self._reader_options(spark, startingOffsets=start, maxOffsetsPerTrigger=limit)
+        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+
+    def _reader_options(self, spark: SparkSession, **more: str) -> dict[str, str]:
+        return self._options(subscribe=self.name, failOnDataLoss="false", minPartitions=str(task_slots(spark)), **more)
+
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as Parquet files: an archive of a broker's topic, or a topic for sites without a broker."""
+    """Messages kept as Parquet files: an archive of a broker's topic, or a topic for sites without a broker.
+
+    No file holds more than ``file_messages``. A batch is made of whole files, so it always takes at least one.
+    """
 
     path: str
     name: str = "aircraft_states"
     partitions: int = 3
+    file_messages: int = 1_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message in the folder."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """Follow the folder from its first file, ``batch_limit`` files at a time."""
-        return stream_files(spark, self.path, MESSAGE, batch_limit)
+        """Follow the folder from its first file. Without a ``batch_limit``, batches are sized to the cluster."""
+        return stream_files(spark, self.path, MESSAGE, batch_limit and self._files_within(batch_limit))
+
+    def tail(self, spark: SparkSession, progress_folder: str, batch_limit: int | None = None) -> DataFrame:
+        """Follow the files that come after the first start of the job with this ``progress_folder``.
+
+        Files that expire before their turn are passed over.
+        """
+        progress = Folder(spark, progress_folder)
+        if not progress.holds(BACKLOG_MARK):
+            # Batches that read nothing record the files that are already there as seen.
+            backlog = self.stream(spark).writeStream.foreachBatch(lambda batch, number: None)
+            backlog.option("checkpointLocation", progress_folder).trigger(availableNow=True).start().awaitTermination()
+            progress.touch(BACKLOG_MARK)
+        files = self._files_within(batch_limit or BATCH_LIMIT)
+        return stream_files(spark, self.path, MESSAGE, files, skip_missing=True)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that stores each message exactly once. Its key picks the partition and its sequence is the offset."""
@@ -96,7 +129,11 @@ class FolderTopic:
                 "received_at": F.col("sent_at"),
             }
         )
-        return records.select(MESSAGE.names).writeStream.format("parquet").option("path", self.path)
+        sink = records.select(MESSAGE.names).writeStream.format("parquet")
+        return sink.options(path=self.path, maxRecordsPerFile=self.file_messages)
+
+    def _files_within(self, batch_limit: int) -> int:
+        return max(1, batch_limit // self.file_messages)
 
 
 Topic = KafkaTopic | FolderTopic

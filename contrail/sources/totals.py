@@ -1,23 +1,27 @@
 """A stored table of exact distinct aircraft and means per period, kept up to date load by load.
 
-Distinct counts cannot be added up, so a ledger beside the table remembers whom each period has counted. A load
-appends to it the aircraft that are new to a period, and the sums behind the means. The table's slices that the
-load touches are then added up again from the ledger.
+Distinct counts cannot be added up, so two tables beside it turn each load into figures that can:
 
-The memory lives in storage and not in a streaming state store. So no watermark is needed, a row counts however
-late it comes, and periods that no load touches cost nothing.
+- ``members`` lists the aircraft that each period has counted. A load appends only those that are new to a period.
+- ``increments`` has one row per load and period, with the number of these newcomers and the sums behind the means.
+
+The totals of the slices that a load touches are then added up again from their increments, which are few however
+busy the feed is. The memory lives in storage and not in a streaming state store. So no watermark is needed, a row
+counts however late it comes, and periods that no load touches cost nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.times import DAY
+from contrail.operators.joins import absent_from
 from contrail.schemas import DOUBLE, LOAD_ID, LONG, STRING, TIMESTAMP, struct
-from contrail.session import cached
-from contrail.sources.tables import LoadTable, SlicedTable
+from contrail.session import cached, run_together
+from contrail.sources.tables import REBUILT_LOAD, LoadTable, SlicedTable
 
 
 class PeriodTotals:
@@ -40,48 +44,59 @@ class PeriodTotals:
         self._keys = [period, *labels]
         self._means = means
         self._count_name = count_name
-        self._parts = {f"{mean}_{part}": kind for mean in means for part, kind in (("sum", DOUBLE), ("count", LONG))}
+        self._parts = {f"{mean}_sum": DOUBLE for mean in means} | {f"{mean}_count": LONG for mean in means}
+
         keys = struct(**{period: TIMESTAMP}, **dict.fromkeys(labels, STRING))
-        entry = struct(keys, icao24=STRING, **self._parts)
         total = struct(keys, **{count_name: LONG}, **dict.fromkeys(means, DOUBLE), first_load=LONG, last_load=LONG)
-        self._ledger = LoadTable(spark, f"{path}_ledger", entry, period, slice_length)
-        self._totals = SlicedTable(spark, path, total, period, slice_length)
+        layout = {"time_column": period, "slice_length": slice_length, "regroup": True}
+        self._members = LoadTable(spark, f"{path}_members", struct(keys, icao24=STRING), **layout)
+        self._increments = LoadTable(spark, f"{path}_increments", struct(keys, newcomers=LONG, **self._parts), **layout)
+        self._totals = SlicedTable(spark, path, total, **layout)
 
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self._totals.read()
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The totals so far, of all periods or of those from ``since`` on."""
+        return self._totals.read(since)
 
     def append(self, rows: DataFrame, load_id: int) -> None:
         """Insert the load's new periods and update the known ones. Repeating a load changes nothing."""
+        member, is_own = [*self._keys, "icao24"], F.col(LOAD_ID) == load_id
         with cached(self._per_aircraft(rows)) as sightings:
-            touched = self._ledger.coverage(sightings)
+            touched = self._members.coverage(sightings)
             if not touched.slices:
                 return
-            others = self._ledger.read_partitions(touched.slices).where(touched.condition & (F.col(LOAD_ID) != load_id))
-            self._ledger.append(self._entries(sightings, others), load_id)
-        self._totals.write_partitions(self._add_up(self._ledger.read_partitions(touched.slices)))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+            counted = self._members.read_covered(touched).where(~is_own)
+            self._members.append(absent_from(sightings, counted, member), load_id)
+
+            newcomers = self._members.read_covered(touched).where(is_own).select(member)
+            own = self._per_period(sightings.drop("icao24").unionByName(newcomers, allowMissingColumns=True), load_id)
+            others = self._increments.read_slices(touched.slices).where(~is_own).select(own.columns)
+            writes = [
+                partial(self._increments.append, own, load_id),
+                partial(self._totals.write_partitions, self._add_up(own.union(others))),
+            ]
+            run_together(rows.sparkSession, writes)
+
+    def replace(self, rows: DataFrame) -> None:
         """Start afresh from ``rows``. Later loads are merged into them as usual."""
-        return self._totals.replace(self._add_up(self._ledger.replace(self._per_aircraft(rows))))
+        with cached(self._per_aircraft(rows)) as sightings:
+            increments = self._per_period(sightings, REBUILT_LOAD)
+            contents = {self._members: sightings, self._increments: increments, self._totals: self._add_up(increments)}
+            run_together(rows.sparkSession, [partial(table.replace, content) for table, content in contents.items()])
 
     def _per_aircraft(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(reading).alias(f"{mean}_sum") for mean, reading in self._means.items()]
         counts = [F.count(reading).alias(f"{mean}_count") for mean, reading in self._means.items()]
         return rows.groupBy(*self._keys, "icao24").agg(*sums, *counts)
 
-    def _entries(self, sightings: DataFrame, ledger: DataFrame) -> DataFrame:
-        """An entry for each newcomer, and one without an address for all whom the period has counted already."""
-        identity = [*self._keys, "icao24"]
-        counted = ledger.where(F.col("icao24").isNotNull()).select([F.col(n).alias(f"counted_{n}") for n in identity])
-        is_same = [F.col(name).eqNullSafe(F.col(f"counted_{name}")) for name in identity]
-        newcomer = F.when(F.col("counted_icao24").isNull(), F.col("icao24")).alias("icao24")
-        marked = sightings.join(counted, is_same, "left")
-        return marked.groupBy(*self._keys, newcomer).agg(*[F.sum(part).alias(part) for part in self._parts])
-
-    def _add_up(self, ledger: DataFrame) -> DataFrame:
-        return ledger.groupBy(self._keys).agg(
-            F.count("icao24").alias(self._count_name),
+    def _per_period(self, entries: DataFrame, load_id: int) -> DataFrame:
+        """A load's increments. Those of its ``entries`` that have an address are the newcomers."""
+        sums = [F.sum(part).alias(part) for part in self._parts]
+        increments = entries.groupBy(self._keys).agg(F.count("icao24").alias("newcomers"), *sums)
+        return increments.withColumn(LOAD_ID, F.lit(load_id))
+
+    def _add_up(self, increments: DataFrame) -> DataFrame:
+        return increments.groupBy(self._keys).agg(
+            F.sum("newcomers").alias(self._count_name),
             *[F.try_divide(F.sum(f"{mean}_sum"), F.sum(f"{mean}_count")).alias(mean) for mean in self._means],
             F.min(LOAD_ID).alias("first_load"),
             F.max(LOAD_ID).alias("last_load"),

@@ -19,6 +19,7 @@ SIDE_TABLES = (
     "scored_rollup",
     "database_rejects",
     "landing",
+    "live",
     "rejected",
     "aircraft",
     "hourly_counts",
@@ -34,7 +35,7 @@ class Warehouse:
     """The tables under ``root``. Nothing is created until it is written, and each table is written by one job.
 
     Tables are partitioned into slices of ``slice_length``. Each batch reads the slices that it touches, so a busy
-    feed is better served by an hour or less than by the default. Keep one length for the life of a warehouse.
+    feed is better served by an hour or less than by the default. Only a rebuild can change a table's length.
     """
 
     def __init__(self, spark: SparkSession, root: str, slice_length: timedelta = DAY):
@@ -61,7 +62,7 @@ class Warehouse:
     @cached_property
     def country(self) -> LoadTable:
         """Traffic per batch and country."""
-        return self._loads("country", schemas.COUNTRY, "snapshot_time")
+        return self._loads("country", schemas.COUNTRY, "snapshot_time", regroup=True)
 
     @cached_property
     def hourly(self) -> PeriodTotals:
@@ -88,6 +89,11 @@ class Warehouse:
         """An exact copy of every message, once each."""
         return self._loads("landing", schemas.MESSAGE, "received_at")
 
+    @cached_property
+    def live(self) -> LoadTable:
+        """The observations that have arrived since the live tail was first started."""
+        return self._loads("live", schemas.STAGING, "ingested_at")
+
     @cached_property
     def rejected(self) -> Table:
         """The messages that failed the last validation, with the reasons."""
@@ -138,12 +144,18 @@ class Warehouse:
         """Where a streaming job records its progress. It lies with the tables, since it numbers their loads."""
         return f"{self.root}/progress/{job}"
 
+    def table(self, name: str) -> Table | PeriodTotals:
+        """One of the ``LAYERS`` or ``SIDE_TABLES``."""
+        if name not in LAYERS + SIDE_TABLES:
+            raise KeyError(f"The warehouse has no table named {name}.")
+        return getattr(self, name)
+
     def read_tables(self, names: tuple[str, ...] = LAYERS + SIDE_TABLES) -> dict[str, DataFrame]:
-        """The tables by name."""
-        return {name: getattr(self, name).read() for name in names}
+        """The rows of the tables, by name."""
+        return {name: self.table(name).read() for name in names}
 
-    def _loads(self, name: str, schema: StructType, time_column: str) -> LoadTable:
-        return LoadTable(self.spark, f"{self.root}/{name}", schema, time_column, self.slice_length)
+    def _loads(self, name: str, schema: StructType, time_column: str, regroup: bool = False) -> LoadTable:
+        return LoadTable(self.spark, f"{self.root}/{name}", schema, time_column, self.slice_length, regroup)
 
     def _totals(self, name: str, period: str, **layout) -> PeriodTotals:
         return PeriodTotals(self.spark, f"{self.root}/{name}", period, slice_length=self.slice_length, **layout)

@@ -16,6 +16,7 @@ from contrail.ml.anomalies import AnomalyTrainer
 from contrail.ml.features import usable
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
+from contrail.schemas import SPEED_PREDICTION
 from contrail.session import spread
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.runner import for_each_batch
@@ -26,9 +27,8 @@ def start_speed_predictions(
 ) -> StreamingQuery:
     """Append each observation's predicted speed, and the features it was made from, to the warehouse."""
     model, medians = store.load_all([SpeedTrainer.name, MEDIANS])
-    on_ground_ratio = or_zero(F.col("on_ground").cast("double")).alias("on_ground_ratio")
-    features = observations.select("observation_id", "ingested_at", "baro_altitude", "vertical_rate", "true_track", on_ground_ratio)
-    predictions = model.transform(medians.fill(features).fillna(0.0, "true_track"))
+    features = observations.withColumn("on_ground_ratio", or_zero(F.col("on_ground").cast("double")))
+    predictions = model.transform(medians.fill(features).fillna(0.0, "true_track")).select(SPEED_PREDICTION.names)
     progress = warehouse.progress_folder("speed_predictions")
     return for_each_batch(predictions, warehouse.speed_predictions.append, progress, interval)
 

@@ -30,7 +30,8 @@ def start_country_slots(
     messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Keep one row per country and 15-second slot of receipt time."""
-    slots = _readings(messages, "origin_country").withColumn("snapshot_time", slot_end(F.col("received_at"), BATCH_INTERVAL))
+    snapshot_time = slot_end(F.col("received_at"), BATCH_INTERVAL)
+    slots = _readings(messages, "origin_country").withColumn("snapshot_time", snapshot_time)
     return for_each_batch(slots, warehouse.country_slots.append, warehouse.progress_folder("country_slots"), interval)
 
 

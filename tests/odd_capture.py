@@ -13,7 +13,14 @@ from contrail.operators.snapshots import SLOTS
 from contrail.sources import capture
 from tests.support import NOW, NOW_SECOND, deliver, message
 
-TABLES = (capture.SNAPSHOTS, capture.MESSAGES, capture.OBSERVATIONS, capture.SEGMENTS, capture.REQUESTS, capture.MODEL_RUNS)
+TABLES = (
+    capture.SNAPSHOTS,
+    capture.MESSAGES,
+    capture.OBSERVATIONS,
+    capture.SEGMENTS,
+    capture.REQUESTS,
+    capture.MODEL_RUNS,
+)
 
 WINDOW_EDGES = [timedelta(minutes=minutes) for minutes in (-1, 0, 5, 10, 15, 30, 60, 120, 1_440, 10_080)]
 MOMENTS = [NOW - edge - timedelta(microseconds=early) for edge in WINDOW_EDGES for early in (0, 1)]
@@ -69,14 +76,16 @@ def write_odd_capture(folder: Path) -> str:
     def value():
         if chance.random() < 0.1:
             return chance.choice([b"\xff\xfe", *(text and text.encode() or None for text in BROKEN_TEXTS), b""])
-        faults = [{"icao24": None}, {"velocity": "212.4"}, {"squawk": 7700}, {"on_ground": 1}, {"relay": {"squawk": "7600"}}]
+        faults = [{"icao24": None}, {"velocity": "212.4"}, {"squawk": 7700}, {"on_ground": 1}]
+        faults.append({"relay": {"squawk": "7600"}})
         return row(schemas.MESSAGE_FIELDS) | chance.choice([{}] * 10 + faults)
 
     def vector():
         fields = row(schemas.MESSAGE_FIELDS)
         slots = [fields[name] for name in SLOTS]
         slots.insert(12, [1, 2])
-        return chance.choice([slots] * 8 + [slots[:6], [*slots, 1], [" a\t", 5, None, 1.75, "2", "n/a"], [], [None], None, 7])
+        faults = [slots[:6], [*slots, 1], [" a\t", 5, None, 1.75, "2", "n/a"], [], [None], None, 7]
+        return chance.choice([slots] * 8 + faults)
 
     def body():
         states = [vector() for _ in range(chance.randrange(12))]
@@ -85,7 +94,9 @@ def write_odd_capture(folder: Path) -> str:
 
     messages = [message(number // 2, value(), chance.choice(MOMENTS), number % 2) for number in range(300)]
     content = {
-        capture.SNAPSHOTS.name: [{"snapshot_id": n - 5, "fetched_at": chance.choice(MOMENTS), "body": body()} for n in range(60)],
+        capture.SNAPSHOTS.name: [
+            {"snapshot_id": n - 5, "fetched_at": chance.choice(MOMENTS), "body": body()} for n in range(60)
+        ],
         capture.MESSAGES.name: messages + messages[:31],
         capture.OBSERVATIONS.name: rows(schemas.OBSERVATION, 600),
         capture.SEGMENTS.name: rows(schemas.SEGMENT, 600),

@@ -22,7 +22,8 @@ NOW_SECOND = int(NOW.timestamp())
 
 def local_session(folder: Path) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),

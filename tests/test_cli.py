@@ -1,6 +1,7 @@
 """A site's whole day through the command line, from landed snapshots to scored dashboard panels."""
 
 import shutil
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from contrail.jobs.loading import load_batch
 from contrail.plans.ingest_sql import STATE_VECTOR_DECODE
 from contrail.schemas import MESSAGE
 from contrail.sources.capture import REQUESTS, SNAPSHOTS
-from contrail.sources.topics import KafkaTopic
+from contrail.sources.topics import FolderTopic, KafkaTopic
 from contrail.sources.warehouse import Warehouse
 from tests.support import NOW, message, run_sql, table, tuples
 
@@ -64,6 +65,20 @@ def test_the_dashboard_shows_the_scores_and_a_refresh_replaces_it(site, run):
     assert others and set(tuples(flight_map.read(), "origin_country")) == {(country,)}
 
 
+def test_the_dashboard_is_refreshed_until_it_is_stopped(run, monkeypatch):
+    refresh = Mock(side_effect=[{}, KeyboardInterrupt])
+    monkeypatch.setattr(cli.reports, "refresh_dashboard", refresh)
+    with pytest.raises(KeyboardInterrupt):
+        run("dashboard", "--every=1")
+    first, second = (call.args[1] for call in refresh.call_args_list)
+    assert first is second
+
+
+def test_a_new_tail_stores_none_of_the_backlog(site, run):
+    run("tail")
+    assert site.live.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "table_name"), [("aircraft", "aircraft"), ("predict-speeds", "speed_predictions"), ("land", "landing")]
 )
@@ -103,7 +118,8 @@ def test_a_segment_after_training_has_no_stored_scores_but_is_flagged_on_arrival
     flagged = site.anomaly_flags.read().count()
     load_batch(site, table(spark, MESSAGE, [message(0, {"icao24": "new", "velocity": 600, "baro_altitude": 3e4})]), 1)
     run("flag-anomalies")
-    assert tuples(StoredHistory(site).scored_segments.where("icao24 = 'new'"), "anomaly_score") == [(None,)]
+    history = StoredHistory(site)
+    assert tuples(history.with_scores(history.segments()).where("icao24 = 'new'"), "anomaly_score") == [(None,)]
     assert tuples(site.anomaly_flags.read().where("icao24 = 'new'"), "is_anomaly") == [(True,)]
     assert site.anomaly_flags.read().count() == flagged + 1
 
@@ -112,3 +128,8 @@ def test_the_ingest_job_defaults_to_a_batch_every_fifteen_seconds():
     options = cli.build_parser().parse_args(["etl", "--topic=kafka://a.invalid:1,b.invalid:2/states", "--warehouse=w"])
     assert (options.interval.seconds, options.once) == (15, False)
     assert options.topic == KafkaTopic("a.invalid:1,b.invalid:2", "states")
+
+
+def test_a_topic_takes_options_after_a_question_mark():
+    assert cli.topic("kafka://a.invalid:1/states?startingOffsets=latest").options == {"startingOffsets": "latest"}
+    assert cli.topic("hdfs:///states?file_messages=5000") == FolderTopic("hdfs:///states", file_messages=5_000)

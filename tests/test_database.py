@@ -4,11 +4,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from contrail.jobs import loading
+from contrail.jobs import loading, reports
+from contrail.jobs.history import StoredHistory
 from contrail.schemas import MESSAGE
 from contrail.sources.database import Database, IncompleteLoadError, scratch_database
 from contrail.sources.warehouse import LAYERS
-from tests.support import at_second, message, table, tuples
+from tests.support import NOW, NOW_SECOND, ago, at_second, message, table, tuples
 
 
 @pytest.fixture
@@ -32,7 +33,19 @@ def test_loads_are_appended_once_and_the_hour_stays_unique(spark, database, ware
         loading.load_batch_into_database(database, warehouse, load, load_id)
     assert row_counts(database) == [3, 3, 3, 2, 1]
     assert tuples(database.read("hourly")) == [(at_second(3_600), 2, 540.0, None)]
-    assert tuples(warehouse.database_rejects.read(), "validation_note") == [("callsign_too_long",), ("country_missing",)]
+    notes = tuples(warehouse.database_rejects.read(), "validation_note")
+    assert notes == [("callsign_too_long",), ("country_missing",)]
+
+
+def test_the_dashboard_can_be_made_from_the_database(spark, database, warehouse):
+    recent = batch(spark, {"event_timestamp": NOW_SECOND}, {"icao24": "b", "event_timestamp": NOW_SECOND})
+    old = batch(spark, {"icao24": "c"}).withColumn("received_at", F.lit(ago(days=2)))
+    loading.load_batch_into_database(database, warehouse, recent.union(old), 0)
+    panels = reports.refresh_dashboard(StoredHistory(warehouse, database), warehouse, NOW)
+    totals = dict(tuples(reports.count_digest(panels, "panel"), "panel", "total"))
+    assert [totals[panel] for panel in ("summary_metrics", "country_traffic", "traffic_time_series")] == [2, 2, 2]
+    assert database.read("staging").count() == 3
+    assert database.read("staging", since=ago(days=-1)).isEmpty()
 
 
 def test_rows_doubled_by_a_repeated_task_are_not_published(spark, database, warehouse, monkeypatch):
@@ -51,7 +64,7 @@ def test_rows_doubled_by_a_repeated_task_are_not_published(spark, database, ware
 @pytest.mark.parametrize("country", [None, "x" * 129], ids=["missing", "too long"])
 def test_the_tables_enforce_their_constraints(spark, database, warehouse, country):
     staging = loading.to_staging(batch(spark, {})).withColumn("origin_country", F.lit(country).cast("string"))
-    feeds = {"staging": staging, **loading.derive_layers(staging, 0), "hourly": warehouse.hourly.read()}
+    feeds = {layer: loading.layer_feed(layer, staging, 0) for layer in LAYERS} | {"hourly": warehouse.hourly.read()}
     with pytest.raises(Py4JJavaError):
         database.append(feeds, 0)
     assert database.read("raw").isEmpty()

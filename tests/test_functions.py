@@ -136,7 +136,8 @@ def test_only_valid_utf8_is_text(evaluate):
 
 
 # Deliberately broken JSON, made up for the test.
-NOT_ONE_OBJECT = ['{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1}}', '{"a": 1', '{"a": 1,}']
+NOT_ONE_OBJECT = ['{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1}}']
+NOT_ONE_OBJECT += ['{"a": 1', '{"a": 1,}']
 NOT_ONE_OBJECT += ['{"a": 1, "b": tru}', '{"a": 1, "b": {"c": 1}', '[{"a": 1}]', "{'a': 1}", "null", "1", "", None]
 
 

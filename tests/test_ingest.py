@@ -9,7 +9,8 @@ from contrail.operators import messages, payloads, snapshots
 from contrail.schemas import MESSAGE, MESSAGE_FIELDS, SNAPSHOT
 from tests.support import NOW, NOW_SECOND, ago, at_second, message, records, table, tuples
 
-VECTOR = ["a00001", "FL1     ", "Île", 98, 99, 8.5, 50.0, 1e4, False, 250.0, 90.0, -1.5, [1, 2], 10050.0, "0421", False, 0]
+VECTOR = ["a00001", "FL1     ", "Île", 98, 99, 8.5, 50.0, 1e4, False, 250.0, 90.0, -1.5]
+VECTOR += [[1, 2], 10050.0, "0421", False, 0]
 
 
 def feed(spark, *bodies):
@@ -93,7 +94,8 @@ def test_only_readable_messages_with_an_address_are_kept_and_their_attributes_de
     sent = {"icao24": "", "velocity": 100, "velocity_kmh": 1, "altitude_level": "high", "flight_region": "arctic"}
     rows = topic(spark, sent, {"callsign": "A"}, None, b"", b'{"icao24": "a\xff"}', b'{"icao24": "a"')
     kept = messages.to_observations(rows)
-    assert tuples(kept, "icao24", "velocity_kmh", "altitude_level", "flight_region") == [("", 360.0, "unknown", "unknown")]
+    derived = tuples(kept, "icao24", "velocity_kmh", "altitude_level", "flight_region")
+    assert derived == [("", 360.0, "unknown", "unknown")]
     assert messages.parse(rows).count() == 6
 
 
@@ -132,7 +134,12 @@ def test_a_row_comes_once_for_each_search_that_it_matches(spark):
 
 
 def test_fields_are_extracted_by_path(spark):
-    rows = topic(spark, {"v": "212.4", "relay": {"code": 7700, "hops": [4, 5.9]}}, {"v": True, "relay": "x"}, b'{"v": 1')
+    relayed = {"v": "212.4", "relay": {"code": 7700, "hops": [4, 5.9]}}
+    rows = topic(spark, relayed, {"v": True, "relay": "x"}, b'{"v": 1')
     fields = {"v": ("$.v", "double"), "code": ("$.relay.code", "string"), "hop": ("$.relay.hops[1]", "bigint")}
     extracted = payloads.extract(payloads.with_payload(rows), fields)
-    assert tuples(extracted, "kafka_offset", *fields) == [(0, 212.4, "7700", 5), (1, None, None, None), (2, None, None, None)]
+    assert tuples(extracted, "kafka_offset", *fields) == [
+        (0, 212.4, "7700", 5),
+        (1, None, None, None),
+        (2, None, None, None),
+    ]

@@ -22,7 +22,8 @@ def climb(spark):
     """Three high and one medium observation in one batch, and another medium one in the next."""
     names = ("ingested_at", "event_timestamp", "longitude", "baro_altitude", "velocity")
     first = ago(seconds=15)
-    rows = [(first, 0, 8.0, 7e3, 200), (first, 10, 8.1, 8e3, 250), (first, 20, 8.2, 9e3, None), (first, 30, 8.3, 5e3, 100)]
+    rows = [(first, 0, 8.0, 7e3, 200), (first, 10, 8.1, 8e3, 250), (first, 20, 8.2, 9e3, None)]
+    rows.append((first, 30, 8.3, 5e3, 100))
     return observed(spark, *(dict(zip(names, row)) for row in [*rows, (NOW, 60, 8.4, 5e3, 150)]))
 
 
@@ -60,7 +61,8 @@ def test_each_coordinate_is_its_own_last_known_value(spark, far):
 
 def test_late_rows_keep_their_hour_and_undated_ones_have_none(spark):
     rows = observed(spark, {"event_timestamp": 3599}, {"event_timestamp": 3600}, {"event_timestamp": 3601}, {})
-    assert tuples(layers.hourly_batch_counts(rows), "bucket", "flight_count") == [(at_second(0), 1), (at_second(3600), 1)]
+    hours = tuples(layers.hourly_batch_counts(rows), "bucket", "flight_count")
+    assert hours == [(at_second(0), 1), (at_second(3600), 1)]
 
 
 def test_the_map_filters_by_exact_country_and_leaves_empty_text_alone(spark):
@@ -74,7 +76,8 @@ def test_the_map_filters_by_exact_country_and_leaves_empty_text_alone(spark):
 def test_observation_ids_are_distinct_and_follow_the_offsets(spark):
     coordinates = [(5_000_000_000, 0), (5_000_000_000, 2), (5_000_000_001, 0)]
     rows = table(spark, MESSAGE, [message(offset, {"icao24": "a"}, partition=p) for offset, p in coordinates])
-    ordered = tuples(layers.with_observation_id(to_observations(rows)), "observation_id", "kafka_offset", "kafka_partition")
+    numbered = layers.with_observation_id(to_observations(rows))
+    ordered = tuples(numbered, "observation_id", "kafka_offset", "kafka_partition")
     assert [row[1:] for row in ordered] == coordinates
     assert len({row[0] for row in ordered}) == 3
 
@@ -88,5 +91,6 @@ def test_raw_payloads_hold_exactly_the_non_null_enriched_fields(spark, capture):
         assert (row["field_count"], row["velocity_kmh"]) == (len(members), members.get("velocity_kmh"))
         assert row["flight_region"] == members["flight_region"]
         unpacked.append({name: row[name] for name in COORDINATES.names} | dict.fromkeys(MESSAGE_FIELDS.names) | members)
-    assert_same_rows(unpacked, run_sql(capture, f"SELECT * EXCLUDE (ingested_at, is_valid) FROM ({STAGING_LAYER_LOAD})"))
+    staged = run_sql(capture, f"SELECT * EXCLUDE (ingested_at, is_valid) FROM ({STAGING_LAYER_LOAD})")
+    assert_same_rows(unpacked, staged)
     assert len({row["event_id"] for row in stored}) == len({tuple(row[n] for n in COORDINATES.names) for row in stored})

@@ -10,12 +10,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from contrail.ml import metrics
+from contrail.ml import kmeans, metrics
 from contrail.ml.anomalies import AnomalyTrainer
 from contrail.ml.clusters import ClusterTrainer, elbow_curve
-from contrail.ml.features import ANOMALY_FEATURES, CLUSTER_FEATURES, Medians, with_fallbacks
+from contrail.ml.features import ANOMALY_FEATURES, CLUSTER_FEATURES, STUDY_SPEED_FEATURES, Medians, with_fallbacks
+from contrail.ml.forest import Forest, LeafIndex, grow_tree
 from contrail.ml.scaling import Scaling
-from contrail.ml.speed import SpeedTrainer
+from contrail.ml.speed import MAX_CELLS, SpeedTrainer
 from contrail.plans import models, preparation
 from contrail.plans.inputs import training_rows
 from contrail.plans.preparation_sql import TRAINING_SET
@@ -44,7 +45,7 @@ def plain_boosting(features, labels, trees, depth, rate):
     """Gradient boosting that tries every split of every node."""
 
     def fit(members, errors, levels):
-        sides = [features[members, axis] < cut for axis in range(features.shape[1]) for cut in np.unique(features[members, axis])[1:]]
+        sides = [values < cut for values in features[members].T for cut in np.unique(values)[1:]]
         fitted = np.zeros(len(labels))
         if not levels or not sides:
             fitted[members] = errors[members].mean()
@@ -136,11 +137,22 @@ def test_the_speed_model_is_as_accurate_as_mllib(spark, capture):
     trainer = SpeedTrainer()
     fit = trainer.fit(training_rows(spark, capture, NOW))
     assembled = VectorAssembler(inputCols=list(trainer.features), outputCol="features").transform(fit.scored)
-    theirs = GBTRegressor(labelCol="avg_velocity_kmh", maxIter=15, maxDepth=4, seed=1).fit(assembled.where("NOT is_test"))
+    booster = GBTRegressor(labelCol="avg_velocity_kmh", maxIter=15, maxDepth=4, seed=1)
+    theirs = booster.fit(assembled.where("NOT is_test"))
     their_report = metrics.regression_report(theirs.transform(assembled.where("is_test")), predicted="prediction")
     assert trainer.evaluate(fit)["rmse"] < 1.03 * their_report.first().rmse
 
 
+def test_four_varying_features_fit_the_bounded_grid_and_still_beat_a_line(spark, capture):
+    fit = SpeedTrainer(STUDY_SPEED_FEATURES).fit(training_rows(spark, capture, NOW))
+    rows = by_segment(records(fit.scored))
+    fitted, held_out = rows[~rows.is_test], rows[rows.is_test]
+    line = np.polyval(np.polyfit(fitted.baro_altitude, fitted.avg_velocity_kmh, 1), held_out.baro_altitude)
+    misses = [(guess - held_out.avg_velocity_kmh).abs().mean() for guess in (held_out.predicted_velocity, line)]
+    assert len(fit.model.speeds) <= MAX_CELLS
+    assert misses[0] < misses[1]
+
+
 def test_held_out_labels_do_not_reach_the_speed_model(spark):
     trainer = SpeedTrainer(["a"], trees=5)
     rows = trainer.split(points(spark, a=np.arange(200.0), avg_velocity_kmh=np.full(200, 500.0)))
@@ -192,6 +204,26 @@ def test_rare_points_get_a_cluster_even_if_seeding_misses_them(spark):
     ]
 
 
+def test_points_that_share_a_pool_are_still_told_apart(spark):
+    rows = points(spark, a=np.append(np.repeat([0.0, 1.0, 2.0], 50), 1e6))
+    fit = ClusterTrainer(["a"], clusters=4, starts=2).fit(rows)
+    assert fit.model.members == [50, 50, 50, 1]
+
+
+def test_too_many_pools_are_widened_and_the_rows_have_the_last_word(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_POOLS", 20)
+    blobs = np.repeat(np.arange(3), 400)
+    frame = pd.DataFrame(np.random.default_rng(4).normal(size=(1_200, 2)) + 12 * blobs[:, None], columns=["a", "b"])
+    fit = ClusterTrainer(["a", "b"], clusters=3, starts=3).fit(points(spark, **frame))
+    np.testing.assert_array_equal(by_segment(records(fit.scored)).cluster_id, blobs)
+
+
+def test_clusters_do_not_depend_on_the_layout_of_the_rows(spark):
+    rows = points(spark, **pd.DataFrame(np.random.default_rng(5).random((2_000, 2)), columns=["a", "b"]))
+    first, second = (ClusterTrainer(["a", "b"], starts=2).fit(laid) for laid in (rows, rows.repartition(3, "b")))
+    np.testing.assert_allclose(first.model.centres, second.model.centres, atol=1e-9)
+
+
 def test_the_elbow_falls_and_matches_plain_fits(spark, capture):
     rows = pd.DataFrame(run_sql(capture, f"SELECT {', '.join(CLUSTER_FEATURES)} FROM flight_segments")).dropna()
     sizes, counts, inertias = zip(*tuples(models.elbow_curve(spark, capture)))
@@ -212,10 +244,23 @@ def test_anomaly_scores_agree_with_a_plain_forest(spark, capture, training):
     assert scored.index.equals(rows.index)
     assert scored.raw_score.rank().corr(plain.rank()) > 0.95
     assert (scored.raw_score - plain).abs().mean() < 0.02
-    np.testing.assert_allclose(scored.anomaly_score, (scored.raw_score - min(scored.raw_score)) / np.ptp(scored.raw_score))
+    rescaled = (scored.raw_score - min(scored.raw_score)) / np.ptp(scored.raw_score)
+    np.testing.assert_allclose(scored.anomaly_score, rescaled)
     assert scored.is_anomaly.equals(scored.anomaly_score >= 0.7)
 
 
+def test_the_leaf_index_finds_exactly_the_leaves_that_hold_a_point():
+    chance = np.random.default_rng(6)
+    leaves = [(tree, *leaf) for tree in range(6) for leaf in grow_tree(chance.random((1_000, 3)), chance)]
+    forest = Forest(*map(np.array, zip(*leaves)))
+    on_thresholds = np.nan_to_num(forest.lows[::7])
+    probes = np.vstack([chance.normal(0.5, 0.5, (600, 3)), on_thresholds])
+    holds = ((forest.lows <= probes[:, None]) & (probes[:, None] < forest.highs)).all(axis=2)
+    assert np.bincount(forest.trees).max() > 128
+    assert set(holds.sum(axis=1)) == {6}
+    np.testing.assert_allclose(LeafIndex(forest).mean_paths(probes), holds @ forest.paths / 6)
+
+
 def test_a_planted_outlier_scores_highest(spark):
     values = np.append(np.random.default_rng(2).normal(size=199), 40.0)
     scored = AnomalyTrainer(["a"], trees=30).fit(points(spark, a=values)).scored
@@ -227,7 +272,9 @@ def test_identical_rows_are_no_anomalies(spark):
     assert set(tuples(scored, "raw_score", "anomaly_score", "is_anomaly")) == {(0.5, 0, False)}
 
 
-@pytest.mark.parametrize("trainer", [SpeedTrainer(["a"]), ClusterTrainer(["a"]), AnomalyTrainer(["a"])], ids=lambda t: t.name)
+@pytest.mark.parametrize(
+    "trainer", [SpeedTrainer(["a"]), ClusterTrainer(["a"]), AnomalyTrainer(["a"])], ids=lambda trainer: trainer.name
+)
 def test_ninety_nine_complete_rows_give_no_model(spark, trainer):
     assert trainer.fit(points(spark, a=[*np.arange(99.0), None], avg_velocity_kmh=np.arange(100.0))) is None
 
@@ -238,16 +285,29 @@ def test_the_silhouette_is_exact_when_every_row_is_a_probe(spark):
     frame = pd.DataFrame(chance.normal(size=(151, 2)) + labels[:, None], columns=["a", "b"])
     rows = points(spark, **frame, cluster_id=labels)
     scaling = Scaling.fit(rows, ["a", "b"])
-    assert tuples(metrics.silhouette(rows, scaling)) == [(151, 4, pytest.approx(plain_silhouette(standardised(frame), labels)))]
+    exact = plain_silhouette(standardised(frame), labels)
+    assert tuples(metrics.silhouette(rows, scaling)) == [(151, 4, pytest.approx(exact))]
     assert tuples(metrics.silhouette(rows.withColumn("cluster_id", F.lit(0)), scaling)) == [(151, 1, 0)]
 
 
 def test_the_estimated_silhouette_is_near_the_exact_one(spark, capture):
-    rows = pd.DataFrame(run_sql(capture, f"SELECT cluster_id, {', '.join(CLUSTER_FEATURES)} FROM flight_segments")).dropna()
+    stored = run_sql(capture, f"SELECT cluster_id, {', '.join(CLUSTER_FEATURES)} FROM flight_segments")
+    rows = pd.DataFrame(stored).dropna()
     exact = plain_silhouette(standardised(rows[list(CLUSTER_FEATURES)]), rows.cluster_id.to_numpy())
     assert tuples(preparation.cluster_silhouette(spark, capture)) == [(len(rows), 6, pytest.approx(exact, abs=0.02))]
 
 
+@pytest.mark.parametrize("last_point", [0.0, 1e7], ids=["tame", "wild"])
+def test_pooling_neighbours_hardly_changes_the_silhouette(spark, last_point):
+    chance = np.random.default_rng(8)
+    labels = chance.integers(0, 3, 1_500).astype(np.int32)
+    frame = pd.DataFrame(chance.normal(size=(1_500, 2)) + 2 * labels[:, None], columns=["a", "b"])
+    frame.iloc[-1] = last_point
+    rows = points(spark, **frame, cluster_id=labels)
+    pooled = metrics.silhouette(rows, Scaling.fit(rows, ["a", "b"]), unpooled_rows=100)
+    assert tuples(pooled) == [(1_500, 3, pytest.approx(plain_silhouette(standardised(frame), labels), abs=1e-3))]
+
+
 def test_clusters_with_one_centroid_do_not_count_as_overlapping(spark):
     rows = points(spark, a=[-1.0, 1.0, -3.0, 3.0], cluster_id=np.array([0, 0, 1, 1], np.int32))
     report = metrics.davies_bouldin(rows, Scaling.fit(rows, ["a"]))
@@ -270,7 +330,8 @@ def test_regression_report(spark, actual, predicted, expected):
 
 def test_scaling_divides_by_n_and_zeroes_a_constant(spark):
     rows = points(spark, a=[1.0, 3.0] * 7, b=[0.1] * 14).repartition(3)
-    assert set(tuples(rows.select([F.round(z, 9).alias(f"z{n}") for n, z in enumerate(Scaling.fit(rows, ["a", "b"]).columns())]))) == {(-1, 0), (1, 0)}
+    scaled = tuples(rows.select(Scaling.fit(rows, ["a", "b"]).columns()))
+    assert {(round(a, 9), round(b, 9)) for a, b in scaled} == {(-1, 0), (1, 0)}
 
 
 def test_a_column_without_values_is_not_filled(spark):
@@ -279,6 +340,7 @@ def test_a_column_without_values_is_not_filled(spark):
 
 
 def test_absent_feature_columns_fall_back(spark):
-    filled = with_fallbacks(points(spark, velocity=[10.0], avg_altitude=[500.0], avg_vertical_rate=pa.nulls(1, pa.float64())))
+    rows = points(spark, velocity=[10.0], avg_altitude=[500.0], avg_vertical_rate=pa.nulls(1, pa.float64()))
+    filled = with_fallbacks(rows)
     columns = ("avg_velocity_kmh", "baro_altitude", "vertical_rate", "true_track", "max_altitude")
     assert tuples(filled, *columns) == [(36, 500, None, 0, 0)]

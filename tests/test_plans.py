@@ -28,19 +28,21 @@ PLANS = dict(stated_plans())
 
 @pytest.fixture(scope="module")
 def captures(capture, tmp_path_factory):
-    odd, empty = write_odd_capture(tmp_path_factory.mktemp("odd")), write_empty_capture(tmp_path_factory.mktemp("empty"))
+    odd = write_odd_capture(tmp_path_factory.mktemp("odd"))
+    empty = write_empty_capture(tmp_path_factory.mktemp("empty"))
     return {"recorded": capture, "odd": odd, "empty": empty}
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, captures):
-    """The rows and physical plans of the selected cases. Plans this small leave most cores idle, so several run at once."""
+    """The rows and physical plans of the selected cases. Small plans leave most cores idle, so several run at once."""
 
     def run(name, kind):
         result = PLANS[name][0](spark, captures[kind])
         return records(result), physical_plan(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan_equals_its_sql"]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.originalname == "test_plan_equals_its_sql"]
     with ThreadPoolExecutor(4) as pool:
         return {(case["name"], case["kind"]): pool.submit(run, **case) for case in selected}
 
@@ -83,7 +85,9 @@ def test_estimates_of_an_empty_capture_are_zero(spark, captures):
     assert tuples(quartiles, "value_count", "median") == [(0, None)] * 6
 
 
-@pytest.mark.parametrize("plan", [models.request_speed_predict, models.stream_speed_predict, models.stream_anomaly_scores])
+@pytest.mark.parametrize(
+    "plan", [models.request_speed_predict, models.stream_speed_predict, models.stream_anomaly_scores]
+)
 def test_scoring_fails_where_no_model_can_be_trained(spark, captures, plan):
     with pytest.raises(ModelUnavailableError):
         plan(spark, captures["empty"])

@@ -75,7 +75,8 @@ def test_correlations_equal_pandas(rows, frame):
 def test_headings_equal_numpy(spark):
     tracks = [0, 9.99, 10, 359.9, 360, -1, 360.5]
     rows = table(spark, struct(true_track=DOUBLE), [{"true_track": track} for track in [*tracks, None]])
-    assert tuples(distributions.heading_histogram(rows)) == list(zip(range(0, 360, 10), np.histogram(tracks, 36, (0, 360))[0]))
+    counts, _ = np.histogram(tracks, 36, (0, 360))
+    assert tuples(distributions.heading_histogram(rows)) == list(zip(range(0, 360, 10), counts))
 
 
 def test_a_density_axis_without_width_has_one_bin(spark):
@@ -90,7 +91,8 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, capture):
     assert [profile["column_name"] for profile in profiles] == list(MEASURES)
     for profile in profiles:
         values = observations[profile["column_name"]].dropna()
-        assert (profile["value_count"], profile["min_value"], profile["max_value"]) == (len(values), min(values), max(values))
+        assert profile["value_count"] == len(values)
+        assert (profile["min_value"], profile["max_value"]) == (min(values), max(values))
         for name, p in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
             assert (values < profile[name]).sum() <= (p + 0.001) * len(values) + 1
             assert (values <= profile[name]).sum() >= (p - 0.001) * len(values) - 1
@@ -107,7 +109,8 @@ def test_approximate_aircraft_are_near_the_exact_counts(spark, capture):
     )
     estimates = tuples(exploration.approx_hourly_aircraft(spark, capture))
     assert estimates == [
-        (row["grain"], row["start"], row["observations"], pytest.approx(row["aircraft"], rel=0.05, abs=2)) for row in exact
+        (row["grain"], row["start"], row["observations"], pytest.approx(row["aircraft"], rel=0.05, abs=2))
+        for row in exact
     ]
 
 

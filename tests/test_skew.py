@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from contrail.operators import ranking, sampling
-from contrail.operators.joins import fits_broadcast, look_up
+from contrail.operators.joins import fits_broadcast, look_up, repeatable_hash
 from tests.support import physical_plan, session_settings, tuples
 
 ROWS = 6_000
@@ -29,6 +29,27 @@ def test_top_per_group_equals_one_window(skewed, order):
     assert tuples(ranking.top_per_group(skewed, "key", order, 70, "id")) == tuples(expected.where("place <= 70"))
 
 
+@pytest.fixture(scope="module")
+def timed(skewed):
+    """A third of the rows share one instant; the others lie 0.4 seconds apart in fours, on both sides of the epoch."""
+    millisecond = F.when(F.col("id") % 3 == 0, 190_000).otherwise(F.floor(F.col("id") / 5) * 400 - 280_000)
+    return skewed.withColumn("at", F.timestamp_millis(millisecond))
+
+
+@pytest.mark.parametrize("limit", [1, 70, 500, 5_000, ROWS + 1])
+def test_the_newest_rows_equal_a_full_sort(timed, limit):
+    expected = sorted(tuples(timed, "at", "id"), reverse=True)[:limit]
+    found = tuples(ranking.newest(timed, "at", "id", limit), "place", "at", "id")
+    assert found == [(place, *row) for place, row in enumerate(expected, 1)]
+
+
+@pytest.mark.parametrize("limit", [3, 100])
+def test_the_newest_rows_per_group_equal_one_window(timed, limit):
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("at"), F.desc("id")))
+    expected = timed.dropna(subset="key").withColumn("place", place).where(F.col("place") <= limit)
+    assert tuples(ranking.newest_per_group(timed, "key", "at", "id", limit)) == tuples(expected)
+
+
 def test_numbering_runs_on_across_sorted_ranges(spark, skewed, order):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = tuples(ranking.number_all(skewed, order), "place", "score", "id")
@@ -54,6 +75,11 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed):
     assert max(tasks.values()) < 0.7 * tasks.total()
 
 
+def test_rows_are_dealt_out_whatever_the_last_digit_of_their_means(skewed):
+    first, again = (skewed.withColumn("mean", F.lit(mean)) for mean in (0.3, 0.1 + 0.2))
+    assert tuples(first.select("id", repeatable_hash(first))) == tuples(again.select("id", repeatable_hash(again)))
+
+
 def test_random_choices_ignore_row_order_and_follow_the_seed(skewed):
     shuffled = skewed.repartition(3, "score")
     drawn = tuples(sampling.sample(skewed, 500, "id"), "id")

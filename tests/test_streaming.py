@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
@@ -124,6 +125,17 @@ def test_a_backfill_replaces_what_the_tables_held(spark, warehouse, small_captur
     assert warehouse.rollup.read().groupBy("segment_id").count().where("count > 1").isEmpty()
 
 
+def test_the_stream_does_not_store_again_what_a_backfill_took_in(spark, warehouse, tmp_path):
+    source = tmp_path / "topic"
+    backfilled, fresh = (message(offset, {"icao24": "a", "event_timestamp": 0}) for offset in (0, 1))
+    deliver(source, schemas.MESSAGE, [backfilled])
+    loading.backfill(warehouse, FolderTopic(str(source)).read(spark))
+    deliver(source, schemas.MESSAGE, [fresh, fresh])
+    drain(ingest.start_etl, source, schemas.MESSAGE, warehouse)
+    assert tuples(warehouse.staging.read(), "kafka_offset") == [(0,), (1,), (1,)]
+    assert tuples(warehouse.hourly.read(), "flight_count") == [(1,)]
+
+
 def test_failing_messages_are_stored_byte_for_byte(spark, warehouse):
     rows = [message(0, {"icao24": "a", "origin_country": ""}), message(1, b"\x1f\x8b")]
     loading.audit_messages(warehouse, table(spark, schemas.MESSAGE, rows))
@@ -160,19 +172,66 @@ def test_a_job_with_an_interval_keeps_following_its_topic(spark, warehouse, tmp_
     assert tuples(warehouse.landing.read(), "kafka_offset", "load_id") == [(0, 0), (1, 1)]
 
 
-def test_a_broker_is_followed_from_its_latest_offsets_in_bounded_batches(spark):
-    """There is no broker in the tests, so a stand-in for the connector records how it is asked."""
+def test_a_tail_skips_the_backlog_once_and_takes_bounded_batches(warehouse, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), file_messages=2)
+
+    def arrive(*offsets):
+        deliver(tmp_path / "topic", schemas.MESSAGE, [message(offset, {"icao24": "a"}) for offset in offsets])
+
+    arrive(0, 1)
+    ingest.start_tail(topic, warehouse, batch_limit=5, interval=None).awaitTermination()
+    assert warehouse.live.read().isEmpty()
+    for first in (2, 4, 6):
+        arrive(first, first + 1)
+    ingest.start_tail(topic, warehouse, batch_limit=5, interval=None).awaitTermination()
+    assert tuples(warehouse.live.read(), "kafka_offset") == [(offset,) for offset in range(2, 8)]
+    assert tuples(loading.tail_audit(warehouse), "batch_id", "observations") == [(1, 4), (2, 2)]
+
+
+def test_a_tail_carries_on_past_messages_that_expired_while_it_was_down(spark, warehouse, tmp_path):
+    source = tmp_path / "topic"
+    source.mkdir()
+    topic, dying = FolderTopic(str(source)), Warehouse(spark, warehouse.root)
+    ingest.start_tail(topic, warehouse, interval=None).awaitTermination()
+    deliver(source, schemas.MESSAGE, [message(0, {"icao24": "expired"})])
+    (expiring,) = source.iterdir()
+    dying.live.append = fail_after(lambda *_: None)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        ingest.start_tail(topic, dying, interval=None).awaitTermination()
+
+    deliver(source, schemas.MESSAGE, [message(1, {"icao24": "retained"})])
+    expiring.unlink()
+    ingest.start_tail(topic, warehouse, interval=None).awaitTermination()
+    assert tuples(warehouse.live.read(), "icao24") == [("retained",)]
+
+
+@pytest.fixture
+def connector(spark):
+    """There is no broker in the tests, so a stand-in for the connector delivers one record and notes its options."""
     delivered = table(spark, schemas.MESSAGE, [message(7, b"value")])
     session = MagicMock()
+    session.sparkContext.defaultParallelism = 64
     configure = session.readStream.format.return_value.options
     configure.return_value.load.return_value = delivered.withColumnsRenamed(KAFKA_COLUMNS)
+    return SimpleNamespace(session=session, configure=configure, delivered=delivered)
 
-    assert records(KafkaTopic("broker.invalid:9092", "states").stream(session)) == records(delivered)
-    session.readStream.format.assert_called_once_with("kafka")
-    assert configure.call_args.kwargs == {
+
+def test_a_broker_is_followed_from_its_latest_offsets_in_bounded_batches(connector):
+    tail = KafkaTopic("broker.invalid:9092", "states").tail(connector.session, "progress")
+    assert records(tail) == records(connector.delivered)
+    connector.session.readStream.format.assert_called_once_with("kafka")
+    assert connector.configure.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "states",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5000",
+        "minPartitions": "64",
     }
+
+
+@pytest.mark.parametrize(("options", "start"), [({}, "earliest"), ({"startingOffsets": "latest"}, "latest")])
+def test_a_broker_is_streamed_from_its_start_unless_told_otherwise(connector, options, start):
+    KafkaTopic("broker.invalid:9092", "states", options).stream(connector.session, batch_limit=9)
+    asked = connector.configure.call_args.kwargs
+    assert (asked["startingOffsets"], asked["maxOffsetsPerTrigger"]) == (start, "9")

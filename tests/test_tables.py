@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,9 @@ from contrail.functions.times import HOUR
 from contrail.jobs.adhoc import run_query
 from contrail.operators.filters import recent
 from contrail.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from contrail.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from contrail.session import SHARED_FOLDER_SETTING, checkpointed, materialize, shared_folder
 from contrail.sources import tables
-from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, Table
+from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, SliceLengthError, Table
 from contrail.sources.totals import PeriodTotals, merge_action
 from tests.support import NOW, ago, physical_plan, table, tuples
 
@@ -82,7 +83,31 @@ def test_reads_open_only_the_slices_they_need(spark, tmp_path):
     assert tuples(latest, "id") == [(1,), (2,)]
     assert "slice_end" in physical_plan(latest).split("PartitionFilters")[1].splitlines()[0]
     touched = stored.coverage(events(spark, n0=ago(days=20_200)))
-    assert tuples(stored.read_partitions(touched.slices), "id") == [(4,)]
+    assert tuples(stored.read_slices(touched.slices), "id") == [(4,)]
+
+
+def test_a_read_since_a_moment_lists_no_older_slice(spark, tmp_path):
+    stored = LoadTable(spark, tmp_path, EVENT, "at", HOUR)
+    assert stored.read(since=NOW).isEmpty()
+    stored.append(events(spark, n1=NOW, n2=ago(minutes=30), n3=ago(minutes=31), n4=ago(minutes=81)), 0)
+    latest = stored.read(since=ago(minutes=30))
+    assert tuples(latest, "id") == [(1,), (2,)]
+    assert len({Path(name).parent for name in latest.inputFiles()}) == 2
+
+
+def test_only_a_rebuild_changes_the_length_of_slices(spark, tmp_path):
+    LoadTable(spark, tmp_path, EVENT, "at").append(events(spark, n1=NOW), 0)
+    hourly = LoadTable(spark, tmp_path, EVENT, "at", HOUR)
+    with pytest.raises(SliceLengthError):
+        hourly.append(events(spark, n2=NOW), 1)
+    hourly.replace(hourly.read())
+    hourly.append(events(spark, n2=NOW), 1)
+    assert tuples(hourly.read(), "id") == [(1,), (2,)]
+
+
+def test_regrouped_rows_make_one_file_per_slice(spark, tmp_path):
+    rows = events(spark, **{f"n{number}": ago(days=number % 2) for number in range(40)}).repartition(8)
+    assert len(LoadTable(spark, tmp_path, EVENT, "at", regroup=True).replace(rows).inputFiles()) == 2
 
 
 def test_an_upsert_replaces_whole_rows(spark, tmp_path):
@@ -106,7 +131,19 @@ def test_totals_count_an_aircraft_once_across_loads_and_repeats(spark, totals):
     totals.append(first, 0)
     for load, load_id in [(second, 1), (second, 1), (first, 0), (sightings(spark), 2)]:
         totals.append(load, load_id)
-        assert tuples(totals.read().select("hour", "country", "flight_count", "mean_speed", merge_action(1))) == expected
+        merged = totals.read().select("hour", "country", "flight_count", "mean_speed", merge_action(1))
+        assert tuples(merged) == expected
+
+
+def test_totals_recover_from_a_load_that_stored_only_its_members(spark, totals, monkeypatch):
+    load = sightings(spark, (NOW, "x", "a", 10))
+    with monkeypatch.context() as patch:
+        patch.setattr("contrail.sources.totals.run_together", lambda *_: None)
+        totals.append(load, 0)
+    assert totals.read().isEmpty()
+    totals.append(load, 0)
+    totals.append(sightings(spark, (NOW, "x", "a", 30)), 1)
+    assert tuples(totals.read(), "flight_count", "mean_speed") == [(1, 20)]
 
 
 def test_totals_go_on_from_a_rebuild(spark, totals):
@@ -130,6 +167,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_checkpoints_go_to_the_shared_folder(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    assert tuples(checkpointed(spark.range(2))) == [(0,), (1,)]
+    assert set(shared.glob("*/rdd-*")) > before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

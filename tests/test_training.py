@@ -37,7 +37,8 @@ def trained(spark, small_capture, tmp_path_factory):
     registry.register(warehouse.model_runs, table(spark, schemas.MODEL_RUN, [earlier]))
     runs = records(training.train_and_publish(CapturedHistory(spark, small_capture), warehouse, store, NOW))
     scores = pd.DataFrame(records(scoring.score_segments(training_rows(spark, small_capture, NOW), store)))
-    return SimpleNamespace(warehouse=warehouse, store=store, runs=runs, scores=scores.set_index("segment_id").sort_index())
+    scores = scores.set_index("segment_id").sort_index()
+    return SimpleNamespace(warehouse=warehouse, store=store, runs=runs, scores=scores)
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +54,16 @@ def requests(spark, *bodies):
 def test_new_runs_are_registered_as_the_only_active_ones(trained, complete_rows):
     assert {run["model_name"]: run["training_rows"] for run in trained.runs} == complete_rows
     assert {run["metric_name"] for run in trained.runs} == {"r2", "silhouette", "anomaly_rate_pct"}
-    assert all(re.fullmatch(r"\d{8}_\d{4}", run["version"]) and Path(run["artifact_path"]).is_dir() for run in trained.runs)
-    assert tuples(trained.warehouse.model_runs.read(), "run_id", "is_active") == [(7, False), (8, True), (9, True), (10, True)]
+    assert all(re.fullmatch(r"\d{8}_\d{4}", run["version"]) for run in trained.runs)
+    assert all(Path(run["artifact_path"]).is_dir() for run in trained.runs)
+    registered = tuples(trained.warehouse.model_runs.read(), "run_id", "is_active")
+    assert registered == [(7, False), (8, True), (9, True), (10, True)]
+
+
+def test_all_metrics_of_a_run_are_stored(trained):
+    figures = dict(tuples(trained.warehouse.report_table("training", "metrics").read(), "metric_name", "metric_value"))
+    assert figures.keys() == {"mae", "rmse", "r2", "silhouette", "davies_bouldin", "anomaly_rate_pct"}
+    assert all(figures[run["metric_name"]] == run["metric_value"] for run in trained.runs)
 
 
 def test_every_training_row_is_scored_even_if_incomplete(trained, small_capture):
@@ -85,7 +94,8 @@ def test_write_back_picks_one_row_per_aircraft(spark, pick, expected):
         names = ("segment_id", "icao24", "last_updated", "cluster_id")
         return table(spark, schemas.SEGMENT, [dict(zip(names, row)) for row in rows])
 
-    stored = segments((1, "a", NOW, 9), (2, "a", NOW, 9), (3, "a", ago(days=30), 9), (4, "A", NOW, 9), (5, "", NOW, None))
+    others = [(4, "A", NOW, 9), (5, "", NOW, None)]
+    stored = segments((1, "a", NOW, 9), (2, "a", NOW, 9), (3, "a", ago(days=30), 9), *others)
     updated = scoring.write_back(stored, segments((1, "a", NOW, 1), (2, "a", NOW, 2)), pick)
     assert [cluster for _, cluster in tuples(updated, "segment_id", "cluster_id")] == expected
 
@@ -104,7 +114,8 @@ def test_a_request_is_rejected_whole_unless_every_row_is_four_numbers(spark):
     good = [1, 2, 3, 4.5]
     faults = [[], good, [good, [1, 2, 3]], [[*good, 5]], [good, None], [[1, None, 3, 4]], [["1", 2, 3, 4], good]]
     faults += [[[True, 2, 3, 4]], [[[1], 2, 3, 4]], "text", None]
-    bodies = [{"features": fault} for fault in faults] + [{}, None, '{"features": [[1, 2, 3, 4]]', '{"features": [[1e999, 2, 3, 4]]}']
+    bodies = [{"features": fault} for fault in faults]
+    bodies += [{}, None, '{"features": [[1, 2, 3, 4]]', '{"features": [[1e999, 2, 3, 4]]}']
     parsed = tuples(scoring.parse_requests(requests(spark, {"features": [good, good], "extra": 1}, *bodies)))
     assert parsed[:2] == [(0, 0, "ok", *good), (0, 1, "ok", *good)]
     assert [row[1:] for row in parsed[2:]] == [(-1, "rejected", None, None, None, None)] * len(bodies)
@@ -113,7 +124,8 @@ def test_a_request_is_rejected_whole_unless_every_row_is_four_numbers(spark):
 def test_request_features_reach_the_model_by_name(spark, trained, small_capture):
     rows = records(training_rows(spark, small_capture, NOW).dropna(subset=scoring.REQUEST_FEATURES))
     body = {"features": [[row["baro_altitude"], row["vertical_rate"], row["on_ground_ratio"], 123] for row in rows]}
-    answers = tuples(scoring.answer_requests(requests(spark, body, None), trained.store), "row_index", "predicted_velocity")
+    answered = scoring.answer_requests(requests(spark, body, None), trained.store)
+    answers = tuples(answered, "row_index", "predicted_velocity")
     assert answers == [(-1, None), *enumerate(trained.scores.predicted_velocity[row["segment_id"]] for row in rows)]
 
 
@@ -131,7 +143,8 @@ def test_a_damaged_model_does_not_hold_up_the_others(trained, store):
     for part in Path(store.save("damaged", model)).glob("*.parquet"):
         # Deliberately corrupted for the test.
         part.write_bytes(b"no longer parquet")
-    status = store.status(["absent", "damaged", "sound"]).selectExpr("*", "size_kb > 0 AS sized", "load_error != '' AS explained")
+    status = store.status(["absent", "damaged", "sound"])
+    status = status.selectExpr("*", "size_kb > 0 AS sized", "load_error != '' AS explained")
     assert tuples(status, "model_name", "is_present", "is_loaded", "sized", "explained") == [
         ("absent", False, False, None, True),
         ("damaged", True, False, True, True),
@@ -140,8 +153,10 @@ def test_a_damaged_model_does_not_hold_up_the_others(trained, store):
 
 
 def test_loaded_models_score_as_they_did_before_saving(spark, small_capture, complete_rows):
-    status = tuples(models.model_store_status(spark, small_capture), "model_name", "is_loaded", "rows_compared", "mismatches")
-    assert status == sorted([("retired_model", False, 0, 0), *((name, True, n, 0) for name, n in complete_rows.items())])
+    report = models.model_store_status(spark, small_capture)
+    status = tuples(report, "model_name", "is_loaded", "rows_compared", "mismatches")
+    loaded = [(name, True, rows, 0) for name, rows in complete_rows.items()]
+    assert status == sorted([("retired_model", False, 0, 0), *loaded])
 
 
 def test_streamed_anomaly_scores_do_not_depend_on_their_batch(spark, small_capture, trained, warehouse, tmp_path):
@@ -154,7 +169,8 @@ def test_streamed_anomaly_scores_do_not_depend_on_their_batch(spark, small_captu
     in_one_batch = models.stream_anomaly_scores(spark, small_capture)
     assert_same_rows(records(warehouse.anomaly_flags.read().select(in_one_batch.columns)), records(in_one_batch))
     streamed = dict(tuples(in_one_batch, "segment_id", "anomaly_score"))
-    assert streamed.keys() == {row["segment_id"] for row in rows if None not in (row["avg_velocity_kmh"], row["avg_altitude"])}
+    usable = [row for row in rows if None not in (row["avg_velocity_kmh"], row["avg_altitude"])]
+    assert streamed.keys() == {row["segment_id"] for row in usable}
     assert all(0 <= score <= 1 for score in streamed.values())
     in_training = dict(tuples(models.anomaly_detector_train(spark, small_capture), "segment_id", "anomaly_score"))
     assert {segment: streamed[segment] for segment in in_training} == pytest.approx(in_training)
