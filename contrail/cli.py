@@ -13,7 +13,7 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail import schemas
-from contrail.functions.times import BATCH_INTERVAL, DAY
+from contrail.functions.times import BATCH_INTERVAL
 from contrail.jobs import adhoc, loading, reports, training
 from contrail.jobs.history import CapturedHistory, History, StoredHistory
 from contrail.ml.clusters import elbow_curve
@@ -24,6 +24,7 @@ from contrail.operators.layers import with_observation_id
 from contrail.session import build_session
 from contrail.sources.database import Database
 from contrail.sources.files import stream_files
+from contrail.sources.tables import SLICE_LENGTH
 from contrail.sources.topics import FolderTopic, KafkaTopic, Topic
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming import ingest, publish, scoring, traffic
@@ -63,7 +64,7 @@ CONNECTION_OPTIONS = {
 OPTIONS = {
     "warehouse": {
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-        "--slice": {"type": seconds, "default": DAY, "help": "seconds of time in a partition (default: a day)"},
+        "--slice": {"type": seconds, "default": SLICE_LENGTH, "help": "seconds in a partition (default: 3600)"},
     },
     "topic": {"--topic": {"required": True, "type": topic, "help": "kafka://<servers>/<name>, or a folder"}},
     "pace": {

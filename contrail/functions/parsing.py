@@ -1,7 +1,5 @@
 """Reading untrusted bytes and JSON. Whatever cannot be read becomes null; nothing here raises."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,10 +12,12 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A decimal number. Spark's cast alone would also take Java's spellings, such as "350f" and "0x1p3".
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
-# Spark's JSON parsers stop after the first value and ignore what follows. So the text is put in an
+# Spark's JSON parser stops after the first value and ignores what follows. So the text is put in an
 # envelope that ends with this mark, which the parser reaches only if the text is exactly one value.
 END_MARK = "end of document"
 
+PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "stumbled_on"}
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null unless they are valid UTF-8."""
@@ -25,21 +25,21 @@ def utf8_text(value: Column) -> Column:
 
 
 def json_object(text: Column, members: StructType) -> Column:
-    """One complete JSON object as a struct. Types are strict: a mistyped member is null on its own."""
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"mark":"{END_MARK}"}}'))
-    parsed = F.from_json(envelope, struct(document=members, mark=STRING), {"allowSingleQuotes": "false"})
-    return bind(parsed, lambda opened: F.when(opened["mark"] == END_MARK, opened["document"]))
-
+    """One complete JSON object as a struct. Types are strict: a mistyped member is null on its own.
 
-def json_variant(text: Column) -> Column:
-    """One complete JSON value of any shape as a variant, to be read by path."""
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    The parser treats broken syntax inside a member like a wrong type, and reads on. So the few texts on which it
+    stumbles are gone through once more without reading any member, which only sound syntax survives.
+    """
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"mark":"{END_MARK}"}}'))
+    parsed = F.from_json(envelope, struct(document=members, mark=STRING, stumbled_on=STRING), PARSER_OPTIONS)
+    is_well_formed = F.from_json(envelope, struct(mark=STRING), PARSER_OPTIONS)["mark"] == END_MARK
 
     def document(opened: Column) -> Column:
-        is_whole = F.try_variant_get(opened, "$[1]", "string") == END_MARK
-        return F.when(is_whole, F.try_variant_get(opened, "$[0]", "variant"))
+        is_whole = (opened["mark"] == END_MARK) & (opened["stumbled_on"].isNull() | is_well_formed)
+        return F.when(is_whole, opened["document"])
 
-    return bind(parsed, document)
+    # As the argument of a function, the envelope can be used several times and yet is parsed once.
+    return F.transform(F.array(parsed), document)[0]
 
 
 def computed_once(value: Column) -> Column:
@@ -79,8 +79,3 @@ def as_integer(token: Column) -> Column:
 def as_flag(token: Column) -> Column:
     """The text of a JSON value as a boolean: true, false, 1 and 0 are understood."""
     return F.when(token.isin("true", "1"), True).when(token.isin("false", "0"), False)
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply ``use`` to ``value``, which is computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import layers
 from contrail.operators.filters import not_before
@@ -80,7 +81,11 @@ class CapturedHistory:
 
     def hours(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and event hour."""
-        return not_before(layers.hourly_batch_counts(self.observations()), "bucket", since)
+        observations = self.observations()
+        if since:
+            # Implied by the filter on the hour, but unlike that one it lets the scan skip older rows.
+            observations = observations.where(F.col("event_timestamp") >= int(since.timestamp()))
+        return not_before(layers.hourly_batch_counts(observations), "bucket", since)
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name, for ad-hoc queries."""

@@ -22,7 +22,7 @@ from contrail.ml.points import as_matrix
 from contrail.ml.scaling import Scaling
 from contrail.operators.filters import all_present, complete
 from contrail.operators.sampling import DEFAULT_SEED, many_samples
-from contrail.session import materialize, spread
+from contrail.session import materialize
 
 LEAF = "tree long, low array<double>, high array<double>, path double"
 
@@ -89,7 +89,7 @@ class AnomalyTrainer:
         scaling = Scaling.fit(rows, self.features)
         if scaling.row_count < MIN_TRAINING_ROWS:
             return None
-        model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(spread(rows), [ROW_KEY])
+        model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(rows, [ROW_KEY])
         return Fit(model, scaling.row_count, scored)
 
     def evaluate(self, fit: Fit) -> dict[str, float]:

@@ -46,9 +46,10 @@ def regression_report(rows: DataFrame, actual: str = SPEED_LABEL, predicted: str
 def actual_vs_predicted(scored: DataFrame, size: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of actual and predicted speeds, with axis bounds that hold all the pairs."""
     pairs = scored.select(ROW_KEY, F.col(SPEED_LABEL).alias("actual"), F.col("predicted_velocity").alias("predicted"))
-    low, high = pairs.agg(F.min(F.least("actual", "predicted")), F.max(F.greatest("actual", "predicted"))).first()
+    extremes = [F.min(F.least("actual", "predicted")), F.max(F.greatest("actual", "predicted"))]
+    pair_count, low, high = pairs.agg(F.count("*"), *extremes).first()
     bounds = {"axis_low": F.lit(low).cast("double"), "axis_high": F.lit(high).cast("double")}
-    return sample(pairs, size, ROW_KEY, seed).withColumns(bounds)
+    return sample(pairs, size, ROW_KEY, seed, pair_count).withColumns(bounds)
 
 
 def centre_schema(features: Sequence[str]) -> StructType:
@@ -91,9 +92,10 @@ def silhouette(
     The silhouettes of ``probes`` random rows are computed from their Euclidean distances to all rows. Their mean has
     a standard error below 1 / sqrt(probes), and is exact if there are no more rows. Beyond ``unpooled_rows``, close
     neighbours in a cluster are measured together from their mean, so that the work is little more than two scans.
+    ``scaling`` must have been fitted on these rows.
     """
     points = as_points(rows, scaling, ROW_KEY, "cluster_id")
-    drawn = sample(points, probes, ROW_KEY, seed).toArrow()
+    drawn = sample(points, probes, ROW_KEY, seed, scaling.row_count).toArrow()
     if scaling.row_count > unpooled_rows:
         usual_distance = np.median(np.linalg.norm(np.diff(as_matrix(drawn, scaling.features), axis=0), axis=1))
         width = max(POOL_SHARE * usual_distance, np.finfo(float).eps)

@@ -27,7 +27,7 @@ from contrail.ml.scaling import Scaling
 from contrail.operators.filters import all_present, complete
 from contrail.operators.sampling import DEFAULT_SEED, hold_out, uniform
 from contrail.schemas import DOUBLE, INT, STRING, struct
-from contrail.session import literal_table
+from contrail.session import in_long_tasks, literal_table
 
 # The most combinations of bins. It bounds both the collected histogram and the broadcast table of predictions.
 MAX_CELLS = 1 << 16
@@ -134,7 +134,8 @@ class SpeedTrainer:
         seen = rows.select([F.when(is_training, F.col(name).cast("double")).alias(name) for name in self.features])
         levels = F.lit(np.linspace(0, 1, self.max_bins + 1)[1:-1])
         sketches = F.array([F.percentile_approx(name, levels, 16 * self.max_bins) for name in self.features])
-        row_count, quantiles, *measures = seen.agg(F.count("*"), sketches, *Scaling.measures(self.features)).first()
+        profile = in_long_tasks(seen).agg(F.count("*"), sketches, *Scaling.measures(self.features))
+        row_count, quantiles, *measures = profile.first()
         if row_count < MIN_TRAINING_ROWS:
             return None
 

@@ -20,7 +20,7 @@ from contrail.ml.fitting import Model
 from contrail.ml.speed import SpeedModel
 from contrail.operators.filters import complete
 from contrail.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
-from contrail.session import literal_table, run_together, spread
+from contrail.session import literal_table, run_together
 from contrail.sources.tables import Table
 
 # The name under which the training rows' medians are kept for scoring streams.
@@ -103,7 +103,7 @@ class ModelStore:
 def _compare(original: Model, loaded: Model, rows: DataFrame) -> tuple[int, int]:
     """How many complete rows there are, and on how many of them the two models disagree."""
     features = original.scaling.features
-    before = original.transform(spread(complete(rows, features).select(features)))
+    before = original.transform(complete(rows, features).select(features))
     both = loaded.transform(before.withColumnsRenamed({name: f"{name}_before" for name in original.outputs}))
     gaps = [F.abs(F.col(name).cast("double") - F.col(f"{name}_before").cast("double")) for name in original.outputs]
     compared, agreed = both.agg(F.count("*"), F.count_if(reduce(and_, (gap <= AGREEMENT for gap in gaps)))).first()

@@ -5,22 +5,15 @@ Both operators read a ``payload`` column, which the raw table has and ``with_pay
 
 import re
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.parsing import (
-    as_flag,
-    as_integer,
-    as_number,
-    computed_once,
-    json_object,
-    json_variant,
-    utf8_text,
-)
-from contrail.schemas import STRING, struct
+from contrail.functions.parsing import as_flag, as_integer, as_number, computed_once, json_object, utf8_text
+from contrail.schemas import VARIANT, struct
+
+# A path names a top-level member, and may lead on into it.
+PATH = re.compile(r"\$\.(?P<member>\w+)(?P<inner>.*)")
 
 READERS = {"string": lambda token: token, "double": as_number, "bigint": as_integer, "boolean": as_flag}
 
@@ -48,22 +41,20 @@ def search(
 def extract(rows: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add a column for each of ``fields``, which are ``name: (path, type)`` like ``("$.relay.squawk", "string")``.
 
-    The fast typed parser picks out the top-level members. Only a row that has a member into which some path leads
-    is also parsed in full.
+    The payload is parsed once, and the members that no path names are skipped.
     """
-    roots = {path: re.match(r"\$\.(\w+)", path) for path, _ in fields.values()}
-    if not all(roots.values()):
+    paths = {name: PATH.fullmatch(path) for name, (path, _) in fields.items()}
+    if not all(paths.values()):
         raise ValueError("Each path must begin with a top-level member, like $.relay.")
-    members = struct(**{root[1]: STRING for root in roots.values()})
-    tokens = {path: F.col("members")[root[1]] for path, root in roots.items()}
-    nested = [path for path, root in roots.items() if path != root[0]]
-    has_nested = reduce(or_, (tokens[path].isNotNull() for path in nested), F.lit(False))
-    tokens |= {path: F.try_variant_get("document", path, "string") for path in nested}
+    members = struct(**{path["member"]: VARIANT for path in paths.values()})
+    tokens = {
+        name: F.try_variant_get(F.col("members")[path["member"]], f"${path['inner']}", "string")
+        for name, path in paths.items()
+    }
     return (
         rows.select("*", computed_once(json_object(F.col("payload"), members)).alias("members"))
-        .withColumn("document", F.when(has_nested, json_variant(F.col("payload"))))
-        .withColumns({name: READERS[kind](tokens[path]) for name, (path, kind) in fields.items()})
-        .drop("members", "document")
+        .withColumns({name: READERS[kind](tokens[name]) for name, (_, kind) in fields.items()})
+        .drop("members")
     )
 
 

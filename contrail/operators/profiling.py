@@ -10,7 +10,7 @@ from contrail.functions.times import DAY, slot_start
 from contrail.operators.layers import with_event_hour
 from contrail.operators.quantiles import QUARTILES, Extent, exact_quantiles, numeric
 from contrail.schemas import DOUBLE, struct
-from contrail.session import literal_table
+from contrail.session import in_long_tasks, literal_table
 
 
 def summarize(rows: DataFrame, columns: Sequence[str], label_name: str = "column_name") -> DataFrame:
@@ -50,7 +50,7 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: f
         quartiles = {name: sketched[index] for index, name in enumerate(QUARTILES)}
         return {"value_count": F.count(value), "min_value": F.min(value), **quartiles, "max_value": F.max(value)}
 
-    return per_label(rows, "column_name", {name: figures(numeric(name)) for name in columns})
+    return per_label(in_long_tasks(rows), "column_name", {name: figures(numeric(name)) for name in columns})
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def approximate_aircraft(observations: DataFrame, sketch_bits: int = 14) -> Data
     ``sketch_bits`` of 14 the standard error is 0.8%.
     """
     hours = (
-        with_event_hour(observations)
+        in_long_tasks(with_event_hour(observations))
         .groupBy("bucket")
         # Sketches skip empty text, so they are given the address's hash.
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("icao24"), sketch_bits).alias("sketch"))

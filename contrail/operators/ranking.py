@@ -15,6 +15,9 @@ from contrail.session import checkpointed, materialize, task_slots
 # ``monotonically_increasing_id`` holds a row's position in its partition in this many low bits.
 POSITION_BITS = 33
 
+# The most parts that a group is split into for a top list. More would only make its final ranking longer.
+MAX_PARTS = 256
+
 
 def order_key(spans: Mapping[str, Sequence[int | None]]) -> Column:
     """One value that orders rows like some integer columns in turn, nulls first.
@@ -41,14 +44,14 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], limit: i
     """The first ``limit`` rows of each group.
 
     Groups are first split by a hash of ``row_key`` and cut to ``limit`` rows a part, so however large a group
-    is, its final ranking sees at most ``limit`` rows for each task slot.
+    is, its final ranking sees at most ``limit * MAX_PARTS`` rows.
     """
 
     def leaders(candidates: DataFrame, *keys: str | Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    part = F.pmod(F.xxhash64(row_key), task_slots(rows.sparkSession))
+    part = F.pmod(F.xxhash64(row_key), min(task_slots(rows.sparkSession), MAX_PARTS))
     return leaders(leaders(rows, group, part), group)
 
 

@@ -21,9 +21,16 @@ def uniform(purpose: str, seed: int, *keys: str) -> Column:
     return F.shiftrightunsigned(bits, 64 - FRACTION_BITS) / float(1 << FRACTION_BITS)
 
 
-def sample(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer, each equally likely and none twice."""
-    return rows.withColumn("draw", uniform("sample", seed, key)).orderBy("draw", key).limit(size).drop("draw")
+def sample(rows: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED, row_count: int | None = None) -> DataFrame:
+    """Exactly ``size`` rows, or all if there are fewer, each equally likely and none twice.
+
+    These are the rows with the lowest draws. Only the few whose draw is low enough to stand a chance among
+    ``row_count`` rows are compared, and not ``size`` rows of every task. The rows are counted unless that is given.
+    """
+    population = rows.agg(F.count("*")).scalar() if row_count is None else F.lit(row_count)
+    drawn = rows.withColumn("draw", uniform("sample", seed, key))
+    candidates = drawn.where(F.col("draw") * population < _enough_candidates(size))
+    return candidates.orderBy("draw", key).limit(size).drop("draw")
 
 
 def hold_out(rows: DataFrame, share: float, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,12 +44,15 @@ def many_samples(rows: DataFrame, row_count: int, samples: int, size: int, key:
     Each row enters just enough samples to give every sample a few more candidates than it needs, and the
     surplus is then cut at random. So about ``samples * size`` rows are shuffled, whatever ``row_count`` is.
     """
-    # Eight standard deviations to spare, so that no sample falls short.
-    candidates = size + 8 * math.sqrt(size) + 32
-    entries = F.floor(samples * min(1.0, candidates / row_count) + uniform("entries", seed, key))
+    entries = F.floor(samples * min(1.0, _enough_candidates(size) / row_count) + uniform("entries", seed, key))
     first = F.floor(samples * uniform("first entry", seed, key))
     entered = rows.where(entries > 0).withColumn("entry", F.explode(F.sequence(first, first + entries - 1)))
     numbered = entered.withColumn("sample_id", F.col("entry") % samples)
     by_chance = Window.partitionBy("sample_id").orderBy(uniform("surplus", seed, key, "sample_id"), key)
     drawn = numbered.withColumn("draw", F.row_number().over(by_chance))
     return drawn.where(F.col("draw") <= size).drop("entry")
+
+
+def _enough_candidates(size: int) -> float:
+    """How many candidates to aim at: eight standard deviations more than ``size``, so that no sample falls short."""
+    return size + 8 * math.sqrt(size) + 32

@@ -4,21 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from contrail.functions.parsing import (
-    as_flag,
-    as_integer,
-    as_number,
-    as_text,
-    bind,
-    computed_once,
-    json_object,
-    json_variant,
-)
-from contrail.schemas import STRING, struct
+from contrail.functions.parsing import as_flag, as_integer, as_number, as_text, computed_once, json_object
+from contrail.schemas import STRING, VARIANT, struct
 
 # Slots mix types, so each is first taken as its text.
 BODY = struct(time=STRING, states=ArrayType(ArrayType(STRING)))
 
+# A body in which not all elements of ``states`` are vectors.
+MIXED_BODY = struct(states=ArrayType(VARIANT))
+
 # The slot of each field in a state vector, and how it is read. Slot 12 lists sensors and is not used.
 SLOTS = {
     "icao24": (0, as_text),
@@ -47,8 +41,8 @@ def is_usable(vector: Column) -> Column:
 
 def state_vectors(snapshots: DataFrame) -> DataFrame:
     """One row per element of each readable snapshot, usable or not, with its position and the poll's time."""
-    poll_time = F.coalesce(as_integer(F.col("body.time")), F.unix_seconds("fetched_at")).alias("event_timestamp")
-    polls = _parse_bodies(snapshots).select("snapshot_id", "fetched_at", poll_time, "body.states")
+    poll_time = F.coalesce(as_integer(F.col("time")), F.unix_seconds("fetched_at")).alias("event_timestamp")
+    polls = _parse_bodies(snapshots).select("snapshot_id", "fetched_at", poll_time, "states")
     return polls.select("*", F.posexplode("states").alias("vector_index", "vector")).drop("states")
 
 
@@ -61,25 +55,25 @@ def decode(vectors: DataFrame) -> DataFrame:
 
 def ingest_counts(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: whether it could be read, and the vectors seen, published and skipped."""
-    states = F.col("body.states")
-    seen = F.coalesce(F.array_size(states), F.lit(0)).cast("long")
-    published = F.coalesce(F.array_size(F.filter(states, is_usable)), F.lit(0)).cast("long")
-    counted = _parse_bodies(snapshots).select(
-        "snapshot_id",
-        F.col("body").isNotNull().alias("readable"),
-        seen.alias("vectors_seen"),
-        published.alias("published"),
-    )
+    seen = F.coalesce(F.array_size("states"), F.lit(0)).cast("long").alias("vectors_seen")
+    published = F.coalesce(F.array_size(F.filter("states", is_usable)), F.lit(0)).cast("long").alias("published")
+    counted = _parse_bodies(snapshots).select("snapshot_id", "readable", seen, published)
     return counted.withColumn("skipped", F.col("vectors_seen") - F.col("published"))
 
 
 def _parse_bodies(snapshots: DataFrame) -> DataFrame:
-    """Replace ``body`` by its struct, which is null unless the text is one JSON object.
+    """Add each body's ``time`` and ``states``, and whether it is ``readable``, which takes one whole JSON object.
 
-    The typed parser gives up on all of ``states`` if one element is no array. Only such bodies go through the
-    much slower variant parser, which nulls that element alone.
+    The typed parser gives up on all of ``states`` if one element is no array. Only such bodies are parsed again, into
+    the much slower variants, which lose that element alone.
     """
-    text = F.col("body")
-    lenient = F.try_variant_get(json_variant(text), "$", BODY.simpleString())
-    body = bind(json_object(text, BODY), lambda typed: F.when(typed["states"].isNull(), lenient).otherwise(typed))
-    return snapshots.select("snapshot_id", "fetched_at", computed_once(body).alias("body"))
+    elements = json_object(F.col("body"), MIXED_BODY)["states"]
+    one_by_one = F.transform(elements, lambda element: F.try_variant_get(element, "$", "array<string>"))
+    parsed = snapshots.select("*", computed_once(json_object(F.col("body"), BODY)).alias("parsed"))
+    return parsed.withColumns(
+        {
+            "readable": F.col("parsed").isNotNull(),
+            "time": F.col("parsed.time"),
+            "states": F.coalesce("parsed.states", one_by_one),
+        }
+    )

@@ -9,7 +9,7 @@ from contrail.jobs import reports
 from contrail.jobs.history import CapturedHistory
 from contrail.operators import alerts, distributions, maps, traffic
 from contrail.plans.inputs import new_warehouse
-from contrail.plans.warehouse import country_snapshot, hourly_batch_counts
+from contrail.plans.warehouse import country_snapshot
 from contrail.sources.capture import CAPTURE_TIME, SEGMENTS
 
 
@@ -63,7 +63,8 @@ def altitude_share(spark: SparkSession, capture: str, now: datetime = CAPTURE_TI
 
 def traffic_time_series(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME, hours: int = 24) -> DataFrame:
     """Traffic, mean speed and mean altitude in each of the last ``hours``."""
-    return traffic.time_series(hourly_batch_counts(spark, capture), now, hours * HOUR)
+    span = hours * HOUR
+    return traffic.time_series(CapturedHistory(spark, capture).hours(now - span), now, span)
 
 
 def distinct_countries(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:

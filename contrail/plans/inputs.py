@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.functions.times import DAY
 from contrail.ml.features import training_set
 from contrail.operators.messages import enrich
 from contrail.operators.observations import recent_observations
@@ -28,8 +29,8 @@ def training_rows(spark: SparkSession, capture: str, now: datetime) -> DataFrame
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the cluster's shared folder."""
-    return Warehouse(spark, new_work_folder(spark, "warehouse"))
+    """An empty warehouse in the cluster's shared folder. A capture comes in few loads, so its slices are long."""
+    return Warehouse(spark, new_work_folder(spark, "warehouse"), slice_length=DAY)
 
 
 def split_at(rows: DataFrame, time_column: str, moment: datetime) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
+VARIANT = T.VariantType()
 
 
 def struct(*parts: T.StructType, **columns: T.DataType) -> T.StructType:

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Parquet keeps no statistics for Spark's default type of timestamp, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every batch of a stream makes a checkpoint, which Spark would otherwise never clear away.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lets a small cached aggregate shrink to a few partitions like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -95,12 +97,18 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *ranges_of: str) -> DataFrame:
-    """Deal a scan out over all task slots before costly work, if its splits would leave most of them idle.
+def spread(rows: DataFrame, most_per_split: int = 8) -> DataFrame:
+    """Deal a scan out over more tasks before costly work, if its splits would leave most task slots idle."""
+    if rows.isStreaming:
+        return rows
+    splits, slots = rows.rdd.getNumPartitions(), task_slots(rows.sparkSession)
+    return rows.repartition(min(slots, most_per_split * splits)) if 0 < 2 * splits < slots else rows
+
 
-    Rows are dealt in turn, or in ranges of the named columns.
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Join a scan's splits into two tasks per slot, without a shuffle.
+
+    Each task of a sketching aggregate hands on its own sketches, and one task has to merge them all. This bounds
+    their number by the size of the cluster instead of that of the data.
     """
-    slots = task_slots(rows.sparkSession)
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= slots:
-        return rows
-    return rows.repartitionByRange(slots, *ranges_of) if ranges_of else rows.repartition(slots)
+    return rows.coalesce(2 * task_slots(rows.sparkSession))

@@ -1,5 +1,8 @@
 """Folders of files, on whatever storage the session is set up for."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,12 +33,15 @@ def stream_files(
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str, storage=None):
+    def __init__(self, spark: SparkSession, path: str, storage: JavaObject | None = None):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._storage = storage or self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def child(self, name: str) -> "Folder":
         """The folder ``name`` inside this one."""
         return Folder(self._spark, f"{self.path}/{name}", self._storage)

@@ -8,6 +8,7 @@ itself; what earlier runs left is never removed, and is for the storage's retent
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.functions.times import DAY, slot_end
+from contrail.functions.times import HOUR, slot_end
 from contrail.operators.filters import not_before
 from contrail.schemas import LOAD_ID, LONG, SLICE_END, struct
 from contrail.session import literal_table
@@ -24,6 +25,7 @@ from contrail.sources.files import Folder, stream_files
 
 VERSION_NAME = re.compile(r"v(\d+)")
 SLICE_NAME = re.compile(rf"{SLICE_END}=(-?\d+)")
+LOAD_NAME = re.compile(rf"{LOAD_ID}=(-?\d+)")
 
 # The empty files by which a version tells that it is whole, how long its slices are, and which loads it holds.
 COMPLETE_MARK = "_COMPLETE"
@@ -33,6 +35,9 @@ LOAD_MARK = "_LOADED/{}"
 # How many of its own versions a writer keeps, so that the readers of a recent one can finish.
 KEPT_VERSIONS = 20
 
+# The time that one partition covers by default. With a batch every 15 seconds, it gets 240 loads.
+SLICE_LENGTH = HOUR
+
 # The load that rows get when a whole table is rebuilt. Appended loads count from 0.
 REBUILT_LOAD = -1
 
@@ -80,9 +85,7 @@ class Table:
         rows, version = self._conform(rows), self._next_version()
         rows.write.partitionBy(*self.partition_columns).parquet(version.path)
         self._put_in_force(version)
-        self._own_versions.append(version)
-        if len(self._own_versions) > KEPT_VERSIONS:
-            self._own_versions.pop(0).remove()
+        _keep_newest(self._own_versions, version)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ class SlicedTable(Table):
         path: str,
         schema: StructType,
         time_column: str,
-        slice_length: timedelta = DAY,
+        slice_length: timedelta = SLICE_LENGTH,
         regroup: bool = False,
     ):
         super().__init__(spark, path, struct(schema, **dict.fromkeys(self.partition_columns, LONG)))
@@ -150,45 +153,37 @@ class SlicedTable(Table):
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows, or those at or after ``since``, for which the files of older slices are not even listed."""
         version = self._current_version()
-        if not (since and version):
-            return super().read()
-        slices = [end for end in _numbers(version, SLICE_NAME) if end > since.timestamp()]
-        return not_before(self.read_slices(slices), self.time_column, since)
+        stored = _numbers(version, SLICE_NAME) if version else []
+        wanted = [end for end in stored if since is None or end > since.timestamp()]
+        return not_before(self._scan(version, self._slice_folders(version, wanted)), self.time_column, since)
 
     def read_slices(self, slices: Iterable[int]) -> DataFrame:
         """The rows of the slices that end at these seconds."""
         version = self._current_version()
-        stored = sorted(set(slices).intersection(_numbers(version, SLICE_NAME))) if version else []
-        if not stored:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", version.path)
-        return reader.parquet(*[f"{version.path}/{SLICE_END}={end}" for end in stored])
+        stored = [end for end in slices if version and version.holds(_slice_folder(end))]
+        return self._scan(version, self._slice_folders(version, stored))
 
     def coverage(self, rows: DataFrame) -> Coverage:
         """Find out which slices and which span of time ``rows`` fall in."""
         moment = F.col(self.time_column)
         micros = F.unix_micros(moment)
         slices, *span = rows.agg(F.collect_set(self._slice_end()), F.min(micros), F.max(micros)).first()
-        return Coverage(slices, moment.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span)))
+        first, last = (F.timestamp_micros(F.lit(micro).cast("long")) for micro in span)
+        return Coverage(slices, moment.between(first, last))
 
     def read_covered(self, coverage: Coverage) -> DataFrame:
         """The stored rows that lie in the same slices and span of time as those of ``coverage``."""
         return self.read_slices(coverage.slices).where(coverage.condition)
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in; other partitions stay."""
-        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._open().path, mode="overwrite")
+    def _slice_folders(self, version: Folder | None, slices: list[int]) -> list[str]:
+        """The folders, within ``version``, that hold the rows of these stored slices."""
+        return [_slice_folder(end) for end in slices]
 
-    def _open(self) -> Folder:
-        """The version to add rows to, which is begun empty if there is none."""
-        version = self._current_version()
-        if not version:
-            version = self._next_version()
-            self._put_in_force(version)
-        elif not version.holds(self._slice_mark):
-            raise SliceLengthError(f"The slices of {version.path} are not {self.slice_length} long.")
-        return version
+    def _scan(self, version: Folder | None, partitions: list[str]) -> DataFrame:
+        if not partitions:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", version.path)
+        return reader.parquet(*[version.child(name).path for name in partitions])
 
     def _put_in_force(self, version: Folder) -> None:
         version.touch(self._slice_mark)
@@ -212,12 +207,22 @@ class LoadTable(SlicedTable):
         version = self._current_version()
         return version is not None and version.holds(LOAD_MARK.format(load_id))
 
+    def read_load(self, load_id: int, slices: Iterable[int]) -> DataFrame:
+        """The rows of one load in the slices that end at these seconds. No other load's files are listed."""
+        version, names = self._current_version(), [_load_folder(end, load_id) for end in slices]
+        return self._scan(version, [name for name in names if version and version.holds(name)])
+
     def append(self, rows: DataFrame, load_id: int) -> None:
         """Add a load, unless the table holds it already. What a broken attempt left of it is written anew."""
         if not self.holds(load_id):
             self.write_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
             self._open().touch(LOAD_MARK.format(load_id))
 
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, without marking their load as stored."""
+        writer = self._conform(rows).write.partitionBy(*self.partition_columns)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._open().path, mode="overwrite")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only load, the ``REBUILT_LOAD``, and return them as stored."""
         stored = super().replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
@@ -228,6 +233,59 @@ class LoadTable(SlicedTable):
         """Follow the version in force from its first load."""
         return stream_files(self.spark, self._open().path, self.schema)
 
+    def _open(self) -> Folder:
+        """The version to add rows to, which is begun empty if there is none."""
+        version = self._current_version()
+        if not version:
+            version = self._next_version()
+            self._put_in_force(version)
+        elif not version.holds(self._slice_mark):
+            raise SliceLengthError(f"The slices of {version.path} are not {self.slice_length} long.")
+        return version
+
+
+class RevisedTable(LoadTable):
+    """A table in which a load takes the place of the slices that it falls in. Loads must come in ascending order.
+
+    A slice's content is its highest complete load, so rows are updated without pulling files from under a reader.
+    """
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._own_revisions: dict[int, list[Folder]] = defaultdict(list)
+
+    def revise(self, slices: Iterable[int], rows: DataFrame, load_id: int) -> None:
+        """Make ``rows`` the content of the ``slices``, which are those they fall in, unless that load has done so."""
+        if not self.holds(load_id):
+            self.append(rows, load_id)
+            version = self._open()
+            for end in slices:
+                _keep_newest(self._own_revisions[end], version.child(_load_folder(end, load_id)))
+
+    def _slice_folders(self, version: Folder | None, slices: list[int]) -> list[str]:
+        in_force = []
+        for end in slices:
+            for load_id in sorted(_numbers(version.child(_slice_folder(end)), LOAD_NAME), reverse=True):
+                if version.holds(LOAD_MARK.format(load_id)):
+                    in_force.append(_load_folder(end, load_id))
+                    break
+        return in_force
+
+
+def _slice_folder(end: int) -> str:
+    return f"{SLICE_END}={end}"
+
+
+def _load_folder(end: int, load_id: int) -> str:
+    return f"{_slice_folder(end)}/{LOAD_ID}={load_id}"
+
+
+def _keep_newest(own: list[Folder], written: Folder) -> None:
+    """Add a folder to those that this writer has written itself, and remove the oldest if they are too many."""
+    own.append(written)
+    if len(own) > KEPT_VERSIONS:
+        own.pop(0).remove()
+
 
 def _numbers(folder: Folder, pattern: re.Pattern) -> list[int]:
     """The numbers in the names of those entries of ``folder`` that fit ``pattern``."""

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from contrail.schemas import MESSAGE
-from contrail.session import task_slots
 from contrail.sources.files import Folder, stream_files
 
 # The most messages that one batch takes from a broker, or from any topic's tail, unless told otherwise.
 BATCH_LIMIT = 5_000
 
+# Reading carries on past expired offsets, and splits the topic's few partitions into tasks of a few seconds' work.
+READER_OPTIONS = {"failOnDataLoss": "false", "maxRecordsPerPartition": "100000"}
+
 # Delivery settings for publishing: acknowledged by all replicas, not doubled by retries, sent in compressed batches.
 DELIVERY_OPTIONS = {
     "kafka.acks": "all",
@@ -47,10 +49,7 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. The session needs Spark's Kafka connector; ``options`` are passed on to it.
-
-    Readers carry on past expired offsets, and split the topic's few partitions among all task slots.
-    """
+    """A topic on a broker. The session needs Spark's Kafka connector; ``options`` are passed on to it."""
 
     servers: str
     name: str
@@ -58,7 +57,8 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the broker still retains."""
-        return from_kafka_columns(spark.read.format("kafka").options(**self._reader_options(spark)).load())
+        options = self._options(subscribe=self.name, **READER_OPTIONS)
+        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """Follow the topic from its oldest message, at most ``batch_limit`` messages at a time."""
@@ -74,13 +74,10 @@ class KafkaTopic:
         return records.writeStream.format("kafka").options(**self._options(topic=self.name, **DELIVERY_OPTIONS))
 
     def _follow(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
-        limit = str(batch_limit or BATCH_LIMIT)
-        options = self._reader_options(spark, startingOffsets=start, maxOffsetsPerTrigger=limit)
+        pace = {"startingOffsets": start, "maxOffsetsPerTrigger": str(batch_limit or BATCH_LIMIT)}
+        options = self._options(subscribe=self.name, **READER_OPTIONS, **pace)
         return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
 
-    def _reader_options(self, spark: SparkSession, **more: str) -> dict[str, str]:
-        return self._options(subscribe=self.name, failOnDataLoss="false", minPartitions=str(task_slots(spark)), **more)
-
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 

@@ -1,13 +1,11 @@
 """A stored table of exact distinct aircraft and means per period, kept up to date load by load.
 
-Distinct counts cannot be added up, so two tables beside it turn each load into figures that can:
+Distinct counts cannot be added up, so a table of members beside it lists the aircraft that each period has counted.
+A load appends only those that are new to a period. Their number can be added to the stored totals, as can the sums
+behind the means.
 
-- ``members`` lists the aircraft that each period has counted. A load appends only those that are new to a period.
-- ``increments`` has one row per load and period, with the number of these newcomers and the sums behind the means.
-
-The totals of the slices that a load touches are then added up again from their increments, which are few however
-busy the feed is. The memory lives in storage and not in a streaming state store. So no watermark is needed, a row
-counts however late it comes, and periods that no load touches cost nothing.
+The memory lives in storage and not in a streaming state store. So no watermark is needed, a row counts however late
+it comes, and periods that no load touches cost nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,11 +15,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.times import DAY
 from contrail.operators.joins import absent_from
 from contrail.schemas import DOUBLE, LOAD_ID, LONG, STRING, TIMESTAMP, struct
 from contrail.session import cached, run_together
-from contrail.sources.tables import REBUILT_LOAD, LoadTable, SlicedTable
+from contrail.sources.tables import REBUILT_LOAD, SLICE_LENGTH, Coverage, LoadTable, RevisedTable
 
 
 class PeriodTotals:
@@ -39,7 +36,7 @@ class PeriodTotals:
         means: Mapping[str, str],
         labels: Sequence[str] = (),
         count_name: str = "flight_count",
-        slice_length: timedelta = DAY,
+        slice_length: timedelta = SLICE_LENGTH,
     ):
         self._keys = [period, *labels]
         self._means = means
@@ -47,60 +44,66 @@ class PeriodTotals:
         self._parts = {f"{mean}_sum": DOUBLE for mean in means} | {f"{mean}_count": LONG for mean in means}
 
         keys = struct(**{period: TIMESTAMP}, **dict.fromkeys(labels, STRING))
-        total = struct(keys, **{count_name: LONG}, **dict.fromkeys(means, DOUBLE), first_load=LONG, last_load=LONG)
-        layout = {"time_column": period, "slice_length": slice_length, "regroup": True}
-        self._members = LoadTable(spark, f"{path}_members", struct(keys, icao24=STRING), **layout)
-        self._increments = LoadTable(spark, f"{path}_increments", struct(keys, newcomers=LONG, **self._parts), **layout)
-        self._totals = SlicedTable(spark, path, total, **layout)
+        figures = struct(**{count_name: LONG}, **dict.fromkeys(means, DOUBLE), first_load=LONG, last_load=LONG)
+        total = struct(keys, figures, **self._parts)
+        self._members = LoadTable(spark, f"{path}_members", struct(keys, icao24=STRING), period, slice_length)
+        self._totals = RevisedTable(spark, path, total, period, slice_length, regroup=True)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The totals so far, of all periods or of those from ``since`` on."""
-        return self._totals.read(since)
+        return self._totals.read(since).drop(LOAD_ID, *self._parts)
+
+    def changed_by(self, rows: DataFrame, load_id: int) -> DataFrame:
+        """The totals that the latest load, ``rows``, has inserted or updated."""
+        return self._totals.read_covered(self._totals.coverage(rows)).where(F.col("last_load") == load_id)
 
     def append(self, rows: DataFrame, load_id: int) -> None:
         """Insert the load's new periods and update the known ones. Repeating a load changes nothing."""
-        member, is_own = [*self._keys, "icao24"], F.col(LOAD_ID) == load_id
+        if self._totals.holds(load_id):
+            return
         with cached(self._per_aircraft(rows)) as sightings:
             touched = self._members.coverage(sightings)
             if not touched.slices:
                 return
-            counted = self._members.read_covered(touched).where(~is_own)
-            self._members.append(absent_from(sightings, counted, member), load_id)
-
-            newcomers = self._members.read_covered(touched).where(is_own).select(member)
-            own = self._per_period(sightings.drop("icao24").unionByName(newcomers, allowMissingColumns=True), load_id)
-            others = self._increments.read_slices(touched.slices).where(~is_own).select(own.columns)
-            writes = [
-                partial(self._increments.append, own, load_id),
-                partial(self._totals.write_partitions, self._add_up(own.union(others))),
-            ]
-            run_together(rows.sparkSession, writes)
+            newcomers = self._admit(sightings, touched, load_id)
+            own = self._entries(sightings.drop("icao24").unionByName(newcomers, allowMissingColumns=True), load_id)
+            stored = self._totals.read_slices(touched.slices).select(own.columns)
+            self._totals.revise(touched.slices, self._add_up(own.union(stored)), load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from ``rows``. Later loads are merged into them as usual."""
         with cached(self._per_aircraft(rows)) as sightings:
-            increments = self._per_period(sightings, REBUILT_LOAD)
-            contents = {self._members: sightings, self._increments: increments, self._totals: self._add_up(increments)}
-            run_together(rows.sparkSession, [partial(table.replace, content) for table, content in contents.items()])
+            members, totals = self._by_period(sightings), self._add_up(self._entries(sightings, REBUILT_LOAD))
+            writes = [partial(self._members.replace, members), partial(self._totals.replace, totals)]
+            run_together(rows.sparkSession, writes)
 
     def _per_aircraft(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(reading).alias(f"{mean}_sum") for mean, reading in self._means.items()]
         counts = [F.count(reading).alias(f"{mean}_count") for mean, reading in self._means.items()]
         return rows.groupBy(*self._keys, "icao24").agg(*sums, *counts)
 
-    def _per_period(self, entries: DataFrame, load_id: int) -> DataFrame:
-        """A load's increments. Those of its ``entries`` that have an address are the newcomers."""
-        sums = [F.sum(part).alias(part) for part in self._parts]
-        increments = entries.groupBy(self._keys).agg(F.count("icao24").alias("newcomers"), *sums)
-        return increments.withColumn(LOAD_ID, F.lit(load_id))
-
-    def _add_up(self, increments: DataFrame) -> DataFrame:
-        return increments.groupBy(self._keys).agg(
-            F.sum("newcomers").alias(self._count_name),
-            *[F.try_divide(F.sum(f"{mean}_sum"), F.sum(f"{mean}_count")).alias(mean) for mean in self._means],
-            F.min(LOAD_ID).alias("first_load"),
-            F.max(LOAD_ID).alias("last_load"),
-        )
+    def _admit(self, sightings: DataFrame, touched: Coverage, load_id: int) -> DataFrame:
+        """Store the aircraft that no other load has counted in their period, and return them as stored."""
+        member = [*self._keys, "icao24"]
+        counted = self._members.read_covered(touched).where(F.col(LOAD_ID) != load_id)
+        self._members.append(self._by_period(absent_from(sightings, counted, member)), load_id)
+        return self._members.read_load(load_id, touched.slices).select(member)
+
+    def _by_period(self, members: DataFrame) -> DataFrame:
+        """Gather members into few files. Spark splits a period that is too large for one task."""
+        return members.hint("rebalance", self._members.time_column)
+
+    def _entries(self, rows: DataFrame, load_id: int) -> DataFrame:
+        """A load's ``rows`` in the form in which totals are added up. Each that has an address counts one aircraft."""
+        counts = F.col("icao24").isNotNull().cast("long").alias(self._count_name)
+        loads = [F.lit(load_id).alias(name) for name in ("first_load", "last_load")]
+        return rows.select(*self._keys, counts, *loads, *self._parts)
+
+    def _add_up(self, entries: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in (self._count_name, *self._parts)]
+        loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+        totals = entries.groupBy(self._keys).agg(*sums, *loads)
+        return totals.withColumns({mean: F.try_divide(f"{mean}_sum", f"{mean}_count") for mean in self._means})
 
 
 def merge_action(load_id: int) -> Column:

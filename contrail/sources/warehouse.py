@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.functions.times import DAY
-from contrail.sources.tables import KeyedTable, LoadTable, SlicedTable, Table
+from contrail.sources.tables import SLICE_LENGTH, KeyedTable, LoadTable, SlicedTable, Table
 from contrail.sources.totals import PeriodTotals
 
 # The tables that the ingest job feeds.
@@ -34,11 +33,11 @@ SIDE_TABLES = (
 class Warehouse:
     """The tables under ``root``. Nothing is created until it is written, and each table is written by one job.
 
-    Tables are partitioned into slices of ``slice_length``. Each batch reads the slices that it touches, so a busy
-    feed is better served by an hour or less than by the default. Only a rebuild can change a table's length.
+    Tables are partitioned into slices of ``slice_length``, which only a rebuild can change. Each batch lists the loads
+    of the slices that it touches, so frequent batches want short slices, and a few large loads want long ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, slice_length: timedelta = DAY):
+    def __init__(self, spark: SparkSession, root: str, slice_length: timedelta = SLICE_LENGTH):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.slice_length = slice_length

@@ -17,7 +17,6 @@ from contrail.ml.features import usable
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
 from contrail.schemas import SPEED_PREDICTION
-from contrail.session import spread
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.runner import for_each_batch
 
@@ -40,8 +39,5 @@ def start_anomaly_flags(
     model, medians = store.load_all([AnomalyTrainer.name, MEDIANS])
     features = usable(segments).select("segment_id", "last_updated", "icao24", *model.scaling.features)
     filled = medians.fill(features).withColumn("was_imputed", F.col("filled_count") > 0)
-
-    def score(batch: DataFrame, load_id: int) -> None:
-        warehouse.anomaly_flags.append(model.transform(spread(batch)), load_id)
-
-    return for_each_batch(filled, score, warehouse.progress_folder("anomaly_flags"), interval)
+    progress = warehouse.progress_folder("anomaly_flags")
+    return for_each_batch(model.transform(filled), warehouse.anomaly_flags.append, progress, interval)

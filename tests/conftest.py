@@ -3,8 +3,7 @@ import os
 import pytest
 
 from contrail.ml.store import ModelStore
-from contrail.sources.warehouse import Warehouse
-from tests.support import local_session
+from tests.support import local_session, warehouse_at
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +23,7 @@ def small_capture():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "warehouse")
+    return warehouse_at(spark, tmp_path / "warehouse")
 
 
 @pytest.fixture

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from contrail.functions.times import DAY
 from contrail.session import build_session
 from contrail.sources.capture import CAPTURE_TIME
+from contrail.sources.warehouse import Warehouse
 
 NOW = CAPTURE_TIME
 NOW_SECOND = int(NOW.timestamp())
@@ -35,6 +37,11 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("contrail-tests", settings)
 
 
+def warehouse_at(spark: SparkSession, root: Path | str) -> Warehouse:
+    """A warehouse with slices of a day, which suit the thin traffic of the recorded captures."""
+    return Warehouse(spark, root, slice_length=DAY)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     for name, value in settings.items():

@@ -12,8 +12,7 @@ from contrail.plans.ingest_sql import STATE_VECTOR_DECODE
 from contrail.schemas import MESSAGE
 from contrail.sources.capture import REQUESTS, SNAPSHOTS
 from contrail.sources.topics import FolderTopic, KafkaTopic
-from contrail.sources.warehouse import Warehouse
-from tests.support import NOW, message, run_sql, table, tuples
+from tests.support import NOW, message, run_sql, table, tuples, warehouse_at
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +24,7 @@ def root(tmp_path_factory):
 def run(spark, root):
     """Run a job, with the site's own value for each option of it that the site has one for."""
     site = {f"--{name}": root / name for name in ("warehouse", "topic", "models", "snapshots", "progress")}
-    site["--now"] = NOW.isoformat()
+    site |= {"--now": NOW.isoformat(), "--slice": 86_400}
 
     def run_job(job, *arguments):
         groups = getattr(cli.Jobs, job.replace("-", "_")).option_groups
@@ -43,7 +42,7 @@ def site(spark, root, run, capture):
     shutil.copy(SNAPSHOTS.path(capture), root / "snapshots")
     for job in ("publish", "etl", "train"):
         run(job)
-    return Warehouse(spark, root / "warehouse")
+    return warehouse_at(spark, root / "warehouse")
 
 
 @pytest.fixture(scope="module")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions import features, flight, parsing, scores, times
-from contrail.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from contrail.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, VARIANT, struct
 from tests.support import NOW, NOW_SECOND, at_second, records, table
 
 
@@ -137,7 +137,7 @@ def test_only_valid_utf8_is_text(evaluate):
 
 # Deliberately broken JSON, made up for the test.
 NOT_ONE_OBJECT = ['{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1}}']
-NOT_ONE_OBJECT += ['{"a": 1', '{"a": 1,}']
+NOT_ONE_OBJECT += ['{"a": 1', '{"a": 1,}', '{"a": 1, "a": [nll]}']
 NOT_ONE_OBJECT += ['{"a": 1, "b": tru}', '{"a": 1, "b": {"c": 1}', '[{"a": 1}]', "{'a': 1}", "null", "1", "", None]
 
 
@@ -145,7 +145,7 @@ NOT_ONE_OBJECT += ['{"a": 1, "b": tru}', '{"a": 1, "b": {"c": 1}', '[{"a": 1}]',
     "read_member",
     [
         lambda text: parsing.json_object(text, struct(a=LONG))["a"],
-        lambda text: F.try_variant_get(parsing.json_variant(text), "$.a", "long"),
+        lambda text: F.try_variant_get(parsing.json_object(text, struct(a=VARIANT))["a"], "$", "long"),
     ],
     ids=["typed", "variant"],
 )

@@ -104,6 +104,7 @@ def test_all_three_models_cope_with_awkward_rows(spark, captures):
     [
         (dashboard.active_flights, "last_updated", 3),
         (dashboard.country_traffic, "ingested_at", 5),
+        (dashboard.traffic_time_series, "event_timestamp", 5),
         (exploration.speed_histogram, "ingested_at", 2),
         (preparation.train_test_split, "last_updated", 6),
     ],
@@ -115,4 +116,6 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, capture, plan, ti
 
 
 def test_each_message_is_parsed_once(spark, capture):
-    assert physical_plan(ingest.message_enrich(spark, capture)).count("from_json") == 1
+    """The optimizer copies neither the parse nor the check of syntax that follows it for faulty messages."""
+    parses = re.findall(r"from_json\(StructField\((\w+)", physical_plan(ingest.message_enrich(spark, capture)))
+    assert parses == ["document", "mark"]

@@ -89,6 +89,12 @@ def test_random_choices_ignore_row_order_and_follow_the_seed(skewed):
     assert tuples(sampling.hold_out(skewed, 0.2, "id")) == tuples(sampling.hold_out(shuffled, 0.2, "id"))
 
 
+@pytest.mark.parametrize("size", [1, 500, ROWS + 1])
+def test_a_sample_is_the_rows_with_the_lowest_draws_of_all(skewed, size):
+    draws = tuples(skewed.select(sampling.uniform("sample", 3, "id"), "id"))
+    assert tuples(sampling.sample(skewed, size, "id", seed=3), "id") == sorted((key,) for _, key in draws[:size])
+
+
 def test_a_sample_is_uniform_and_independent_of_the_hold_out(skewed):
     drawn = tuples(sampling.sample(sampling.hold_out(skewed, 0.2, "id"), 1_000, "id"), "id", "is_test")
     assert sum(row_id for row_id, _ in drawn) / 1_000 == pytest.approx(ROWS / 2, abs=4 * ROWS / 12_000**0.5)

@@ -16,9 +16,9 @@ from contrail.plans import streams_sql, warehouse_sql
 from contrail.sources.capture import MESSAGES, OBSERVATIONS, SEGMENTS
 from contrail.sources.files import stream_files
 from contrail.sources.topics import KAFKA_COLUMNS, FolderTopic, KafkaTopic
-from contrail.sources.warehouse import LAYERS, Warehouse
+from contrail.sources.warehouse import LAYERS
 from contrail.streaming import ingest, publish, traffic
-from tests.support import NOW, assert_same_rows, deliver, message, records, run_sql, table, tuples
+from tests.support import NOW, assert_same_rows, deliver, message, records, run_sql, table, tuples, warehouse_at
 
 
 def shuffled_halves(captured, capture):
@@ -64,16 +64,16 @@ def test_order_batches_and_a_repeated_batch_change_nothing(
     source, root = tmp_path / "source", tmp_path / "warehouse"
     first, second = shuffled_halves(captured, small_capture)
     deliver(source, captured.schema, first)
-    drain(start, source, captured.schema, Warehouse(spark, root))
+    drain(start, source, captured.schema, warehouse_at(spark, root))
 
     deliver(source, captured.schema, second)
-    dying = Warehouse(spark, root)
+    dying = warehouse_at(spark, root)
     target = getattr(dying, table_name)
     setattr(target, write, fail_after(getattr(target, write)))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         drain(start, source, captured.schema, dying)
 
-    restarted = Warehouse(spark, root)
+    restarted = warehouse_at(spark, root)
     drain(start, source, captured.schema, restarted)
     wanted = run_sql(small_capture, expected)
     assert_same_rows(records(getattr(restarted, table_name).read().select(*wanted[0])), wanted)
@@ -92,12 +92,12 @@ def test_a_redelivery_is_landed_once_and_a_resend_again(warehouse, tmp_path):
 def test_a_half_written_batch_ends_like_an_unbroken_run(spark, small_capture, tmp_path):
     source = tmp_path / "topic"
     first, second = shuffled_halves(MESSAGES, small_capture)
-    unbroken, broken = Warehouse(spark, tmp_path / "unbroken"), Warehouse(spark, tmp_path / "broken")
+    unbroken, broken = warehouse_at(spark, tmp_path / "unbroken"), warehouse_at(spark, tmp_path / "broken")
     deliver(source, schemas.MESSAGE, first)
     drain(ingest.start_etl, source, schemas.MESSAGE, broken)
 
     deliver(source, schemas.MESSAGE, second)
-    dying = Warehouse(spark, broken.root)
+    dying = warehouse_at(spark, broken.root)
     dying.rollup.append = dying.hourly.append = fail_after(lambda *_: None)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         drain(ingest.start_etl, source, schemas.MESSAGE, dying)
@@ -191,7 +191,7 @@ def test_a_tail_skips_the_backlog_once_and_takes_bounded_batches(warehouse, tmp_
 def test_a_tail_carries_on_past_messages_that_expired_while_it_was_down(spark, warehouse, tmp_path):
     source = tmp_path / "topic"
     source.mkdir()
-    topic, dying = FolderTopic(str(source)), Warehouse(spark, warehouse.root)
+    topic, dying = FolderTopic(str(source)), warehouse_at(spark, warehouse.root)
     ingest.start_tail(topic, warehouse, interval=None).awaitTermination()
     deliver(source, schemas.MESSAGE, [message(0, {"icao24": "expired"})])
     (expiring,) = source.iterdir()
@@ -210,7 +210,6 @@ def connector(spark):
     """There is no broker in the tests, so a stand-in for the connector delivers one record and notes its options."""
     delivered = table(spark, schemas.MESSAGE, [message(7, b"value")])
     session = MagicMock()
-    session.sparkContext.defaultParallelism = 64
     configure = session.readStream.format.return_value.options
     configure.return_value.load.return_value = delivered.withColumnsRenamed(KAFKA_COLUMNS)
     return SimpleNamespace(session=session, configure=configure, delivered=delivered)
@@ -226,7 +225,7 @@ def test_a_broker_is_followed_from_its_latest_offsets_in_bounded_batches(connect
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5000",
-        "minPartitions": "64",
+        "maxRecordsPerPartition": "100000",
     }
 
 

@@ -5,13 +5,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from contrail.functions.times import HOUR
+from contrail.functions.times import DAY, HOUR
 from contrail.jobs.adhoc import run_query
 from contrail.operators.filters import recent
 from contrail.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from contrail.session import SHARED_FOLDER_SETTING, checkpointed, materialize, shared_folder
 from contrail.sources import tables
-from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, SliceLengthError, Table
+from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, RevisedTable, SliceLengthError, Table
 from contrail.sources.totals import PeriodTotals, merge_action
 from tests.support import NOW, ago, physical_plan, table, tuples
 
@@ -96,7 +96,7 @@ def test_a_read_since_a_moment_lists_no_older_slice(spark, tmp_path):
 
 
 def test_only_a_rebuild_changes_the_length_of_slices(spark, tmp_path):
-    LoadTable(spark, tmp_path, EVENT, "at").append(events(spark, n1=NOW), 0)
+    LoadTable(spark, tmp_path, EVENT, "at", DAY).append(events(spark, n1=NOW), 0)
     hourly = LoadTable(spark, tmp_path, EVENT, "at", HOUR)
     with pytest.raises(SliceLengthError):
         hourly.append(events(spark, n2=NOW), 1)
@@ -110,6 +110,35 @@ def test_regrouped_rows_make_one_file_per_slice(spark, tmp_path):
     assert len(LoadTable(spark, tmp_path, EVENT, "at", regroup=True).replace(rows).inputFiles()) == 2
 
 
+def revise(stored, rows, load_id):
+    stored.revise(stored.coverage(rows).slices, rows, load_id)
+
+
+def test_a_revision_replaces_its_slices_without_disturbing_a_reader(spark, tmp_path):
+    stored = RevisedTable(spark, tmp_path, EVENT, "at")
+    revise(stored, events(spark, n1=NOW, n2=ago(days=1)), 0)
+    opened_before = stored.read()
+    revise(stored, events(spark, n3=NOW), 1)
+    assert tuples(opened_before, "id") == [(1,), (2,)]
+    assert tuples(stored.read(), "id") == [(2,), (3,)]
+
+
+def test_a_revision_that_broke_off_is_not_seen(spark, tmp_path):
+    stored = RevisedTable(spark, tmp_path, EVENT, "at")
+    revise(stored, events(spark, n1=NOW), 0)
+    stored.write_partitions(events(spark, n2=NOW, n3=ago(days=1)).withColumn("load_id", F.lit(1)))
+    assert tuples(stored.read(), "id") == [(1,)]
+
+
+def test_a_writer_clears_only_its_own_old_revisions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
+    revise(RevisedTable(spark, tmp_path, EVENT, "at"), events(spark, n0=NOW), 0)
+    writer = RevisedTable(spark, tmp_path, EVENT, "at")
+    for load_id in range(3):
+        revise(writer, events(spark, n0=NOW), load_id)
+    assert sorted(path.name for path in tmp_path.glob("v1/slice_end=*/*")) == ["load_id=0", "load_id=2"]
+
+
 def test_an_upsert_replaces_whole_rows(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, EVENT, "id")
     stored.upsert(events(spark, n1=NOW, n2=NOW))
@@ -138,7 +167,7 @@ def test_totals_count_an_aircraft_once_across_loads_and_repeats(spark, totals):
 def test_totals_recover_from_a_load_that_stored_only_its_members(spark, totals, monkeypatch):
     load = sightings(spark, (NOW, "x", "a", 10))
     with monkeypatch.context() as patch:
-        patch.setattr("contrail.sources.totals.run_together", lambda *_: None)
+        patch.setattr(RevisedTable, "revise", lambda *_: None)
         totals.append(load, 0)
     assert totals.read().isEmpty()
     totals.append(load, 0)

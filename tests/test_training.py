@@ -21,9 +21,8 @@ from contrail.plans.inputs import training_rows
 from contrail.plans.preparation_sql import COMPLETE_CASE_GATE, MEDIAN_IMPUTE, TRAINING_ROWS
 from contrail.sources.capture import OBSERVATIONS, SEGMENTS
 from contrail.sources.files import stream_files
-from contrail.sources.warehouse import Warehouse
 from contrail.streaming.scoring import start_anomaly_flags, start_speed_predictions
-from tests.support import NOW, ago, assert_same_rows, deliver, records, run_sql, table, tuples
+from tests.support import NOW, ago, assert_same_rows, deliver, records, run_sql, table, tuples, warehouse_at
 
 MODEL_NAMES = [trainer.name for trainer in training.TRAINERS]
 
@@ -32,7 +31,7 @@ MODEL_NAMES = [trainer.name for trainer in training.TRAINERS]
 def trained(spark, small_capture, tmp_path_factory):
     """A finished training run, on top of a registry whose only run is dated in the future."""
     root = tmp_path_factory.mktemp("trained")
-    warehouse, store = Warehouse(spark, root / "warehouse"), ModelStore(spark, root / "models")
+    warehouse, store = warehouse_at(spark, root / "warehouse"), ModelStore(spark, root / "models")
     earlier = {"run_id": 7, "model_name": SpeedTrainer.name, "trained_at": datetime(2999, 1, 1, tzinfo=UTC)}
     registry.register(warehouse.model_runs, table(spark, schemas.MODEL_RUN, [earlier]))
     runs = records(training.train_and_publish(CapturedHistory(spark, small_capture), warehouse, store, NOW))
