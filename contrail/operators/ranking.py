@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import look_up
-from contrail.session import checkpointed, materialize, task_slots
+from contrail.session import checkpointed, task_slots
 
 # ``monotonically_increasing_id`` holds a row's position in its partition in this many low bits.
 POSITION_BITS = 33
@@ -80,7 +80,7 @@ def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
     in_order = rows.orderBy(*order).withColumns({"range": F.spark_partition_id(), "position": position})
-    stored = materialize(in_order, "sorted")
+    stored = checkpointed(in_order)
     # One row for each partition of the sort, which is what makes the window and the broadcast safe.
     sizes = stored.groupBy("range").count()
     starts = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("start"))

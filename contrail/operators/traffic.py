@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.flight import UNKNOWN
-from contrail.functions.times import DAY, HOUR, MINUTE
+from contrail.functions.times import ACTIVE_PERIOD, DAY, HOUR, MINUTE
 from contrail.operators.filters import complete, recent
-from contrail.operators.ranking import top
+from contrail.operators.ranking import number_all, top
 
 # How far back most panels look. Only the time series looks further.
 PANEL_SPAN = 30 * MINUTE
@@ -41,7 +41,7 @@ def headline_figures(segments: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def active_flights(segments: DataFrame, now: datetime, span: timedelta = 5 * MINUTE) -> DataFrame:
+def active_flights(segments: DataFrame, now: datetime, span: timedelta = ACTIVE_PERIOD) -> DataFrame:
     """One row: the distinct aircraft seen in the last ``span``, and their unrounded mean speed."""
     return recent_segments(segments, now, span).agg(
         F.count_distinct("icao24").alias("active_flights"), F.avg("avg_velocity_kmh").alias("avg_speed_kmh")
@@ -79,7 +79,7 @@ def time_series(hourly: DataFrame, now: datetime, span: timedelta = DAY) -> Data
 def distinct_countries(segments: DataFrame, now: datetime, span: timedelta = PANEL_SPAN) -> DataFrame:
     """The countries seen lately, numbered in code point order: the choices of the country filter."""
     countries = complete(recent_segments(segments, now, span), ["origin_country"]).select("origin_country").distinct()
-    return countries.withColumn("place", F.row_number().over(Window.orderBy("origin_country")))
+    return number_all(countries, [F.asc("origin_country")]).withColumn("place", F.col("place").cast("int"))
 
 
 def countries_by_aircraft(observations: DataFrame, limit: int = 20) -> DataFrame:

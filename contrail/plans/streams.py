@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail import schemas
-from contrail.functions.times import MINUTE, slot_start
+from contrail.functions.times import ACTIVE_PERIOD, MINUTE, slot_start
 from contrail.jobs import loading
 from contrail.operators import layers, messages
 from contrail.operators.traffic import headline_figures
@@ -102,7 +102,7 @@ def stream_active_flights(spark: SparkSession, capture: str) -> DataFrame:
     """The active aircraft at every refresh, as the segment stream leaves them."""
     warehouse = new_warehouse(spark)
     traffic.start_active_periods(SEGMENTS.stream(spark, capture), warehouse, interval=None).awaitTermination()
-    period_end = F.timestamp_seconds(F.unix_seconds("period_start") + traffic.ACTIVE_PERIOD.seconds)
+    period_end = F.timestamp_seconds(F.unix_seconds("period_start") + ACTIVE_PERIOD.seconds)
     return warehouse.active_periods.read().select(
         "period_start", period_end.alias("period_end"), "active_flights", "avg_speed_kmh"
     )

@@ -3,6 +3,10 @@
 A table is a folder of numbered versions. Replacing it writes the next version and then marks it complete, so readers
 never see half a table, a failed job leaves the old one in force, and a job may read the table that it replaces.
 
+    staging/v2/_COMPLETE                                       version 2 is in force
+    staging/v2/_LOADED/17                                      it holds all of load 17
+    staging/v2/slice_end=1741611600/load_id=17/part-0.parquet  that load's rows in one slice of time
+
 A table has one writer at a time. A long-running writer clears away the older ones of the versions that it wrote
 itself; what earlier runs left is never removed, and is for the storage's retention rules.
 """
@@ -83,7 +87,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         rows, version = self._conform(rows), self._next_version()
-        rows.write.partitionBy(*self.partition_columns).parquet(version.path)
+        self._write_whole(rows, version)
         self._put_in_force(version)
         _keep_newest(self._own_versions, version)
         return self.spark.read.schema(rows.schema).parquet(version.path)
@@ -91,6 +95,9 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema) if self.schema else rows
 
+    def _write_whole(self, rows: DataFrame, version: Folder) -> None:
+        rows.write.partitionBy(*self.partition_columns).parquet(version.path)
+
     def _put_in_force(self, version: Folder) -> None:
         version.touch(COMPLETE_MARK)
 
@@ -225,14 +232,16 @@ class LoadTable(SlicedTable):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only load, the ``REBUILT_LOAD``, and return them as stored."""
-        stored = super().replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
-        self._open().touch(LOAD_MARK.format(REBUILT_LOAD))
-        return stored
+        return super().replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
 
     def stream(self) -> DataFrame:
         """Follow the version in force from its first load."""
         return stream_files(self.spark, self._open().path, self.schema)
 
+    def _write_whole(self, rows: DataFrame, version: Folder) -> None:
+        super()._write_whole(rows, version)
+        version.touch(LOAD_MARK.format(REBUILT_LOAD))
+
     def _open(self) -> Folder:
         """The version to add rows to, which is begun empty if there is none."""
         version = self._current_version()

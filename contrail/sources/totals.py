@@ -10,14 +10,13 @@ it comes, and periods that no load touches cost nothing.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import absent_from
 from contrail.schemas import DOUBLE, LOAD_ID, LONG, STRING, TIMESTAMP, struct
-from contrail.session import cached, run_together
+from contrail.session import cached
 from contrail.sources.tables import REBUILT_LOAD, SLICE_LENGTH, Coverage, LoadTable, RevisedTable
 
 
@@ -62,42 +61,44 @@ class PeriodTotals:
         if self._totals.holds(load_id):
             return
         with cached(self._per_aircraft(rows)) as sightings:
-            touched = self._members.coverage(sightings)
+            touched = self._coverage(sightings)
             if not touched.slices:
                 return
-            newcomers = self._admit(sightings, touched, load_id)
-            own = self._entries(sightings.drop("icao24").unionByName(newcomers, allowMissingColumns=True), load_id)
+            counted = self._members.read_covered(touched).where(F.col(LOAD_ID) != load_id)
+            self._members.append(self._by_period(absent_from(sightings, counted, [*self._keys, "icao24"])), load_id)
+
+            own = self._entries(self._gains(sightings, touched, load_id), load_id)
             stored = self._totals.read_slices(touched.slices).select(own.columns)
             self._totals.revise(touched.slices, self._add_up(own.union(stored)), load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from ``rows``. Later loads are merged into them as usual."""
         with cached(self._per_aircraft(rows)) as sightings:
-            members, totals = self._by_period(sightings), self._add_up(self._entries(sightings, REBUILT_LOAD))
-            writes = [partial(self._members.replace, members), partial(self._totals.replace, totals)]
-            run_together(rows.sparkSession, writes)
+            self._members.replace(self._by_period(sightings))
+            gains = self._gains(sightings, self._coverage(sightings), REBUILT_LOAD)
+            self._totals.replace(self._add_up(self._entries(gains, REBUILT_LOAD)))
 
     def _per_aircraft(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(reading).alias(f"{mean}_sum") for mean, reading in self._means.items()]
         counts = [F.count(reading).alias(f"{mean}_count") for mean, reading in self._means.items()]
         return rows.groupBy(*self._keys, "icao24").agg(*sums, *counts)
 
-    def _admit(self, sightings: DataFrame, touched: Coverage, load_id: int) -> DataFrame:
-        """Store the aircraft that no other load has counted in their period, and return them as stored."""
-        member = [*self._keys, "icao24"]
-        counted = self._members.read_covered(touched).where(F.col(LOAD_ID) != load_id)
-        self._members.append(self._by_period(absent_from(sightings, counted, member)), load_id)
-        return self._members.read_load(load_id, touched.slices).select(member)
+    def _coverage(self, sightings: DataFrame) -> Coverage:
+        """The part of both tables that a load has to look at."""
+        return self._members.coverage(sightings)
 
     def _by_period(self, members: DataFrame) -> DataFrame:
         """Gather members into few files. Spark splits a period that is too large for one task."""
         return members.hint("rebalance", self._members.time_column)
 
-    def _entries(self, rows: DataFrame, load_id: int) -> DataFrame:
-        """A load's ``rows`` in the form in which totals are added up. Each that has an address counts one aircraft."""
-        counts = F.col("icao24").isNotNull().cast("long").alias(self._count_name)
+    def _gains(self, sightings: DataFrame, touched: Coverage, load_id: int) -> DataFrame:
+        """What a load adds to its periods: the sums of all its aircraft, and 1 for each that it stored as a member."""
+        newcomers = self._members.read_load(load_id, touched.slices).withColumn(self._count_name, F.lit(1))
+        return sightings.withColumn(self._count_name, F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
+
+    def _entries(self, gains: DataFrame, load_id: int) -> DataFrame:
         loads = [F.lit(load_id).alias(name) for name in ("first_load", "last_load")]
-        return rows.select(*self._keys, counts, *loads, *self._parts)
+        return gains.select(*self._keys, self._count_name, *self._parts, *loads)
 
     def _add_up(self, entries: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in (self._count_name, *self._parts)]
@@ -106,6 +107,58 @@ class PeriodTotals:
         return totals.withColumns({mean: F.try_divide(f"{mean}_sum", f"{mean}_count") for mean in self._means})
 
 
+class SlidingTotals(PeriodTotals):
+    """Totals of overlapping periods: one begins at every ``step`` and lasts ``length``, a whole number of steps.
+
+    Rows come with the start of their step in the ``period`` column, and members are remembered per step. So no row is
+    copied for each period that holds it; only figures that are already added up are.
+    """
+
+    def __init__(self, *arguments, step: timedelta, length: timedelta, **options):
+        super().__init__(*arguments, **options)
+        self._step = int(step.total_seconds())
+        self._length = int(length.total_seconds())
+        self._reach = self._length - self._step
+
+    def _coverage(self, sightings: DataFrame) -> Coverage:
+        """Every step that shares a period with one of the load's."""
+        steps = sightings.select(F.unix_seconds(self._keys[0]).alias("step")).distinct()
+        neighbours = self._each_step(steps, F.col("step") - self._reach, F.col("step") + self._reach)
+        return super()._coverage(neighbours)
+
+    def _gains(self, sightings: DataFrame, touched: Coverage, load_id: int) -> DataFrame:
+        """A step's sums go to all periods that hold it, and a new member to those that do not have the aircraft yet.
+
+        These are the periods that begin after the aircraft's previous step, and end before the next of its steps
+        that an earlier load has counted.
+        """
+        period, *labels = self._keys
+        step, is_new = F.unix_seconds(period), F.col(LOAD_ID) == load_id
+        # One aircraft has at most one row per step, however often it was seen.
+        track = Window.partitionBy(*labels, "icao24").orderBy(period)
+        next_counted = F.min(F.when(~is_new, step)).over(track.rowsBetween(1, self._length // self._step))
+        uncounted = {
+            "first_start": F.greatest(step - self._reach, F.lag(step).over(track) + self._step),
+            "last_start": F.least(step, next_counted - self._length),
+            self._count_name: F.lit(1),
+        }
+        newcomers = self._members.read_covered(touched).withColumns(uncounted).where(is_new)
+        holding = {"first_start": step - self._reach, "last_start": step, self._count_name: F.lit(0)}
+        runs = (
+            sightings.withColumns(holding)
+            .unionByName(newcomers, allowMissingColumns=True)
+            .where(F.col("first_start") <= F.col("last_start"))
+            .groupBy(*labels, "first_start", "last_start")
+            .agg(*[F.sum(name).alias(name) for name in (self._count_name, *self._parts)])
+        )
+        return self._each_step(runs, F.col("first_start"), F.col("last_start"))
+
+    def _each_step(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Repeat each row with every step from the epoch second ``first`` to ``last`` as its period."""
+        repeated = rows.withColumn("second", F.explode(F.sequence(first, last, F.lit(self._step))))
+        return repeated.withColumn(self._keys[0], F.timestamp_seconds("second"))
+
+
 def merge_action(load_id: int) -> Column:
     """What the latest load, ``load_id``, did to a row of the totals: 'inserted', 'updated' or 'kept'."""
     was_inserted, was_touched = F.col("first_load") == load_id, F.col("last_load") == load_id

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contrail import schemas
+from contrail.functions.times import ACTIVE_PERIOD, REFRESH_INTERVAL
 from contrail.sources.tables import SLICE_LENGTH, KeyedTable, LoadTable, SlicedTable, Table
-from contrail.sources.totals import PeriodTotals
+from contrail.sources.totals import PeriodTotals, SlidingTotals
 
 # The tables that the ingest job feeds.
 LAYERS = ("raw", "staging", "rollup", "country", "hourly")
@@ -116,8 +117,16 @@ class Warehouse:
     @cached_property
     def active_periods(self) -> PeriodTotals:
         """Active aircraft and their mean speed in overlapping periods."""
-        means = {"avg_speed_kmh": "avg_velocity_kmh"}
-        return self._totals("active_periods", "period_start", means=means, count_name="active_flights")
+        return SlidingTotals(
+            self.spark,
+            f"{self.root}/active_periods",
+            period="period_start",
+            means={"avg_speed_kmh": "avg_velocity_kmh"},
+            count_name="active_flights",
+            slice_length=self.slice_length,
+            step=REFRESH_INTERVAL,
+            length=ACTIVE_PERIOD,
+        )
 
     @cached_property
     def speed_predictions(self) -> LoadTable:

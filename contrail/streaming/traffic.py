@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.flight import velocity_kmh
-from contrail.functions.times import BATCH_INTERVAL, MINUTE, slot_end
+from contrail.functions.times import BATCH_INTERVAL, REFRESH_INTERVAL, slot_end, slot_start
 from contrail.operators import layers
 from contrail.operators.messages import addressed, enrich, parse
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.runner import for_each_batch
 
-# An aircraft is active for this long after it was seen, and the figure is refreshed this often.
-ACTIVE_PERIOD = 5 * MINUTE
-REFRESH_INTERVAL = timedelta(seconds=30)
-
 
 def start_hourly_counts(
     messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = BATCH_INTERVAL
@@ -39,8 +35,8 @@ def start_active_periods(
     segments: DataFrame, warehouse: Warehouse, interval: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the active aircraft and their mean speed for the five minutes before every refresh."""
-    period = F.window("last_updated", f"{ACTIVE_PERIOD.seconds} seconds", f"{REFRESH_INTERVAL.seconds} seconds")
-    sightings = segments.select(period["start"].alias("period_start"), "icao24", "avg_velocity_kmh")
+    step = slot_start(F.col("last_updated"), REFRESH_INTERVAL)
+    sightings = segments.select(step.alias("period_start"), "icao24", "avg_velocity_kmh")
     progress = warehouse.progress_folder("active_periods")
     return for_each_batch(sightings, warehouse.active_periods.append, progress, interval)
 

@@ -1,3 +1,5 @@
+import random
+from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,15 +7,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from contrail.functions.times import DAY, HOUR
+from contrail.functions.times import DAY, HOUR, MINUTE
 from contrail.jobs.adhoc import run_query
 from contrail.operators.filters import recent
 from contrail.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from contrail.session import SHARED_FOLDER_SETTING, checkpointed, materialize, shared_folder
 from contrail.sources import tables
 from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, RevisedTable, SliceLengthError, Table
-from contrail.sources.totals import PeriodTotals, merge_action
-from tests.support import NOW, ago, physical_plan, table, tuples
+from contrail.sources.totals import PeriodTotals, SlidingTotals, merge_action
+from tests.support import NOW, ago, assert_same_rows, physical_plan, records, table, tuples
 
 EVENT = struct(id=LONG, at=TIMESTAMP)
 SIGHTING = struct(hour=TIMESTAMP, country=STRING, icao24=STRING, speed=DOUBLE)
@@ -182,6 +184,27 @@ def test_totals_go_on_from_a_rebuild(spark, totals):
     assert tuples(totals.read(), "hour", "flight_count", "mean_speed") == [(NOW, 2, 20)]
 
 
+def test_sliding_totals_equal_counting_every_period_on_its_own(spark, tmp_path):
+    """Loads fill the gaps in each other's tracks, and periods reach across several slices."""
+    chance = random.Random(5)
+
+    def sighting():
+        moment = ago(minutes=chance.randrange(20))
+        return moment, chance.choice(["x", None]), chance.choice("aaabc"), chance.choice([None, 1.0, 250.5])
+
+    loads = [[sighting() for _ in range(12)] for _ in range(4)]
+    layout = {"labels": ["country"], "slice_length": 2 * MINUTE, "step": MINUTE, "length": 4 * MINUTE}
+    totals = SlidingTotals(spark, tmp_path / "totals", "hour", {"mean_speed": "speed"}, **layout)
+    totals.replace(sightings(spark, *loads[0]))
+    for load_id, load in enumerate(loads[1:]):
+        totals.append(sightings(spark, *load), load_id)
+
+    period = F.window("hour", "4 minutes", "1 minute")["start"].alias("start")
+    every_copy = sightings(spark, *chain(*loads)).select("*", period).groupBy(F.col("start").alias("hour"), "country")
+    expected = every_copy.agg(F.count_distinct("icao24").alias("flight_count"), F.avg("speed").alias("mean_speed"))
+    assert_same_rows(records(totals.read().select(expected.columns)), records(expected))
+
+
 def test_query_parameters_are_values_and_errors_are_raised(spark):
     named = {"sightings": sightings(spark, (NOW, "d'Orvane", "a", 1))}
     text = "SELECT icao24 FROM sightings WHERE country = :country"
