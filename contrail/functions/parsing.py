@@ -1,5 +1,7 @@
 """Reading untrusted bytes and JSON. Whatever cannot be read becomes null; nothing here raises."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,7 +55,7 @@ def computed_once(value: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
 
 
 def finite(number: Column) -> Column:
@@ -68,14 +70,19 @@ def as_text(token: Column) -> Column:
 
 def as_number(token: Column) -> Column:
     """The text of a JSON value as a finite double."""
-    return F.when(token.rlike(NUMBER_PATTERN), finite(token.try_cast("double")))
+    # Unlike ``finite``, this converts the text only once.
+    return F.nullif(F.nullif(_decimal_number(token), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def as_integer(token: Column) -> Column:
     """The text of a JSON value as a 64-bit integer, any fraction cut off."""
-    return F.coalesce(token.try_cast("bigint"), as_number(token).try_cast("bigint"))
+    return F.coalesce(token.try_cast("bigint"), _decimal_number(token).try_cast("bigint"))
 
 
 def as_flag(token: Column) -> Column:
     """The text of a JSON value as a boolean: true, false, 1 and 0 are understood."""
     return F.when(token.isin("true", "1"), True).when(token.isin("false", "0"), False)
+
+
+def _decimal_number(token: Column) -> Column:
+    return F.when(token.rlike(NUMBER_PATTERN), token).try_cast("double")

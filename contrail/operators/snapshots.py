@@ -1,10 +1,11 @@
 """Unpacking the polled feed: a snapshot's JSON body holds one positional state vector per aircraft."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from contrail.functions.parsing import as_flag, as_integer, as_number, as_text, computed_once, json_object
+from contrail.operators.messages import addressed
 from contrail.schemas import STRING, VARIANT, struct
 
 # Slots mix types, so each is first taken as its text.
@@ -34,46 +35,40 @@ SLOTS = {
 }
 
 
-def is_usable(vector: Column) -> Column:
-    """Whether a state vector names its aircraft. A blank address will do."""
-    return F.get(vector, 0).isNotNull()
+def parse_polls(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's ``states`` and poll time, and whether it is ``readable``, which takes one whole JSON object.
 
+    The typed parser gives up on all of ``states`` if one element is no array. Only such bodies are parsed again, into
+    the much slower variants, which lose that element alone.
+    """
+    elements = json_object(F.col("body"), MIXED_BODY)["states"]
+    one_by_one = F.transform(elements, lambda element: F.try_variant_get(element, "$", "array<string>"))
+    return snapshots.select("*", computed_once(json_object(F.col("body"), BODY)).alias("parsed")).select(
+        "snapshot_id",
+        "fetched_at",
+        F.col("parsed").isNotNull().alias("readable"),
+        F.coalesce(as_integer(F.col("parsed.time")), F.unix_seconds("fetched_at")).alias("event_timestamp"),
+        F.coalesce("parsed.states", one_by_one).alias("states"),
+    )
 
-def state_vectors(snapshots: DataFrame) -> DataFrame:
-    """One row per element of each readable snapshot, usable or not, with its position and the poll's time."""
-    poll_time = F.coalesce(as_integer(F.col("time")), F.unix_seconds("fetched_at")).alias("event_timestamp")
-    polls = _parse_bodies(snapshots).select("snapshot_id", "fetched_at", poll_time, "states")
-    return polls.select("*", F.posexplode("states").alias("vector_index", "vector")).drop("states")
 
+def state_vectors(polls: DataFrame) -> DataFrame:
+    """One row per element of ``states``, with its position and its named, typed slots. What cannot be read is null."""
+    elements = polls.select("*", F.posexplode("states").alias("vector_index", "vector"))
+    tokens = elements.withColumns({name: F.get("vector", slot) for name, (slot, _) in SLOTS.items()})
+    fields = [read(F.col(name)).alias(name) for name, (_, read) in SLOTS.items()]
+    return tokens.select("snapshot_id", "vector_index", *fields, "event_timestamp", "fetched_at")
 
-def decode(vectors: DataFrame) -> DataFrame:
-    """Name and type the slots of each usable vector. A missing or unconvertible slot gives null."""
-    fields = [read(F.get("vector", slot)).alias(name) for name, (slot, read) in SLOTS.items()]
-    usable = vectors.where(is_usable(F.col("vector")))
-    return usable.select("snapshot_id", "vector_index", *fields, "event_timestamp", "fetched_at")
 
+def decode(polls: DataFrame) -> DataFrame:
+    """The state vectors that name their aircraft. A blank address will do."""
+    return addressed(state_vectors(polls))
 
-def ingest_counts(snapshots: DataFrame) -> DataFrame:
+
+def ingest_counts(polls: DataFrame) -> DataFrame:
     """Per snapshot: whether it could be read, and the vectors seen, published and skipped."""
+    usable = F.filter("states", lambda vector: F.get(vector, 0).isNotNull())
     seen = F.coalesce(F.array_size("states"), F.lit(0)).cast("long").alias("vectors_seen")
-    published = F.coalesce(F.array_size(F.filter("states", is_usable)), F.lit(0)).cast("long").alias("published")
-    counted = _parse_bodies(snapshots).select("snapshot_id", "readable", seen, published)
+    published = F.coalesce(F.array_size(usable), F.lit(0)).cast("long").alias("published")
+    counted = polls.select("snapshot_id", "readable", seen, published)
     return counted.withColumn("skipped", F.col("vectors_seen") - F.col("published"))
-
-
-def _parse_bodies(snapshots: DataFrame) -> DataFrame:
-    """Add each body's ``time`` and ``states``, and whether it is ``readable``, which takes one whole JSON object.
-
-    The typed parser gives up on all of ``states`` if one element is no array. Only such bodies are parsed again, into
-    the much slower variants, which lose that element alone.
-    """
-    elements = json_object(F.col("body"), MIXED_BODY)["states"]
-    one_by_one = F.transform(elements, lambda element: F.try_variant_get(element, "$", "array<string>"))
-    parsed = snapshots.select("*", computed_once(json_object(F.col("body"), BODY)).alias("parsed"))
-    return parsed.withColumns(
-        {
-            "readable": F.col("parsed").isNotNull(),
-            "time": F.col("parsed.time"),
-            "states": F.coalesce("parsed.states", one_by_one),
-        }
-    )

@@ -24,12 +24,12 @@ RELAY_FIELDS = {
 
 def state_vector_decode(spark: SparkSession, capture: str) -> DataFrame:
     """Every usable state vector of the feed as a named, typed observation."""
-    return snapshots.decode(snapshots.state_vectors(_snapshots(spark, capture))).drop("fetched_at")
+    return snapshots.decode(_polls(spark, capture)).drop("fetched_at")
 
 
 def snapshot_ingest_counts(spark: SparkSession, capture: str) -> DataFrame:
     """The audit of every poll: vectors seen, published and skipped."""
-    return snapshots.ingest_counts(_snapshots(spark, capture))
+    return snapshots.ingest_counts(_polls(spark, capture))
 
 
 def message_parse(spark: SparkSession, capture: str) -> DataFrame:
@@ -64,8 +64,8 @@ def payload_field_extract(spark: SparkSession, capture: str) -> DataFrame:
     return extracted.select(*COORDINATES.names, *RELAY_FIELDS)
 
 
-def _snapshots(spark: SparkSession, capture: str) -> DataFrame:
-    return spread(SNAPSHOTS.read(spark, capture))
+def _polls(spark: SparkSession, capture: str) -> DataFrame:
+    return snapshots.parse_polls(spread(SNAPSHOTS.read(spark, capture)))
 
 
 def _messages(spark: SparkSession, capture: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators import messages
-from contrail.operators.snapshots import decode, is_usable, state_vectors
+from contrail.operators.snapshots import parse_polls, state_vectors
 from contrail.sources.topics import Topic
 from contrail.streaming import runner
 
@@ -25,11 +25,10 @@ def start_publisher(
     snapshots: DataFrame, topic: Topic, progress_folder: str, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Publish every usable vector of a stream of snapshots. Unusable snapshots and vectors are passed over."""
-    usable = is_usable(F.col("vector"))
-    vectors = state_vectors(snapshots).observe(
-        COUNTS_METRIC, F.count_if(usable).alias("published"), F.count_if(~usable).alias("skipped")
-    )
-    return runner.start(topic.writer(messages.encode(decode(vectors))), progress_folder, interval)
+    counts = [F.count("icao24").alias("published"), F.count_if(F.col("icao24").isNull()).alias("skipped")]
+    # Counting here also parts decoding from encoding, which as one generated method are too large for the JIT compiler.
+    vectors = state_vectors(parse_polls(snapshots)).observe(COUNTS_METRIC, *counts)
+    return runner.start(topic.writer(messages.encode(messages.addressed(vectors))), progress_folder, interval)
 
 
 def await_publisher(query: StreamingQuery) -> Counter:

@@ -16,11 +16,12 @@ VECTOR += [[1, 2], 10050.0, "0421", False, 0]
 def feed(spark, *bodies):
     texts = [json.dumps(body) if isinstance(body, dict) else body for body in bodies]
     fetched_at = NOW + timedelta(milliseconds=900)
-    return table(spark, SNAPSHOT, [dict(snapshot_id=n, fetched_at=fetched_at, body=t) for n, t in enumerate(texts)])
+    landed = [dict(snapshot_id=number, fetched_at=fetched_at, body=text) for number, text in enumerate(texts)]
+    return snapshots.parse_polls(table(spark, SNAPSHOT, landed))
 
 
 def decode(spark, *bodies):
-    return snapshots.decode(snapshots.state_vectors(feed(spark, *bodies)))
+    return snapshots.decode(feed(spark, *bodies))
 
 
 def topic(spark, *values):

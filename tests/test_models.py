@@ -1,11 +1,14 @@
 """The three models against plain single-machine versions of their algorithms, and on degenerate input."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -261,6 +264,12 @@ def test_the_leaf_index_finds_exactly_the_leaves_that_hold_a_point():
     np.testing.assert_allclose(LeafIndex(forest).mean_paths(probes), holds @ forest.paths / 6)
 
 
+def test_what_tasks_run_can_be_loaded_where_the_library_is_not_installed():
+    sent = cloudpickle.dumps((LeafIndex, Forest, grow_tree, kmeans.Clustering))
+    receive = "import pickle, sys; sys.modules['contrail'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receive], input=sent, check=True)
+
+
 def test_a_planted_outlier_scores_highest(spark):
     values = np.append(np.random.default_rng(2).normal(size=199), 40.0)
     scored = AnomalyTrainer(["a"], trees=30).fit(points(spark, a=values)).scored

@@ -136,8 +136,9 @@ def test_snapshots(spark, capture):
             expected_vectors.append((number, index, *fields, NOW_SECOND if poll_time is None else poll_time))
 
     feed = table(spark, SNAPSHOT, [dict(snapshot_id=n, fetched_at=NOW, body=body) for n, body in enumerate(bodies)])
-    decoded = snapshots.decode(snapshots.state_vectors(feed)).drop("fetched_at")
-    for rows, expected in [(snapshots.ingest_counts(feed), expected_counts), (decoded, expected_vectors)]:
+    polls = snapshots.parse_polls(feed)
+    decoded = snapshots.decode(polls).drop("fetched_at")
+    for rows, expected in [(snapshots.ingest_counts(polls), expected_counts), (decoded, expected_vectors)]:
         for got, wanted in zip(tuples(rows), expected, strict=True):
             assert got == wanted, bodies[wanted[0]]
 
