@@ -1,19 +1,23 @@
 """Running an analyst's own SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For each table's name, the function that reads it.
+Readers = Mapping[str, Callable[[], DataFrame]]
+
 
 def run_query(
-    spark: SparkSession, tables: Mapping[str, DataFrame], text: str, parameters: Mapping[str, Any] | None = None
+    spark: SparkSession, tables: Readers, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run ``text`` with ``tables`` as views of the session, under their names.
+    """Run ``text`` with ``tables`` as views of the session. The files of a table that it does not name are not listed.
 
     ``parameters`` fill its ``:name`` markers as values, never as text, so quotes in them are harmless. A faulty
     query raises Spark's error.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    for name, read in tables.items():
+        if name in text.lower():
+            read().createOrReplaceTempView(name)
     return spark.sql(text, args=dict(parameters or {}))

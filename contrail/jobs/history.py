@@ -6,15 +6,17 @@ that they all see the same loads.
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.jobs.adhoc import Readers
 from contrail.operators import layers
 from contrail.operators.filters import not_before
 from contrail.operators.messages import enrich
 from contrail.schemas import SCORES
-from contrail.sources.capture import OBSERVATIONS, SEGMENTS, read_capture
+from contrail.sources.capture import CAPTURED_TABLES, OBSERVATIONS, SEGMENTS
 from contrail.sources.database import Database
 from contrail.sources.warehouse import LAYERS, SIDE_TABLES, Warehouse
 
@@ -48,9 +50,10 @@ class StoredHistory:
         """Traffic per event hour."""
         return self._layer("hourly", since)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self) -> Readers:
         """Every table by name, for ad-hoc queries."""
-        return self.warehouse.read_tables(SIDE_TABLES) | {name: self._layer(name, None) for name in LAYERS}
+        side_tables = {name: self.warehouse.table(name).read for name in SIDE_TABLES}
+        return side_tables | {name: partial(self._layer, name, None) for name in LAYERS}
 
     def _layer(self, name: str, since: datetime | None) -> DataFrame:
         return self.database.read(name, since) if self.database else self.warehouse.table(name).read(since)
@@ -87,9 +90,9 @@ class CapturedHistory:
             observations = observations.where(F.col("event_timestamp") >= int(since.timestamp()))
         return not_before(layers.hourly_batch_counts(observations), "bucket", since)
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self) -> Readers:
         """Every table by name, for ad-hoc queries."""
-        return read_capture(self.spark, self.capture)
+        return {table.name: partial(table.read, self.spark, self.capture) for table in CAPTURED_TABLES}
 
 
 History = StoredHistory | CapturedHistory

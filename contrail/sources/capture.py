@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.sources.files import Folder, stream_files
+from contrail.sources.files import stream_files
 
 # The moment that queries on a capture take as "now" unless they are given another.
 CAPTURE_TIME = datetime(2025, 3, 10, 12, 20, tzinfo=UTC)
@@ -40,9 +40,4 @@ SEGMENTS = CapturedTable("flight_segments", schemas.SEGMENT)
 REQUESTS = CapturedTable("predict_requests", schemas.PREDICT_REQUEST)
 MODEL_RUNS = CapturedTable("model_runs", schemas.MODEL_RUN)
 
-
-def read_capture(spark: SparkSession, capture: str) -> dict[str, DataFrame]:
-    """The tables that a capture holds, by name."""
-    tables = (SNAPSHOTS, MESSAGES, OBSERVATIONS, SEGMENTS, REQUESTS, MODEL_RUNS)
-    present = set(Folder(spark, capture).names())
-    return {table.name: table.read(spark, capture) for table in tables if f"{table.name}.parquet" in present}
+CAPTURED_TABLES = (SNAPSHOTS, MESSAGES, OBSERVATIONS, SEGMENTS, REQUESTS, MODEL_RUNS)

@@ -13,15 +13,6 @@ from contrail.operators.snapshots import SLOTS
 from contrail.sources import capture
 from tests.support import NOW, NOW_SECOND, deliver, message
 
-TABLES = (
-    capture.SNAPSHOTS,
-    capture.MESSAGES,
-    capture.OBSERVATIONS,
-    capture.SEGMENTS,
-    capture.REQUESTS,
-    capture.MODEL_RUNS,
-)
-
 WINDOW_EDGES = [timedelta(minutes=minutes) for minutes in (-1, 0, 5, 10, 15, 30, 60, 120, 1_440, 10_080)]
 MOMENTS = [NOW - edge - timedelta(microseconds=early) for edge in WINDOW_EDGES for early in (0, 1)]
 ALTITUDES = [-60.96, 0.0, 100.0, 999.9, 1_000.0, 6_000.0, 12_000.0, 35_000.5]
@@ -103,7 +94,7 @@ def write_odd_capture(folder: Path) -> str:
         capture.REQUESTS.name: [{"request_id": n, "received_at": NOW, "body": t} for n, t in enumerate(BROKEN_TEXTS)],
         capture.MODEL_RUNS.name: rows(schemas.MODEL_RUN, 40),
     }
-    for captured in TABLES:
+    for captured in capture.CAPTURED_TABLES:
         for half in (0, 1):
             deliver(Path(captured.path(folder)), captured.schema, content[captured.name][half::2])
     return str(folder)
@@ -111,6 +102,6 @@ def write_odd_capture(folder: Path) -> str:
 
 def write_empty_capture(folder: Path) -> str:
     """Write the tables without any row."""
-    for captured in TABLES:
+    for captured in capture.CAPTURED_TABLES:
         deliver(Path(captured.path(folder)), captured.schema, [])
     return str(folder)

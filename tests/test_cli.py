@@ -4,15 +4,18 @@ import shutil
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import cli
 from contrail.jobs.history import StoredHistory
-from contrail.jobs.loading import load_batch
+from contrail.jobs.loading import layer_counts, load_batch
+from contrail.operators import traffic
 from contrail.plans.ingest_sql import STATE_VECTOR_DECODE
 from contrail.schemas import MESSAGE
 from contrail.sources.capture import REQUESTS, SNAPSHOTS
+from contrail.sources.database import scratch_database
 from contrail.sources.topics import FolderTopic, KafkaTopic
-from tests.support import NOW, message, run_sql, table, tuples, warehouse_at
+from tests.support import NOW, ago, assert_same_rows, message, records, run_sql, table, tuples, warehouse_at
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +90,36 @@ def test_jobs_follow_the_topic(site, run, vectors, job, table_name):
     assert getattr(site, table_name).read().count() == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "table_name", "layer"), [("hourly", "hourly_counts", "hourly"), ("countries", "country_slots", "country")]
+)
+def test_live_totals_agree_with_the_layers(site, run, job, table_name, layer):
+    run(job)
+    assert tuples(site.table(table_name).read(), "flight_count") == tuples(site.table(layer).read(), "flight_count")
+
+
+def test_active_aircraft_follow_the_rollup(site, run):
+    run("active")
+    last_five_minutes = traffic.active_flights(site.rollup.read().where(F.col("last_updated") < NOW), NOW)
+    that_period = site.active_periods.read().where(F.col("period_start") == ago(minutes=5))
+    assert_same_rows(records(that_period.select(last_five_minutes.columns)), records(last_five_minutes))
+
+
+def test_the_database_is_loaded_and_queried(spark, site, run, vectors, capsys):
+    url = f"--url={scratch_database(spark).url}"
+    run("database", url)
+    run("sql", "SELECT (SELECT count(*) FROM staging) + (SELECT count(*) FROM database_rejects) AS n", url)
+    assert f"|{len(vectors)}|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [
         (["explore"], "|located "),
         (["features"], "|heading_cos "),
         (["visuals"], "|region_index "),
+        (["study"], "|davies_bouldin "),
+        (["elbow"], "|9  |"),
         (["validate"], "|country_missing"),
         (["models"], "|velocity_predictor|true      |true "),
         (["search", '--regex="icao24":"0{6}"'], '"icao24":"000000"'),
@@ -105,6 +132,11 @@ def test_jobs_print_their_result(site, run, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_backfill_builds_the_same_layers_as_the_stream(spark, site, run, tmp_path):
+    run("backfill", f"--warehouse={tmp_path}")
+    assert tuples(layer_counts(warehouse_at(spark, tmp_path))) == tuples(layer_counts(site))
+
+
 def test_every_request_is_answered(spark, site, run, capture):
     run("predict", f"--requests={REQUESTS.path(capture)}")
     answers = site.report_table("requests", "answers").read()

@@ -206,7 +206,7 @@ def test_sliding_totals_equal_counting_every_period_on_its_own(spark, tmp_path):
 
 
 def test_query_parameters_are_values_and_errors_are_raised(spark):
-    named = {"sightings": sightings(spark, (NOW, "d'Orvane", "a", 1))}
+    named = {"sightings": lambda: sightings(spark, (NOW, "d'Orvane", "a", 1)), "not_asked_for": pytest.fail}
     text = "SELECT icao24 FROM sightings WHERE country = :country"
     assert tuples(run_query(spark, named, text, {"country": "d'Orvane"})) == [("a",)]
     assert run_query(spark, named, text, {"country": "' OR '' = '"}).isEmpty()
