@@ -15,7 +15,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 # Spark's JSON parser stops after the first value and ignores what follows. So the text is put in an
-# envelope that ends with this mark, which the parser reaches only if the text is exactly one value.
+# envelope that ends with this mark, which the parser does not reach if the text is cut off or has a stray tail.
 END_MARK = "end of document"
 
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "stumbled_on"}

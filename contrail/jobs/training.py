@@ -42,13 +42,13 @@ class Run:
 
 
 def train(trainer: Trainer, rows: DataFrame, store: ModelStore, evaluate: bool = True) -> Run | None:
-    """Fit one model, save it and log its metrics. With too few complete rows it is skipped."""
+    """Fit one model, save it with its metrics and log them. With too few complete rows it is skipped."""
     fit = trainer.fit(rows)
     if fit is None:
         log.warning("%s skipped: fewer than %d complete rows", trainer.name, features.MIN_TRAINING_ROWS)
         return None
-    path = store.save(trainer.name, fit.model)
     metrics = trainer.evaluate(fit) if evaluate else {}
+    path = store.save(trainer.name, fit.model, metrics)
     log.info("%s fitted on %d rows and saved to %s %s", trainer.name, fit.row_count, path, metrics or "")
     return Run(trainer, fit, path, metrics, datetime.now(UTC))
 

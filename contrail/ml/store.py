@@ -53,24 +53,31 @@ class ModelStore:
         self.spark = spark
         self.root = root
 
-    def save(self, name: str, model: Model | Medians) -> str:
-        """Store ``model`` as the current one of its name, and return where it lies."""
+    def save(self, name: str, model: Model | Medians, metrics: Mapping[str, float] | None = None) -> str:
+        """Store ``model`` with its ``metrics`` as the current one of its name, and return where it lies."""
+        columns = {
+            "kind": [type(model).__name__],
+            "model": [_to_record(model)],
+            "metrics": pa.array([dict(metrics or {})], pa.map_(pa.string(), pa.float64())),
+        }
         table = self._table(name)
-        table.replace(self.spark.createDataFrame(pa.table({type(model).__name__: [_to_record(model)]})))
+        table.replace(self.spark.createDataFrame(pa.table(columns)))
         return table.location()
 
     def load(self, name: str) -> Any:
         """The current model of that name."""
-        table = self._table(name)
-        if not table.location():
-            raise ModelUnavailableError(f"No model named {name} is saved in {self.root}.")
+        table = self._saved_table(name)
         try:
-            ((kind, (record,)),) = table.read().toArrow().to_pydict().items()
-            return _from_record(STORED_TYPES[kind], record)
+            (saved,) = table.read().select("kind", "model").toArrow().to_pylist()
+            return _from_record(STORED_TYPES[saved["kind"]], saved["model"])
         except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
             reason = f"The model at {table.location()} is damaged ({type(error).__name__})."
             raise ModelUnavailableError(reason) from error
 
+    def metrics(self, name: str) -> dict[str, float]:
+        """How well the current model of that name did when it was trained; empty if it was not evaluated."""
+        return self._saved_table(name).read().select("metrics").first().metrics
+
     def load_all(self, names: Sequence[str]) -> list:
         """The current models of all these names."""
         return run_together(self.spark, [partial(self.load, name) for name in names])
@@ -99,6 +106,12 @@ class ModelStore:
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def _saved_table(self, name: str) -> Table:
+        table = self._table(name)
+        if not table.location():
+            raise ModelUnavailableError(f"No model named {name} is saved in {self.root}.")
+        return table
+
 
 def _compare(original: Model, loaded: Model, rows: DataFrame) -> tuple[int, int]:
     """How many complete rows there are, and on how many of them the two models disagree."""

@@ -24,32 +24,32 @@ RELAY_FIELDS = {
 
 def state_vector_decode(spark: SparkSession, capture: str) -> DataFrame:
     """Every usable state vector of the feed as a named, typed observation."""
-    return snapshots.decode(_polls(spark, capture)).drop("fetched_at")
+    return snapshots.decode(_read_polls(spark, capture)).drop("fetched_at")
 
 
 def snapshot_ingest_counts(spark: SparkSession, capture: str) -> DataFrame:
     """The audit of every poll: vectors seen, published and skipped."""
-    return snapshots.ingest_counts(_polls(spark, capture))
+    return snapshots.ingest_counts(_read_polls(spark, capture))
 
 
 def message_parse(spark: SparkSession, capture: str) -> DataFrame:
     """Every message's coordinates and fields as sent, broken messages included."""
-    return messages.parse(_messages(spark, capture)).select(*COORDINATES.names, *MESSAGE_FIELDS.names)
+    return messages.parse(_read_messages(spark, capture)).select(*COORDINATES.names, *MESSAGE_FIELDS.names)
 
 
 def message_enrich(spark: SparkSession, capture: str) -> DataFrame:
     """The messages that name an aircraft, with km/h, band and region worked out afresh."""
-    return messages.to_observations(_messages(spark, capture)).select(*COORDINATES.names, *MESSAGE_FIELDS.names)
+    return messages.to_observations(_read_messages(spark, capture)).select(*COORDINATES.names, *MESSAGE_FIELDS.names)
 
 
 def message_validate(spark: SparkSession, capture: str) -> DataFrame:
     """Every message with the constraints that it breaks. The failing ones are also stored."""
-    return audit_messages(new_warehouse(spark), _messages(spark, capture))
+    return audit_messages(new_warehouse(spark), _read_messages(spark, capture))
 
 
 def batch_ingest_counts(spark: SparkSession, capture: str) -> DataFrame:
     """The audit of every ingest batch: messages read, kept and dropped."""
-    return messages.ingest_counts(_messages(spark, capture))
+    return messages.ingest_counts(_read_messages(spark, capture))
 
 
 def payload_search(spark: SparkSession, capture: str) -> DataFrame:
@@ -60,13 +60,13 @@ def payload_search(spark: SparkSession, capture: str) -> DataFrame:
 
 def payload_field_extract(spark: SparkSession, capture: str) -> DataFrame:
     """Each message's own and relayed transponder code, read by path."""
-    extracted = payloads.extract(payloads.with_payload(_messages(spark, capture)), RELAY_FIELDS)
+    extracted = payloads.extract(payloads.with_payload(_read_messages(spark, capture)), RELAY_FIELDS)
     return extracted.select(*COORDINATES.names, *RELAY_FIELDS)
 
 
-def _polls(spark: SparkSession, capture: str) -> DataFrame:
+def _read_polls(spark: SparkSession, capture: str) -> DataFrame:
     return snapshots.parse_polls(spread(SNAPSHOTS.read(spark, capture)))
 
 
-def _messages(spark: SparkSession, capture: str) -> DataFrame:
+def _read_messages(spark: SparkSession, capture: str) -> DataFrame:
     return spread(MESSAGES.read(spark, capture))

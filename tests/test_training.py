@@ -63,6 +63,7 @@ def test_all_metrics_of_a_run_are_stored(trained):
     figures = dict(tuples(trained.warehouse.report_table("training", "metrics").read(), "metric_name", "metric_value"))
     assert figures.keys() == {"mae", "rmse", "r2", "silhouette", "davies_bouldin", "anomaly_rate_pct"}
     assert all(figures[run["metric_name"]] == run["metric_value"] for run in trained.runs)
+    assert trained.store.metrics(SpeedTrainer.name) == {name: figures[name] for name in ("mae", "rmse", "r2")}
 
 
 def test_every_training_row_is_scored_even_if_incomplete(trained, small_capture):
