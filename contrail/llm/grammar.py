@@ -68,7 +68,9 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         worthwhile = np.bincount(chosen, minlength=len(pairs)) >= min_uses
         places, chosen = places[worthwhile[chosen]], chosen[worthwhile[chosen]]
         sequence[places] = (len(lengths) + np.cumsum(worthwhile) - 1)[chosen]
-        sequence = np.delete(sequence, places + 1)
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence = sequence.compress(stays)
         halves = np.stack(np.divmod(pairs[worthwhile], len(lengths)), axis=1).astype(np.uint32)
         rules, lengths = np.concatenate([rules, halves]), np.concatenate([lengths, lengths[halves].sum(axis=1)])
         if floor == min_uses and len(places) < MIN_SAVING * len(sequence):
@@ -80,9 +82,10 @@ def _frequent(keys: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]
     """The keys that occur ``min_count`` times or more, with their counts, from the rarest to the most frequent."""
     ordered = np.sort(keys)
     later = ordered[min_count - 1 :]
-    surplus = later[later == ordered[: len(later)]]
-    firsts = np.flatnonzero(np.diff(surplus, prepend=~surplus[:1]))
-    pairs, counts = surplus[firsts], np.diff(firsts, append=len(surplus)) + min_count - 1
+    has_enough, is_edge = later == ordered[: len(later)], np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    firsts, lasts = np.flatnonzero(has_enough & is_edge[: len(later)]), np.flatnonzero(has_enough & is_edge[min_count:])
+    pairs, counts = ordered[firsts], lasts - firsts + min_count
     # Ties are shuffled, or a repeated run of ascending symbols would lose only one pair in each round.
     order = np.lexsort([mix(pairs.astype(np.uint64)), counts])
     return pairs[order], counts[order]

@@ -1,15 +1,17 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from contrail.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices_within
+from contrail.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from contrail.llm.words import packed_bytes, utf8_bytes
 
 # How token ids are laid out in binary columns: little-endian, unsigned, 32 bits.
@@ -17,12 +19,16 @@ TOKEN = np.dtype("<u4")
 
 END_OF_DOCUMENT = 2
 
+# The ids of several texts end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 # Shows whether a tokenizer gives the same ids for a text and for the chunks that the text is cut into.
 _PROBE = " It's  two\tlines,\n\n  don't\u00a0 they?\nÉté 2024: 3.14; naïve.\r\nEnd... e\u0301 ΟΔΟΣ.\nΩ 東京 a,b!  "
 
-# A code point that Unicode reserves for internal use. It keeps chunks apart that are encoded in one call.
-_DIVIDER = "\ufdd0"
-_CALL_BYTES = 4096
+# How a byte-level vocabulary spells the space that leads a word.
+_LEADING_SPACE = "Ġ"
+
+_CHUNKS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -41,12 +47,13 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> Encoded:
         """The ids of all texts end to end, each text's followed by the end id, and how many each text has."""
-        ids, lengths = self._by_chunks(texts) if self._splits_at_words else self._one_by_one(texts.to_pylist())
+        ids, lengths = self._by_chunks(texts) if self._splits_at_words else self._apart(texts.to_pylist())
         return np.insert(ids, offsets_of(lengths)[1:], self._end_id), lengths + 1
 
-    def _load(self) -> Tokenizer:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # A task has one core, so the library is not to start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
@@ -54,45 +61,51 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _plain(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _divided(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_special_tokens([AddedToken(_DIVIDER, normalized=False)])
-        return tokenizer
-
     @cached_property
     def _cache(self) -> "_ChunkCache":
         return _ChunkCache()
 
     @cached_property
     def _splits_at_words(self) -> bool:
-        return self._by_chunks(pa.array([_PROBE]))[0].tolist() == _ids(self._divided, _PROBE)
+        return np.array_equal(self._by_chunks(pa.array([_PROBE]))[0], self._apart([_PROBE])[0])
 
-    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(_ids(self._plain, text), TOKEN) for text in texts]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded], np.int64)
-
-    def _by_chunks(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _word_edges(self) -> np.ndarray:
+        """For each id, whether its token opens a word, and whether it closes one."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        edges = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        edges[0, [number for token, number in vocabulary.items() if token.startswith(_LEADING_SPACE)]] = not suffix
+        edges[1, [number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return edges
+
+    def _by_chunks(self, texts: pa.StringArray) -> Encoded:
         data, text_offsets = utf8_bytes(texts)
         bounds = _chunk_bounds(data, text_offsets)
         chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
-        ids, counts = self._cache.encode(chunks, self._together)
+        ids, counts = self._cache.encode(chunks, self._new_chunks)
         return ids, np.diff(offsets_of(counts)[np.searchsorted(bounds, text_offsets)])
 
-    def _together(self, chunks: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``_one_by_one``, with fewer calls into the library."""
-        strings = chunks.to_pylist()
-        calls = slices_within(np.diff(utf8_bytes(chunks)[1]), _CALL_BYTES)
-        joined = (_DIVIDER.join(strings[call]) + _DIVIDER for call in calls)
-        ids = np.fromiter(chain.from_iterable(_ids(self._divided, text) for text in joined), TOKEN)
-        is_divider = ids == self._divided.token_to_id(_DIVIDER)
-        if is_divider.sum() != len(strings):
-            return self._one_by_one(strings)
-        return ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+    def _new_chunks(self, chunks: pa.StringArray) -> Encoded:
+        is_word = pc.match_substring_regex(chunks, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        encoded = self._in_lines(chunks.filter(is_word).to_pylist()), self._apart(chunks.filter(~is_word).to_pylist())
+        ids, counts = map(np.concatenate, zip(*encoded, strict=True))
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return ids[ranges(offsets_of(counts)[places], counts[places])], counts[places]
+
+    def _in_lines(self, words: list[str]) -> Encoded:
+        """Like ``_apart`` for words with their leading space, which the library encodes quicker as one text."""
+        ids, _ = self._apart(["".join(line) for line in batched(words, _CHUNKS_PER_CALL)])
+        opens, closes = self._word_edges[:, ids]
+        starts = np.flatnonzero(opens | np.roll(closes, 1))
+        return (ids, np.diff(starts, append=len(ids))) if len(starts) == len(words) else self._apart(words)
+
+    def _apart(self, texts: list[str]) -> Encoded:
+        encoded = [
+            encoding.ids
+            for call in batched(texts, _CHUNKS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
+        ]
+        return np.fromiter(chain.from_iterable(encoded), TOKEN), np.fromiter(map(len, encoded), np.int64)
 
 
 class _ChunkCache:
@@ -108,8 +121,8 @@ class _ChunkCache:
         self._pool = np.zeros(self.POOL_IDS, TOKEN)
         self._used = 0
 
-    def encode(self, chunks: pa.StringArray, encode_new) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-empty ``chunks`` and their number for each. ``encode_new`` gives the same for unknown ones."""
+    def encode(self, chunks: pa.StringArray, encode_new: Callable[[pa.StringArray], Encoded]) -> Encoded:
+        """Encode non-empty ``chunks``, with ``encode_new`` for those that are not in the table."""
         data, bounds = utf8_bytes(chunks)
         if self._used + len(data) > self.POOL_IDS:
             self._slots["high"], self._used = 0, 0
