@@ -1,12 +1,13 @@
 """Reading untrusted bytes and JSON. Whatever cannot be read becomes null; nothing here raises."""
 
 import math
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from contrail.schemas import STRING, struct
+from contrail.schemas import BOOLEAN, STRING, struct
 
 # Every character that Unicode counts as white space; the last is the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -14,9 +15,10 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A decimal number. Spark's cast alone would also take Java's spellings, such as "350f" and "0x1p3".
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
-# Spark's JSON parser stops after the first value and ignores what follows. So the text is put in an
-# envelope that ends with this mark, which the parser does not reach if the text is cut off or has a stray tail.
-END_MARK = "end of document"
+# Spark's JSON parser stops after the first value and ignores what follows. So the text is put in an envelope, as the
+# first of two elements of an array. The second has a member of this name, which no text can know and imitate. It is
+# found in second place only if the text is exactly one value.
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "stumbled_on"}
 
@@ -32,13 +34,14 @@ def json_object(text: Column, members: StructType) -> Column:
     The parser treats broken syntax inside a member like a wrong type, and reads on. So the few texts on which it
     stumbles are gone through once more without reading any member, which only sound syntax survives.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"mark":"{END_MARK}"}}'))
-    parsed = F.from_json(envelope, struct(document=members, mark=STRING, stumbled_on=STRING), PARSER_OPTIONS)
-    is_well_formed = F.from_json(envelope, struct(mark=STRING), PARSER_OPTIONS)["mark"] == END_MARK
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}],"closed":true}}'))
+    content = struct(**{SEAL: ArrayType(struct(members, **{SEAL: BOOLEAN}))}, closed=BOOLEAN, stumbled_on=STRING)
+    parsed = F.from_json(envelope, content, PARSER_OPTIONS)
+    is_well_formed = F.from_json(envelope, struct(closed=BOOLEAN), PARSER_OPTIONS)["closed"]
 
     def document(opened: Column) -> Column:
-        is_whole = (opened["mark"] == END_MARK) & (opened["stumbled_on"].isNull() | is_well_formed)
-        return F.when(is_whole, opened["document"])
+        is_whole = F.get(opened[SEAL], 1)[SEAL] & opened["closed"] & (opened["stumbled_on"].isNull() | is_well_formed)
+        return F.when(is_whole, F.get(opened[SEAL], 0).dropFields(SEAL))
 
     # As the argument of a function, the envelope can be used several times and yet is parsed once.
     return F.transform(F.array(parsed), document)[0]

@@ -20,6 +20,27 @@ TEXTS = ['""', '" a\\t"', '"Île"', '"\\u00e9\\"\\\\"', '"212.4"', '" 13 "', '"N
 OTHERS = ["null", "true", "false", "[]", "[1, [2]]", "{}", '{"icao24": "inner", "states": [["inner"]]}']
 ANY_VALUE = NUMBERS + TEXTS + OTHERS
 
+SOUND_DOCUMENTS = [
+    '{"icao24":"a"}',
+    '{"time":1,"states":[["a"]]}',
+    '{"squawk":"7700","velocity":1}',
+    '{"features":[[1,2,3,4]]}',
+]
+
+# Texts around a document, at the @, that would close an envelope into which they were pasted and go on within it.
+BREAKOUTS = [
+    "@",
+    '@,"x":1',
+    'null,"document":@',
+    '@,"mark":"end of document"}',
+    '@],"x":[1',
+    '@],"closed":true}',
+    '@,{"closed":true}],"closed":true}',
+    "@,@",
+    "null,@",
+    "[@]",
+]
+
 TYPES = {field.name: field.dataType.simpleString() for field in MESSAGE_FIELDS}
 
 
@@ -28,7 +49,7 @@ def array_of(items):
 
 
 def generate(members_of, count=1_500):
-    """Objects with the members that ``members_of`` draws, in any order. One in four is damaged."""
+    """Objects with the members that ``members_of`` draws, in any order. One in four is damaged. Then breakouts."""
     chance = random.Random(9)
     for _ in range(count):
         members = [f'"{name}": {value}' for name, value in members_of(chance) + [("extra", chance.choice(ANY_VALUE))]]
@@ -36,6 +57,7 @@ def generate(members_of, count=1_500):
         cut = chance.randrange(len(text))
         damaged = [text[:cut], text[:cut] + text[cut + 1 :], text + chance.choice(["}", "]", ",", " 1", text])]
         yield chance.choice([text] * 9 + damaged)
+    yield from (pattern.replace("@", document) for pattern in BREAKOUTS for document in SOUND_DOCUMENTS)
 
 
 def recorded(captured, capture, column):
