@@ -13,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from contrail.schemas import MESSAGE
 from contrail.sources.files import Folder, stream_files
 
-# The most messages that one batch takes from a broker, or from any topic's tail, unless told otherwise.
+# The most messages that one batch of a tail takes, unless told otherwise.
 BATCH_LIMIT = 5_000
 
-# Reading carries on past expired offsets, and splits the topic's few partitions into tasks of a few seconds' work.
-READER_OPTIONS = {"failOnDataLoss": "false", "maxRecordsPerPartition": "100000"}
+# Reading stops at messages that expired unread, and splits the topic's few partitions into tasks of a few seconds.
+READER_OPTIONS = {"failOnDataLoss": "true", "maxRecordsPerPartition": "100000"}
 
 # Delivery settings for publishing: acknowledged by all replicas, not doubled by retries, sent in compressed batches.
 DELIVERY_OPTIONS = {
@@ -61,21 +61,24 @@ class KafkaTopic:
         return from_kafka_columns(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """Follow the topic from its oldest message, at most ``batch_limit`` messages at a time."""
-        return self._follow(spark, "earliest", batch_limit)
+        """Follow the topic from its oldest message. A batch takes all that has arrived, or ``batch_limit`` at most."""
+        return self._follow(spark, batch_limit, startingOffsets="earliest")
 
     def tail(self, spark: SparkSession, progress_folder: str, batch_limit: int | None = None) -> DataFrame:
-        """Follow the topic from its latest offsets, which the connector itself records in ``progress_folder``."""
-        return self._follow(spark, "latest", batch_limit)
+        """Follow the topic from its latest offsets, which the connector itself records in ``progress_folder``.
+
+        Messages that expire before their turn are passed over.
+        """
+        return self._follow(spark, batch_limit or BATCH_LIMIT, startingOffsets="latest", failOnDataLoss="false")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A sink that sends each key and value at least once; the broker assigns partitions and offsets."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         return records.writeStream.format("kafka").options(**self._options(topic=self.name, **DELIVERY_OPTIONS))
 
-    def _follow(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
-        pace = {"startingOffsets": start, "maxOffsetsPerTrigger": str(batch_limit or BATCH_LIMIT)}
-        options = self._options(subscribe=self.name, **READER_OPTIONS, **pace)
+    def _follow(self, spark: SparkSession, batch_limit: int | None, **settings: str) -> DataFrame:
+        pace = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+        options = self._options(subscribe=self.name, **READER_OPTIONS | settings | pace)
         return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **defaults: str) -> dict[str, str]:
@@ -86,7 +89,7 @@ class KafkaTopic:
 class FolderTopic:
     """Messages kept as Parquet files: an archive of a broker's topic, or a topic for sites without a broker.
 
-    No file holds more than ``file_messages``. A batch is made of whole files, so it always takes at least one.
+    No file holds more than ``file_messages``. A batch is made of whole files, so a lower batch limit is refused.
     """
 
     path: str
@@ -105,15 +108,16 @@ class FolderTopic:
     def tail(self, spark: SparkSession, progress_folder: str, batch_limit: int | None = None) -> DataFrame:
         """Follow the files that come after the first start of the job with this ``progress_folder``.
 
-        Files that expire before their turn are passed over.
+        Files that expire before their turn are passed over. Without a ``batch_limit``, a batch takes as many files as
+        hold ``BATCH_LIMIT`` messages, or one if they are larger.
         """
+        files = self._files_within(batch_limit or max(BATCH_LIMIT, self.file_messages))
         progress = Folder(spark, progress_folder)
         if not progress.holds(BACKLOG_MARK):
             # Batches that read nothing record the files that are already there as seen.
             backlog = self.stream(spark).writeStream.foreachBatch(lambda batch, number: None)
             backlog.option("checkpointLocation", progress_folder).trigger(availableNow=True).start().awaitTermination()
             progress.touch(BACKLOG_MARK)
-        files = self._files_within(batch_limit or BATCH_LIMIT)
         return stream_files(spark, self.path, MESSAGE, files, skip_missing=True)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -130,7 +134,9 @@ class FolderTopic:
         return sink.options(path=self.path, maxRecordsPerFile=self.file_messages)
 
     def _files_within(self, batch_limit: int) -> int:
-        return max(1, batch_limit // self.file_messages)
+        if batch_limit < self.file_messages:
+            raise ValueError(f"Files of up to {self.file_messages} messages cannot keep a limit of {batch_limit}.")
+        return batch_limit // self.file_messages
 
 
 Topic = KafkaTopic | FolderTopic

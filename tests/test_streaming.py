@@ -234,3 +234,18 @@ def test_a_broker_is_streamed_from_its_start_unless_told_otherwise(connector, op
     KafkaTopic("broker.invalid:9092", "states", options).stream(connector.session, batch_limit=9)
     asked = connector.configure.call_args.kwargs
     assert (asked["startingOffsets"], asked["maxOffsetsPerTrigger"]) == (start, "9")
+
+
+def test_only_a_tail_is_throttled_and_may_lose_messages(connector):
+    KafkaTopic("broker.invalid:9092", "states").stream(connector.session)
+    asked = connector.configure.call_args.kwargs
+    assert "maxOffsetsPerTrigger" not in asked and asked["failOnDataLoss"] == "true"
+
+
+def test_a_limit_that_a_folders_files_cannot_keep_is_refused(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), file_messages=4)
+    deliver(tmp_path / "topic", schemas.MESSAGE, [message(offset, None) for offset in range(4)])
+    with pytest.raises(ValueError, match="cannot keep a limit of 3"):
+        topic.stream(spark, batch_limit=3)
+    with pytest.raises(ValueError, match="cannot keep a limit of 3"):
+        topic.tail(spark, str(tmp_path / "progress"), batch_limit=3)
