@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import task_slots
+from contrail.session import checkpointed, task_slots
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -21,17 +21,25 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (rows.agg(F.sum(row_size)).first()[0] or 0) <= max_bytes
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Left-join ``lookup``, which has one row per ``key``, without piling one key's rows up in one task.
 
     A lookup that is measured to be small is broadcast. Otherwise both sides are shuffled, and the rows of each hot
     key are dealt out over all task slots, each of which gets a copy of that key's lookup row. Either way ``lookup``
-    is read twice, so one that is costly to compute should be checkpointed first.
+    is read twice, so one that is costly to compute should be checkpointed first. Hot keys are found in
+    ``key_counts``, which has a ``count`` for each key, or else by one more pass over ``rows``.
     """
     if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, "left")
     parts = task_slots(rows.sparkSession)
-    copies = F.when(F.xxhash64(key).isin(_hot_key_hashes(rows, key, parts)), parts).otherwise(1)
+    counts = checkpointed(rows.groupBy(key).count()) if key_counts is None else key_counts
+    copies = F.when(F.xxhash64(key).isin(_hot_key_hashes(counts, key, parts)), parts).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(repeatable_hash(rows), copies))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [key, "salt"], "left").drop("salt")
@@ -48,12 +56,21 @@ def repeatable_hash(rows: DataFrame) -> Column:
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` is not among those of ``others``. Null is a value like any other."""
+    return _by_presence(rows, others, key, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, the ``rows`` whose ``key`` is not in ``wanted``, if that is measured to be small."""
+    keys = wanted.select(*key)
+    return _by_presence(rows, F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def _by_presence(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     known = others.select([F.col(name).alias(f"known_{name}") for name in key])
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], "left_anti")
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in key], how)
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, parts: int) -> list[int]:
+def _hot_key_hashes(counts: DataFrame, key: str, parts: int) -> list[int]:
     """The hashes of the keys with more than one part's share of the rows. There are fewer than ``parts``."""
-    fair_share = rows.agg(F.count("*") / parts).scalar()
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    return [row.key_hash for row in counts.where(F.col("count") > fair_share).collect()]
+    fair_share = counts.agg(F.sum("count") / parts).scalar()
+    return [key_hash for (key_hash,) in counts.where(F.col("count") > fair_share).select(F.xxhash64(key)).collect()]

@@ -63,13 +63,14 @@ def aircraft_rollup(observations: DataFrame, tie_breakers: Sequence[str], batch:
     """
     order = ["event_timestamp", *tie_breakers]
     own_spans = [F.array(F.min(name), F.max(name)).alias(name) for name in order]
-    batches = checkpointed(observations.groupBy(batch).agg(*_event_span("window_start", "window_end"), *own_spans))
+    figures = [*_event_span("window_start", "window_end"), *own_spans, F.count("*").alias("count")]
+    batches = checkpointed(observations.groupBy(batch).agg(*figures))
     whole_spans = [F.array(F.min(F.col(name)[0]), F.max(F.col(name)[1])).alias(name) for name in order]
     last_position = _last_known(POSITION, order_key(batches.agg(*whole_spans).first().asDict()))
 
     groups = observations.groupBy(batch, F.col("ingested_at").alias("last_updated"), *SEGMENT_KEYS)
     segments = groups.agg(*last_position, *_flight_measures())
-    return look_up(segments, batches.drop(*order), batch).drop("ingested_at")
+    return look_up(segments, batches.drop(*order, "count"), batch, key_counts=batches).drop("ingested_at")
 
 
 def unscored_segments(rollup: DataFrame, origin: Column) -> DataFrame:

@@ -12,6 +12,9 @@ from contrail.operators.quantiles import QUARTILES, Extent, exact_quantiles, num
 from contrail.schemas import DOUBLE, struct
 from contrail.session import in_long_tasks, literal_table
 
+# The sketches of this many tasks are merged in one, before those of a whole period are.
+SKETCHES_PER_MERGE = 1_000
+
 
 def summarize(rows: DataFrame, columns: Sequence[str], label_name: str = "column_name") -> DataFrame:
     """Per column, over its non-null values: count, mean, sample deviation and extremes. One scan."""
@@ -98,12 +101,13 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def approximate_aircraft(observations: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Exact observations and estimated distinct aircraft per event hour, per day and overall.
 
-    The data is read once into a HyperLogLog sketch per hour; days and the total merge those sketches. With
-    ``sketch_bits`` of 14 the standard error is 0.8%.
+    The data is read once into HyperLogLog sketches, which are merged in two levels: per hour and group of tasks, and
+    then per period. With ``sketch_bits`` of 14 the standard error is 0.8%.
     """
     hours = (
-        in_long_tasks(with_event_hour(observations))
-        .groupBy("bucket")
+        with_event_hour(observations)
+        .withColumn("part", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("bucket", "part")
         # Sketches skip empty text, so they are given the address's hash.
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("icao24"), sketch_bits).alias("sketch"))
     )

@@ -1,5 +1,6 @@
 """Session set-up, and the helpers for reusing results and running Spark actions side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -105,10 +106,10 @@ def spread(rows: DataFrame, most_per_split: int = 8) -> DataFrame:
     return rows.repartition(min(slots, most_per_split * splits)) if 0 < 2 * splits < slots else rows
 
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Join a scan's splits into two tasks per slot, without a shuffle.
+def in_long_tasks(rows: DataFrame, most_splits: int = 16) -> DataFrame:
+    """Join up to ``most_splits`` of a scan's splits into each task, without a shuffle and without idling task slots.
 
-    Each task of a sketching aggregate hands on its own sketches, and one task has to merge them all. This bounds
-    their number by the size of the cluster instead of that of the data.
+    Each task of a sketching aggregate hands on its own sketches, and one task has to merge them all. This cuts their
+    number, while a lost task still costs a bounded amount of work.
     """
-    return rows.coalesce(2 * task_slots(rows.sparkSession))
+    return rows.coalesce(max(2 * task_slots(rows.sparkSession), math.ceil(rows.rdd.getNumPartitions() / most_splits)))
