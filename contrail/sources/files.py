@@ -1,5 +1,6 @@
 """Folders of files, on whatever storage the session is set up for."""
 
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -50,16 +51,33 @@ class Folder:
         """The names of the entries directly inside."""
         if not self._storage.exists(self._location):
             return []
-        return [entry.getPath().getName() for entry in self._storage.listStatus(self._location)]
+        return [path.rpartition("/")[2] for path in self._paths(self._storage.listStatus(self._location))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths within the folder that fit a wildcard pattern."""
+        found = self._paths(self._storage.globStatus(self.child(pattern)._location))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
     def holds(self, name: str) -> bool:
         """Whether the entry ``name`` exists."""
         return self._storage.exists(self.child(name)._location)
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._storage.mkdirs(self._location)
+
     def touch(self, name: str) -> None:
         """Create the empty file ``name``, and the folders that lead to it."""
         self._storage.create(self.child(name)._location, False).close()
 
+    def publish(self, name: str, text: str) -> None:
+        """Create the file ``name`` with ``text`` in it, such that no reader sees it half written."""
+        draft = self.child(f".{name}.draft")._location
+        with closing(self._storage.create(draft, True)) as output:
+            output.writeBytes(text)
+        if not self._storage.rename(draft, self.child(name)._location):
+            raise OSError(f"{self.path}/{name} could not be created.")
+
     def size_in_bytes(self) -> int:
         """The bytes stored in and under the folder."""
         return self._storage.getContentSummary(self._location).getLength()
@@ -67,3 +85,8 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder with all that is in it. Only for one that the caller has made itself."""
         self._storage.delete(self._location, True)
+
+    def _paths(self, entries: JavaObject) -> list[str]:
+        """Fetch a listing from the JVM in one call, and not in several for each entry."""
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()

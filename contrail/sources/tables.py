@@ -13,9 +13,10 @@ itself; what earlier runs left is never removed, and is for the storage's retent
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,29 @@ from contrail.functions.times import HOUR, slot_end
 from contrail.operators.filters import not_before
 from contrail.schemas import LOAD_ID, LONG, SLICE_END, struct
 from contrail.session import literal_table
-from contrail.sources.files import Folder, stream_files
+from contrail.sources.files import Folder
 
 VERSION_NAME = re.compile(r"v(\d+)")
+UPSERT_NAME = re.compile(r"_(\d+)")
+MARK_NAME = re.compile(r"(-?\d+)")
 SLICE_NAME = re.compile(rf"{SLICE_END}=(-?\d+)")
 LOAD_NAME = re.compile(rf"{LOAD_ID}=(-?\d+)")
 
-# The empty files by which a version tells that it is whole, how long its slices are, and which loads it holds.
+# The files by which a version tells that it is whole, how long its slices are, and which loads it holds.
 COMPLETE_MARK = "_COMPLETE"
 SLICE_MARK = "_SLICE_SECONDS_{:.0f}"
-LOAD_MARK = "_LOADED/{}"
+LOAD_MARKS = "_LOADED"
+LOAD_MARK = LOAD_MARKS + "/{}"
 
 # How many of its own versions a writer keeps, so that the readers of a recent one can finish.
 KEPT_VERSIONS = 20
 
+# A keyed table is written anew, without its superseded rows, after this many upserts.
+UPSERTS_PER_VERSION = 240
+
+# A follower that is behind takes at most this many loads in a batch.
+LOADS_PER_BATCH = 240
+
 # The time that one partition covers by default. With a batch every 15 seconds, it gets 240 loads.
 SLICE_LENGTH = HOUR
 
@@ -111,18 +121,43 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``, for state that most batches change throughout."""
+    """A table with one row per ``key``. An upsert writes only its own rows, and a read takes each key's latest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         super().__init__(spark, path, schema)
         self.key = key
 
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        version = self._current_version()
+        upserts = _numbers(version, UPSERT_NAME) if version else []
+        paths = [version.child(f"_{number}").path for number in upserts if version.holds(f"_{number}/{COMPLETE_MARK}")]
+        if not paths:
+            return super().read()
+        rows = self.spark.read.schema(struct(self.schema, upsert=LONG)).parquet(version.path, *paths)
+        latest = F.max_by(F.struct(*self.schema.names), F.coalesce("upsert", F.lit(0)))
+        return rows.groupBy(self.key).agg(latest.alias("row")).select("row.*")
+
     def upsert(self, changed: DataFrame) -> None:
         """Insert the rows with new keys, and let the others take the place of the stored ones."""
-        whole_row = F.struct(*self.schema.names)
-        stored = self.read().select(self.key, whole_row.alias("stored"))
-        both = stored.join(changed.select(self.key, whole_row.alias("new")), self.key, "full")
-        self.replace(both.select(F.coalesce("new", "stored").alias("row")).select("row.*"))
+        version = self._current_version()
+        if not version:
+            self.replace(changed)
+            return
+        number = max(_numbers(version, UPSERT_NAME), default=0) + 1
+        folder = version.child(f"_{number}")
+        self._conform(changed).withColumn("upsert", F.lit(number).cast("long")).write.parquet(folder.path)
+        folder.touch(COMPLETE_MARK)
+        if number >= UPSERTS_PER_VERSION:
+            self.replace(self.read())
+
+
+@dataclass(frozen=True)
+class FinishedLoads:
+    """A stream of the ``marks`` of a table's loads, and the function that reads the rows of a batch of them."""
+
+    marks: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -205,10 +240,17 @@ class SlicedTable(Table):
 
 
 class LoadTable(SlicedTable):
-    """A table that grows by numbered loads, such as the batches of a stream."""
+    """A table that grows by loads with ascending numbers, such as the batches of a stream."""
 
     partition_columns = (SLICE_END, LOAD_ID)
 
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The rows of the finished loads: all, or those at or after ``since``."""
+        version = self._current_version()
+        # Marks are listed before files, so a load that ends in between is left out whole.
+        finished = _numbers(version.child(LOAD_MARKS), MARK_NAME) if version else []
+        return super().read(since).where(F.col(LOAD_ID) <= max(finished, default=REBUILT_LOAD))
+
     def holds(self, load_id: int) -> bool:
         """Whether that load was stored to its end."""
         version = self._current_version()
@@ -223,7 +265,7 @@ class LoadTable(SlicedTable):
         """Add a load, unless the table holds it already. What a broken attempt left of it is written anew."""
         if not self.holds(load_id):
             self.write_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)))
-            self._open().touch(LOAD_MARK.format(load_id))
+            _mark_load(self._open(), load_id)
 
     def write_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, without marking their load as stored."""
@@ -234,13 +276,21 @@ class LoadTable(SlicedTable):
         """Make ``rows`` the table's only load, the ``REBUILT_LOAD``, and return them as stored."""
         return super().replace(rows.withColumn(LOAD_ID, F.lit(REBUILT_LOAD)))
 
-    def stream(self) -> DataFrame:
-        """Follow the version in force from its first load."""
-        return stream_files(self.spark, self._open().path, self.schema)
+    def stream(self) -> FinishedLoads:
+        """Follow the version in force from its first load. Each load comes once, when it is finished."""
+        version = self._open()
+        folder = version.child(LOAD_MARKS)
+        folder.create()
+        marks = self.spark.readStream.option("maxFilesPerTrigger", LOADS_PER_BATCH).text(folder.path)
+        return FinishedLoads(marks, partial(self._read_marked, version))
+
+    def _read_marked(self, version: Folder, marks: DataFrame) -> DataFrame:
+        loads = ",".join(mark.value for mark in marks.collect())
+        return self._scan(version, version.matching(f"{SLICE_END}=*/{LOAD_ID}={{{loads}}}"))
 
     def _write_whole(self, rows: DataFrame, version: Folder) -> None:
         super()._write_whole(rows, version)
-        version.touch(LOAD_MARK.format(REBUILT_LOAD))
+        _mark_load(version, REBUILT_LOAD)
 
     def _open(self) -> Folder:
         """The version to add rows to, which is begun empty if there is none."""
@@ -289,6 +339,10 @@ def _load_folder(end: int, load_id: int) -> str:
     return f"{_slice_folder(end)}/{LOAD_ID}={load_id}"
 
 
+def _mark_load(version: Folder, load_id: int) -> None:
+    version.child(LOAD_MARKS).publish(str(load_id), str(load_id))
+
+
 def _keep_newest(own: list[Folder], written: Folder) -> None:
     """Add a folder to those that this writer has written itself, and remove the oldest if they are too many."""
     own.append(written)

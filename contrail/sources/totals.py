@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import absent_from
+from contrail.operators.joins import absent_from, narrowed_to
 from contrail.schemas import DOUBLE, LOAD_ID, LONG, STRING, TIMESTAMP, struct
 from contrail.session import cached
 from contrail.sources.tables import REBUILT_LOAD, SLICE_LENGTH, Coverage, LoadTable, RevisedTable
@@ -64,8 +64,7 @@ class PeriodTotals:
             touched = self._coverage(sightings)
             if not touched.slices:
                 return
-            counted = self._members.read_covered(touched).where(F.col(LOAD_ID) != load_id)
-            self._members.append(self._by_period(absent_from(sightings, counted, [*self._keys, "icao24"])), load_id)
+            self._members.append(self._by_period(self._newcomers(sightings, touched, load_id)), load_id)
 
             own = self._entries(self._gains(sightings, touched, load_id), load_id)
             stored = self._totals.read_slices(touched.slices).select(own.columns)
@@ -87,6 +86,14 @@ class PeriodTotals:
         """The part of both tables that a load has to look at."""
         return self._members.coverage(sightings)
 
+    def _newcomers(self, sightings: DataFrame, touched: Coverage, load_id: int) -> DataFrame:
+        """The sightings that no earlier load has counted. Only the members that the load names are shuffled."""
+        if not self._members.location():
+            return sightings
+        key = [*self._keys, "icao24"]
+        counted = self._members.read_covered(touched).where(F.col(LOAD_ID) != load_id)
+        return absent_from(sightings, narrowed_to(counted, sightings, key), key)
+
     def _by_period(self, members: DataFrame) -> DataFrame:
         """Gather members into few files. Spark splits a period that is too large for one task."""
         return members.hint("rebalance", self._members.time_column)

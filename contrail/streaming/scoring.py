@@ -17,6 +17,7 @@ from contrail.ml.features import usable
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
 from contrail.schemas import SPEED_PREDICTION
+from contrail.sources.tables import FinishedLoads
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.runner import for_each_batch
 
@@ -33,11 +34,17 @@ def start_speed_predictions(
 
 
 def start_anomaly_flags(
-    segments: DataFrame, warehouse: Warehouse, store: ModelStore, interval: timedelta | None = BATCH_INTERVAL
+    segments: DataFrame | FinishedLoads,
+    warehouse: Warehouse,
+    store: ModelStore,
+    interval: timedelta | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Append the anomaly score of each usable segment to the warehouse."""
     model, medians = store.load_all([AnomalyTrainer.name, MEDIANS])
-    features = usable(segments).select("segment_id", "last_updated", "icao24", *model.scaling.features)
-    filled = medians.fill(features).withColumn("was_imputed", F.col("filled_count") > 0)
-    progress = warehouse.progress_folder("anomaly_flags")
-    return for_each_batch(model.transform(filled), warehouse.anomaly_flags.append, progress, interval)
+
+    def flag(batch: DataFrame, load_id: int) -> None:
+        features = usable(batch).select("segment_id", "last_updated", "icao24", *model.scaling.features)
+        filled = medians.fill(features).withColumn("was_imputed", F.col("filled_count") > 0)
+        warehouse.anomaly_flags.append(model.transform(filled), load_id)
+
+    return for_each_batch(segments, flag, warehouse.progress_folder("anomaly_flags"), interval)

@@ -10,6 +10,7 @@ from contrail.functions.flight import velocity_kmh
 from contrail.functions.times import BATCH_INTERVAL, REFRESH_INTERVAL, slot_end, slot_start
 from contrail.operators import layers
 from contrail.operators.messages import addressed, enrich, parse
+from contrail.sources.tables import FinishedLoads
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.runner import for_each_batch
 
@@ -32,13 +33,15 @@ def start_country_slots(
 
 
 def start_active_periods(
-    segments: DataFrame, warehouse: Warehouse, interval: timedelta | None = REFRESH_INTERVAL
+    segments: DataFrame | FinishedLoads, warehouse: Warehouse, interval: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the active aircraft and their mean speed for the five minutes before every refresh."""
-    step = slot_start(F.col("last_updated"), REFRESH_INTERVAL)
-    sightings = segments.select(step.alias("period_start"), "icao24", "avg_velocity_kmh")
-    progress = warehouse.progress_folder("active_periods")
-    return for_each_batch(sightings, warehouse.active_periods.append, progress, interval)
+
+    def count(batch: DataFrame, load_id: int) -> None:
+        step = slot_start(F.col("last_updated"), REFRESH_INTERVAL)
+        warehouse.active_periods.append(batch.select(step.alias("period_start"), "icao24", "avg_velocity_kmh"), load_id)
+
+    return for_each_batch(segments, count, warehouse.progress_folder("active_periods"), interval)
 
 
 def start_aircraft_state(

@@ -12,13 +12,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def capture():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_capture():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def capture(data_folder):
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_capture(data_folder):
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture

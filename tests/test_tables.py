@@ -3,6 +3,7 @@ from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,7 +16,18 @@ from contrail.session import SHARED_FOLDER_SETTING, checkpointed, materialize, s
 from contrail.sources import tables
 from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, RevisedTable, SliceLengthError, Table
 from contrail.sources.totals import PeriodTotals, SlidingTotals, merge_action
-from tests.support import NOW, ago, assert_same_rows, physical_plan, records, table, tuples
+from contrail.streaming.runner import for_each_batch
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    physical_plan,
+    records,
+    session_settings,
+    shuffled_bytes,
+    table,
+    tuples,
+)
 
 EVENT = struct(id=LONG, at=TIMESTAMP)
 SIGHTING = struct(hour=TIMESTAMP, country=STRING, icao24=STRING, speed=DOUBLE)
@@ -78,6 +90,27 @@ def test_a_load_that_broke_off_is_written_anew(spark, tmp_path):
     assert tuples(stored.read(), "id") == [(1,), (2,)]
 
 
+def test_readers_and_followers_see_a_load_once_and_only_when_it_is_finished(spark, tmp_path):
+    stored, followed = LoadTable(spark, tmp_path / "table", EVENT, "at"), []
+
+    def note(rows, _):
+        followed.extend(tuples(rows, "id"))
+
+    def follow():
+        for_each_batch(stored.stream(), note, str(tmp_path / "progress"), interval=None).awaitTermination()
+        return followed
+
+    assert follow() == []
+    stored.append(events(spark, n0=NOW), 0)
+    stored.write_partitions(events(spark, n1=NOW).withColumn("load_id", F.lit(1)))
+    assert tuples(stored.read(), "id") == follow() == [(0,)]
+    stored.append(events(spark, n1=NOW, n2=ago(days=3)), 1)
+    stored.append(events(spark, n3=NOW), 10)
+    assert tuples(stored.read(), "id") == follow() == [(0,), (1,), (2,), (3,)]
+    stored.append(events(spark), 11)
+    assert len(follow()) == 4
+
+
 def test_reads_open_only_the_slices_they_need(spark, tmp_path):
     stored = LoadTable(spark, tmp_path, EVENT, "at", HOUR)
     stored.append(events(spark, n1=NOW, n2=ago(minutes=80), n3=ago(minutes=81), n4=ago(days=20_200)), 0)
@@ -148,6 +181,16 @@ def test_an_upsert_replaces_whole_rows(spark, tmp_path):
     assert tuples(stored.read()) == [(1, NOW), (2, None), (3, NOW)]
 
 
+def test_an_upsert_writes_only_its_own_rows_until_the_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_VERSION", 3)
+    stored = KeyedTable(spark, tmp_path, EVENT, "id")
+    stored.upsert(events(spark, **{f"n{number}": NOW for number in range(50)}))
+    for days, rows_in_files in [(1, 51), (2, 52), (3, 50)]:
+        stored.upsert(events(spark, n7=ago(days=days)))
+        assert sum(pq.read_table(path).num_rows for path in stored.read().inputFiles()) == rows_in_files
+        assert tuples(stored.read()) == [(number, ago(days=days * (number == 7))) for number in range(50)]
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
     return PeriodTotals(spark, tmp_path / "totals", "hour", {"mean_speed": "speed"}, labels=["country"])
@@ -166,6 +209,21 @@ def test_totals_count_an_aircraft_once_across_loads_and_repeats(spark, totals):
         assert tuples(merged) == expected
 
 
+def test_what_a_load_shuffles_does_not_grow_with_the_members_of_its_periods(spark, tmp_path):
+    def shuffled_beside(members: int) -> int:
+        totals = PeriodTotals(spark, tmp_path / f"totals{members}", "hour", {"mean_speed": "speed"}, labels=["country"])
+        fleet = spark.range(members).withColumns({"icao24": F.col("id").cast("string"), "speed": F.lit(1.0)})
+        totals.append(fleet.withColumns({"hour": F.lit(ago(hours=30)), "country": F.lit("x")}), 0)
+        before = shuffled_bytes(spark)
+        totals.append(sightings(spark, (ago(hours=30), "x", "7", 1), (ago(hours=30), "x", "late", 1)), 1)
+        shuffled = shuffled_bytes(spark) - before
+        assert tuples(totals.read(), "flight_count") == [(members + 1,)]
+        return shuffled
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_beside(100_000) < 1.2 * shuffled_beside(10_000)
+
+
 def test_totals_recover_from_a_load_that_stored_only_its_members(spark, totals, monkeypatch):
     load = sightings(spark, (NOW, "x", "a", 10))
     with monkeypatch.context() as patch:
