@@ -1,8 +1,8 @@
 """The three flight models, for speed, flight pattern and anomaly, with their features, metrics and store."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# This package holds all the Python that runs inside tasks. Sending it along spares executors an installation.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import contrail
+
+# The models run Python inside tasks. Sending the library's code along spares executors an installation.
+cloudpickle.register_pickle_by_value(contrail)

@@ -82,12 +82,13 @@ class AnomalyTrainer:
     trees: int = 200
     sample_size: int = 256
     seed: int = DEFAULT_SEED
+    min_rows: int = MIN_TRAINING_ROWS
 
     def fit(self, rows: DataFrame) -> Fit | None:
         """Grow the forest and score all the complete rows with it."""
         rows = complete(rows, self.features).select(ROW_KEY, *self.features)
         scaling = Scaling.fit(rows, self.features)
-        if scaling.row_count < MIN_TRAINING_ROWS:
+        if scaling.row_count < max(self.min_rows, 1):
             return None
         model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(rows, [ROW_KEY])
         return Fit(model, scaling.row_count, scored)

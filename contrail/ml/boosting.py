@@ -1,77 +1,157 @@
-"""Gradient boosting of regression trees on a histogram (Friedman, "Stochastic gradient boosting", 2002).
+"""Gradient boosting of regression trees on binned features (Friedman, "Stochastic gradient boosting", 2002).
 
-The histogram is a grid with an axis for each feature and a step for each of its bins. A node of a tree is a block of
-that grid, and the sum of all the trees is one prediction for each cell.
+The input is a table of cells: for each ``tree`` and each occupied combination of ``bins``, the number of ``rows`` that
+the tree drew there and their ``label_sum``. A tree grows level by level from sums per node, feature and bin, whose size
+adds up over the features and does not depend on the data.
 """
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass, fields
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-Block = tuple[slice, ...]
+from contrail.session import cached
+
+# A table of cells that is measured to be no longer than this is boosted within one task. A longer one stays spread
+# over the cluster and is passed over once for each level of each tree. The trees are the same either way.
+CELLS_IN_ONE_TASK = 4_000_000
+
+# A split has to remove more than this squared error for each row, or it would only follow rounding error.
+NEGLIGIBLE = 1e-18
+
+# Splits whose gains differ by less than this share are equally good, and the first of them is taken.
+TIE_SHARE = 1e-9
+
+STORED_TREES = "features array<long>, last_left array<long>, gains array<double>, values array<double>"
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Full binary trees of one depth, a row for each. The children of node ``n`` are ``2n + 1`` and ``2n + 2``.
+
+    A row goes left if its bin of the node's feature is at most ``last_left``. ``gains`` is the squared error that each
+    split removed, and ``values`` is what each leaf adds to a prediction.
+    """
+
+    features: np.ndarray
+    last_left: np.ndarray
+    gains: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """All the trees of ``parts``."""
+        return cls(*map(np.concatenate, zip(*map(astuple, parts), strict=True)))
+
+    def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
+        """The leaf of one tree for each row of ``bins``."""
+        features, last_left = self.features[tree], self.last_left[tree]
+        nodes, row_starts = np.zeros(len(bins), np.int64), np.arange(len(bins)) * bins.shape[1]
+        for _ in range(len(features).bit_length()):
+            nodes = 2 * nodes + 1 + (bins.take(row_starts + features.take(nodes)) > last_left.take(nodes))
+        return nodes - len(features)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """What the trees together add for each row of ``bins``."""
+        return sum(values.take(self.leaves(tree, bins)) for tree, values in enumerate(self.values))
 
 
 @dataclass(frozen=True)
-class Histogram:
-    """Bundles of rows: the cell that each lies in, counted along the flattened grid, its rows and its summed label."""
+class Booster:
+    """Fits ``trees`` trees to what ``base`` and the earlier trees get wrong. No feature has over ``width`` bins."""
+
+    base: float
+    width: int
+    trees: int
+    depth: int
+    learning_rate: float
+
+    def fit(self, cells: DataFrame) -> Trees:
+        """The trees for a table of cells."""
+        with cached(cells):
+            if cells.count() > CELLS_IN_ONE_TASK:
+                return self._fit_level_by_level(cells)
+            stored = cells.coalesce(1).mapInArrow(self._fit_partition, STORED_TREES).toArrow()
+        return Trees(*(np.array(column.to_pylist()) for column in stored.columns))
+
+    def _fit_level_by_level(self, cells: DataFrame) -> Trees:
+        grown = []
+        for number in range(self.trees):
+            own = cells.where(F.col("tree") == number)
+            with cached(own.mapInArrow(partial(self._less_predictions, tuple(grown)), own.schema)) as residuals:
+                grown.append(self._grow(partial(self._summed_by_spark, residuals)))
+        return Trees.joined(grown)
+
+    def _fit_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = pa.concat_batches(batches).sort_by("tree")
+        bins, rows, label_sums = _unpacked(cells)
+        occupied, places = distinct_rows(bins)
+        predictions, bounds = np.full(len(occupied), self.base), np.searchsorted(cells["tree"], range(self.trees + 1))
+        for own in map(slice, bounds, bounds[1:]):
+            errors = label_sums[own] - rows[own] * predictions[places[own]]
+            tree = self._grow(partial(self._bin_sums, bins[own], rows[own], errors))
+            predictions += tree.predict(occupied)
+            yield pa.record_batch({field.name: list(getattr(tree, field.name)) for field in fields(tree)})
+
+    def _less_predictions(self, grown: Sequence[Trees], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, rows, label_sums = _unpacked(batch)
+            errors = label_sums - rows * sum((tree.predict(bins) for tree in grown), self.base)
+            yield batch.drop_columns(["label_sum"]).append_column("label_sum", pa.array(errors))
+
+    def _summed_by_spark(self, residuals: DataFrame, tree: Trees) -> np.ndarray:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.ravel(sum((self._bin_sums(*_unpacked(batch), tree) for batch in batches), 0.0))
+            yield pa.record_batch({"place": np.arange(len(sums)), "sum": sums})
+
+        totals = residuals.mapInArrow(tally, "place long, sum double").groupBy("place").agg(F.sum("sum").alias("sum"))
+        return totals.toArrow().sort_by("place")["sum"].to_numpy().reshape(2, tree.values.size, -1, self.width)
+
+    def _bin_sums(self, bins: np.ndarray, rows: np.ndarray, errors: np.ndarray, tree: Trees) -> np.ndarray:
+        """The rows, and then the errors, of each leaf of ``tree`` by feature and bin."""
+        shape = (tree.values.size, bins.shape[1], self.width)
+        places = (tree.leaves(0, bins) * shape[1] + np.arange(shape[1])[:, None]) * self.width + bins.T
+        sums = [np.bincount(places.ravel(), np.tile(figure, shape[1]), np.prod(shape)) for figure in (rows, errors)]
+        return np.reshape(sums, (2, *shape))
+
+    def _grow(self, bin_sums: Callable[[Trees], np.ndarray]) -> Trees:
+        tree = Trees(np.zeros((1, 0), np.int64), np.zeros((1, 0), np.int64), np.zeros((1, 0)), np.zeros((1, 1)))
+        for _ in range(self.depth):
+            *splits, means = _best_splits(bin_sums(tree))
+            nodes = [np.append(old, new)[None] for old, new in zip(astuple(tree)[:-1], splits, strict=True)]
+            tree = Trees(*nodes, self.learning_rate * means[None])
+        return tree
+
+
+def distinct_rows(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of ``bins``, and which of them each row is."""
+    packed = [None, pa.py_buffer(np.ascontiguousarray(bins))]
+    coded = pa.Array.from_buffers(pa.binary(bins.itemsize * bins.shape[1]), len(bins), packed).dictionary_encode()
+    places, occupied = coded.indices.to_numpy(), np.empty((len(coded.dictionary), bins.shape[1]), bins.dtype)
+    occupied[places] = bins
+    return occupied, places
 
-    shape: tuple[int, ...]
-    cells: np.ndarray
-    rows: np.ndarray
-    label_sums: np.ndarray
 
-    def per_cell(self, figures: np.ndarray) -> np.ndarray:
-        """A figure of each bundle, added up on the grid."""
-        return np.bincount(self.cells, figures, math.prod(self.shape)).reshape(self.shape)
+def _unpacked(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bins = cells["bins"].flatten().to_numpy().reshape(len(cells), -1)
+    return bins, cells["rows"].to_numpy(), cells["label_sum"].to_numpy()
 
 
-def boost(
-    histogram: Histogram, trees: int, depth: int, learning_rate: float, subsample: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the prediction for each cell, and the squared error that the splits on each feature removed.
+def _best_splits(sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each leaf the feature, last left bin and gain of its best split, and the mean errors of all the new leaves.
 
-    Each tree is fitted to what the earlier ones got wrong on a random ``subsample`` of the bundles.
+    A leaf that no split improves sends all rows to the left.
     """
-    chance = np.random.default_rng(seed)
-    predictions = np.full(histogram.shape, histogram.label_sums.sum() / histogram.rows.sum())
-    gains = np.zeros(len(histogram.shape))
-    for _ in range(trees):
-        is_drawn = chance.random(len(histogram.cells)) < subsample
-        rows = histogram.per_cell(histogram.rows * is_drawn)
-        errors = histogram.per_cell(histogram.label_sums * is_drawn) - rows * predictions
-        leaves, tree_gains = _grow_tree(rows, errors, depth)
-        gains += tree_gains
-        for leaf in leaves:
-            predictions[leaf] += learning_rate * errors[leaf].sum() / max(rows[leaf].sum(), 1)
-    return predictions, gains
-
-
-def _grow_tree(rows: np.ndarray, errors: np.ndarray, depth: int) -> tuple[list[Block], np.ndarray]:
-    """The leaves of the tree that fits the errors best, and what its splits on each axis gain."""
-    leaves, gains = [], np.zeros(rows.ndim)
-    pending = [(tuple(slice(0, bins) for bins in rows.shape), 0)]
-    while pending:
-        block, level = pending.pop()
-        gain, axis, left_bins = _best_split(rows[block], errors[block]) if level < depth else (0.0, 0, 0)
-        if not gain:
-            leaves.append(block)
-            continue
-        gains[axis] += gain
-        start, stop = block[axis].start, block[axis].stop
-        for side in (slice(start, start + left_bins), slice(start + left_bins, stop)):
-            pending.append(((*block[:axis], side, *block[axis + 1 :]), level + 1))
-    return leaves, gains
-
-
-def _best_split(rows: np.ndarray, errors: np.ndarray) -> tuple[float, int, int]:
-    """The squared error that a block's best split removes, its axis, and the number of bins on its left."""
-    axes, splits = list(range(rows.ndim)), []
-    for axis in axes:
-        left_rows, left_error = (np.einsum(figure, axes, [axis]).cumsum() for figure in (rows, errors))
-        right_rows, right_error = left_rows[-1] - left_rows, left_error[-1] - left_error
-        contrast = left_error / np.maximum(left_rows, 1) - right_error / np.maximum(right_rows, 1)
-        gains = contrast**2 * left_rows * right_rows / max(left_rows[-1], 1)
-        last_left = gains.argmax()
-        splits.append((gains[last_left], axis, last_left + 1))
-    return max(splits)
+    left = sums.cumsum(axis=3)
+    sides = np.stack([left, left[..., -1:] - left], axis=-1).reshape(2, sums.shape[1], -1, 2)
+    rows, means = sides[0], sides[1] / np.maximum(sides[0], 1)
+    total = np.maximum(rows[..., 0] + rows[..., 1], 1)
+    gains = np.square(means[..., 0] - means[..., 1]) * rows[..., 0] * rows[..., 1] / total
+    gains[gains <= NEGLIGIBLE * total] = 0
+    best, width = gains.max(axis=1), sums.shape[3]
+    chosen = np.where(best > 0, (gains >= (1 - TIE_SHARE) * best[:, None]).argmax(axis=1), width - 1)
+    return chosen // width, chosen % width, best, means[np.arange(len(chosen)), chosen].ravel()

@@ -60,12 +60,13 @@ class ClusterTrainer:
     starts: int = 20
     max_iterations: int = 300
     seed: int = DEFAULT_SEED
+    min_rows: int = MIN_TRAINING_ROWS
 
     def fit(self, rows: DataFrame) -> Fit | None:
         """Fit the model. Clusters are numbered by their first feature, so that a refit keeps their meaning."""
         rows = complete(rows, self.features)
         scaling = Scaling.fit(rows, self.features)
-        if scaling.row_count < MIN_TRAINING_ROWS:
+        if scaling.row_count < max(self.min_rows, 1):
             return None
         fits = best_clusterings(rows, scaling, [self.clusters], self.starts, self.max_iterations, self.seed)
         best = fits[self.clusters]

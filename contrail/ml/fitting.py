@@ -35,9 +35,10 @@ class Trainer(Protocol):
     model_type: ClassVar[str]
     key_metric: ClassVar[str]
     features: Sequence[str]
+    min_rows: int
 
     def fit(self, rows: DataFrame) -> Fit | None:
-        """Fit the model on the complete ones of ``rows``; None if they are too few."""
+        """Fit the model on the complete ones of ``rows``; None if they are fewer than ``min_rows``."""
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """The model's metrics, ``key_metric`` among them."""

@@ -1,28 +1,34 @@
-"""Euclidean k-means with many starts, in a few passes over the data.
+"""Euclidean k-means with many starts, which share their passes over the data.
 
 MLlib fits one start at a time and scans the rows in each of its iterations, which makes hundreds of scans for twenty
-starts and thousands for an elbow curve. Here one aggregation pools all the rows into a bounded number of weighted
-points, on which the starts compete, each in its own task. Lloyd's algorithm then takes the winners on over the rows
-themselves until they settle, which as a rule takes one to three scans, shared by all numbers of clusters.
+starts and thousands for an elbow curve. Here every scan takes all starts for all numbers of clusters one step of
+Lloyd's algorithm further, until each has settled on the rows, and the one with the least inertia there wins. The starts
+are seeded from a weighted sample, which brings them close enough to need few scans.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.ml.points import as_matrix, as_points, pool
+from contrail.ml.features import ROW_KEY
+from contrail.ml.points import as_matrix, as_points
 from contrail.ml.scaling import Scaling
+from contrail.operators.sampling import uniform
 from contrail.session import cached
 
-# Pools begin this many standard deviations wide, and are widened until there are no more than ``MAX_POOLS``.
-POOL_WIDTH = 1 / 8
-MAX_POOLS = 50_000
+# The expected size, at most, of the sample from which each start's first centres are found.
+SEEDING_ROWS = 20_000
+
+# A start is seeded with the best of this many fits to the sample, which cost no scan.
+SEEDING_TRIES = 3
 
 # A start has settled when the squared distances that its centres would move add up to less than this.
 TOLERANCE = 1e-4
@@ -30,11 +36,8 @@ TOLERANCE = 1e-4
 # A squared distance below this is rounding error.
 NEGLIGIBLE = 1e-18
 
-START_RESULT = "k long, inertia double, centres array<array<double>>"
-CENTRE_TALLY = (
-    "k long, centre long, members double, sums array<double>, "
-    "inertia double, worst_cost double, worst_point array<double>"
-)
+SEEDS = "k long, start long, centres array<array<double>>"
+TALLY = "fit long, totals array<double>, worst_cost double, worst_point array<double>"
 
 
 @dataclass(frozen=True)
@@ -78,96 +81,108 @@ class Clustering:
         return self.members.min() == 0 and self.worst_cost > NEGLIGIBLE
 
 
-# Centres and clusterings by their number of clusters.
-Centres = dict[int, np.ndarray]
-Clusterings = dict[int, Clustering]
+# Centres and clusterings by their number of clusters and the number of their start.
+Centres = dict[tuple[int, int], np.ndarray]
+Clusterings = dict[tuple[int, int], Clustering]
 
 
 def best_clusterings(
     rows: DataFrame, scaling: Scaling, sizes: Sequence[int], starts: int, max_iterations: int, seed: int
-) -> Clusterings:
+) -> dict[int, Clustering]:
     """For each number of clusters in ``sizes``, which ascend, the best of ``starts`` fits to all the rows."""
-    points, features = as_points(rows, scaling), scaling.features
-    with cached(pool(points, features, POOL_WIDTH)) as pools:
-        winners = _best_starts(_few_enough(pools, features), features, sizes, starts, max_iterations, seed)
-    assign = partial(_assign_rows, points, features)
-    best = _lloyd(assign, winners, max_iterations)
-    for fewer, more in pairwise(sizes):
-        # More clusters can always do as well as fewer, by starting from their centres.
-        if best[more].inertia > best[fewer].inertia:
-            best |= _lloyd(assign, {more: np.resize(best[fewer].centres, (more, len(features)))}, max_iterations)
+    features = scaling.features
+    with cached(as_points(rows, scaling, ROW_KEY)) as points:
+        fits = fit_starts(points, scaling, sizes, starts, max_iterations, seed)
+        best = {k: _least_inertia([fits[k, start] for start in range(starts)]) for k in sizes}
+        for fewer, more in pairwise(sizes):
+            # More clusters can always do as well as fewer, by starting from their centres.
+            if best[more].inertia > best[fewer].inertia:
+                extended = {(more, starts): np.resize(best[fewer].centres, (more, len(features)))}
+                (best[more],) = _lloyd(partial(_assign_rows, points, features), extended, max_iterations).values()
     return best
 
 
+def fit_starts(
+    points: DataFrame, scaling: Scaling, sizes: Sequence[int], starts: int, max_iterations: int, seed: int
+) -> Clusterings:
+    """Every start for every number of clusters, settled on all the standardised ``points``."""
+    seeds = _seeds(_seeding_sample(points, scaling, seed), scaling.features, sizes, starts, max_iterations, seed)
+    return _lloyd(partial(_assign_rows, points, scaling.features), seeds, max_iterations)
+
+
+def _least_inertia(fits: Sequence[Clustering]) -> Clustering:
+    """Of starts that differ only by rounding the first is taken, so that the choice does not depend on the layout."""
+    least = min(fit.inertia for fit in fits)
+    return next(fit for fit in fits if math.isclose(fit.inertia, least))
+
+
 def _lloyd(assign: Callable[[Centres], Clusterings], moving: Centres, max_iterations: int) -> Clusterings:
     """Lloyd's algorithm: assign the points and move the centres, until each set of centres has settled."""
     latest = {}
     for _ in range(max_iterations):
         latest |= assign(moving)
-        moving = {k: latest[k].next_centres() for k in moving if not latest[k].is_settled()}
+        moving = {key: latest[key].next_centres() for key in moving if not latest[key].is_settled()}
         if not moving:
             break
     return latest
 
 
-def _few_enough(finest: DataFrame, features: Sequence[str]) -> DataFrame:
-    pools, width = finest, POOL_WIDTH
-    while pools.count() > MAX_POOLS:
-        width *= 2
-        pools = pool(finest, features, width)
-    return pools
+def _seeding_sample(points: DataFrame, scaling: Scaling, seed: int) -> DataFrame:
+    """A lightweight coreset (Bachem and others, 2018): far points are likelier to be drawn, and weigh less for it."""
+    remoteness = sum(F.col(name) * F.col(name) for name in scaling.features) / len(scaling.features)
+    chance = F.least(SEEDING_ROWS / scaling.row_count * (1 + remoteness) / 2, F.lit(1.0))
+    return points.where(uniform("seeding", seed, ROW_KEY) < chance).withColumn("weight", 1 / chance)
 
 
-def _best_starts(
-    pools: DataFrame, features: Sequence[str], sizes: Sequence[int], starts: int, max_iterations: int, seed: int
+def _seeds(
+    drawn: DataFrame, features: Sequence[str], sizes: Sequence[int], starts: int, max_iterations: int, seed: int
 ) -> Centres:
-    """Run every start on its own copy of the pools, and keep the best for each number of clusters."""
+    """The first centres of every start, each found in a task on its own copy of the sample."""
 
-    def run_start(key: tuple, copy: pa.Table) -> pa.Table:
-        means = as_matrix(copy, features)
-        # The order in which pools arrive must not decide which of them are drawn.
-        order = np.lexsort(means.round(9).T)
-        means, weights = means[order], copy["weight"].to_numpy()[order]
+    def seed_start(key: tuple, copy: pa.Table) -> pa.Table:
+        # The order in which points arrive must not decide which of them are drawn.
+        start, ordered = key[0].as_py(), copy.sort_by(ROW_KEY)
+        matrix, weights = as_matrix(ordered, features), ordered["weight"].to_numpy()
 
         def assign(moving: Centres) -> Clusterings:
-            return {k: Clustering.of(centres, means, weights) for k, centres in moving.items()}
+            return {fit: Clustering.of(centres, matrix, weights) for fit, centres in moving.items()}
 
-        chance = np.random.default_rng([seed, key[0].as_py()])
-        fits = _lloyd(assign, {k: _spread_out(means, weights, k, chance) for k in sizes}, max_iterations)
-        results = [{"k": k, "inertia": fit.inertia, "centres": fit.centres.tolist()} for k, fit in fits.items()]
-        return pa.Table.from_pylist(results)
+        chance = np.random.default_rng([seed, start])
+        tries = range(SEEDING_TRIES)
+        spread = {(k, attempt): _spread_out(matrix, weights, k, chance) for k in sizes for attempt in tries}
+        fits = _lloyd(assign, spread, max_iterations)
+        centres = [_least_inertia([fits[k, attempt] for attempt in tries]).centres.tolist() for k in sizes]
+        return pa.table({"k": list(sizes), "start": [start] * len(sizes), "centres": centres})
 
-    copies = pools.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-    results = sorted(copies.groupBy("start").applyInArrow(run_start, START_RESULT).collect())
-    return {k: np.array(next(result.centres for result in results if result.k == k)) for k in sizes}
+    copies = drawn.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+    seeds = copies.repartition(starts, "start").groupBy("start").applyInArrow(seed_start, SEEDS)
+    return {(k, start): np.array(centres) for k, start, centres in sorted(seeds.collect())}
 
 
 def _assign_rows(points: DataFrame, features: Sequence[str], moving: Centres) -> Clusterings:
-    """One scan that assigns all the points to each set of centres. Only a tally per centre is shuffled."""
+    """One scan that assigns all the points to each set of centres. Only a few totals for each set are shuffled."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, weights = as_matrix(batch, features), batch["weight"].to_numpy()
-            for k, centres in moving.items():
-                fit = Clustering.of(centres, matrix, weights)
-                own = {"centre": np.arange(k), "members": fit.members, "sums": list(fit.sums)}
-                shared = {"inertia": fit.inertia, "worst_cost": fit.worst_cost, "worst_point": fit.worst_point}
-                yield pa.record_batch({"k": [k] * k, **own, **{name: [value] * k for name, value in shared.items()}})
-
-    totals = (
-        points.mapInArrow(tally, CENTRE_TALLY)
-        .groupBy("k", "centre")
-        .agg(
-            F.sum("members").alias("members"),
-            F.array([F.sum(F.col("sums")[axis]) for axis in range(len(features))]).alias("sums"),
-            F.struct(F.sum("inertia"), F.max("worst_cost"), F.max_by("worst_point", "worst_cost")).alias("shared"),
-        )
-    )
-    tallies, clusterings = sorted(totals.collect()), {}
-    for k, centres in moving.items():
-        own = [row for row in tallies if row.k == k]
-        members, sums = np.array([row.members for row in own]), np.array([row.sums for row in own])
-        clusterings[k] = Clustering(centres, members, sums, *own[0].shared)
+            matrix = as_matrix(batch, features)
+            fits = [Clustering.of(centres, matrix, np.ones(len(matrix))) for centres in moving.values()]
+            yield pa.record_batch(
+                {
+                    "fit": np.arange(len(fits)),
+                    "totals": [np.concatenate([[fit.inertia], fit.members, fit.sums.ravel()]) for fit in fits],
+                    "worst_cost": [fit.worst_cost for fit in fits],
+                    "worst_point": [fit.worst_point for fit in fits],
+                }
+            )
+
+    entries = points.mapInArrow(tally, TALLY).select("*", F.posexplode("totals").alias("place", "total"))
+    worst = F.max(F.when(F.col("place") == 0, F.struct("worst_cost", "worst_point"))).alias("worst")
+    summed = sorted(entries.groupBy("fit", "place").agg(F.sum("total").alias("total"), worst).collect())
+    clusterings = {}
+    for (key, centres), (_, group) in zip(moving.items(), groupby(summed, itemgetter(0)), strict=True):
+        first, *others = group
+        members, sums = np.split(np.array([row.total for row in others]), [len(centres)])
+        clusterings[key] = Clustering(centres, members, sums.reshape(centres.shape), first.total, *first.worst)
     return clusterings
 
 

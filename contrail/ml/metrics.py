@@ -1,6 +1,7 @@
 """Measures of how well predictions fit and how well clusters are separated."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,16 @@ from pyspark.sql.types import StructType
 
 from contrail.functions.features import or_zero, ratio
 from contrail.ml.features import ROW_KEY, SPEED_LABEL
-from contrail.ml.points import as_matrix, as_points, pool
+from contrail.ml.points import as_matrix, as_points
 from contrail.ml.scaling import Scaling
 from contrail.operators.filters import complete
+from contrail.operators.joins import look_up
 from contrail.operators.sampling import DEFAULT_SEED, sample
-from contrail.schemas import DOUBLE, INT, LONG, struct
-from contrail.session import literal_table
+from contrail.schemas import DOUBLE, struct
+from contrail.session import checkpointed
 
-# The Davies-Bouldin index compares every cluster with every other, and is refused for more clusters than this.
-MAX_CLUSTERS = 20_000
-
-# For the silhouette of more rows than this, neighbours are pooled, in cells of this share of the usual distance.
-UNPOOLED_ROWS = 100_000
-POOL_SHARE = 1 / 32
+# The Davies-Bouldin index compares each cluster with the others in blocks of about this many.
+BLOCK_CLUSTERS = 1_000
 
 # The points whose distances to all probes are held at once; few enough to stay in the processor's cache.
 BLOCK_ROWS = 32
@@ -62,45 +60,33 @@ def davies_bouldin(rows: DataFrame, scaling: Scaling) -> DataFrame:
 
     Distances are Euclidean in standardised space (Davies and Bouldin, "A cluster separation measure", 1979).
     """
-    centre = F.array([F.avg(name) for name in scaling.features]).alias("centre")
-    clusters = rows.groupBy("cluster_id").agg(F.count("*").alias("members"), centre).take(MAX_CLUSTERS + 1)
-    if len(clusters) > MAX_CLUSTERS:
-        raise ValueError(f"cluster_id has more than {MAX_CLUSTERS} values.")
-
-    numbers = [cluster.cluster_id for cluster in clusters]
-    centroids = np.array([scaling.standardise(np.array(cluster.centre)) for cluster in clusters])
-    scatters = _scatters(rows, scaling, numbers, centroids)
-    overlaps = np.zeros(len(clusters))
-    for index, centroid in enumerate(centroids):
-        apart = np.linalg.norm(centroids - centroid, axis=1)
-        overlaps[index] = np.max((scatters[apart > 0] + scatters[index]) / apart[apart > 0], initial=0.0)
-
-    profiles = [
-        (cluster.cluster_id, cluster.members, *cluster.centre, scatter, overlap, overlaps.mean())
-        for cluster, scatter, overlap in zip(clusters, scatters, overlaps, strict=True)
-    ]
-    described = struct(struct(cluster_id=INT, members=LONG), centre_schema(scaling.features))
-    schema = struct(described, scatter=DOUBLE, worst_ratio=DOUBLE, davies_bouldin=DOUBLE)
-    return literal_table(rows.sparkSession, profiles, schema)
-
-
-def silhouette(
-    rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int = DEFAULT_SEED, unpooled_rows: int = UNPOOLED_ROWS
-) -> DataFrame:
+    names = centre_schema(scaling.features).names
+    centre = [F.avg(feature).alias(name) for feature, name in zip(scaling.features, names, strict=True)]
+    clusters = rows.groupBy("cluster_id").agg(F.count("*").alias("members"), *centre)
+    axes = {f"axis_{axis}": scaled for axis, scaled in enumerate(replace(scaling, features=names).columns())}
+    clusters = checkpointed(clusters.withColumns(axes))
+    distance = F.sqrt(scaling.squared_distance([F.col(axis) for axis in axes]))
+    located = look_up(rows.select("cluster_id", *scaling.features, ROW_KEY), clusters, "cluster_id")
+    profiles = checkpointed(located.groupBy(clusters.columns).agg(F.avg(distance).alias("scatter")))
+
+    blocks = 1 + profiles.count() // BLOCK_CLUSTERS
+    own = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    others = profiles.select(F.pmod(F.hash("cluster_id"), blocks).alias("block"), F.struct("*").alias("other"))
+    apart = F.sqrt(sum((F.col(axis) - F.col("other")[axis]) ** 2 for axis in axes))
+    worst = F.max(ratio(F.col("scatter") + F.col("other.scatter"), apart)).alias("worst_ratio")
+    rated = own.join(others, "block").groupBy("cluster_id", "members", *names, "scatter").agg(worst)
+    return rated.withColumn("davies_bouldin", rated.agg(F.avg("worst_ratio")).scalar())
+
+
+def silhouette(rows: DataFrame, scaling: Scaling, probes: int = 2_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row: the rows, their distinct ``cluster_id``, and their mean silhouette (Rousseeuw, 1987).
 
     The silhouettes of ``probes`` random rows are computed from their Euclidean distances to all rows. Their mean has
-    a standard error below 1 / sqrt(probes), and is exact if there are no more rows. Beyond ``unpooled_rows``, close
-    neighbours in a cluster are measured together from their mean, so that the work is little more than two scans.
-    ``scaling`` must have been fitted on these rows.
+    a standard error below 1 / sqrt(probes), and is exact if there are no more rows. ``scaling`` must have been fitted
+    on these rows.
     """
     points = as_points(rows, scaling, ROW_KEY, "cluster_id")
     drawn = sample(points, probes, ROW_KEY, seed, scaling.row_count).toArrow()
-    if scaling.row_count > unpooled_rows:
-        usual_distance = np.median(np.linalg.norm(np.diff(as_matrix(drawn, scaling.features), axis=0), axis=1))
-        width = max(POOL_SHARE * usual_distance, np.finfo(float).eps)
-        points = pool(points, scaling.features, float(width), "cluster_id")
-
     per_cluster = (
         _distance_tallies(points.drop(ROW_KEY), drawn, scaling.features)
         .groupBy("probe", "cluster_id", "is_own")
@@ -117,29 +103,13 @@ def silhouette(
     return per_probe.agg(*counts, or_zero(F.avg("silhouette")).alias("silhouette"))
 
 
-def _scatters(rows: DataFrame, scaling: Scaling, numbers: list[int], centroids: np.ndarray) -> np.ndarray:
-    """The mean distance of each numbered cluster's members from its centroid."""
-    axes = [f"centroid_{name}" for name in scaling.features]
-    by_cluster = literal_table(
-        rows.sparkSession,
-        [(number, *centroid) for number, centroid in zip(numbers, centroids, strict=True)],
-        struct(cluster_id=INT, **dict.fromkeys(axes, DOUBLE)),
-    )
-    distance = F.sqrt(scaling.squared_distance([F.col(axis) for axis in axes]))
-    # An inner join would add a null filter, in which a computed ``cluster_id`` is worked out a second time.
-    measured = rows.join(F.broadcast(by_cluster), "cluster_id", "left").groupBy("cluster_id").agg(F.avg(distance))
-    scatters = dict(measured.collect())
-    return np.array([scatters[number] for number in numbers])
-
-
 def _distance_tallies(points: DataFrame, probes: pa.Table, features: list[str]) -> DataFrame:
     """For each batch of points, probe and cluster: the cluster's members and their summed distance to the probe."""
     targets, probe_clusters = as_matrix(probes, features), probes["cluster_id"].to_numpy()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, weights = as_matrix(batch, features), batch["weight"].to_numpy()
-            clusters = batch["cluster_id"].to_numpy()
+            matrix, clusters = as_matrix(batch, features), batch["cluster_id"].to_numpy()
             for cluster in np.unique(clusters):
                 is_member = clusters == cluster
                 yield pa.record_batch(
@@ -147,21 +117,20 @@ def _distance_tallies(points: DataFrame, probes: pa.Table, features: list[str])
                         "probe": np.arange(len(targets)),
                         "cluster_id": np.full(len(targets), cluster, np.int64),
                         "is_own": probe_clusters == cluster,
-                        "distance": _summed_distances(targets, matrix[is_member], weights[is_member]),
-                        "members": np.full(len(targets), weights[is_member].sum()),
+                        "distance": _summed_distances(targets, matrix[is_member]),
+                        "members": np.full(len(targets), is_member.sum()),
                     }
                 )
 
     return points.mapInArrow(tally, DISTANCE_TALLY)
 
 
-def _summed_distances(targets: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each target's weighted sum of distances to the points. |p - t|² is the product (p, |p|², 1) · (-2t, 1, |t|²)."""
+def _summed_distances(targets: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each target's sum of distances to the points. |p - t|² is the product (p, |p|², 1) · (-2t, 1, |t|²)."""
     left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
     right = np.vstack([-2 * targets.T, np.ones(len(targets)), np.square(targets).sum(axis=1)])
     totals = np.zeros(len(targets))
     for first in range(0, len(points), BLOCK_ROWS):
-        block = slice(first, first + BLOCK_ROWS)
-        squares = left[block] @ right
-        totals += weights[block] @ np.sqrt(np.abs(squares, out=squares), out=squares)
+        squares = left[first : first + BLOCK_ROWS] @ right
+        totals += np.sqrt(np.abs(squares, out=squares), out=squares).sum(axis=0)
     return totals

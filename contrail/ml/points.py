@@ -1,32 +1,19 @@
-"""Rows as weighted points in the space of their standardised features."""
+"""Rows as points in the space of their standardised features."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from contrail.ml.scaling import Scaling
 
 
 def as_points(rows: DataFrame, scaling: Scaling, *keep: str) -> DataFrame:
-    """The columns in ``keep``, the standardised features, and a ``weight`` of 1."""
-    return rows.select(*keep, *scaling.columns(), F.lit(1).cast("long").alias("weight"))
-
-
-def pool(points: DataFrame, features: Sequence[str], width: float, *keys: str) -> DataFrame:
-    """Replace the points in each cell of a grid by their mean, which carries their whole ``weight``.
-
-    Cells are ``width`` wide at the origin and grow with the distance from it, so that their number hardly depends
-    on the number of rows or on how wild some values are. Points that differ in ``keys`` stay apart.
-    """
-    cell = [F.rint(F.asinh(name) / width) for name in features]
-    means = [(F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(name) for name in features]
-    pools = points.groupBy(*keys, *cell).agg(*means, F.sum("weight").alias("weight"))
-    return pools.select(*keys, *features, "weight")
+    """The columns in ``keep``, and the standardised features."""
+    return rows.select(*keep, *scaling.columns())
 
 
 def as_matrix(batch: pa.RecordBatch | pa.Table, features: Sequence[str]) -> np.ndarray:
-    """The ``features`` of an Arrow batch, one row per point."""
-    return np.column_stack([batch[name].to_numpy() for name in features])
+    """The ``features`` of an Arrow batch, one row per point. Each feature's values lie together in memory."""
+    return np.stack([batch[name].to_numpy() for name in features]).T

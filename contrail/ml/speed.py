@@ -1,11 +1,9 @@
 """The speed model: gradient-boosted regression trees, trained in two passes over the data.
 
 Like MLlib's, these trees split only between quantile bins. Rows that share all their bins then always share a leaf,
-and under squared loss a tree needs no more of them than their number and their summed label. So Spark reduces all
-the rows to that histogram in one aggregation, and the trees are fitted to the histogram, whose size is fixed by the
-bins and not by the data. MLlib's own booster would pass over the rows for every level of every tree, 800 times.
-
-Scoring uses the same fact: a prediction is looked up by a row's bins, in a broadcast join.
+and under squared loss a tree needs no more of them than the number and the summed label of those that it drew. So one
+aggregation draws the rows for all trees and adds them up per occupied cell, and the trees are grown from those sums.
+MLlib's own booster would pass over the rows for every level of every tree, 800 times.
 """
 
 import math
@@ -19,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.ml.boosting import Histogram, boost
+from contrail.ml.boosting import Booster, Trees, distinct_rows
 from contrail.ml.features import MIN_TRAINING_ROWS, ROW_KEY, SPEED_FEATURES, SPEED_LABEL
 from contrail.ml.fitting import Fit
 from contrail.ml.metrics import regression_report
@@ -27,13 +25,10 @@ from contrail.ml.scaling import Scaling
 from contrail.operators.filters import all_present, complete
 from contrail.operators.sampling import DEFAULT_SEED, hold_out, uniform
 from contrail.schemas import DOUBLE, INT, STRING, struct
-from contrail.session import in_long_tasks, literal_table
-
-# The most combinations of bins. It bounds both the collected histogram and the broadcast table of predictions.
-MAX_CELLS = 1 << 16
+from contrail.session import in_long_tasks, literal_table, task_slots
 
-# The rows of a cell are dealt at random into this many bundles, and a tree's subsample is drawn bundle by bundle.
-BUNDLES = 4
+# About this many training rows are drawn and added up in one task.
+ROWS_PER_TASK = 2_000_000
 
 IMPORTANCE = struct(feature=STRING, importance=DOUBLE, place=INT)
 
@@ -47,7 +42,7 @@ class Grid:
 
     @classmethod
     def at_quantiles(cls, scaling: Scaling, quantiles: list[list[float]]) -> "Grid":
-        """Cut each feature that varies at its quantiles, leaving out cuts until the grid is within ``MAX_CELLS``.
+        """Cut each feature that varies at its quantiles.
 
         A value that is several quantiles at once, such as an altitude of 0, gets a bin to itself.
         """
@@ -55,9 +50,6 @@ class Grid:
         for levels, deviation in zip(scaling.standardise(np.transpose(quantiles)).T, scaling.deviations, strict=True):
             values, repeats = np.unique(levels, return_counts=True)
             cuts.append(np.union1d(values, np.nextafter(values[repeats > 1], np.inf)).tolist() if deviation else [])
-        while math.prod(len(axis) + 1 for axis in cuts) > MAX_CELLS:
-            finest = max(cuts, key=len)
-            del finest[::2]
         return cls(scaling, [[-math.inf, *axis, math.inf] for axis in cuts])
 
     @property
@@ -66,20 +58,25 @@ class Grid:
         return tuple(len(edges) - 1 for edges in self.edges)
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``cell``, the number of a row's combination of bins; null if a feature is."""
-        located, cell = rows, F.lit(0)
-        for name, scaled, edges in zip(self.scaling.features, self.scaling.columns(), self.edges, strict=True):
+        """Add ``bins``, the array of a complete row's bin of each feature."""
+        scaled, bins = ([f"{name}_{suffix}" for name in self.scaling.features] for suffix in ("scaled", "bin"))
+        located = rows.withColumns(dict(zip(scaled, self.scaling.columns(), strict=True)))
+        for source, target, edges in zip(scaled, bins, self.edges, strict=True):
             if len(edges) > 2:
-                bucketizer = Bucketizer(splits=edges, inputCol=f"{name}_scaled", outputCol=f"{name}_bin")
-                located = bucketizer.transform(located.withColumn(f"{name}_scaled", scaled))
-                cell = cell * (len(edges) - 1) + F.col(f"{name}_bin")
-        known_cell = F.when(all_present(self.scaling.features), cell).cast("long")
-        return located.select(*rows.columns, known_cell.alias("cell"))
+                located = Bucketizer(splits=edges, inputCol=source, outputCol=target).transform(located)
+            else:
+                located = located.withColumn(target, F.lit(0.0))
+        return located.select(*rows.columns, F.array(bins).cast("array<short>").alias("bins"))
+
+    def bins_of(self, points: np.ndarray) -> np.ndarray:
+        """The same bins for standardised points."""
+        axes = zip(self.edges, points.T, strict=True)
+        return np.column_stack([np.searchsorted(edges[1:-1], values, "right") for edges, values in axes])
 
 
 @dataclass(frozen=True)
 class SpeedModel:
-    """The km/h that the trees together predict for each cell of a grid.
+    """The mean speed in km/h as ``base``, and the trees that correct it by a row's bins.
 
     ``importances`` are the features' shares of the squared error that the trees' splits removed.
     """
@@ -87,7 +84,8 @@ class SpeedModel:
     outputs: ClassVar = ("predicted_velocity",)
 
     grid: Grid
-    speeds: np.ndarray
+    base: float
+    trees: Trees
     importances: list[float]
 
     @property
@@ -97,9 +95,16 @@ class SpeedModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_velocity``; null for a row that lacks a feature."""
-        by_cell = pa.table({"cell": np.arange(len(self.speeds)), "predicted_velocity": self.speeds})
-        predictions = F.broadcast(rows.sparkSession.createDataFrame(by_cell))
-        return self.grid.locate(rows.drop(*self.outputs)).join(predictions, "cell", "left").drop("cell")
+        grid, base, trees = self.grid, self.base, self.trees
+
+        @F.arrow_udf("double")
+        def speed(points: pa.Array) -> pa.Array:
+            matrix = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
+            occupied, places = distinct_rows(grid.bins_of(matrix))
+            return pa.array(base + trees.predict(occupied)[places])
+
+        predicted = F.when(all_present(self.scaling.features), speed(F.array(self.scaling.columns())))
+        return rows.drop(*self.outputs).withColumn("predicted_velocity", predicted)
 
     def ranked_importances(self, spark: SparkSession) -> DataFrame:
         """The features, numbered from the least important up."""
@@ -123,6 +128,7 @@ class SpeedTrainer:
     max_bins: int = 64
     test_share: float = 0.2
     seed: int = DEFAULT_SEED
+    min_rows: int = MIN_TRAINING_ROWS
 
     def split(self, rows: DataFrame) -> DataFrame:
         """The complete rows, each marked ``is_test`` or not."""
@@ -131,31 +137,39 @@ class SpeedTrainer:
     def fit(self, rows: DataFrame) -> Fit | None:
         """Fit the model. Neither the scaling, the bins nor the trees see a held-out row."""
         rows, is_training = self.split(rows), ~F.col("is_test")
-        seen = rows.select([F.when(is_training, F.col(name).cast("double")).alias(name) for name in self.features])
+        columns = [*self.features, SPEED_LABEL]
+        seen = rows.select([F.when(is_training, F.col(name).cast("double")).alias(name) for name in columns])
         levels = F.lit(np.linspace(0, 1, self.max_bins + 1)[1:-1])
         sketches = F.array([F.percentile_approx(name, levels, 16 * self.max_bins) for name in self.features])
-        profile = in_long_tasks(seen).agg(F.count("*"), sketches, *Scaling.measures(self.features))
-        row_count, quantiles, *measures = profile.first()
-        if row_count < MIN_TRAINING_ROWS:
+        profile = in_long_tasks(seen).agg(F.count("*"), F.avg(SPEED_LABEL), sketches, *Scaling.measures(self.features))
+        row_count, base, quantiles, *measures = profile.first()
+        if row_count < self.min_rows or base is None:
             return None
 
         grid = Grid.at_quantiles(Scaling(list(self.features), *measures), quantiles)
-        histogram = self._histogram(rows.where(is_training), grid)
-        speeds, gains = boost(histogram, self.trees, self.depth, self.learning_rate, self.subsample, self.seed)
-        model = SpeedModel(grid, speeds.ravel(), (gains / (gains.sum() or 1)).tolist())
+        booster = Booster(base, max(grid.shape), self.trees, self.depth, self.learning_rate)
+        trees = booster.fit(self._cells(rows.where(is_training), grid))
+        gains = np.bincount(trees.features.ravel(), trees.gains.ravel(), len(self.features))
+        model = SpeedModel(grid, base, trees, (gains / (gains.sum() or 1)).tolist())
         return Fit(model, row_count, model.transform(rows))
 
     def evaluate(self, fit: Fit) -> dict[str, float]:
         """MAE, RMSE and R² on the held-out rows."""
         return regression_report(fit.scored.where("is_test")).drop("pair_count").first().asDict()
 
-    def _histogram(self, training: DataFrame, grid: Grid) -> Histogram:
-        bundle = F.floor(BUNDLES * uniform("bundle", self.seed, ROW_KEY)).alias("bundle")
-        bundles = (
-            grid.locate(training)
-            .groupBy("cell", bundle)
-            .agg(F.count("*").alias("rows"), F.sum(SPEED_LABEL).alias("label_sum"))
-            .toArrow()
-            .sort_by([("cell", "ascending"), ("bundle", "ascending")])
-        )
-        return Histogram(grid.shape, *(bundles[name].to_numpy() for name in ("cell", "rows", "label_sum")))
+    def draws(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``tree`` whose subsample it is in."""
+        offered = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+        return offered.where(uniform("subsample", self.seed, ROW_KEY, "tree") < self.subsample)
+
+    def _cells(self, training: DataFrame, grid: Grid) -> DataFrame:
+        """Rows are gathered by cell before they are drawn, so that a task adds up few cells. Salt splits a hot one."""
+        bins = [f"bin_{axis}" for axis in range(len(self.features))]
+        axes = [F.col("bins")[axis].alias(name) for axis, name in enumerate(bins)]
+        located = grid.locate(training).select(ROW_KEY, SPEED_LABEL, *axes)
+        salts = math.ceil(grid.scaling.row_count / ROWS_PER_TASK)
+        tasks = max(salts, task_slots(training.sparkSession))
+        gathered = located.repartition(tasks, *bins, F.pmod(F.xxhash64(ROW_KEY), salts))
+        sums = [F.count("*").alias("rows"), F.sum(SPEED_LABEL).alias("label_sum")]
+        cells = self.draws(gathered).groupBy("tree", *bins).agg(*sums)
+        return cells.select("tree", F.array(bins).alias("bins"), "rows", "label_sum")

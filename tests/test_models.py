@@ -13,17 +13,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from contrail.ml import kmeans, metrics
+from contrail.ml import boosting, kmeans, metrics
 from contrail.ml.anomalies import AnomalyTrainer
 from contrail.ml.clusters import ClusterTrainer, elbow_curve
 from contrail.ml.features import ANOMALY_FEATURES, CLUSTER_FEATURES, STUDY_SPEED_FEATURES, Medians, with_fallbacks
 from contrail.ml.forest import Forest, LeafIndex, grow_tree
+from contrail.ml.points import as_points
 from contrail.ml.scaling import Scaling
-from contrail.ml.speed import MAX_CELLS, SpeedTrainer
+from contrail.ml.speed import SpeedTrainer
 from contrail.plans import models, preparation
 from contrail.plans.inputs import training_rows
 from contrail.plans.preparation_sql import TRAINING_SET
-from tests.support import NOW, records, run_sql, tuples
+from tests.support import NOW, assert_same_rows, records, run_sql, tuples
 
 
 def points(spark, **columns):
@@ -44,21 +45,21 @@ def training(capture):
     return by_segment(run_sql(capture, TRAINING_SET))
 
 
-def plain_boosting(features, labels, trees, depth, rate):
-    """Gradient boosting that tries every split of every node."""
+def plain_boosting(features, labels, draws, depth, rate):
+    """Gradient boosting that tries every split of every node. ``draws`` marks the rows that each tree learns from."""
 
-    def fit(members, errors, levels):
-        sides = [values < cut for values in features[members].T for cut in np.unique(values)[1:]]
-        fitted = np.zeros(len(labels))
+    def fit(members, drawn, errors, levels):
+        own = members & drawn
+        sides = [values <= cut for values in features.T for cut in np.unique(values[own])[:-1]]
         if not levels or not sides:
-            fitted[members] = errors[members].mean()
-            return fitted
-        left = min(sides, key=lambda side: sum(errors[members[part]].var() * part.sum() for part in (side, ~side)))
-        return fit(members[left], errors, levels - 1) + fit(members[~left], errors, levels - 1)
+            return members * errors[own].mean()
+        costs = [sum(errors[own & part].var() * (own & part).sum() for part in (side, ~side)) for side in sides]
+        left = sides[np.argmin(np.round(costs, 6))]
+        return fit(members & left, drawn, errors, levels - 1) + fit(members & ~left, drawn, errors, levels - 1)
 
     predicted = np.full(len(labels), labels.mean())
-    for _ in range(trees):
-        predicted += rate * fit(np.arange(len(labels)), labels - predicted, depth)
+    for drawn in draws:
+        predicted += rate * fit(np.full(len(labels), True), drawn, labels - predicted, depth)
     return predicted
 
 
@@ -111,14 +112,20 @@ def plain_silhouette(matrix, labels):
     return np.mean(scores)
 
 
-def test_boosting_on_the_histogram_equals_boosting_on_the_rows(spark):
+@pytest.mark.parametrize(("subsample", "cells_in_one_task"), [(1, 10**6), (0.8, 10**6), (0.8, 0)])
+def test_boosting_on_the_cells_equals_boosting_on_the_rows(spark, monkeypatch, subsample, cells_in_one_task):
+    monkeypatch.setattr(boosting, "CELLS_IN_ONE_TASK", cells_in_one_task)
     chance = np.random.default_rng(1)
     features = chance.integers(0, 6, size=(400, 2)).astype(float)
     labels = 100 * np.sin(features[:, 0]) + 10 * features.prod(axis=1) + chance.normal(size=400)
     rows = points(spark, a=features[:, 0], b=features[:, 1], avg_velocity_kmh=labels)
-    fit = SpeedTrainer(["a", "b"], trees=8, depth=3, learning_rate=0.3, subsample=1, test_share=0).fit(rows)
-    predicted = by_segment(records(fit.scored)).predicted_velocity
-    np.testing.assert_allclose(predicted, plain_boosting(features, labels, 8, 3, 0.3))
+    trainer = SpeedTrainer(["a", "b"], trees=8, depth=3, learning_rate=0.3, subsample=subsample, test_share=0)
+    draws = np.zeros((8, 400), bool)
+    draws[*np.transpose(tuples(trainer.draws(rows), "tree", "segment_id"))] = True
+    assert draws.mean(axis=1) == pytest.approx(subsample, abs=0.08)
+    assert (draws[0] & draws[1]).mean() == pytest.approx(subsample**2, abs=0.08)
+    predicted = by_segment(records(trainer.fit(rows).scored)).predicted_velocity
+    np.testing.assert_allclose(predicted, plain_boosting(features, labels, draws, 3, 0.3))
 
 
 @pytest.mark.parametrize("folder", ["capture", "small_capture"])
@@ -137,22 +144,26 @@ def test_the_speed_model_beats_a_straight_line_on_held_out_rows(spark, request,
 
 
 def test_the_speed_model_is_as_accurate_as_mllib(spark, capture):
-    trainer = SpeedTrainer()
-    fit = trainer.fit(training_rows(spark, capture, NOW))
-    assembled = VectorAssembler(inputCols=list(trainer.features), outputCol="features").transform(fit.scored)
-    booster = GBTRegressor(labelCol="avg_velocity_kmh", maxIter=15, maxDepth=4, seed=1)
-    theirs = booster.fit(assembled.where("NOT is_test"))
-    their_report = metrics.regression_report(theirs.transform(assembled.where("is_test")), predicted="prediction")
-    assert trainer.evaluate(fit)["rmse"] < 1.03 * their_report.first().rmse
-
-
-def test_four_varying_features_fit_the_bounded_grid_and_still_beat_a_line(spark, capture):
+    rows, ours, theirs = training_rows(spark, capture, NOW), [], []
+    same_settings = {"maxIter": 15, "stepSize": 0.3, "maxDepth": 4, "subsamplingRate": 0.8, "maxBins": 64}
+    # A few wild speeds make either booster's error vary by several percent from seed to seed.
+    for seed in (42, 1, 2):
+        trainer = SpeedTrainer(trees=15, learning_rate=0.3, seed=seed)
+        ours.append(trainer.evaluate(trainer.fit(rows))["rmse"])
+        vectors = VectorAssembler(inputCols=list(trainer.features), outputCol="features").transform(trainer.split(rows))
+        booster = GBTRegressor(labelCol="avg_velocity_kmh", seed=seed, **same_settings)
+        predicted = booster.fit(vectors.where("NOT is_test")).transform(vectors.where("is_test"))
+        theirs.append(metrics.regression_report(predicted, predicted="prediction").first().rmse)
+    assert np.mean(ours) < 1.03 * np.mean(theirs)
+
+
+def test_four_varying_features_keep_all_their_bins_and_beat_a_line(spark, capture):
     fit = SpeedTrainer(STUDY_SPEED_FEATURES).fit(training_rows(spark, capture, NOW))
     rows = by_segment(records(fit.scored))
     fitted, held_out = rows[~rows.is_test], rows[rows.is_test]
     line = np.polyval(np.polyfit(fitted.baro_altitude, fitted.avg_velocity_kmh, 1), held_out.baro_altitude)
     misses = [(guess - held_out.avg_velocity_kmh).abs().mean() for guess in (held_out.predicted_velocity, line)]
-    assert len(fit.model.speeds) <= MAX_CELLS
+    assert fit.model.grid.shape[0] >= 60 <= fit.model.grid.shape[3]
     assert misses[0] < misses[1]
 
 
@@ -207,14 +218,32 @@ def test_rare_points_get_a_cluster_even_if_seeding_misses_them(spark):
     ]
 
 
-def test_points_that_share_a_pool_are_still_told_apart(spark):
+def test_close_points_are_told_apart_beside_a_wild_one(spark):
     rows = points(spark, a=np.append(np.repeat([0.0, 1.0, 2.0], 50), 1e6))
     fit = ClusterTrainer(["a"], clusters=4, starts=2).fit(rows)
     assert fit.model.members == [50, 50, 50, 1]
 
 
-def test_too_many_pools_are_widened_and_the_rows_have_the_last_word(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_POOLS", 20)
+def test_the_chosen_start_has_the_least_inertia_on_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 40)
+    chance = np.random.default_rng(7)
+    frame = pd.DataFrame(np.repeat(chance.random((12, 2)), 50, axis=0) + chance.normal(0, 0.01, (600, 2)))
+    rows = points(spark, a=frame[0], b=frame[1])
+    scaling = Scaling.fit(rows, ["a", "b"])
+
+    def inertia(centres):
+        return np.square(standardised(frame)[:, None] - centres).sum(axis=2).min(axis=1).sum()
+
+    starts = kmeans.fit_starts(as_points(rows, scaling, "segment_id"), scaling, [5], 8, 300, seed=42).values()
+    inertias = [inertia(start.centres) for start in starts]
+    assert [start.inertia for start in starts] == pytest.approx(inertias)
+    assert all(start.is_settled() for start in starts) and max(inertias) > 1.01 * min(inertias)
+    chosen = ClusterTrainer(["a", "b"], clusters=5, starts=8).fit(rows).model
+    assert inertia(chosen.centres) == pytest.approx(min(inertias))
+
+
+def test_the_rows_have_the_last_word_over_a_small_seeding_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 20)
     blobs = np.repeat(np.arange(3), 400)
     frame = pd.DataFrame(np.random.default_rng(4).normal(size=(1_200, 2)) + 12 * blobs[:, None], columns=["a", "b"])
     fit = ClusterTrainer(["a", "b"], clusters=3, starts=3).fit(points(spark, **frame))
@@ -307,14 +336,23 @@ def test_the_estimated_silhouette_is_near_the_exact_one(spark, capture):
 
 
 @pytest.mark.parametrize("last_point", [0.0, 1e7], ids=["tame", "wild"])
-def test_pooling_neighbours_hardly_changes_the_silhouette(spark, last_point):
+def test_the_silhouette_stays_exact_beside_a_wild_point(spark, last_point):
     chance = np.random.default_rng(8)
     labels = chance.integers(0, 3, 1_500).astype(np.int32)
     frame = pd.DataFrame(chance.normal(size=(1_500, 2)) + 2 * labels[:, None], columns=["a", "b"])
     frame.iloc[-1] = last_point
     rows = points(spark, **frame, cluster_id=labels)
-    pooled = metrics.silhouette(rows, Scaling.fit(rows, ["a", "b"]), unpooled_rows=100)
-    assert tuples(pooled) == [(1_500, 3, pytest.approx(plain_silhouette(standardised(frame), labels), abs=1e-3))]
+    found = metrics.silhouette(rows, Scaling.fit(rows, ["a", "b"]))
+    assert tuples(found) == [(1_500, 3, pytest.approx(plain_silhouette(standardised(frame), labels), abs=1e-3))]
+
+
+def test_comparing_clusters_in_blocks_changes_no_overlap(spark, monkeypatch):
+    chance = np.random.default_rng(9)
+    rows = points(spark, a=chance.random(300), b=chance.random(300), cluster_id=np.arange(300, dtype=np.int32) % 40)
+    scaling = Scaling.fit(rows, ["a", "b"])
+    in_one_block = records(metrics.davies_bouldin(rows, scaling))
+    monkeypatch.setattr(metrics, "BLOCK_CLUSTERS", 6)
+    assert_same_rows(records(metrics.davies_bouldin(rows, scaling)), in_one_block)
 
 
 def test_clusters_with_one_centroid_do_not_count_as_overlapping(spark):
