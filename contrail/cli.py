@@ -17,10 +17,13 @@ from contrail.functions.times import BATCH_INTERVAL
 from contrail.jobs import adhoc, loading, reports, training
 from contrail.jobs.history import CapturedHistory, History, StoredHistory
 from contrail.ml.clusters import elbow_curve
+from contrail.ml.features import MIN_TRAINING_ROWS
 from contrail.ml.scoring import answer_requests
 from contrail.ml.store import ModelStore
 from contrail.operators import payloads
+from contrail.operators.alerts import ALERT_THRESHOLD
 from contrail.operators.layers import with_observation_id
+from contrail.operators.sessions import SESSION_GAP
 from contrail.session import build_session
 from contrail.sources.database import Database
 from contrail.sources.files import stream_files
@@ -58,6 +61,7 @@ def seconds(text: str) -> timedelta:
 CONNECTION_OPTIONS = {
     "--prefix": {"default": "flights", "help": "start of the database's table names (default: flights)"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
+    "--connections": {"type": int, "default": Database.connections, "help": "most connections per table (default: 8)"},
 }
 
 # The options, in the groups by which jobs ask for them.
@@ -71,7 +75,7 @@ OPTIONS = {
         "--interval": {"type": seconds, "default": BATCH_INTERVAL, "help": "seconds between batches (default: 15)"},
         "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     },
-    "limit": {"--batch-limit": {"type": int, "help": "most messages in a batch (default: 5000 for a broker or tail)"}},
+    "limit": {"--batch-limit": {"type": int, "help": "most messages in a batch (default: no limit; tail: 5000)"}},
     "history": {
         "--capture": {"help": "read this capture and not the warehouse's layers"},
         "--url": {"help": "read the layers of the database at this JDBC address and not the warehouse's"},
@@ -87,9 +91,14 @@ OPTIONS = {
     "panels": {
         "--country": {"help": "show only this country on the map"},
         "--hours": {"type": int, "default": 24, "help": "span of the time series (default: 24)"},
+        "--threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "least score of an alert (default: 0.6)"},
         "--every": {"type": seconds, "help": "refresh at this interval in seconds until stopped (default: once)"},
     },
-    "choice": {"--model": {"choices": [*TRAINERS, "all"], "default": "all", "help": "what to train (default: all)"}},
+    "choice": {
+        "--model": {"choices": [*TRAINERS, "all"], "default": "all", "help": "what to train (default: all)"},
+        "--min-rows": {"type": int, "default": MIN_TRAINING_ROWS, "help": "fewest rows for a model (default: 100)"},
+    },
+    "gap": {"--gap": {"type": seconds, "default": SESSION_GAP, "help": "longest silence in a flight (default: 1800)"}},
     "requests": {"--requests": {"required": True, "help": "Parquet table of requests"}},
     "query": {
         "text": {"help": "the query, with :name for each parameter"},
@@ -203,10 +212,10 @@ class Jobs:
     @job("warehouse", "history", "now", "panels")
     def dashboard(self) -> DataFrame:
         """Store the data of all dashboard panels."""
-        country, hours, every = self.options.country, self.options.hours, self.options.every
+        choices, every = (self.options.country, self.options.hours, self.options.threshold), self.options.every
         while True:
             started = time.monotonic()
-            panels = reports.refresh_dashboard(self._history(), self.warehouse, self._now(), country, hours)
+            panels = reports.refresh_dashboard(self._history(), self.warehouse, self._now(), *choices)
             if not every:
                 return reports.count_digest(panels, "panel")
             time.sleep(max(0.0, started + every.total_seconds() - time.monotonic()))
@@ -226,11 +235,17 @@ class Jobs:
         """Store the views of the visual study."""
         return reports.count_digest(reports.build_visuals(self._history(), self.warehouse, self._now()), "view_name")
 
+    @job("warehouse", "history", "gap")
+    def sessions(self) -> DataFrame:
+        """Cut each aircraft's history into flights, and store them."""
+        return reports.build_sessions(self._history(), self.warehouse, self.options.gap)
+
     @job("warehouse", "history", "now", "models", "choice")
     def train(self) -> DataFrame:
         """Train and register one model, or all three and write their scores back."""
         chosen = [trainer for name, trainer in TRAINERS.items() if self.options.model in (name, "all")]
-        return training.train_and_publish(self._history(), self.warehouse, self._store(), self._now(), chosen)
+        places = (self._history(), self.warehouse, self._store())
+        return training.train_and_publish(*places, self._now(), chosen, self.options.min_rows)
 
     @job("warehouse", "history", "models")
     def study(self) -> DataFrame:
@@ -283,7 +298,7 @@ class Jobs:
         if not self.options.url:
             return None
         properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
-        return Database(self.spark, self.options.url, self.options.prefix, properties)
+        return Database(self.spark, self.options.url, self.options.prefix, properties, self.options.connections)
 
     def _history(self) -> History:
         capture = self.options.capture

@@ -7,6 +7,7 @@ that they all see the same loads.
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from contrail.jobs.adhoc import Readers
 from contrail.operators import layers
 from contrail.operators.filters import not_before
 from contrail.operators.messages import enrich
-from contrail.schemas import SCORES
+from contrail.schemas import LOAD_ID
 from contrail.sources.capture import CAPTURED_TABLES, OBSERVATIONS, SEGMENTS
 from contrail.sources.database import Database
 from contrail.sources.warehouse import LAYERS, SIDE_TABLES, Warehouse
@@ -23,7 +24,7 @@ from contrail.sources.warehouse import LAYERS, SIDE_TABLES, Warehouse
 
 @dataclass(frozen=True)
 class StoredHistory:
-    """The layers of the warehouse, or those of ``database`` if one is given. Scores are always the warehouse's."""
+    """The layers of the warehouse, or those of ``database`` if one is given."""
 
     warehouse: Warehouse
     database: Database | None = None
@@ -33,14 +34,14 @@ class StoredHistory:
         return layers.with_observation_id(self._layer("staging", since))
 
     def segments(self, since: datetime | None = None) -> DataFrame:
-        """The segments, for uses that need no model scores."""
-        return self._layer("rollup", since)
-
-    def with_scores(self, segments: DataFrame, since: datetime | None = None) -> DataFrame:
-        """The segments with the scores of the last training run; those that came after it have none."""
-        key = ["last_updated", "segment_id"]
-        scores = self.warehouse.scored_rollup.read(since).select(*key, *SCORES.names)
-        return segments.drop(*SCORES.names).join(scores, key, "left")
+        """The segments with the scores of the last training run; those loaded after it have none."""
+        loaded = self._layer("rollup", since)
+        if self.database or not self.warehouse.scored_rollup.location():
+            return loaded
+        # Segments without a load were scored from a capture, and are not this warehouse's.
+        scored = self.warehouse.scored_rollup.read(since).where(F.col(LOAD_ID).isNotNull())
+        (last_scored,) = scored.agg(F.max(LOAD_ID)).first()
+        return loaded if last_scored is None else scored.unionByName(loaded.where(F.col(LOAD_ID) > last_scored))
 
     def countries(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and country."""
@@ -53,7 +54,7 @@ class StoredHistory:
     def tables(self) -> Readers:
         """Every table by name, for ad-hoc queries."""
         side_tables = {name: self.warehouse.table(name).read for name in SIDE_TABLES}
-        return side_tables | {name: partial(self._layer, name, None) for name in LAYERS}
+        return side_tables | {name: partial(self._layer, name, None) for name in LAYERS} | {"rollup": self.segments}
 
     def _layer(self, name: str, since: datetime | None) -> DataFrame:
         return self.database.read(name, since) if self.database else self.warehouse.table(name).read(since)
@@ -63,6 +64,8 @@ class StoredHistory:
 class CapturedHistory:
     """A capture's tables. It holds no country or hourly figures, so these are derived batch by batch."""
 
+    database: ClassVar[None] = None
+
     spark: SparkSession
     capture: str
 
@@ -74,10 +77,6 @@ class CapturedHistory:
         """The segments."""
         return not_before(SEGMENTS.read(self.spark, self.capture), "last_updated", since)
 
-    def with_scores(self, segments: DataFrame, since: datetime | None = None) -> DataFrame:
-        """The segments as they are, since they were captured with their scores."""
-        return segments
-
     def countries(self, since: datetime | None = None) -> DataFrame:
         """Traffic per batch and country."""
         return layers.country_snapshot(self.observations(since))

@@ -5,7 +5,7 @@ returns them by name as stored. An empty result is stored as an empty table; not
 """
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import DAY, HOUR
 from contrail.jobs.history import History
-from contrail.operators import alerts, distributions, maps, observations, profiling, traffic
+from contrail.operators import alerts, distributions, maps, observations, profiling, sessions, traffic
 from contrail.operators.digests import table_totals, union_all
 from contrail.schemas import OBSERVATION
 from contrail.session import run_together
@@ -47,22 +47,26 @@ def store_report(
 
 
 def refresh_dashboard(
-    history: History, warehouse: Warehouse, now: datetime, country: str | None = None, hours: int = 24
+    history: History,
+    warehouse: Warehouse,
+    now: datetime,
+    country: str | None = None,
+    hours: int = 24,
+    alert_threshold: float = alerts.ALERT_THRESHOLD,
 ) -> dict[str, DataFrame]:
     """The data of all eleven panels at the moment ``now``. ``country`` filters the map, ``hours`` spans the series."""
     since, series_span = now - traffic.PANEL_SPAN, hours * HOUR
     segments = history.segments(since)
-    scored = history.with_scores(segments, since)
     panels = {
         "summary_metrics": partial(traffic.summary_metrics, segments, now),
-        "flight_map": partial(maps.flight_map, scored, now, country),
+        "flight_map": partial(maps.flight_map, segments, now, country),
         "country_traffic": partial(traffic.busiest_countries, history.countries(since), now),
         "velocity_histogram": partial(distributions.segment_speed_histogram, segments),
         "altitude_share": partial(distributions.band_shares, segments, "segments"),
         "traffic_time_series": partial(traffic.time_series, history.hours(now - series_span), now, series_span),
         "heatmap_points": partial(maps.weighted_positions, segments, now),
-        "cluster_points": partial(maps.cluster_points, scored, now),
-        "anomaly_alerts": partial(alerts.alerts, scored, now),
+        "cluster_points": partial(maps.cluster_points, segments, now),
+        "anomaly_alerts": partial(alerts.alerts, segments, now, alert_threshold),
         "region_summary": partial(traffic.region_summary, segments, now),
         "distinct_countries": partial(traffic.distinct_countries, segments, now),
     }
@@ -114,6 +118,11 @@ def build_features(history: History, warehouse: Warehouse, now: datetime) -> dic
     return {"feature_table": table, **store_report(warehouse, "features", summaries)}
 
 
+def build_sessions(history: History, warehouse: Warehouse, gap: timedelta = sessions.SESSION_GAP) -> DataFrame:
+    """Cut all observations into flights at silences longer than ``gap``, and store these as ``flight_sessions``."""
+    return warehouse.flight_sessions.replace(sessions.flight_sessions(history.observations(), gap))
+
+
 def count_digest(stored: Mapping[str, DataFrame], label_name: str) -> DataFrame:
     """One row for each stored panel or view: its rows, and the total of what it counts."""
     return table_totals(stored, label_name, COUNT_COLUMNS)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -18,8 +18,9 @@ from contrail.ml.features import ROW_KEY, SPEED_LABEL, Medians
 from contrail.ml.fitting import Fit, Trainer
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
-from contrail.schemas import DOUBLE, LONG, MODEL_RUN, REGISTERED_RUN, STRING, struct
-from contrail.session import literal_table, run_together
+from contrail.schemas import DOUBLE, LOAD_ID, LONG, MODEL_RUN, REGISTERED_RUN, STRING, struct
+from contrail.session import literal_table, materialize, run_together
+from contrail.sources.database import DatabaseRegistry
 from contrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def train(trainer: Trainer, rows: DataFrame, store: ModelStore, evaluate: bool =
     """Fit one model, save it with its metrics and log them. With too few complete rows it is skipped."""
     fit = trainer.fit(rows)
     if fit is None:
-        log.warning("%s skipped: fewer than %d complete rows", trainer.name, features.MIN_TRAINING_ROWS)
+        log.warning("%s skipped: fewer than %d complete rows", trainer.name, trainer.min_rows)
         return None
     metrics = trainer.evaluate(fit) if evaluate else {}
     path = store.save(trainer.name, fit.model, metrics)
@@ -73,17 +74,24 @@ def train_for_scoring(
 
 
 def train_and_publish(
-    history: History, warehouse: Warehouse, store: ModelStore, now: datetime, trainers: Sequence[Trainer] = TRAINERS
+    history: History,
+    warehouse: Warehouse,
+    store: ModelStore,
+    now: datetime,
+    trainers: Sequence[Trainer] = TRAINERS,
+    min_rows: int = features.MIN_TRAINING_ROWS,
 ) -> DataFrame:
     """Train models on the last week's segments, register them, and return their rows of the registry.
 
-    All their metrics are stored as a report. If all three were trained, they also score the training rows, and all
-    segments are stored with those scores written back.
+    A model with fewer than ``min_rows`` complete rows is skipped. All metrics are stored as a report. If all three
+    models were trained, they also score the training rows, and those scores are written back to all segments. With a
+    relational history, the registry and the scores are kept in its database.
     """
-    rows = features.training_set(history.segments(now - features.TRAINING_SPAN), now)
+    trainers = [replace(trainer, min_rows=min_rows) for trainer in trainers]
+    rows = _read_once(features.training_set(history.segments(now - features.TRAINING_SPAN), now), trainers)
     runs = list(train_for_scoring(trainers, rows, store).values())
     steps = [
-        partial(_register, warehouse, runs),
+        partial(_register, DatabaseRegistry(history.database) if history.database else warehouse.model_runs, runs),
         partial(warehouse.report_table("training", "metrics").replace, _metrics_table(warehouse.spark, runs)),
     ]
     if len(runs) == len(TRAINERS):
@@ -98,7 +106,7 @@ def run_study(segments: DataFrame, warehouse: Warehouse, store: ModelStore) -> d
     The study's speed model has features of its own, so give it another ``store`` than the one that serves requests.
     """
     spark = warehouse.spark
-    runs = train_each(STUDY_TRAINERS, features.study_set(segments), store)
+    runs = train_each(STUDY_TRAINERS, _read_once(features.study_set(segments), STUDY_TRAINERS), store)
     speed, clusters, anomalies = (runs.get(trainer.name) for trainer in STUDY_TRAINERS)
     results = {"metrics": partial(_metrics_table, spark, list(runs.values()))}
     if speed:
@@ -113,9 +121,21 @@ def run_study(segments: DataFrame, warehouse: Warehouse, store: ModelStore) -> d
     return store_report(warehouse, "modelling", results)
 
 
+def _read_once(rows: DataFrame, trainers: Sequence[Trainer]) -> DataFrame:
+    """Store the few columns that training and scoring use, so that their many passes do not go back to the source."""
+    inputs = [name for trainer in trainers for name in trainer.features]
+    needed = dict.fromkeys([ROW_KEY, "icao24", "last_updated", SPEED_LABEL, *features.FILLED_FEATURES, *inputs])
+    return materialize(rows.select(*needed), "training")
+
+
 def _write_scores_back(history: History, warehouse: Warehouse, store: ModelStore, rows: DataFrame) -> None:
-    stored = history.with_scores(history.segments())
-    warehouse.scored_rollup.replace(scoring.write_back(stored, scoring.score_segments(rows, store)))
+    updated = scoring.write_back(history.segments(), scoring.score_segments(rows, store))
+    if history.database:
+        history.database.update_scores(updated.where("was_updated"))
+    elif LOAD_ID in updated.columns:
+        warehouse.scored_rollup.replace(updated)
+    else:
+        warehouse.scored_rollup.replace(updated.withColumn(LOAD_ID, F.lit(None)))
 
 
 def _metrics_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
@@ -125,8 +145,9 @@ def _metrics_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     return literal_table(spark, figures, MODEL_METRIC)
 
 
-def _register(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
-    last_id = warehouse.model_runs.read().agg(F.max("run_id")).first()[0] or 0
+def _register(stored: registry.Registry, runs: Sequence[Run]) -> DataFrame:
+    earlier = stored.read()
+    last_id = earlier.agg(F.max("run_id")).first()[0] or 0
     records = [
         (
             run_id,
@@ -141,5 +162,5 @@ def _register(warehouse: Warehouse, runs: Sequence[Run]) -> DataFrame:
         for run_id, run in enumerate(runs, last_id + 1)
     ]
     schema = struct(**{name: REGISTERED_RUN[name].dataType for name in MODEL_RUN.names})
-    updated = registry.register(warehouse.model_runs, literal_table(warehouse.spark, records, schema), promote=True)
+    updated = registry.register(stored, literal_table(earlier.sparkSession, records, schema), promote=True)
     return updated.where(F.col("run_id") > last_id)

@@ -26,6 +26,7 @@ ANOMALY_FEATURES = ("avg_velocity_kmh", "avg_altitude", "avg_vertical_rate", "ma
 
 # The stored model inputs that can be null in a usable segment.
 OPTIONAL_MEASURES = ("baro_altitude", "avg_vertical_rate", "max_velocity_kmh", "max_altitude", "observation_count")
+FILLED_FEATURES = (*OPTIONAL_MEASURES, "vertical_rate")
 
 TRAINING_SPAN = 7 * DAY
 
@@ -97,7 +98,7 @@ class Medians:
     values: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = (*OPTIONAL_MEASURES, "vertical_rate")) -> "Medians":
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FILLED_FEATURES) -> "Medians":
         """The medians of those ``features`` that have a value in ``rows``."""
         medians = exact_medians(rows, features)
         return cls(list(medians), list(medians.values()))

@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from contrail.functions.times import minute_label
 from contrail.schemas import MODEL_RUN
+from contrail.sources.database import DatabaseRegistry
 from contrail.sources.tables import Table
 
+Registry = Table | DatabaseRegistry
 
-def register(registry: Table, runs: DataFrame, promote: bool = False) -> DataFrame:
+
+def register(registry: Registry, runs: DataFrame, promote: bool = False) -> DataFrame:
     """Add ``runs`` to the registry and return it. Registering a run again changes nothing.
 
     A name's active run is its newest: greatest ``trained_at``, then greatest ``run_id``. With ``promote`` the given
-    runs come before all stored ones, so that a fresh model is active even if an earlier clock ran ahead.
+    runs come before all stored ones, so that a fresh model is active even if an earlier clock ran ahead. A run that
+    a database's columns cannot hold is reported and left out.
     """
+    if isinstance(registry, DatabaseRegistry):
+        runs = registry.admitted(runs)
     earlier = registry.read().join(runs.select("run_id"), "run_id", "left_anti")
     history = earlier.select(*MODEL_RUN.names, F.lit(False).alias("promoted"))
     history = history.unionByName(runs.select(*MODEL_RUN.names, F.lit(promote).alias("promoted")))

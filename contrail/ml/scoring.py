@@ -42,7 +42,7 @@ def write_back(segments: DataFrame, scores: DataFrame, pick: Pick = "oldest") ->
     """The segments with new scores in place of the stored ones, and ``was_updated``. Nothing else changes.
 
     With 'oldest' or 'latest', that scored row of an aircraft gives its scores to all the aircraft's segments. With
-    'own', only the scored segments change, each to its own scores.
+    'own', only the scored segments change, each to its own scores. Applying the same scores again changes nothing.
     """
     if pick == "own":
         key, winners = ROW_KEY, scores
@@ -55,7 +55,7 @@ def write_back(segments: DataFrame, scores: DataFrame, pick: Pick = "oldest") ->
     joined = look_up(segments, winners.select(key, F.lit(True).alias("is_scored"), *new_scores), key)
     was_updated = F.col("is_scored").isNotNull()
     replaced = {name: F.when(was_updated, F.col(f"new_{name}")).otherwise(F.col(name)) for name in SCORES.names}
-    return joined.withColumns(replaced).select(*segments.columns, was_updated.alias("was_updated"))
+    return joined.withColumns(replaced).select(*segments.drop("was_updated").columns, was_updated.alias("was_updated"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

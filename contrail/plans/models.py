@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.jobs import training
-from contrail.jobs.history import CapturedHistory
+from contrail.functions.scores import ANOMALY_THRESHOLD
+from contrail.functions.times import MINUTE
+from contrail.jobs import adhoc, loading, reports, training
+from contrail.jobs.history import CapturedHistory, StoredHistory
 from contrail.jobs.training import TRAINERS, Run
 from contrail.ml import clusters, features, metrics, registry, scoring
 from contrail.ml.anomalies import AnomalyTrainer
 from contrail.ml.clusters import ClusterTrainer
 from contrail.ml.speed import IMPORTANCE, SpeedTrainer
 from contrail.ml.store import ModelStore
+from contrail.operators.layers import SEGMENT_KEYS
 from contrail.plans.inputs import new_warehouse, split_at, training_rows
 from contrail.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, struct
 from contrail.session import literal_table, new_work_folder
-from contrail.sources.capture import CAPTURE_TIME, MODEL_RUNS, OBSERVATIONS, REQUESTS, SEGMENTS
+from contrail.sources.capture import CAPTURE_TIME, MESSAGES, MODEL_RUNS, OBSERVATIONS, REQUESTS, SEGMENTS
+from contrail.sources.database import DatabaseRegistry, scratch_database
 from contrail.streaming.scoring import start_anomaly_flags, start_speed_predictions
 
 PREDICTED_ROW = struct(segment_id=LONG, avg_velocity_kmh=DOUBLE, is_test=BOOLEAN, predicted_velocity=DOUBLE)
@@ -92,10 +96,18 @@ def model_registry_update(
     spark: SparkSession, capture: str, second_load_from: datetime = CAPTURE_TIME - features.TRAINING_SPAN
 ) -> DataFrame:
     """Register the past training runs in two loads, and return the registry."""
-    table = new_warehouse(spark).model_runs
-    for load in split_at(MODEL_RUNS.read(spark, capture), "trained_at", second_load_from):
-        registry.register(table, load)
-    return table.read().withColumn("training_rows", F.col("training_rows").cast("int"))
+    return _registered_in_two_loads(new_warehouse(spark).model_runs, MODEL_RUNS.read(spark, capture), second_load_from)
+
+
+def database_model_registry(
+    spark: SparkSession, capture: str, second_load_from: datetime = CAPTURE_TIME - features.TRAINING_SPAN
+) -> DataFrame:
+    """The same in a new table of a relational database, which refuses runs with overlong names.
+
+    The database is the one at ``spark.contrail.database.url``; a local session falls back to an embedded one.
+    """
+    stored = DatabaseRegistry(scratch_database(spark))
+    return _registered_in_two_loads(stored, MODEL_RUNS.read(spark, capture), second_load_from)
 
 
 def train_all_models(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
@@ -106,6 +118,41 @@ def train_all_models(spark: SparkSession, capture: str, now: datetime = CAPTURE_
     return registered.drop("run_id", "trained_at")
 
 
+def warehouse_train_score(
+    spark: SparkSession,
+    capture: str,
+    now: datetime = CAPTURE_TIME,
+    min_rows: int = features.MIN_TRAINING_ROWS,
+    alert_threshold: float = ANOMALY_THRESHOLD,
+    second_load_from: datetime = CAPTURE_TIME - 5 * MINUTE,
+) -> DataFrame:
+    """Load a warehouse, train on its own rollup, load some more and refresh the dashboard.
+
+    Returns the rollup as analysts then find it, with whether each segment has scores and whether it is an alert.
+    """
+    warehouse = new_warehouse(spark)
+    history = StoredHistory(warehouse)
+    first, second = split_at(MESSAGES.read(spark, capture), "received_at", second_load_from)
+    registry.register(warehouse.model_runs, MODEL_RUNS.read(spark, capture))
+    loading.backfill(warehouse, first)
+    training.train_and_publish(history, warehouse, _new_store(spark), now, min_rows=min_rows)
+    loading.load_batch(warehouse, second, load_id=0)
+    panels = reports.refresh_dashboard(history, warehouse, now, alert_threshold=alert_threshold)
+    alerts = [alert.segment_id for alert in panels["anomaly_alerts"].collect()]
+    return adhoc.run_query(spark, history.tables(), "SELECT * FROM rollup").select(
+        "last_updated",
+        *SEGMENT_KEYS,
+        "avg_velocity_kmh",
+        "avg_altitude",
+        "observation_count",
+        F.col("cluster_id").isNotNull().alias("is_scored"),
+        "predicted_velocity",
+        "cluster_id",
+        "anomaly_score",
+        F.col("segment_id").isin(alerts).alias("is_alert"),
+    )
+
+
 def model_study_report(spark: SparkSession, capture: str) -> DataFrame:
     """Store the whole modelling study, and return the metrics by which its models are judged."""
     stored = training.run_study(SEGMENTS.read(spark, capture), new_warehouse(spark), _new_store(spark))
@@ -139,5 +186,11 @@ def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, new_work_folder(spark, "models"))
 
 
+def _registered_in_two_loads(stored: registry.Registry, runs: DataFrame, second_load_from: datetime) -> DataFrame:
+    for load in split_at(runs, "trained_at", second_load_from):
+        registry.register(stored, load)
+    return stored.read().withColumn("training_rows", F.col("training_rows").cast("int"))
+
+
 def _scored_rows(spark: SparkSession, run: Run | None, schema: StructType) -> DataFrame:
     return run.fit.scored.select(schema.names) if run else literal_table(spark, [], schema)

@@ -1,4 +1,4 @@
-"""The one model plan with an exact result, stated in DuckDB SQL. The others are tested by their laws."""
+"""The model plans with an exact result, stated in DuckDB SQL. The others are tested by their laws."""
 
 MODEL_REGISTRY_UPDATE = """
     SELECT run_id, model_name, model_type, strftime(make_timestamp(epoch_us(trained_at)), '%Y%m%d_%H%M') AS version,
@@ -6,3 +6,7 @@ MODEL_REGISTRY_UPDATE = """
            row_number() OVER (PARTITION BY model_name ORDER BY trained_at DESC, run_id DESC) = 1 AS is_active
     FROM model_runs
 """
+
+DATABASE_MODEL_REGISTRY = f"""{MODEL_REGISTRY_UPDATE}
+    WHERE length(model_name) <= 128 AND greatest(length(model_type), length(metric_name), 0) <= 64
+"""

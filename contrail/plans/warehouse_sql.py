@@ -50,6 +50,19 @@ HOURLY_COUNTS_UPSERT = f"""
     GROUP BY 1
 """
 
+FLIGHT_SESSIONS = f"""
+    WITH marked AS (
+        SELECT *, event_timestamp - lag(event_timestamp) OVER track > 1800 AS opens
+        FROM {OBSERVATIONS} WHERE event_timestamp IS NOT NULL
+        WINDOW track AS (PARTITION BY icao24 ORDER BY event_timestamp)
+    )
+    SELECT icao24, to_timestamp(min(event_timestamp)) AS session_start,
+           to_timestamp(max(event_timestamp)) AS session_end,
+           {last_known("callsign", "origin_country", "longitude", "latitude", "baro_altitude")}, {FLIGHT_MEASURES}
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY icao24 ORDER BY event_timestamp) AS flight FROM marked)
+    GROUP BY icao24, flight
+"""
+
 
 def _layers(staged: str) -> dict[str, tuple[str, str]]:
     dated = f"{staged} WHERE event_timestamp IS NOT NULL"
@@ -64,14 +77,22 @@ def _layers(staged: str) -> dict[str, tuple[str, str]]:
 
 WAREHOUSE_BACKFILL = totals("layer", _layers(STAGED_MESSAGES))
 
-_FITS_COLUMNS = """coalesce(
-    length(icao24) <= 16 AND length(origin_country) <= 128
-    AND length(coalesce(callsign, '')) <= 16 AND length(coalesce(squawk, '')) <= 8, false)"""
+_FITS_ROLLUP = """length(icao24) <= 16 AND length(coalesce(callsign, '')) <= 16
+    AND length(coalesce(origin_country, '')) <= 128"""
+
+# What each layer of the database asks of a message.
+_FITS = {
+    "raw": "true",
+    "staging": f"{_FITS_ROLLUP} AND length(coalesce(squawk, '')) <= 8",
+    "rollup": _FITS_ROLLUP,
+    "country": "length(origin_country) <= 128",
+    "hourly": "true",
+}
 
 DATABASE_LOAD = totals(
     "layer",
-    _layers(f"(FROM {STAGED_MESSAGES} WHERE {_FITS_COLUMNS})")
-    | {"rejected": (f"FROM {PARSED_MESSAGES} WHERE NOT {_FITS_COLUMNS}", "1")},
+    {layer: _layers(f"(FROM {STAGED_MESSAGES} WHERE {fits})")[layer] for layer, fits in _FITS.items()}
+    | {"rejected": (f"FROM {PARSED_MESSAGES} WHERE ({' AND '.join(_FITS.values())}) IS NOT TRUE", "1")},
 )
 
 WAREHOUSE_QUERY = f"""

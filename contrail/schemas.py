@@ -139,6 +139,12 @@ AIRCRAFT = struct(
     last_seen=TIMESTAMP,
 )
 
+# One aircraft's flight: its observations up to a long silence.
+FLIGHT_SESSION = struct(
+    struct(icao24=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP),
+    **{field.name: field.dataType for field in AIRCRAFT if field.name not in ("icao24", "first_seen", "last_seen")},
+)
+
 PREDICT_REQUEST = struct(request_id=LONG, received_at=TIMESTAMP, body=STRING)
 
 MODEL_RUN = struct(

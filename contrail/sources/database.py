@@ -1,18 +1,20 @@
-"""The five layers in an outside relational database, reached over JDBC.
+"""The five layers and the model registry in an outside relational database, reached over JDBC.
 
 Spark's JDBC writer commits task by task, so a failure or a repeated task would leave a load partial or doubled.
 Tasks therefore write to incoming tables, and one transaction checks their row counts, moves the rows into the
 layers and records the load. Readers see a load in all five layers or in none, and never twice.
 """
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,12 +22,15 @@ from contrail import schemas
 from contrail.operators.filters import not_before
 from contrail.operators.joins import repeatable_hash
 from contrail.operators.messages import MAX_LENGTHS
-from contrail.session import literal_table, new_work_folder, run_together
+from contrail.session import cached, checkpointed, literal_table, new_work_folder, run_together
+
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.contrail.database.url"
 
 # The longest text that each bounded column takes.
 COLUMN_LENGTHS = {**MAX_LENGTHS, "altitude_level": 32, "flight_region": 64, "kafka_topic": 128}
+REGISTRY_LENGTHS = {"model_name": 128, "model_type": 64, "version": 32, "metric_name": 64}
 
 # Incoming text is cast to this type on its way. It is wider than every column, so that nothing is cut off silently.
 WIDE_TEXT = "VARCHAR(4000)"
@@ -39,6 +44,19 @@ class Layer:
     time_column: str
     required: tuple[str, ...]
     has_unique_time: bool = False
+    lengths: Mapping[str, int] = field(default_factory=COLUMN_LENGTHS.copy)
+
+    def accepts(self, names: Iterable[str]) -> Column:
+        """Whether a row keeps the constraints on those of the named columns that the layer has."""
+        own = [name for name in names if name in self.schema.names]
+        present = [F.col(name).isNotNull() for name in own if name in (self.time_column, *self.required)]
+        short = [F.coalesce(F.length(name), F.lit(0)) <= self.lengths[name] for name in own if name in self.lengths]
+        return reduce(and_, present + short, F.lit(True))
+
+    def selection(self) -> str:
+        """The layer's columns, as they are selected from an incoming table."""
+        names = self.schema.names
+        return ", ".join(f'CAST("{name}" AS {WIDE_TEXT})' if name in self.lengths else f'"{name}"' for name in names)
 
 
 LAYERS = {
@@ -49,6 +67,8 @@ LAYERS = {
     "hourly": Layer(schemas.HOURLY, "bucket", ("flight_count",), has_unique_time=True),
 }
 
+REGISTRY = Layer(schemas.REGISTERED_RUN, "trained_at", ("run_id", "model_name", "is_active"), lengths=REGISTRY_LENGTHS)
+
 
 class IncompleteLoadError(RuntimeError):
     """An incoming table does not hold exactly the rows that were sent. Nothing was published; load it again."""
@@ -89,51 +109,91 @@ class Database:
         with self._transaction() as statement:
             if _single(statement, f"SELECT COUNT(*) FROM {self._table('loads')} WHERE load_id = {load_id:d}"):
                 return
-        sent = run_together(self.spark, [partial(self._send, layer, feeds[layer]) for layer in LAYERS])
+        sends = [partial(self._send, name, feeds[name].select(layer.schema.names)) for name, layer in LAYERS.items()]
+        sent = run_together(self.spark, sends)
         with self._transaction() as statement:
             for layer, row_count in zip(LAYERS, sent, strict=True):
                 self._publish(statement, layer, row_count)
             statement.executeUpdate(f"INSERT INTO {self._table('loads')} VALUES ({load_id:d})")
 
+    def update_scores(self, segments: DataFrame) -> None:
+        """Give the rollup's rows the scores of these ``segments``, all in one transaction."""
+        key = ("segment_id", "last_updated")
+        sent = self._send("scores", segments.select(*key, *schemas.SCORES.names))
+        same_row = " AND ".join(f'stored."{name}" = scored."{name}"' for name in key)
+        scores = ", ".join(f'"{name}" = scored."{name}"' for name in schemas.SCORES.names)
+        with self._transaction() as statement:
+            incoming = self._arrived(statement, "scores", sent)
+            statement.execute(f'CREATE INDEX {incoming}_key ON {incoming} ("segment_id")')
+            both = f"{self._table('rollup')} stored USING {incoming} scored ON {same_row}"
+            statement.executeUpdate(f"MERGE INTO {both} WHEN MATCHED THEN UPDATE SET {scores}")
+
+    def read_runs(self) -> DataFrame:
+        """The model registry as it stands now. The table is created if there is none."""
+        if not self._has_table("model_runs"):
+            # Derby measures text in UTF-16 units, of which a character can take two.
+            units = 2 if self.url.startswith("jdbc:derby:") else 1
+            lengths = {name: units * size for name, size in REGISTRY_LENGTHS.items()}
+            self._create_table("model_runs", replace(REGISTRY, lengths=lengths))
+        return checkpointed(self.spark.read.options(**self.properties).jdbc(self.url, self._table("model_runs")))
+
+    def store_runs(self, runs: DataFrame) -> None:
+        """Add those of ``runs`` that the registry lacks and take over which are active, in one transaction."""
+        table, sent = self._table("model_runs"), self._send("model_runs", runs.to(REGISTRY.schema))
+        with self._transaction() as statement:
+            incoming = self._arrived(statement, "model_runs", sent)
+            is_new = f'"run_id" NOT IN (SELECT "run_id" FROM {table})'
+            statement.execute(f"INSERT INTO {table} SELECT {REGISTRY.selection()} FROM {incoming} WHERE {is_new}")
+            for flag in ("FALSE", "TRUE"):
+                flagged = f'SELECT "run_id" FROM {incoming} WHERE "is_active" = {flag}'
+                statement.executeUpdate(f'UPDATE {table} SET "is_active" = {flag} WHERE "run_id" IN ({flagged})')
+
     def _create_tables(self) -> None:
         """Create the layers with their constraints. The table of loads comes last and marks the set as whole."""
-        with self._transaction() as statement:
-            catalog, loads = statement.getConnection().getMetaData(), self._table("loads")
-            if any(catalog.getTables(None, None, name, None).next() for name in (loads.lower(), loads.upper())):
-                return
+        if self._has_table("loads"):
+            return
         for name, layer in LAYERS.items():
-            required = (layer.time_column, *layer.required)
-            columns = [StructField(own.name, own.dataType, own.name not in required) for own in layer.schema]
-            bounded = [f"{text} VARCHAR({size})" for text, size in COLUMN_LENGTHS.items() if text in layer.schema.names]
-            writer = self._writer(literal_table(self.spark, [], StructType(columns)))
-            if bounded:
-                writer = writer.option("createTableColumnTypes", ", ".join(bounded))
-            writer.jdbc(self.url, self._table(name), mode="ignore")
+            self._create_table(name, layer)
         with self._transaction() as statement:
             for name, layer in LAYERS.items():
                 if layer.has_unique_time:
                     statement.execute(f'ALTER TABLE {self._table(name)} ADD UNIQUE ("{layer.time_column}")')
-            statement.execute(f"CREATE TABLE {loads} (load_id BIGINT NOT NULL PRIMARY KEY)")
+            statement.execute(f"CREATE TABLE {self._table('loads')} (load_id BIGINT NOT NULL PRIMARY KEY)")
+
+    def _has_table(self, name: str) -> bool:
+        with self._transaction() as statement:
+            catalog, table = statement.getConnection().getMetaData(), self._table(name)
+            return any(catalog.getTables(None, None, cased, None).next() for cased in (table.lower(), table.upper()))
 
-    def _send(self, layer: str, rows: DataFrame) -> int:
-        rows = rows.select(LAYERS[layer].schema.names)
-        shares = rows.repartition(self.connections, repeatable_hash(rows))
-        self._writer(shares).jdbc(self.url, self._table(f"{layer}_incoming"), mode="overwrite")
-        return rows.count()
+    def _create_table(self, name: str, layer: Layer) -> None:
+        required = (layer.time_column, *layer.required)
+        columns = [StructField(own.name, own.dataType, own.name not in required) for own in layer.schema]
+        bounded = [f"{text} VARCHAR({size})" for text, size in layer.lengths.items() if text in layer.schema.names]
+        writer = self._writer(literal_table(self.spark, [], StructType(columns)))
+        if bounded:
+            writer = writer.option("createTableColumnTypes", ", ".join(bounded))
+        writer.jdbc(self.url, self._table(name), mode="ignore")
 
-    def _publish(self, statement, name: str, row_count: int) -> None:
-        layer, table, incoming = LAYERS[name], self._table(name), self._table(f"{name}_incoming")
+    def _send(self, name: str, rows: DataFrame) -> int:
+        """Make ``rows`` the content of an incoming table, and count them without computing them again."""
+        with cached(rows.repartition(self.connections, repeatable_hash(rows))) as shares:
+            self._writer(shares).jdbc(self.url, self._table(f"{name}_incoming"), mode="overwrite")
+            return shares.count()
+
+    def _arrived(self, statement, name: str, row_count: int) -> str:
+        """The name of an incoming table, after checking that it holds as many rows as were sent."""
+        incoming = self._table(f"{name}_incoming")
         arrived = _single(statement, f"SELECT COUNT(*) FROM {incoming}")
         if arrived != row_count:
             raise IncompleteLoadError(f"{incoming} holds {arrived} rows, but {row_count} were sent.")
+        return incoming
+
+    def _publish(self, statement, name: str, row_count: int) -> None:
+        layer, table, incoming = LAYERS[name], self._table(name), self._arrived(statement, name, row_count)
         if layer.has_unique_time:
             time = f'"{layer.time_column}"'
             statement.executeUpdate(f"DELETE FROM {table} WHERE {time} IN (SELECT {time} FROM {incoming})")
-        columns = [
-            f'CAST("{column}" AS {WIDE_TEXT})' if column in COLUMN_LENGTHS else f'"{column}"'
-            for column in layer.schema.names
-        ]
-        statement.execute(f"INSERT INTO {table} SELECT {', '.join(columns)} FROM {incoming}")
+        statement.execute(f"INSERT INTO {table} SELECT {layer.selection()} FROM {incoming}")
 
     def _table(self, name: str) -> str:
         return f"{self.prefix}_{name}"
@@ -156,6 +216,29 @@ class Database:
                 connection.rollback()
 
 
+@dataclass(frozen=True)
+class DatabaseRegistry:
+    """The model registry of a database, for use where the warehouse's table of runs would stand."""
+
+    database: Database
+
+    def admitted(self, runs: DataFrame) -> DataFrame:
+        """The ``runs`` that keep the table's constraints. The others are logged."""
+        is_accepted = REGISTRY.accepts(runs.columns)
+        for (run_id,) in runs.where(~is_accepted).select("run_id").toLocalIterator():
+            log.warning("Run %s refused: a required field is missing or a text is too long", run_id)
+        return runs.where(is_accepted)
+
+    def read(self) -> DataFrame:
+        """Every stored run."""
+        return self.database.read_runs()
+
+    def replace(self, runs: DataFrame) -> DataFrame:
+        """Bring the registry to ``runs``, which include the stored ones, and return it. No run is removed."""
+        self.database.store_runs(runs)
+        return self.read()
+
+
 def scratch_database(spark: SparkSession) -> Database:
     """New tables in the database that the session names, or else in an embedded one, which only this process sees."""
     url = spark.conf.get(URL_SETTING, None)

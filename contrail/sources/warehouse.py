@@ -22,6 +22,7 @@ SIDE_TABLES = (
     "live",
     "rejected",
     "aircraft",
+    "flight_sessions",
     "hourly_counts",
     "country_slots",
     "active_periods",
@@ -71,12 +72,13 @@ class Warehouse:
 
     @cached_property
     def scored_rollup(self) -> SlicedTable:
-        """The segments with scores written back. Being a table of its own, it lets training run beside ingestion."""
-        return SlicedTable(self.spark, f"{self.root}/scored_rollup", schemas.ROLLUP, "last_updated", self.slice_length)
+        """The rollup's loads up to the last training, with scores. It lets training run beside ingestion."""
+        schema = schemas.struct(schemas.ROLLUP, **{schemas.LOAD_ID: schemas.LONG})
+        return SlicedTable(self.spark, f"{self.root}/scored_rollup", schema, "last_updated", self.slice_length)
 
     @cached_property
     def database_rejects(self) -> LoadTable:
-        """The messages that were not sent to a relational database, with the constraints that they break."""
+        """The messages left out of any layer of a relational database, with the constraints that they break."""
         return self._loads("database_rejects", schemas.REJECTED, "received_at")
 
     @cached_property
@@ -104,6 +106,11 @@ class Warehouse:
         """The current state of each aircraft."""
         return KeyedTable(self.spark, f"{self.root}/aircraft", schemas.AIRCRAFT, "icao24")
 
+    @cached_property
+    def flight_sessions(self) -> Table:
+        """Each aircraft's flights, as last cut from its whole history."""
+        return Table(self.spark, f"{self.root}/flight_sessions", schemas.FLIGHT_SESSION)
+
     @cached_property
     def hourly_counts(self) -> PeriodTotals:
         """The same figures as ``hourly``, kept by a job of their own."""

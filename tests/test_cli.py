@@ -15,7 +15,18 @@ from contrail.schemas import MESSAGE
 from contrail.sources.capture import REQUESTS, SNAPSHOTS
 from contrail.sources.database import scratch_database
 from contrail.sources.topics import FolderTopic, KafkaTopic
-from tests.support import NOW, ago, assert_same_rows, message, records, run_sql, table, tuples, warehouse_at
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    message,
+    physical_plan,
+    records,
+    run_sql,
+    table,
+    tuples,
+    warehouse_at,
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +74,19 @@ def test_the_dashboard_shows_the_scores_and_a_refresh_replaces_it(site, run):
     run("dashboard")
     assert not site.report_table("dashboard", "cluster_points").read().isEmpty()
     *others, (country,) = sorted(set(tuples(flight_map.read().where("origin_country < 'U'"), "origin_country")))
-    run("dashboard", f"--country={country}")
+    run("dashboard", f"--country={country}", "--threshold=0")
+    assert site.report_table("dashboard", "anomaly_alerts").read().count() == 50
     assert others and set(tuples(flight_map.read(), "origin_country")) == {(country,)}
 
 
+def test_analysts_find_the_scores_in_the_rollup(site, run, capsys):
+    run("sql", "SELECT count(*) > 0 AS found FROM rollup WHERE anomaly_score >= 0.7")
+    assert "|true " in capsys.readouterr().out
+    segments = StoredHistory(site).segments()
+    assert segments.count() == site.rollup.read().count()
+    assert "Join" not in physical_plan(segments)
+
+
 def test_the_dashboard_is_refreshed_until_it_is_stopped(run, monkeypatch):
     refresh = Mock(side_effect=[{}, KeyboardInterrupt])
     monkeypatch.setattr(cli.reports, "refresh_dashboard", refresh)
@@ -107,8 +127,9 @@ def test_active_aircraft_follow_the_rollup(site, run):
 
 def test_the_database_is_loaded_and_queried(spark, site, run, vectors, capsys):
     url = f"--url={scratch_database(spark).url}"
-    run("database", url)
-    run("sql", "SELECT (SELECT count(*) FROM staging) + (SELECT count(*) FROM database_rejects) AS n", url)
+    run("database", url, "--connections=2")
+    refused = "SELECT count(*) FROM database_rejects WHERE validation_note != 'country_missing'"
+    run("sql", f"SELECT (SELECT count(*) FROM staging) + ({refused}) AS n", url)
     assert f"|{len(vectors)}|" in capsys.readouterr().out
 
 
@@ -117,6 +138,7 @@ def test_the_database_is_loaded_and_queried(spark, site, run, vectors, capsys):
     [
         (["explore"], "|located "),
         (["features"], "|heading_cos "),
+        (["sessions", "--gap=60"], "|session_start "),
         (["visuals"], "|region_index "),
         (["study"], "|davies_bouldin "),
         (["elbow"], "|9  |"),
@@ -149,8 +171,7 @@ def test_a_segment_after_training_has_no_stored_scores_but_is_flagged_on_arrival
     flagged = site.anomaly_flags.read().count()
     load_batch(site, table(spark, MESSAGE, [message(0, {"icao24": "new", "velocity": 600, "baro_altitude": 3e4})]), 1)
     run("flag-anomalies")
-    history = StoredHistory(site)
-    assert tuples(history.with_scores(history.segments()).where("icao24 = 'new'"), "anomaly_score") == [(None,)]
+    assert tuples(StoredHistory(site).segments().where("icao24 = 'new'"), "anomaly_score") == [(None,)]
     assert tuples(site.anomaly_flags.read().where("icao24 = 'new'"), "is_anomaly") == [(True,)]
     assert site.anomaly_flags.read().count() == flagged + 1
 

@@ -4,10 +4,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from contrail.jobs import loading, reports
+from contrail.jobs import loading, reports, training
 from contrail.jobs.history import StoredHistory
-from contrail.schemas import MESSAGE
-from contrail.sources.database import Database, IncompleteLoadError, scratch_database
+from contrail.ml.registry import register
+from contrail.schemas import MESSAGE, MODEL_RUN, SCORES
+from contrail.sources.database import Database, DatabaseRegistry, IncompleteLoadError, scratch_database
 from contrail.sources.warehouse import LAYERS
 from tests.support import NOW, NOW_SECOND, ago, at_second, message, table, tuples
 
@@ -26,13 +27,26 @@ def row_counts(database):
     return [database.read(layer).count() for layer in LAYERS]
 
 
+@pytest.mark.parametrize(
+    ("fault", "refusing"),
+    [
+        ({"origin_country": None}, ["country"]),
+        ({"callsign": "x" * 17}, ["staging", "rollup"]),
+        ({"squawk": "7" * 9}, ["staging"]),
+    ],
+)
+def test_a_message_is_left_out_only_of_the_layers_whose_constraints_it_breaks(spark, fault, refusing):
+    feeds = loading.database_feeds(loading.to_staging(batch(spark, fault)), 0)
+    assert [layer for layer in LAYERS if feeds[layer].isEmpty()] == refusing
+
+
 def test_loads_are_appended_once_and_the_hour_stays_unique(spark, database, warehouse):
     first = batch(spark, {}, {"origin_country": None}, {"callsign": "x" * 17})
     second = batch(spark, {"velocity": 200}, {"icao24": "b", "velocity": None})
     for load, load_id in [(first, 0), (second, 1), (second, 1)]:
         loading.load_batch_into_database(database, warehouse, load, load_id)
-    assert row_counts(database) == [3, 3, 3, 2, 1]
-    assert tuples(database.read("hourly")) == [(at_second(3_600), 2, 540.0, None)]
+    assert row_counts(database) == [5, 4, 4, 2, 1]
+    assert tuples(database.read("hourly")) == [(at_second(3_600), 2, 450.0, None)]
     notes = tuples(warehouse.database_rejects.read(), "validation_note")
     assert notes == [("callsign_too_long",), ("country_missing",)]
 
@@ -48,6 +62,33 @@ def test_the_dashboard_can_be_made_from_the_database(spark, database, warehouse)
     assert database.read("staging", since=ago(days=-1)).isEmpty()
 
 
+def test_training_on_the_database_registers_and_scores_there(spark, database, warehouse, store):
+    flying = [{"icao24": f"a{n}", "velocity": 100 + n, "baro_altitude": 90 * n, "vertical_rate": 0} for n in range(30)]
+    loading.load_batch_into_database(database, warehouse, batch(spark, {"icao24": "no altitude"}, *flying), 0)
+    training.train_and_publish(StoredHistory(warehouse, database), warehouse, store, NOW, min_rows=20)
+    assert tuples(database.read_runs(), "training_rows", "is_active") == [(30, True)] * 3
+    rollup = database.read("rollup")
+    assert rollup.dropna(subset=SCORES.names).count() == 30
+    assert tuples(rollup.where("anomaly_score IS NULL"), "icao24") == [("no altitude",)]
+
+
+def test_the_registry_refuses_overlong_runs_and_survives_a_failed_load(spark, database, monkeypatch, caplog):
+    def runs(*rows):
+        names = ("run_id", "model_name", "trained_at", "model_type")
+        return table(spark, MODEL_RUN, [dict(zip(names, row)) for row in rows])
+
+    stored = DatabaseRegistry(database)
+    first = runs((1, "m", ago(days=1)), (2, "m", NOW, "x" * 65), (3, "m ", NOW), (4, "🛩" * 128, NOW))
+    assert tuples(register(stored, first), "run_id", "is_active") == [(1, True), (3, True), (4, True)]
+    assert "Run 2 refused" in caplog.text
+    with monkeypatch.context() as patch:
+        patch.setattr(DatabaseRegistry, "admitted", lambda _, given: given)
+        with pytest.raises(Py4JJavaError):
+            register(stored, runs((5, "m", NOW), (6, "n", NOW, "x" * 200)))
+    assert tuples(stored.read(), "run_id", "is_active") == [(1, True), (3, True), (4, True)]
+    assert tuples(register(stored, runs((5, "m", NOW))).where("NOT is_active"), "run_id") == [(1,)]
+
+
 def test_rows_doubled_by_a_repeated_task_are_not_published(spark, database, warehouse, monkeypatch):
     def doubling_the_last_layer(_, rows):
         return (rows.union(rows) if "bucket" in rows.columns else rows).write

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from contrail.functions.parsing import SEAL
 from contrail.ml.store import ModelUnavailableError
 from contrail.plans import dashboard, exploration, ingest, models, preparation, warehouse
 from tests.odd_capture import write_empty_capture, write_odd_capture
@@ -72,6 +73,7 @@ def test_plan_equals_its_sql(outcomes, captures, name, kind):
         models.batch_score,
         models.train_all_models,
         models.model_study_report,
+        models.warehouse_train_score,
     ],
 )
 def test_an_empty_capture_gives_no_rows(spark, captures, plan):
@@ -118,4 +120,4 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, capture, plan, ti
 def test_each_message_is_parsed_once(spark, capture):
     """The optimizer copies neither the parse nor the check of syntax that follows it for faulty messages."""
     parses = re.findall(r"from_json\(StructField\((\w+)", physical_plan(ingest.message_enrich(spark, capture)))
-    assert parses == ["document", "mark"]
+    assert parses == [SEAL, "closed"]

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -14,15 +15,19 @@ from contrail import schemas
 from contrail.jobs import training
 from contrail.jobs.history import CapturedHistory
 from contrail.ml import registry, scoring
+from contrail.ml.features import CLUSTER_FEATURES, study_set
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore, ModelUnavailableError
 from contrail.plans import models
 from contrail.plans.inputs import training_rows
 from contrail.plans.preparation_sql import COMPLETE_CASE_GATE, MEDIAN_IMPUTE, TRAINING_ROWS
+from contrail.plans.warehouse_sql import WAREHOUSE_BACKFILL
 from contrail.sources.capture import OBSERVATIONS, SEGMENTS
 from contrail.sources.files import stream_files
+from contrail.sources.tables import Table
 from contrail.streaming.scoring import start_anomaly_flags, start_speed_predictions
 from tests.support import NOW, ago, assert_same_rows, deliver, records, run_sql, table, tuples, warehouse_at
+from tests.test_models import plain_silhouette, standardised
 
 MODEL_NAMES = [trainer.name for trainer in training.TRAINERS]
 
@@ -86,18 +91,80 @@ def test_training_one_model_writes_no_scores_back(spark, small_capture, warehous
     assert warehouse.scored_rollup.location() is None
 
 
+def test_a_model_with_fewer_rows_than_asked_for_is_skipped(spark, small_capture, warehouse, store, complete_rows):
+    history, too_many = CapturedHistory(spark, small_capture), max(complete_rows.values()) + 1
+    assert training.train_and_publish(history, warehouse, store, NOW, min_rows=too_many).isEmpty()
+    assert warehouse.scored_rollup.location() is None
+
+
+@pytest.mark.parametrize("plan", [models.train_all_models, models.model_study_report])
+def test_reported_metrics_are_those_of_the_saved_models(spark, capture, store, monkeypatch, plan):
+    monkeypatch.setattr(models, "_new_store", lambda _: store)
+    reported = dict(tuples(plan(spark, capture), "metric_name", "metric_value"))
+    is_study = plan is models.model_study_report
+    rows = study_set(SEGMENTS.read(spark, capture)) if is_study else training_rows(spark, capture, NOW)
+    speed, clusters, anomalies = store.load_all(MODEL_NAMES)
+
+    def scored(model, given):
+        return pd.DataFrame(records(model.transform(given.dropna(subset=model.scaling.features))))
+
+    held_out = scored(speed, SpeedTrainer(speed.scaling.features).split(rows).where("is_test"))
+    misses, clustered = held_out.predicted_velocity - held_out.avg_velocity_kmh, scored(clusters, rows)
+    silhouette = plain_silhouette(standardised(clustered[list(CLUSTER_FEATURES)]), clustered.cluster_id.to_numpy())
+    assert reported["r2"] == pytest.approx(1 - np.square(misses).mean() / held_out.avg_velocity_kmh.var(ddof=0))
+    assert reported["silhouette"] == pytest.approx(silhouette, abs=0.02)
+    assert reported["anomaly_rate_pct"] == pytest.approx(100 * (scored(anomalies, rows).anomaly_score >= 0.7).mean())
+
+
+def test_requests_are_answered_by_walking_the_saved_trees(spark, capture, store, monkeypatch):
+    monkeypatch.setattr(models, "_new_store", lambda _: store)
+    answers = records(models.request_speed_predict(spark, capture))
+    model = store.load(SpeedTrainer.name)
+
+    def walked(answer):
+        point = model.scaling.standardise(np.array([answer[name] for name in model.scaling.features]))
+        bins = [sum(value >= edge for edge in edges[1:]) for value, edges in zip(point, model.grid.edges)]
+        speed = model.base
+        for features, last_left, values in zip(model.trees.features, model.trees.last_left, model.trees.values):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (1 if bins[features[node]] <= last_left[node] else 2)
+            speed += values[node - len(features)]
+        return speed
+
+    expected = [walked(answer) if answer["status"] == "ok" else None for answer in answers]
+    assert [answer["predicted_velocity"] for answer in answers] == pytest.approx(expected)
+    assert {answer["status"] for answer in answers} == {"ok", "rejected"}
+
+
+def test_a_warehouse_keeps_its_scores_while_loading_goes_on(spark, capture):
+    rollup = pd.DataFrame(records(models.warehouse_train_score(spark, capture, alert_threshold=0.5)))
+    (loaded,) = (layer for layer in run_sql(capture, WAREHOUSE_BACKFILL) if layer["layer"] == "rollup")
+    assert (len(rollup), rollup.observation_count.sum()) == (loaded["row_count"], loaded["total"])
+    # A segment bears the time at which its slot ends.
+    is_early = rollup.last_updated <= ago(minutes=5)
+    usable = rollup[is_early & (rollup.last_updated >= ago(days=7))].dropna(subset=["avg_velocity_kmh", "avg_altitude"])
+    assert rollup.is_scored.equals(is_early & rollup.icao24.isin(usable.icao24))
+    assert all(rollup[name].notna().equals(rollup.is_scored) for name in schemas.SCORES.names)
+    assert (rollup[rollup.is_scored].groupby("icao24")[schemas.SCORES.names].nunique() == 1).all(axis=None)
+    suspects = rollup.anomaly_score[(rollup.last_updated >= ago(minutes=30)) & (rollup.anomaly_score >= 0.5)]
+    assert sorted(rollup.anomaly_score[rollup.is_alert]) == sorted(suspects.nlargest(50)) != []
+
+
 @pytest.mark.parametrize(
     ("pick", "expected"), [("oldest", [1, 1, 1, 9, None]), ("latest", [2, 2, 2, 9, None]), ("own", [1, 2, 9, 9, None])]
 )
-def test_write_back_picks_one_row_per_aircraft(spark, pick, expected):
+def test_write_back_picks_one_row_per_aircraft_and_can_be_repeated(spark, tmp_path, pick, expected):
     def segments(*rows):
         names = ("segment_id", "icao24", "last_updated", "cluster_id")
         return table(spark, schemas.SEGMENT, [dict(zip(names, row)) for row in rows])
 
     others = [(4, "A", NOW, 9), (5, "", NOW, None)]
     stored = segments((1, "a", NOW, 9), (2, "a", NOW, 9), (3, "a", ago(days=30), 9), *others)
-    updated = scoring.write_back(stored, segments((1, "a", NOW, 1), (2, "a", NOW, 2)), pick)
+    scores, history = segments((1, "a", NOW, 1), (2, "a", NOW, 2)), Table(spark, tmp_path)
+    updated = history.replace(scoring.write_back(stored, scores, pick))
     assert [cluster for _, cluster in tuples(updated, "segment_id", "cluster_id")] == expected
+    assert_same_rows(records(history.replace(scoring.write_back(history.read(), scores, pick))), records(updated))
 
 
 def test_registering_again_or_an_older_run_keeps_the_active_one(spark, warehouse):
