@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps (Kiveris and others, 2014), which never add to the number of edges,
     until every component is a star. Each step is stored in the shared folder, so it survives the loss of executors.
     """
-    edges, large_step = checkpointed(edges.distinct()), True
+    # A repeated task may give other edges for the same components, so they are stored before any shuffle mixes them.
+    edges, large_step = checkpointed(edges), True
     while True:
         downward = edges.select(F.col("high").alias("node"), "low")
         ends = downward.unionByName(edges.select(F.col("low").alias("node")), allowMissingColumns=True)
