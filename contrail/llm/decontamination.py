@@ -62,8 +62,9 @@ def find_contamination(
 
     A row also has ``shared_shingles``, ``item_shingles`` and their ratio, ``containment``. Case and punctuation are
     ignored, and the shingles may lie anywhere in the whole text. An item shorter than a shingle must occur as a whole.
-    Empty and null texts match nothing, on either side. Repeated rows repeat their matches, null ids are passed on, an
-    empty table gives no rows, and other columns are ignored. The documents are not shuffled.
+    Empty and null texts match nothing, on either side. A repeated document repeats its matches, and a repeated item
+    counts once. Null ids are passed on, an empty table gives no rows, and other columns are ignored. The documents
+    are not shuffled.
     """
     first, *others = _searches(items, threshold, shingle_words, max_index_bytes)
     found = docs.select("doc_id", first.alias("matches"))
@@ -91,7 +92,7 @@ def _searches(items: DataFrame, threshold: float, shingle_words: int, max_index_
     """For each block of ``items``, the column of a document's matches in it."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold is a share above 0 and up to 1.")
-    rows = items.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    rows = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_TEXT_BYTE + _INDEX_BYTES_PER_ITEM
     blocks = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / max_index_bytes)
     for block in range(blocks):

@@ -37,7 +37,7 @@ def brute_force(rows, items, threshold) -> list:
         width = width or min(5, len(terms))
         return width, set(zip(*(terms[shift:] for shift in range(width)), strict=False))
 
-    wanted = [(item_id, *shingles(text, None)) for item_id, text in items]
+    wanted = [(item_id, *shingles(text, None)) for item_id, text in set(items)]
     found = []
     for doc_id, text in rows:
         present = {width: shingles(text, width)[1] for width in {width for _, width, _ in wanted}}
