@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -148,7 +148,7 @@ def pieces(sequences: DataFrame) -> DataFrame:
     """One row for each piece of a document, with the CRC-32 of its ids as they stand in its sequence."""
     width = TOKEN.itemsize
 
-    def with_checksum(piece: F.Column) -> F.Column:
+    def with_checksum(piece: Column) -> Column:
         ids = F.substring("token_ids", (piece["offset"] * width + 1).cast("int"), (piece["length"] * width).cast("int"))
         return piece.withField("ids_crc32", F.crc32(ids))
 

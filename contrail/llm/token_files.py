@@ -5,11 +5,13 @@ lengths and the grammar of their tokens; its files are the parts of the corpus,
 tokens come before each part, and is written last, so a folder without it is unfinished.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,9 +20,13 @@ from contrail.llm.batches import share, text_slices, texts_and_ids
 from contrail.llm.grammar import Grammar, compress
 from contrail.llm.tokens import TOKEN, Encoder
 from contrail.operators.joins import look_up
+from contrail.operators.sampling import sample
 
 SHARD_TEXT_BYTES = 2 << 20
 
+# The ids at which parts begin are chosen from a sample of this many for each part.
+_IDS_PER_PART = 100
+
 # The binary columns hold little-endian unsigned integers: of ``symbol_bytes`` in rules and sequence, else of four.
 SHARD = pa.schema(
     {
@@ -53,7 +59,7 @@ def write(
 ) -> None:
     """Tokenize ``docs`` and store their ids in the new ``folder``, in ascending order of ``doc_id``.
 
-    The number of files is ``parts``, or else follows the session's shuffle partitions.
+    The number of files is at most ``parts``, which defaults to the number of partitions of ``docs``.
 
     Every row is a document, so a repeated row is stored again. Null ids come first, and equal ids are ordered by
     text. An empty or null text has the end id alone, and one longer than ``shard_text_bytes`` gets a shard to
@@ -70,8 +76,7 @@ def write(
             start += len(ids)
 
     rows = texts_and_ids(docs)
-    ranges = rows.repartitionByRange(parts, "doc_id") if parts else rows.repartitionByRange("doc_id")
-    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    in_order = _in_id_ranges(rows, parts or docs.rdd.getNumPartitions()).sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(to_shards, from_arrow_schema(SHARD)).withColumn("part", F.spark_partition_id())
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
     # One row for each file, which is what makes the window safe.
@@ -90,7 +95,7 @@ def read_documents(spark: SparkSession, folder: str, doc_ids: tuple[int, int] |
         return _decoded(shards.withColumns({"skip": F.lit(0), "stop": F.col("n_tokens")}))
     first, last = doc_ids
 
-    def tokens_where(is_before) -> F.Column:
+    def tokens_where(is_before: Callable[[Column], Column]) -> Column:
         counted = F.zip_with("doc_ids", "doc_tokens", lambda doc, size: F.when(~is_before(doc), 0).otherwise(size))
         return F.aggregate(counted, F.lit(0).cast("long"), lambda total, size: total + size)
 
@@ -111,6 +116,18 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     return _decoded(placed.where(F.col("part").between(F.lit(first_part), F.lit(last_part))))
 
 
+def _in_id_ranges(rows: DataFrame, parts: int) -> DataFrame:
+    """Like ``repartitionByRange``, which would read all the texts one more time just to sample the ids."""
+    ids = rows.select(F.col("doc_id").cast("double")).dropna()
+    drawn = sample(ids.distinct(), _IDS_PER_PART * parts, "doc_id").toArrow()["doc_id"].sort().to_numpy()
+    bounds = [ranged[0] for ranged in np.array_split(drawn, max(parts, 1)) if len(ranged)] or [0]
+    # The first range also takes the null ids, and those below the least that was drawn.
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="position", outputCol="range")
+    placed = ranges.transform(rows.withColumn("position", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))))
+    part = F.greatest(F.col("range").cast("int") - 1, F.lit(0))
+    return placed.repartitionById(len(bounds), part).select(rows.columns)
+
+
 def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(SHARD).add("part", "integer")).parquet(f"{folder}/shards")
 
@@ -164,4 +181,5 @@ def _documents(shard: dict) -> pa.RecordBatch:
     byte_offsets = ((bounds - shard["skip"]) * TOKEN.itemsize).astype(np.int32)
     token_ids = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (byte_offsets, ids))])
     columns = [pa.array(shard["doc_ids"], pa.int64()), pa.array(shard["start"] + bounds[:-1]), token_ids]
-    return pa.RecordBatch.from_arrays(columns, schema=DOCUMENT).filter(np.diff(bounds) > 0)
+    reached = np.flatnonzero(np.diff(bounds))
+    return pa.RecordBatch.from_arrays(columns, schema=DOCUMENT)[reached[0] : reached[-1] + 1]

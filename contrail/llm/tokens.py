@@ -113,7 +113,7 @@ class _ChunkCache:
 
     SLOT_BITS = 21
     LONGEST_KEY = 15
-    POOL_IDS = 6 << 20
+    POOL_IDS = 12 << 20
 
     def __init__(self):
         # Each slot holds the two halves of a key, and the place and number of its ids in the pool.
