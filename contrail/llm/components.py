@@ -1,5 +1,7 @@
 """Connected components of a graph of any size, with joins in which one key may hold most of the rows."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,14 @@ from contrail.session import checkpointed, task_slots
 # A key's rows are dealt out to at least this many parts, or to one for each task slot if there are more of those.
 MIN_SALTS = 64
 
+# The steps on a graph handle a few numbers for each node, so one task and one file take about this many nodes.
+NODES_PER_TASK = 500_000
+
+
+def tasks_for(nodes: DataFrame) -> int:
+    """How many tasks suit the steps on a graph of these nodes. The shuffle partitions, set for texts, are far more."""
+    return max(task_slots(nodes.sparkSession), math.ceil(nodes.count() / NODES_PER_TASK))
+
 
 def salted_look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join ``lookup``, which has one row per ``key``, without a broadcast and without a hot task.
@@ -22,20 +32,20 @@ def salted_look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return dealt.join(copies.repartition(key, "salt").hint("merge"), [key, "salt"], "left").drop("salt")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int) -> DataFrame:
     """For ``edges`` from ``high`` to a smaller ``low``: each ``node`` but a component's least, with that ``root``.
 
     Alternates the large-star and small-star steps (Kiveris and others, 2014), which never add to the number of edges,
-    until every component is a star. Each step is stored in the shared folder, so it survives the loss of executors.
+    until every component is a star. Each step is stored by at most ``tasks`` tasks, and survives lost executors.
     """
     # A repeated task may give other edges for the same components, so they are stored before any shuffle mixes them.
-    edges, large_step = checkpointed(edges), True
+    edges, large_step = checkpointed(edges.coalesce(tasks)), True
     while True:
         downward = edges.select(F.col("high").alias("node"), "low")
         ends = downward.unionByName(edges.select(F.col("low").alias("node")), allowMissingColumns=True)
         # In a star, a node with a smaller neighbour has no other neighbour.
         nodes = ends.groupBy("node").agg(F.min("low").alias("root"), (F.count("*") == 1).alias("is_leaf"))
-        lower = checkpointed(nodes.where(F.col("root").isNotNull()))
+        lower = checkpointed(nodes.where(F.col("root").isNotNull()).coalesce(tasks))
         if not lower.where(~F.col("is_leaf")).count():
             return lower.select("node", "root")
         end = "low" if large_step else "high"
@@ -45,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             moved_end = F.when(F.col("low") == F.col("root"), F.col("high")).otherwise(F.col("low"))
             moved = joined.select(moved_end.alias("high"), F.col("root").alias("low"))
-        edges, large_step = checkpointed(moved.distinct()), not large_step
+        edges, large_step = checkpointed(moved.distinct().coalesce(tasks)), not large_step
 
 
 def local_roots(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:

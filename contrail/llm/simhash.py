@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from contrail.llm.arrays import mix, owners_of, ranges, slices_within
 from contrail.llm.batches import per_text, share
-from contrail.llm.components import connected_components, local_roots, local_stars, salted_look_up
+from contrail.llm.components import connected_components, local_roots, local_stars, salted_look_up, tasks_for
 from contrail.llm.words import split_words, utf8_bytes
 from contrail.operators.joins import look_up
 from contrail.session import checkpointed
@@ -88,13 +88,12 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int =
     """Edges from ``high`` to ``low`` that connect distinct values of ``fingerprint`` as all their close pairs would."""
     segments = max_distance // 2 + 1
     members = prints.select("fingerprint", F.explode(_segment_values(segments)).alias("value"))
-    values = checkpointed(
-        members.groupBy("value").agg(
-            F.ceil(F.count("*") / block_size).cast("int").alias("blocks"),
-            F.bit_and("fingerprint").alias("set_in_all"),
-            F.bit_or("fingerprint").alias("set_in_any"),
-        )
+    values = members.groupBy("value").agg(
+        F.ceil(F.count("*") / block_size).cast("int").alias("blocks"),
+        F.bit_and("fingerprint").alias("set_in_all"),
+        F.bit_or("fingerprint").alias("set_in_any"),
     )
+    values = checkpointed(values.coalesce(tasks_for(prints)))
     crowded = look_up(members, values.where(F.col("blocks") > 1).select("value", "blocks"), "value")
     block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))).cast("int").alias("block")
     blocks = crowded.groupBy("value", block).agg(F.collect_list("fingerprint").alias("prints"))
@@ -110,10 +109,11 @@ def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:
 
 def _with_components(prints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Add the least fingerprint of each row's component as ``root``, and its least id as ``component_id``."""
-    different = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = connected_components(links(different, max_distance, block_size)).toDF("fingerprint", "root")
+    tasks = tasks_for(prints)
+    different = checkpointed(prints.select("fingerprint").distinct().coalesce(tasks))
+    roots = connected_components(links(different, max_distance, block_size), tasks).toDF("fingerprint", "root")
     rooted = salted_look_up(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = checkpointed(rooted)
+    rooted = checkpointed(rooted.coalesce(tasks))
     return salted_look_up(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
 
 

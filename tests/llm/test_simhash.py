@@ -87,7 +87,8 @@ def test_components_of_long_paths_and_large_stars(spark):
     edges += [chance.sample(range(200, 600), 2) for _ in range(220)]
     table = spark.createDataFrame(pa.table({"high": list(map(max, edges)), "low": list(map(min, edges))}))
     roots = plain_roots({node for edge in edges for node in edge}, edges)
-    assert dict(connected_components(table).collect()) == {node: root for node, root in roots.items() if node != root}
+    found = dict(connected_components(table, tasks=3).collect())
+    assert found == {node: root for node, root in roots.items() if node != root}
 
 
 def test_a_key_with_all_rows_is_looked_up_in_many_tasks(spark):
