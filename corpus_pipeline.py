@@ -4,6 +4,8 @@ Each stage takes what the one before it kept, and its result is stored as Parque
 executor costs at most part of one stage, and every intermediate corpus can be inspected.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from contrail.llm.expressions import in_fold
 from contrail.llm.quality_model import QualityTrainer
 from contrail.llm.queries import PACKING_TOKENIZER, QUALITY_HOLD_OUT
 from contrail.llm.tokens import Encoder, tokenizer_file
-from contrail.session import materialize
+from contrail.session import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the corpus that the command line names, and store its sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    options = parser.parse_args()
+    run(SparkSession.getActiveSession() or build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
