@@ -191,4 +191,4 @@ def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
             return F.signum(name) * F.floor(F.log2(1 + F.abs(F.col(name).cast("double"))))
         return F.col(name).cast("string")
 
-    return F.array(*[F.xxhash64(F.lit(name), category(name)) for name in names]).cast("array<long>")
+    return F.array(*[F.xxhash64(F.lit(name), category(name)) for name in map(str, names)]).cast("array<long>")

@@ -1,11 +1,13 @@
-"""Drawing a bounded sample of labelled documents and fitting a classifier to it in a task."""
+"""Drawing a bounded sample of labelled documents, fitting a classifier to it in a task, and saving the result."""
 
 import io
 from collections.abc import Callable, Iterator
+from dataclasses import asdict
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.expressions import whole_text
@@ -14,6 +16,7 @@ from contrail.operators.ranking import top_per_group
 from contrail.operators.sampling import sample, uniform
 from contrail.session import checkpointed
 
+Model = TypeVar("Model")
 Parameters = dict[str, np.ndarray]
 
 
@@ -46,9 +49,7 @@ def fit_on_sample(
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if gathered := list(batches):
-            stored = io.BytesIO()
-            np.savez(stored, **fit(pa.Table.from_batches(gathered)))
-            yield pa.record_batch({"arrays": [stored.getvalue()]})
+            yield pa.record_batch({"arrays": [_to_bytes(fit(pa.Table.from_batches(gathered)))]})
 
     inputs = docs.select("doc_id", F.struct(whole_text().alias("text"), *more).alias("inputs"))
     labelled = look_up(inputs, checkpointed(chosen), "doc_id").where(F.col("label").isNotNull())
@@ -57,7 +58,17 @@ def fit_on_sample(
     counted = rows.withColumn("bytes_before", F.sum(size).over(Window.orderBy(*order)) - size)
     taken = counted.where(F.col("bytes_before") < max_bytes).coalesce(1).sortWithinPartitions(*order)
     fitted = taken.select("inputs.*", "label").mapInArrow(fit_partition, "arrays binary").collect()
-    return dict(np.load(io.BytesIO(fitted[0].arrays))) if fitted else None
+    return _from_bytes(fitted[0].arrays) if fitted else None
+
+
+def save_classifier(spark: SparkSession, model: object, folder: str) -> None:
+    """Store a toxicity, quality or language model in the new ``folder``, as plain arrays without any code."""
+    spark.createDataFrame(pa.table({"arrays": [_to_bytes(asdict(model))]})).write.parquet(folder)
+
+
+def load_classifier(spark: SparkSession, kind: type[Model], folder: str) -> Model:
+    """The model of the class ``kind`` that ``save_classifier`` stored in ``folder``."""
+    return kind(**_from_bytes(spark.read.parquet(folder).first().arrays))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -68,3 +79,13 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def with_verdict(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     """Add ``score``, and ``predicted``: 1 from ``threshold`` on and 0 below it."""
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _to_bytes(parameters: Parameters) -> bytes:
+    stored = io.BytesIO()
+    np.savez(stored, **parameters)
+    return stored.getvalue()
+
+
+def _from_bytes(stored: bytes) -> Parameters:
+    return dict(np.load(io.BytesIO(stored)))

@@ -24,7 +24,7 @@ def packed_lengths(sequences) -> dict:
     return {piece.doc_id: piece.doc_tokens for sequence in sequences for piece in sequence.pieces}
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, small_capture):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, small_capture, tmp_path, monkeypatch):
     *corpora, sequences = stage_results(spark, corpus.documents(spark, small_capture), small_capture)
     good, unique, clean, redacted = ({row.doc_id: row.text for row in rows} for rows in corpora)
     items = [(row["item_id"], row["text"]) for row in stored_rows(small_capture, "benchmark")]
@@ -37,7 +37,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_capture):
     assert all((redacted[doc_id] != text) == bool(plain_spans(text)) for doc_id, text in clean.items())
     assert all(row.n_chars == len(row.text) and not plain_spans(row.text) for row in corpora[-1])
     lengths = {doc_id: len(plain_ids(queries.PACKING_TOKENIZER, text)) for doc_id, text in redacted.items()}
-    assert packed_lengths(sequences) == packed_lengths(corpus_pipeline.run(spark, small_capture).collect()) == lengths
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", small_capture, str(tmp_path / "packed")])
+    corpus_pipeline.main()
+    in_one_run = spark.read.parquet(str(tmp_path / "packed")).collect()
+    assert packed_lengths(sequences) == packed_lengths(in_one_run) == lengths
 
 
 @pytest.mark.parametrize(("rows", "counts"), [(ODD_ROWS, [14, 11, 10, 10]), ([], [0, 0, 0, 0])], ids=["odd", "empty"])
