@@ -2,6 +2,7 @@ import random
 from itertools import chain
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,23 +12,14 @@ from pyspark.sql import functions as F
 from contrail.functions.times import DAY, HOUR, MINUTE
 from contrail.jobs.adhoc import run_query
 from contrail.operators.filters import recent
+from contrail.operators.joins import absent_from
 from contrail.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from contrail.session import SHARED_FOLDER_SETTING, checkpointed, materialize, shared_folder
 from contrail.sources import tables
 from contrail.sources.tables import KeyedTable, LoadTable, MissingTableError, RevisedTable, SliceLengthError, Table
 from contrail.sources.totals import PeriodTotals, SlidingTotals, merge_action
 from contrail.streaming.runner import for_each_batch
-from tests.support import (
-    NOW,
-    ago,
-    assert_same_rows,
-    physical_plan,
-    records,
-    session_settings,
-    shuffled_bytes,
-    table,
-    tuples,
-)
+from tests.support import NOW, ago, assert_same_rows, physical_plan, records, table, tuples
 
 EVENT = struct(id=LONG, at=TIMESTAMP)
 SIGHTING = struct(hour=TIMESTAMP, country=STRING, icao24=STRING, speed=DOUBLE)
@@ -209,19 +201,16 @@ def test_totals_count_an_aircraft_once_across_loads_and_repeats(spark, totals):
         assert tuples(merged) == expected
 
 
-def test_what_a_load_shuffles_does_not_grow_with_the_members_of_its_periods(spark, tmp_path):
-    def shuffled_beside(members: int) -> int:
-        totals = PeriodTotals(spark, tmp_path / f"totals{members}", "hour", {"mean_speed": "speed"}, labels=["country"])
-        fleet = spark.range(members).withColumns({"icao24": F.col("id").cast("string"), "speed": F.lit(1.0)})
-        totals.append(fleet.withColumns({"hour": F.lit(ago(hours=30)), "country": F.lit("x")}), 0)
-        before = shuffled_bytes(spark)
-        totals.append(sightings(spark, (ago(hours=30), "x", "7", 1), (ago(hours=30), "x", "late", 1)), 1)
-        shuffled = shuffled_bytes(spark) - before
-        assert tuples(totals.read(), "flight_count") == [(members + 1,)]
-        return shuffled
-
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert shuffled_beside(100_000) < 1.2 * shuffled_beside(10_000)
+def test_a_load_is_joined_only_to_the_members_that_it_names(spark, totals, monkeypatch):
+    fleet = spark.range(20_000).withColumns({"icao24": F.col("id").cast("string"), "speed": F.lit(1.0)})
+    totals.append(fleet.withColumns({"hour": F.lit(ago(hours=30)), "country": F.lit("x")}), 0)
+    join = Mock(wraps=absent_from)
+    monkeypatch.setattr("contrail.sources.totals.absent_from", join)
+    totals.append(sightings(spark, (ago(hours=30), "x", "7", 1), (ago(hours=30), "x", "late", 1)), 1)
+    _, members, _ = join.call_args.args
+    assert tuples(members, "icao24") == [("7",)]
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(members)
+    assert tuples(totals.read(), "flight_count") == [(20_001,)]
 
 
 def test_totals_recover_from_a_load_that_stored_only_its_members(spark, totals, monkeypatch):
