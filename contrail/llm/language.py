@@ -110,7 +110,7 @@ class LanguageModel:
 @dataclass(frozen=True)
 class LanguageTrainer:
     """Fits a ``LanguageModel`` to at most ``max_rows_per_language`` documents of each language, with about
-    ``max_bytes`` of text in all.
+    ``max_bytes`` of text in all. Words of more than ``max_word_bytes`` are not drawn from that sample.
 
     Documents have one label each, so mixed texts to learn from are spliced together from stretches of them, of
     ``mean_stretch`` words on average. Each of the ``steps`` of AdaGrad takes ``stretches_per_step`` of those.
@@ -118,6 +118,7 @@ class LanguageTrainer:
 
     max_rows_per_language: int = 1000
     max_bytes: int = 32 << 20
+    max_word_bytes: int = 1000
     feature_bits: int = 16
     lexicon_size: int = 200
     mean_stretch: int = 12
@@ -134,7 +135,7 @@ class LanguageTrainer:
 
     def fit_sample(self, sample: pa.Table) -> Parameters:
         """The model's fields for a table of texts and labels, by ascent on the conditional likelihood."""
-        streams = _words_by_language(sample)
+        streams = _words_by_language(sample, self.max_word_bytes)
         parameters = self._untrained(streams)
         if not streams:
             return parameters
@@ -194,9 +195,10 @@ def _words_with_letters(texts: pa.StringArray) -> Words:
     return terms.only(has_letter)
 
 
-def _words_by_language(sample: pa.Table) -> dict[str, pa.StringArray]:
+def _words_by_language(sample: pa.Table, max_word_bytes: int) -> dict[str, pa.StringArray]:
     streams = {}
     for language in sorted(sample["label"].unique().to_pylist()):
         own = sample.filter(pc.equal(sample["label"], language)).to_batches()
-        streams[language] = pa.concat_arrays([_words_with_letters(texts).values for texts, _ in text_slices(own)])
+        words = pa.concat_arrays([_words_with_letters(texts).values for texts, _ in text_slices(own)])
+        streams[language] = words.filter(pc.less_equal(pc.binary_length(words), max_word_bytes))
     return {language: words for language, words in streams.items() if len(words)}

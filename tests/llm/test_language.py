@@ -3,6 +3,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from contrail.llm import chains, queries
@@ -87,6 +88,12 @@ def test_odd_rows(spark, model):
     assert undetermined == dict.fromkeys([9001, 9002, 9003, 9006], (0.0, []))
 
 
+def test_odd_rows_can_be_learned_from(spark):
+    languages = ["endless word" if doc_id == 9008 else "aa" for doc_id, _ in ODD_ROWS]
+    docs = documents(spark, ODD_ROWS, lang=languages)
+    assert {row.lang_pred for row in LanguageTrainer(steps=5).fit(docs).identify(docs).collect()} == {"aa", "und"}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [], lang=pa.array([], pa.string()))
     untrained = LanguageTrainer().fit(empty)
@@ -94,6 +101,16 @@ def test_empty_tables(spark):
     assert {row.lang_pred for row in untrained.identify(documents(spark, ODD_ROWS)).collect()} == {"und"}
 
 
+def test_held_out_languages_and_sources_change_no_prediction(spark, small_capture, tmp_path):
+    renamed = [
+        row | {"source": "elsewhere", "lang": "xx" if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 else row["lang"]}
+        for row in stored_rows(small_capture)
+    ]
+    pq.write_table(pa.Table.from_pylist(renamed), tmp_path / "documents.parquet")
+    changed, original = (queries.language_labels(spark, folder).collect() for folder in (str(tmp_path), small_capture))
+    assert changed == original
+
+
 def test_held_out_documents_of_the_stored_corpus(spark, capture):
     truth = {row["doc_id"]: row["lang"] for row in stored_rows(capture)}
     rows = queries.language_labels(spark, capture).collect()
