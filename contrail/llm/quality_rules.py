@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.expressions import WORD, let, whole_text
-from contrail.session import checkpointed
+from contrail.session import cached, checkpointed
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -134,8 +134,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def fit_label_model(voted: DataFrame, rule_count: int) -> LabelModel:
     """Estimate a ``LabelModel`` from the column ``votes``, counting each pattern of votes once with its frequency."""
-    patterns = checkpointed(voted.groupBy("votes").count())
-    patterns = checkpointed(patterns.repartition(1 + patterns.count() // _PATTERNS_PER_TASK))
+    with cached(voted.groupBy("votes").count()) as counted:
+        patterns = checkpointed(counted.repartition(1 + counted.count() // _PATTERNS_PER_TASK))
     model = LabelModel(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY,) * rule_count)
     for _ in range(MAX_ROUNDS):
         model, previous = _improved(model, patterns), model

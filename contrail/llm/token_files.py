@@ -24,8 +24,9 @@ from contrail.operators.sampling import sample
 
 SHARD_TEXT_BYTES = 2 << 20
 
-# The ids at which parts begin are chosen from a sample of this many for each part.
+# The ids at which parts begin are chosen from a sample with these bounds. It decides only how even parts are.
 _IDS_PER_PART = 100
+_MOST_IDS = 4_000_000
 
 # The binary columns hold little-endian unsigned integers: of ``symbol_bytes`` in rules and sequence, else of four.
 SHARD = pa.schema(
@@ -118,8 +119,8 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 
 def _in_id_ranges(rows: DataFrame, parts: int) -> DataFrame:
     """Like ``repartitionByRange``, which would read all the texts one more time just to sample the ids."""
-    ids = rows.select(F.col("doc_id").cast("double")).dropna()
-    drawn = sample(ids.distinct(), _IDS_PER_PART * parts, "doc_id").toArrow()["doc_id"].sort().to_numpy()
+    ids = rows.select(F.col("doc_id").cast("double")).dropna().distinct()
+    drawn = sample(ids, min(_IDS_PER_PART * parts, _MOST_IDS), "doc_id").toArrow()["doc_id"].sort().to_numpy()
     bounds = [ranged[0] for ranged in np.array_split(drawn, max(parts, 1)) if len(ranged)] or [0]
     # The first range also takes the null ids, and those below the least that was drawn.
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="position", outputCol="range")

@@ -52,7 +52,7 @@ def fit_on_sample(
             yield pa.record_batch({"arrays": [_to_bytes(fit(pa.Table.from_batches(gathered)))]})
 
     inputs = docs.select("doc_id", F.struct(whole_text().alias("text"), *more).alias("inputs"))
-    labelled = look_up(inputs, checkpointed(chosen), "doc_id").where(F.col("label").isNotNull())
+    labelled = look_up(inputs, checkpointed(chosen.repartition(1)), "doc_id").where(F.col("label").isNotNull())
     rows = labelled.groupBy("doc_id", "label", "place").agg(F.min("inputs").alias("inputs"))
     size, order = F.octet_length("inputs.text"), ("place", "doc_id")
     counted = rows.withColumn("bytes_before", F.sum(size).over(Window.orderBy(*order)) - size)
