@@ -2,6 +2,9 @@
 
 A text's features are the hashed word n-grams and skip-grams that occur in it. Each has its own learning rate, and the
 L1 penalty leaves nearly all weights at exactly zero, so the model is a short list that every task can hold.
+
+A text has thousands of features and only a few of them make it toxic. So a feature's value is its log-count ratio
+between the classes (Wang and Manning, 2012), which keeps the many chance ones from explaining a few examples away.
 """
 
 from collections.abc import Iterator
@@ -32,7 +35,7 @@ FEATURE_BITS = 32
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features whose weight is not zero, their weights, and the intercept."""
+    """The sorted hashes of the features that count, what each adds to a text's margin, and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -65,7 +68,7 @@ class ToxicityTrainer:
     """Fits a ``ToxicityModel`` to at most ``max_rows`` labelled documents with about ``max_bytes`` of text.
 
     A coordinate's rate is ``alpha / (beta + root of its summed squared gradients)``. Features that occur in fewer
-    than ``min_documents`` of the sample get no coordinate.
+    than ``min_documents`` of the sample get no coordinate. ``feature_values`` explains the other settings.
     """
 
     max_rows: int = 20_000
@@ -73,9 +76,11 @@ class ToxicityTrainer:
     epochs: int = 8
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 3.0
     l2: float = 0.1
     min_documents: int = 2
+    prior_documents: float = 10.0
+    harmless_scale: float = 0.5
     seed: int = DEFAULT_SEED
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -91,20 +96,36 @@ class ToxicityTrainer:
         intercept = len(index.keys)
         for number, features in enumerate(examples):
             examples[number] = np.append(index.find(features)[1], intercept).astype(np.int32)
-        weights = self.follow_leader(examples, sample["label"].to_numpy(), intercept + 1)
+        labels = sample["label"].to_numpy()
+        values = self.feature_values(examples, labels, intercept + 1)
+        values[intercept] = 1.0
+        weights = self.follow_leader(examples, labels, values) * values
         active = np.flatnonzero(weights[:intercept])
         return {"features": index.keys[active], "weights": weights[active], "bias": weights[intercept]}
 
-    def follow_leader(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-        """The ``size`` weights that FTRL-proximal gives for examples that each list their coordinates."""
-        pull, squares = np.zeros(size), np.zeros(size)
+    def feature_values(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` coordinates, the log of how much commoner it is in one class than in the other.
+
+        Each starts with ``prior_documents`` occurrences that favour neither class. Harmless words seldom undo an
+        insult, so the value of one that favours the harmless class is multiplied by ``harmless_scale``.
+        """
+        counts = np.zeros((2, size))
+        for present, label in zip(examples, labels, strict=True):
+            counts[int(label > 0), present] += 1
+        totals = counts.sum(axis=1, keepdims=True) + 1
+        harmless, toxic = np.log(counts * (totals.sum() / totals) + self.prior_documents)
+        return np.maximum(toxic - harmless, self.harmless_scale * (harmless - toxic))
+
+    def follow_leader(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The weights that FTRL-proximal gives for examples that list the coordinates at which they have ``values``."""
+        pull, squares = np.zeros(len(values)), np.zeros(len(values))
         random = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
                 present = examples[number].astype(np.int64)
-                own_pull, own_squares = pull[present], squares[present]
+                own_values, own_pull, own_squares = values[present], pull[present], squares[present]
                 weights = self._weights(own_pull, own_squares)
-                gradient = sigmoid(weights.sum()) - labels[number]
+                gradient = (sigmoid((weights * own_values).sum()) - labels[number]) * own_values
                 stiffening = (np.sqrt(own_squares + gradient**2) - np.sqrt(own_squares)) / self.alpha
                 pull[present] = own_pull + gradient - stiffening * weights
                 squares[present] = own_squares + gradient**2

@@ -25,7 +25,8 @@ def labels_table(spark, rows):
     return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int32())}))
 
 
-def test_updates_are_those_of_the_published_algorithm():
+@pytest.mark.parametrize("x", [np.ones(30), np.linspace(3, 0, 30)], ids=["flags", "values"])
+def test_updates_are_those_of_the_published_algorithm(x):
     chance, settings = random.Random(8), ToxicityTrainer(epochs=1, l1=0.6)
     examples = [np.array(chance.sample(range(30), 4)) for _ in range(300)]
     labels = np.array([int(0 in example or 1 in example) for example in examples])
@@ -37,11 +38,37 @@ def test_updates_are_those_of_the_published_algorithm():
 
     for number in np.random.default_rng(settings.seed).permutation(300):
         w = {i: weight(i) for i in examples[number]}
-        g = 1 / (1 + math.exp(-sum(w.values()))) - labels[number]
+        miss = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in w))) - labels[number]
         for i in w:
+            g = miss * x[i]
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
             n[i] += g * g
-    assert settings.follow_leader(examples, labels, 30) == pytest.approx([weight(i) for i in range(30)])
+    assert settings.follow_leader(examples, labels, x) == pytest.approx([weight(i) for i in range(30)])
+
+
+def test_a_features_value_is_its_smoothed_log_count_ratio():
+    examples, labels = [np.array([0, 1])] * 20 + [np.array([0, 2])] * 20, np.repeat([1, 0], 20)
+    values = ToxicityTrainer(prior_documents=10, harmless_scale=0.5).feature_values(examples, labels, 4)
+    assert values == pytest.approx([0, math.log(25 / 5), 0.5 * math.log(25 / 5), 0])
+
+
+def test_insults_in_long_texts_are_learned_from_few_examples():
+    insults = ["blorgish", "snarkle", "grumpwit", "zonkhead"]
+
+    def text(seed: int) -> str:
+        return f"{prose(seed, 30 + seed * 37 % 400)} {insults[seed // 8 % 4] if seed % 8 == 0 else ''}"
+
+    sample = pa.table({"text": [text(seed) for seed in range(256)], "label": [1, 0, 0, 0, 0, 0, 0, 0] * 32})
+    model = ToxicityModel(**ToxicityTrainer().fit_sample(sample))
+    flagged = model.toxicity(pa.array([text(seed) for seed in range(256, 1056)])).to_numpy().reshape(-1, 8) >= 0.7
+    assert flagged[:, 0].mean() >= 0.95 and not flagged[:, 1:].any()
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_sample_of_one_class_gives_that_class(label):
+    sample = pa.table({"text": [prose(seed, 30) for seed in range(50)], "label": [label] * 50})
+    scores = ToxicityModel(**ToxicityTrainer().fit_sample(sample)).toxicity(pa.array([prose(99, 30), ""]))
+    assert scores.to_numpy().round().tolist() == [label, label]
 
 
 def test_a_skip_gram_is_learned_with_few_weights():
