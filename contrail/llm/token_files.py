@@ -118,9 +118,19 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
 
 
 def _in_id_ranges(rows: DataFrame, parts: int) -> DataFrame:
-    """Like ``repartitionByRange``, which would read all the texts one more time just to sample the ids."""
-    ids = rows.select(F.col("doc_id").cast("double")).dropna().distinct()
-    drawn = sample(ids, min(_IDS_PER_PART * parts, _MOST_IDS), "doc_id").toArrow()["doc_id"].sort().to_numpy()
+    """Like ``repartitionByRange``, which would read all the texts one more time just to sample the ids.
+
+    That is worth it only if one id, or the null id, has more than a part's share of the rows. Its rows are then cut
+    into parts by their text, and equal ones by the split that they come from.
+    """
+    counts = rows.groupBy(F.col("doc_id").cast("double").alias("doc_id")).count()
+    has_hot_id = (F.max("count") - 1) * parts > F.sum("count")
+    is_skewed, different = counts.agg(has_hot_id, F.count("doc_id")).first()
+    if is_skewed:
+        with_split = rows.withColumn("split", F.spark_partition_id())
+        return with_split.repartitionByRange(parts, "doc_id", "text", "split").select(rows.columns)
+    ids = sample(counts.select("doc_id").dropna(), min(_IDS_PER_PART * parts, _MOST_IDS), "doc_id", row_count=different)
+    drawn = ids.toArrow()["doc_id"].sort().to_numpy()
     bounds = [ranged[0] for ranged in np.array_split(drawn, max(parts, 1)) if len(ranged)] or [0]
     # The first range also takes the null ids, and those below the least that was drawn.
     ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="position", outputCol="range")

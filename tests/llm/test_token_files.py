@@ -68,15 +68,19 @@ def test_repetition_folds_into_nested_rules(ids):
     assert np.array_equal(grammar.extract(0, len(ids)), ids)
 
 
+def plain_stream(rows) -> list[tuple]:
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    ids = [plain_ids(NAME, text) for _, text in ordered]
+    starts = accumulate(map(len, ids), initial=0)
+    return [(row[0], start, as_bytes(own)) for row, start, own in zip(ordered, starts, ids, strict=False)]
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     rows = [(number * 7 % 101, prose(number, 80)) for number in range(101)] + ODD_ROWS
     folder = str(tmp_path_factory.mktemp("tokens") / "files")
     token_files.write(documents(spark, rows), folder, Encoder(tokenizer_file(NAME)), shard_text_bytes=2000, parts=5)
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
-    ids = [plain_ids(NAME, text) for _, text in ordered]
-    starts = accumulate(map(len, ids), initial=0)
-    return folder, [(row[0], start, as_bytes(own)) for row, start, own in zip(ordered, starts, ids, strict=False)]
+    return folder, plain_stream(rows)
 
 
 def test_the_files_hold_every_row_in_order(spark, stored):
@@ -98,6 +102,17 @@ def test_a_range_of_tokens_can_be_read_alone(spark, stored, start, stop):
     assert b"".join(part.token_ids for part in parts) == b"".join(row[2] for row in expected)[4 * start : 4 * stop]
 
 
+@pytest.mark.parametrize(("hot_id", "different_texts"), [(None, 900), (150, 1)], ids=["null ids", "one repeated row"])
+def test_an_id_with_most_rows_is_stored_in_several_parts(spark, tmp_path, hot_id, different_texts):
+    rows = [(number, prose(number, 5)) for number in range(300)]
+    rows += [(hot_id, prose(number % different_texts, 5)) for number in range(900)]
+    folder = str(tmp_path / "files")
+    token_files.write(documents(spark, rows).repartition(12), folder, Encoder(tokenizer_file(NAME)), parts=6)
+    assert list(map(tuple, token_files.read_documents(spark, folder).orderBy("start").collect())) == plain_stream(rows)
+    shards = spark.read.parquet(f"{folder}/shards").selectExpr("part", "size(doc_ids) AS docs")
+    assert max(docs for _, docs in shards.groupBy("part").sum("docs").collect()) <= 300
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     token_files.write(documents(spark, []), str(tmp_path / "files"), Encoder(tokenizer_file(NAME)))
     assert token_files.read_documents(spark, str(tmp_path / "files")).count() == 0
