@@ -46,6 +46,9 @@ KEPT_VERSIONS = 20
 # A keyed table is written anew, without its superseded rows, after this many upserts.
 UPSERTS_PER_VERSION = 240
 
+# A slice of a compacted table is merged when it has more folders than this.
+LOADS_PER_SLICE = 20
+
 # A follower that is behind takes at most this many loads in a batch.
 LOADS_PER_BATCH = 240
 
@@ -324,13 +327,56 @@ class RevisedTable(LoadTable):
     def _slice_folders(self, version: Folder | None, slices: list[int]) -> list[str]:
         in_force = []
         for end in slices:
-            for load_id in sorted(_numbers(version.child(_slice_folder(end)), LOAD_NAME), reverse=True):
+            for load_id in reversed(_loads_of(version, end)):
                 if version.holds(LOAD_MARK.format(load_id)):
                     in_force.append(_load_folder(end, load_id))
                     break
         return in_force
 
 
+class CompactedTable(LoadTable):
+    """A table that only its writer reads, and whose slices keep to few files however many loads fall in them.
+
+    A slice's loads before the load n are merged into the load ``REBUILT_LOAD - n``, which then stands for them.
+    """
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._own_merges: dict[int, Folder] = {}
+
+    def compact(self, slices: list[int], before: int) -> None:
+        """Merge the loads below ``before`` in the most crowded of ``slices``. Taking only one keeps batches even."""
+        version, merge = self._current_version(), REBUILT_LOAD - before
+        if not version or not slices or self.holds(merge):
+            return
+        folders, end = max((len(_unmerged(version, _loads_of(version, end))), end) for end in slices)
+        if folders > LOADS_PER_SLICE:
+            self.append(self.read_slices([end]).where(F.col(LOAD_ID) < before).hint("rebalance", SLICE_END), merge)
+            if end in self._own_merges:
+                self._own_merges[end].remove()
+            self._own_merges[end] = version.child(_load_folder(end, merge))
+
+    def _slice_folders(self, version: Folder | None, slices: list[int]) -> list[str]:
+        in_force = []
+        for end in slices:
+            stored = _loads_of(version, end)
+            loads = _unmerged(version, stored)
+            in_force += [_slice_folder(end)] if loads == stored else [_load_folder(end, load) for load in loads]
+        return in_force
+
+
+def _loads_of(version: Folder, end: int) -> list[int]:
+    """The loads that have a folder in a slice, finished or not, in ascending order."""
+    return sorted(_numbers(version.child(_slice_folder(end)), LOAD_NAME))
+
+
+def _unmerged(version: Folder, loads: list[int]) -> list[int]:
+    """Of a slice's ascending ``loads``, the latest finished merge and the loads that came after it."""
+    merges = (load for load in loads if load < REBUILT_LOAD and version.holds(LOAD_MARK.format(load)))
+    merge = next(merges, REBUILT_LOAD)
+    return [load for load in loads if load == merge or load >= REBUILT_LOAD - merge]
+
+
 def _slice_folder(end: int) -> str:
     return f"{SLICE_END}={end}"
 

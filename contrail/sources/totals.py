@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail.operators.joins import absent_from, narrowed_to
 from contrail.schemas import DOUBLE, LOAD_ID, LONG, STRING, TIMESTAMP, struct
 from contrail.session import cached
-from contrail.sources.tables import REBUILT_LOAD, SLICE_LENGTH, Coverage, LoadTable, RevisedTable
+from contrail.sources.tables import REBUILT_LOAD, SLICE_LENGTH, CompactedTable, Coverage, RevisedTable
 
 
 class PeriodTotals:
@@ -45,7 +45,7 @@ class PeriodTotals:
         keys = struct(**{period: TIMESTAMP}, **dict.fromkeys(labels, STRING))
         figures = struct(**{count_name: LONG}, **dict.fromkeys(means, DOUBLE), first_load=LONG, last_load=LONG)
         total = struct(keys, figures, **self._parts)
-        self._members = LoadTable(spark, f"{path}_members", struct(keys, icao24=STRING), period, slice_length)
+        self._members = CompactedTable(spark, f"{path}_members", struct(keys, icao24=STRING), period, slice_length)
         self._totals = RevisedTable(spark, path, total, period, slice_length, regroup=True)
 
     def read(self, since: datetime | None = None) -> DataFrame:
@@ -64,6 +64,7 @@ class PeriodTotals:
             touched = self._coverage(sightings)
             if not touched.slices:
                 return
+            self._members.compact(touched.slices, before=load_id)
             self._members.append(self._by_period(self._newcomers(sightings, touched, load_id)), load_id)
 
             own = self._entries(self._gains(sightings, touched, load_id), load_id)

@@ -224,6 +224,38 @@ def test_totals_recover_from_a_load_that_stored_only_its_members(spark, totals,
     assert tuples(totals.read(), "flight_count", "mean_speed") == [(1, 20)]
 
 
+def test_a_compacted_slice_keeps_its_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_SLICE", 2)
+    earlier_run, this_run = (tables.CompactedTable(spark, tmp_path, EVENT, "at") for _ in range(2))
+    for load_id, stored in enumerate([earlier_run] * 4 + [this_run] * 4):
+        load = table(spark, EVENT, [{"id": load_id, "at": NOW}])
+        stored.compact(stored.coverage(load).slices, before=load_id)
+        stored.append(load, load_id)
+        assert tuples(stored.read(), "id") == [(number,) for number in range(load_id + 1)]
+        assert len(stored.read().inputFiles()) <= 3
+    # The second of the three merges is the only one that its own writer has superseded.
+    assert {folder.name for folder in tmp_path.glob("*/*/load_id=-*")} == {"load_id=-4", "load_id=-8"}
+
+
+def test_a_merge_that_broke_off_is_not_seen(spark, tmp_path):
+    stored = tables.CompactedTable(spark, tmp_path, EVENT, "at")
+    stored.append(events(spark, e1=NOW), 0)
+    stored.append(events(spark, e2=NOW), 1)
+    stored.write_partitions(events(spark, e1=NOW).withColumn("load_id", F.lit(tables.REBUILT_LOAD - 2)))
+    assert tuples(stored.read(), "id") == [(1,), (2,)]
+
+
+def test_totals_stay_exact_when_a_load_breaks_off_after_a_merge(spark, totals, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_SLICE", 1)
+    for load_id, fleet in enumerate(["ab", "bc", "cda"]):
+        load = sightings(spark, *[(hour, "x", name, 10) for name in fleet for hour in (NOW, ago(hours=30))])
+        with monkeypatch.context() as patch:
+            patch.setattr(RevisedTable, "revise", lambda *_: None)
+            totals.append(load, load_id)
+        totals.append(load, load_id)
+        assert tuples(totals.read(), "flight_count", "mean_speed") == [(load_id + 2, 10)] * 2
+
+
 def test_totals_go_on_from_a_rebuild(spark, totals):
     totals.append(sightings(spark, (ago(days=1), "x", "gone", 1)), 0)
     totals.replace(sightings(spark, (NOW, "x", "a", 10)))
@@ -231,8 +263,10 @@ def test_totals_go_on_from_a_rebuild(spark, totals):
     assert tuples(totals.read(), "hour", "flight_count", "mean_speed") == [(NOW, 2, 20)]
 
 
-def test_sliding_totals_equal_counting_every_period_on_its_own(spark, tmp_path):
+@pytest.mark.parametrize("loads_per_slice", [tables.LOADS_PER_SLICE, 1])
+def test_sliding_totals_equal_counting_every_period_on_its_own(spark, tmp_path, monkeypatch, loads_per_slice):
     """Loads fill the gaps in each other's tracks, and periods reach across several slices."""
+    monkeypatch.setattr(tables, "LOADS_PER_SLICE", loads_per_slice)
     chance = random.Random(5)
 
     def sighting():
