@@ -89,13 +89,14 @@ def train_and_publish(
     """
     trainers = [replace(trainer, min_rows=min_rows) for trainer in trainers]
     rows = _read_once(features.training_set(history.segments(now - features.TRAINING_SPAN), now), trainers)
-    runs = list(train_for_scoring(trainers, rows, store).values())
+    by_name = train_for_scoring(trainers, rows, store)
+    runs = list(by_name.values())
     steps = [
         partial(_register, DatabaseRegistry(history.database) if history.database else warehouse.model_runs, runs),
         partial(warehouse.report_table("training", "metrics").replace, _metrics_table(warehouse.spark, runs)),
     ]
     if len(runs) == len(TRAINERS):
-        steps.append(partial(_write_scores_back, history, warehouse, store, rows))
+        steps.append(partial(_write_scores_back, history, warehouse, store, rows, by_name[AnomalyTrainer.name].fit))
     registered, *_ = run_together(warehouse.spark, steps)
     return registered
 
@@ -121,15 +122,20 @@ def run_study(segments: DataFrame, warehouse: Warehouse, store: ModelStore) -> d
     return store_report(warehouse, "modelling", results)
 
 
-def _read_once(rows: DataFrame, trainers: Sequence[Trainer]) -> DataFrame:
-    """Store the few columns that training and scoring use, so that their many passes do not go back to the source."""
+def model_inputs(rows: DataFrame, trainers: Sequence[Trainer] = TRAINERS) -> DataFrame:
+    """The few columns of ``rows`` that training and scoring use."""
     inputs = [name for trainer in trainers for name in trainer.features]
     needed = dict.fromkeys([ROW_KEY, "icao24", "last_updated", SPEED_LABEL, *features.FILLED_FEATURES, *inputs])
-    return materialize(rows.select(*needed), "training")
+    return rows.select(*needed)
+
+
+def _read_once(rows: DataFrame, trainers: Sequence[Trainer]) -> DataFrame:
+    """Store the ``model_inputs``, so that the many passes over them do not go back to the source."""
+    return materialize(model_inputs(rows, trainers), "training")
 
 
-def _write_scores_back(history: History, warehouse: Warehouse, store: ModelStore, rows: DataFrame) -> None:
-    updated = scoring.write_back(history.segments(), scoring.score_segments(rows, store))
+def _write_scores_back(history: History, warehouse: Warehouse, store: ModelStore, rows: DataFrame, forest: Fit) -> None:
+    updated = scoring.write_back(history.segments(), scoring.score_segments(rows, store, forest.scored))
     if history.database:
         history.database.update_scores(updated.where("was_updated"))
     elif LOAD_ID in updated.columns:

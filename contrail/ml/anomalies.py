@@ -10,7 +10,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.features import rescale
@@ -40,10 +40,10 @@ class AnomalyModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the forest's ``raw_score``, the ``anomaly_score`` between the saved bounds, and ``is_anomaly``."""
-        return self._grade(rows.withColumn("raw_score", self.raw_score()))
+        return self._grade(self.with_raw_score(rows))
 
-    def raw_score(self) -> Column:
-        """The score in (0, 1] that is higher for rows isolated sooner; null for a row that lacks a feature."""
+    def with_raw_score(self, rows: DataFrame) -> DataFrame:
+        """Add ``raw_score``, in (0, 1] and higher for rows isolated sooner; null for a row that lacks a feature."""
         forest = self.forest
 
         @F.arrow_udf("double")
@@ -53,14 +53,15 @@ class AnomalyModel:
                 matrix = points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
                 yield pa.array(index.mean_paths(matrix))
 
-        return F.when(all_present(self.scaling.features), F.pow(2.0, -mean_path(F.array(self.scaling.columns()))))
+        score = F.pow(2.0, -mean_path(F.array(self.scaling.columns())))
+        return rows.withColumn("raw_score", F.when(all_present(self.scaling.features), score))
 
-    def calibrate(self, rows: DataFrame, keep: Sequence[str]) -> tuple["AnomalyModel", DataFrame]:
-        """Score ``rows`` so that the least gets 0 and the greatest 1, and return the model with those bounds too.
+    def calibrate(self, rows: DataFrame) -> tuple["AnomalyModel", DataFrame]:
+        """Map the least ``raw_score`` of ``rows`` to 0 and the greatest to 1, and give the model with those bounds too.
 
-        The raw scores are stored with the columns in ``keep``, so the forest runs over each row only once.
+        The rows are stored with all their columns, so the forest runs over each only once.
         """
-        raw = materialize(rows.select(*keep, self.raw_score().alias("raw_score")), "scores")
+        raw = materialize(rows, "scores")
         low, high = raw.agg(F.min("raw_score"), F.max("raw_score")).first()
         model = replace(self, low_score=low or 0.0, high_score=high or 0.0)
         return model, model._grade(raw)
@@ -85,12 +86,13 @@ class AnomalyTrainer:
     min_rows: int = MIN_TRAINING_ROWS
 
     def fit(self, rows: DataFrame) -> Fit | None:
-        """Grow the forest and score all the complete rows with it."""
-        rows = complete(rows, self.features).select(ROW_KEY, *self.features)
+        """Grow the forest, and store the complete rows with their scores. Give it only the columns that you need."""
+        rows = complete(rows, self.features)
         scaling = Scaling.fit(rows, self.features)
         if scaling.row_count < max(self.min_rows, 1):
             return None
-        model, scored = AnomalyModel(scaling, self._grow(rows, scaling)).calibrate(rows, [ROW_KEY])
+        grown = AnomalyModel(scaling, self._grow(rows, scaling))
+        model, scored = grown.calibrate(grown.with_raw_score(rows))
         return Fit(model, scaling.row_count, scored)
 
     def evaluate(self, fit: Fit) -> dict[str, float]:

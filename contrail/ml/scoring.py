@@ -12,6 +12,7 @@ from contrail.ml.clusters import ClusterTrainer
 from contrail.ml.features import ROW_KEY
 from contrail.ml.speed import SpeedTrainer
 from contrail.ml.store import MEDIANS, ModelStore
+from contrail.operators.filters import all_present
 from contrail.operators.joins import look_up
 from contrail.schemas import DOUBLE, SCORES, struct
 from contrail.session import checkpointed, spread
@@ -25,16 +26,22 @@ REQUEST_BODY = struct(features=ArrayType(ArrayType(DOUBLE)))
 Pick = Literal["oldest", "latest", "own"]
 
 
-def score_segments(rows: DataFrame, store: ModelStore) -> DataFrame:
+def score_segments(rows: DataFrame, store: ModelStore, forest_scores: DataFrame | None = None) -> DataFrame:
     """Give every row all three saved models' scores, with the saved medians in place of missing features.
 
-    Anomaly scores are spread from 0 to 1 over these rows.
+    Anomaly scores are spread from 0 to 1 over these rows. If the saved forest was fitted on these very rows, pass
+    those that the fit has scored as ``forest_scores``. The forest then runs only over the incomplete rest.
     """
     names = (SpeedTrainer.name, ClusterTrainer.name, AnomalyTrainer.name, MEDIANS)
     speed, clusters, anomalies, medians = store.load_all(names)
-    filled = medians.fill(rows).withColumn("was_imputed", F.col("filled_count") > 0)
+    if forest_scores is None:
+        filled = anomalies.with_raw_score(medians.fill(rows))
+    else:
+        rest = anomalies.with_raw_score(medians.fill(rows.where(~all_present(anomalies.scaling.features))))
+        filled = medians.fill(forest_scores).select(rest.columns).union(rest)
+    predicted = clusters.transform(speed.transform(filled)).withColumn("was_imputed", F.col("filled_count") > 0)
     keep = [ROW_KEY, "icao24", "last_updated", "was_imputed", "predicted_velocity", "cluster_id"]
-    _, scored = anomalies.calibrate(clusters.transform(speed.transform(filled)), keep)
+    _, scored = anomalies.calibrate(predicted.select(*keep, "raw_score"))
     return scored.select(*keep, "anomaly_score")
 
 

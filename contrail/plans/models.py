@@ -72,21 +72,22 @@ def elbow_curve(spark: SparkSession, capture: str) -> DataFrame:
 
 def anomaly_detector_train(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Train, evaluate and save the anomaly detector, and score each of its rows."""
-    run = training.train(AnomalyTrainer(), training_rows(spark, capture, now), _new_store(spark))
-    return _scored_rows(spark, run, GRADED_ROW)
+    rows = training_rows(spark, capture, now).select(features.ROW_KEY, *features.ANOMALY_FEATURES)
+    return _scored_rows(spark, training.train(AnomalyTrainer(), rows, _new_store(spark)), GRADED_ROW)
 
 
 def batch_score(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Train and save all three models, and score every training row with them, incomplete ones too."""
-    rows, store = training_rows(spark, capture, now), _new_store(spark)
-    if len(training.train_for_scoring(TRAINERS, rows, store, evaluate=False)) < len(TRAINERS):
+    rows, store = training.model_inputs(training_rows(spark, capture, now)), _new_store(spark)
+    runs = training.train_for_scoring(TRAINERS, rows, store, evaluate=False)
+    if len(runs) < len(TRAINERS):
         return literal_table(spark, [], SCORED_ROW)
-    return scoring.score_segments(rows, store).select(SCORED_ROW.names)
+    return scoring.score_segments(rows, store, runs[AnomalyTrainer.name].fit.scored).select(SCORED_ROW.names)
 
 
 def model_store_status(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Save the three models, load them and a retired name afresh, and report which are usable and unchanged."""
-    rows, store = training_rows(spark, capture, now), _new_store(spark)
+    rows, store = training.model_inputs(training_rows(spark, capture, now)), _new_store(spark)
     runs = training.train_each(TRAINERS, rows, store, evaluate=False)
     names = [*(trainer.name for trainer in TRAINERS), "retired_model"]
     return store.status(names, {name: run.fit.model for name, run in runs.items()}, rows)
@@ -177,7 +178,8 @@ def stream_speed_predict(spark: SparkSession, capture: str, now: datetime = CAPT
 def stream_anomaly_scores(spark: SparkSession, capture: str, now: datetime = CAPTURE_TIME) -> DataFrame:
     """Train and save the anomaly detector, then score the stream of segments with it."""
     warehouse, store = new_warehouse(spark), _new_store(spark)
-    training.train_for_scoring([AnomalyTrainer()], training_rows(spark, capture, now), store, evaluate=False)
+    rows = training.model_inputs(training_rows(spark, capture, now))
+    training.train_for_scoring([AnomalyTrainer()], rows, store, evaluate=False)
     start_anomaly_flags(SEGMENTS.stream(spark, capture), warehouse, store, interval=None).awaitTermination()
     return warehouse.anomaly_flags.read().select(schemas.ANOMALY_FLAG.names).drop("last_updated")
 

@@ -78,6 +78,11 @@ def test_every_training_row_is_scored_even_if_incomplete(trained, small_capture)
     assert (trained.scores.anomaly_score.min(), trained.scores.anomaly_score.max()) == (0, 1)
 
 
+def test_reusing_the_forests_scores_equals_scoring_every_row_again(spark, trained, small_capture):
+    expected = trained.scores.reset_index()[models.SCORED_ROW.names].to_dict("records")
+    assert_same_rows(records(models.batch_score(spark, small_capture)), expected)
+
+
 def test_an_aircrafts_oldest_scores_are_stored_on_all_its_segments(spark, trained, small_capture):
     oldest = trained.scores.sort_values(["last_updated", "segment_id"]).groupby("icao24")[schemas.SCORES.names].first()
     winners = oldest.to_dict("index")
