@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.arrays import as_lists
 from contrail.llm.batches import per_text, share, text_slices, texts_and_ids
 from contrail.llm.suffix_tree import NO_RUN, Runs, SuffixTree, grow, tokenize
 from contrail.session import materialize
@@ -22,7 +23,7 @@ from contrail.session import materialize
 _COUNTED_BYTES = 2 << 20
 
 _SUMS = ("n_tokens", "n_known", "log_counts", "lift")
-_SUM_TYPES = "n_tokens long, n_known long, log_counts double, lift double"
+_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, lift double, rare_tokens array<string>"
 
 
 @dataclass(frozen=True)
@@ -32,24 +33,14 @@ class _FrequentPart:
     tree: SuffixTree
     counts: np.ndarray
 
-    def frequent_sums(self, texts: pa.StringArray) -> pa.StructArray:
-        """For each text, the sums that need no rare token's count."""
+    def partial_scores(self, texts: pa.StringArray) -> pa.StructArray:
+        """For each text, the sums that need no rare token's count, and its rare tokens."""
         text = tokenize(texts)
         numbers = self.tree.runs.numbers(text)
-        counts, starts = np.append(self.counts, 0)[numbers], text.offsets[:-1]
-        summed = (np.sign(counts), np.log10(counts + 1), self.tree.lifts(text, numbers))
-        return pa.StructArray.from_arrays([text.counts, *(np.add.reduceat(each, starts) for each in summed)], _SUMS)
-
-    def rare_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's other tokens, with how often it has them."""
-        for texts, doc_ids, text_hashes in text_slices(batches):
-            text = tokenize(texts)
-            rare = text.only(self.tree.runs.numbers(text) == NO_RUN)
-            coded = rare.values.dictionary_encode()
-            cells, repeats = np.unique(rare.owners << 32 | coded.indices.to_numpy(), return_counts=True)
-            rows, tokens = cells >> 32, coded.dictionary.take(cells & 0xFFFFFFFF)
-            columns = [doc_ids.take(rows), text_hashes.take(rows), tokens, repeats]
-            yield pa.record_batch(columns, ["doc_id", "text_hash", "token", "repeats"])
+        counts, rare = np.append(self.counts, 0)[numbers], text.only(numbers == NO_RUN)
+        terms = (np.sign(counts), np.log10(counts + 1), self.tree.lifts(text, numbers))
+        sums = [text.counts, *(np.add.reduceat(each, text.offsets[:-1]) for each in terms)]
+        return pa.StructArray.from_arrays([*sums, as_lists(rare.values, rare.counts)], [*_SUMS, "rare_tokens"])
 
 
 @dataclass(frozen=True)
@@ -71,28 +62,17 @@ class TextModel:
         are ignored. Only rare tokens are joined to the vocabulary, so frequent ones cannot crowd a task.
         """
         shared = share(docs.sparkSession, _FrequentPart(self.tree, self.frequent_counts))
-        # The hash of the text tells apart rows that share an id.
-        key = ("doc_id", "text_hash")
-        rows = texts_and_ids(docs).withColumn("text_hash", F.hash("text"))
-        sums = per_text(_FrequentPart.frequent_sums, shared, _SUM_TYPES)
-        frequent = rows.select(*key, sums.alias("sums")).select(*key, "sums.*", F.lit(1).alias("copies"))
-        rare = rows.mapInArrow(
-            lambda batches: shared.value.rare_tokens(batches), "doc_id long, text_hash int, token string, repeats long"
-        )
-        log_counts = F.col("repeats") * F.log10(F.col("count") + 1)
-        known = rare.join(self.vocabulary, "token").groupBy(*key)
-        known = known.agg(F.sum("repeats").alias("n_known"), F.sum(log_counts).alias("log_counts"))
-        parts = frequent.unionByName(known, allowMissingColumns=True).groupBy(*key)
-        copies = F.sum("copies")
-        totals = parts.agg(copies.alias("copies"), *[(F.sum(name) / copies).alias(name) for name in _SUMS])
+        partial = per_text(_FrequentPart.partial_scores, shared, _PARTIAL_SCORE).alias("partial")
+        numbered = docs.select(F.col("doc_id").cast("long"), partial).withColumn("row", F.monotonically_increasing_id())
+        # Once stored, a row keeps its number when a task is repeated, so ids need be neither unique nor evenly spread.
+        rows = materialize(numbered.select("row", "doc_id", "partial.*"), "partial_scores")
+        rare = rows.select("row", F.explode("rare_tokens").alias("token")).join(self.vocabulary, "token")
+        known = rare.select("row", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("log_counts"))
+        parts = rows.drop("rare_tokens").unionByName(known, allowMissingColumns=True).groupBy("row")
+        totals = parts.agg(F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in _SUMS])
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)
-        return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-            "doc_id",
-            F.col("n_tokens").cast("long"),
-            F.col("n_known").cast("long"),
-            base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
-        )
+        scores = [base.alias("base_score"), (base + F.col("lift")).alias("score")]
+        return totals.select("doc_id", "n_tokens", "n_known", *scores)
 
 
 @dataclass(frozen=True)
