@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import repeatable_hash
 from contrail.session import checkpointed, task_slots
 
 # A key's rows are dealt out to at least this many parts, or to one for each task slot if there are more of those.
@@ -24,9 +23,11 @@ def tasks_for(nodes: DataFrame) -> int:
 def salted_look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join ``lookup``, which has one row per ``key``, without a broadcast and without a hot task.
 
-    Every key's rows are dealt out to parts, and only the parts that got rows get a copy of the key's lookup row.
+    Every key's rows are dealt out to parts, and only the parts that got rows get a copy of the key's lookup row. Rows
+    are dealt by position, which also parts equal ones. They must be checkpointed, so that a repeated task deals alike.
     """
-    dealt = rows.withColumn("salt", F.pmod(repeatable_hash(rows), max(MIN_SALTS, task_slots(rows.sparkSession))))
+    salts = max(MIN_SALTS, task_slots(rows.sparkSession))
+    dealt = rows.withColumn("salt", F.pmod(F.hash(F.monotonically_increasing_id()), salts))
     copies = dealt.select(key, "salt").distinct().join(lookup.hint("merge"), key)
     # Without this exchange, Spark could reuse the partitioning by the key alone.
     return dealt.join(copies.repartition(key, "salt").hint("merge"), [key, "salt"], "left").drop("salt")
