@@ -29,8 +29,10 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-# The fingerprints that share a segment value are verified in blocks of about this many.
+# The fingerprints that share a segment value are verified in blocks of about this many. In a corpus so large that
+# values are crowded by chance, blocks grow with it up to the second figure. That changes the work and not the links.
 BLOCK_SIZE = 512
+LARGEST_BLOCK = 1 << 16
 
 _PAIRS_AT_ONCE = 1 << 18
 _EDGES_HELD = 1 << 19
@@ -87,6 +89,7 @@ def fingerprints(shingle_words: int, texts: pa.StringArray) -> pa.Array:
 def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Edges from ``high`` to ``low`` that connect distinct values of ``fingerprint`` as all their close pairs would."""
     segments = max_distance // 2 + 1
+    block_size = max(block_size, block_above_chance(prints.count(), segments))
     members = prints.select("fingerprint", F.explode(_segment_values(segments)).alias("value"))
     values = members.groupBy("value").agg(
         F.ceil(F.count("*") / block_size).cast("int").alias("blocks"),
@@ -103,6 +106,14 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int =
     return pairs.select("left", "right").mapInArrow(lambda rows: _verified(rows, max_distance), "high long, low long")
 
 
+def block_above_chance(count: int, segments: int) -> int:
+    """A block size that holds all which a segment value gets by chance from ``count`` unrelated fingerprints.
+
+    Each block is shuffled once for every block that it meets, so cutting all values would square the shuffle.
+    """
+    return min(2 * count >> BITS // segments, LARGEST_BLOCK)
+
+
 def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:
     return per_text(fingerprints, share(docs.sparkSession, shingle_words), "long").alias("fingerprint")
 
@@ -182,7 +193,9 @@ def _close_pairs(left: pa.ListArray, right: pa.ListArray, max_distance: int) ->
         keys = row_keys ^ (prints & np.uint64(sum(1 << bit for bit in range(part, BITS, max_distance + 1))))
         order = split + np.argsort(keys[split:])
         starts, stops = (np.searchsorted(keys[order], keys[:split], side) for side in ("left", "right"))
-        first, second = owners_of(stops - starts), order[ranges(starts, stops - starts)]
-        close = np.bitwise_count(prints[first] ^ prints[second]) <= max_distance
-        roots = local_roots(roots[first[close]], roots[second[close]], len(prints))[roots]
+        partners = stops - starts
+        for some in slices_within(partners, _PAIRS_AT_ONCE):
+            first, second = some.start + owners_of(partners[some]), order[ranges(starts[some], partners[some])]
+            close = np.bitwise_count(prints[first] ^ prints[second]) <= max_distance
+            roots = local_roots(roots[first[close]], roots[second[close]], len(prints))[roots]
     return np.stack([prints, prints[roots]])[:, prints != prints[roots]].view(np.int64)

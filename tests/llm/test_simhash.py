@@ -80,6 +80,14 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, block_size)
     assert len(edges) < 8 * len(prints)
 
 
+def test_links_stay_whole_when_blocks_grow_and_are_verified_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_PAIRS_AT_ONCE", 50)
+    prints = np.random.default_rng(6).integers(-(2**63), 2**63, 400).tolist()
+    assert simhash.block_above_chance(len(prints), segments=10) == 12
+    edges = simhash.links(spark.createDataFrame(pa.table({"fingerprint": prints})), 19, block_size=2).collect()
+    assert edges and plain_roots(prints, edges) == plain_roots(prints, all_close_pairs(prints, 19))
+
+
 def test_components_of_long_paths_and_large_stars(spark):
     chance = random.Random(5)
     path = chance.sample(range(-100, 100), 200)
@@ -91,8 +99,9 @@ def test_components_of_long_paths_and_large_stars(spark):
     assert found == {node: root for node, root in roots.items() if node != root}
 
 
-def test_a_key_with_all_rows_is_looked_up_in_many_tasks(spark):
-    rows = spark.range(8000).selectExpr("id", "id div 8000 AS key")
+@pytest.mark.parametrize("other_column", ["id", "0 AS id"], ids=["different", "repeated"])
+def test_a_key_with_all_rows_is_looked_up_in_many_tasks(spark, other_column):
+    rows = spark.range(8000).selectExpr(other_column, "id div 8000 AS key")
     lookup = spark.range(9).selectExpr("id AS key", "7 AS v")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = salted_look_up(rows, lookup, "key").selectExpr("spark_partition_id() AS task", "v")
