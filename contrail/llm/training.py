@@ -14,7 +14,7 @@ from contrail.llm.expressions import whole_text
 from contrail.operators.joins import look_up
 from contrail.operators.ranking import top_per_group
 from contrail.operators.sampling import sample, uniform
-from contrail.session import checkpointed
+from contrail.session import cached, checkpointed
 
 Model = TypeVar("Model")
 Parameters = dict[str, np.ndarray]
@@ -44,7 +44,7 @@ def fit_on_sample(
     """Run ``fit`` on the text, the columns ``more`` and the label of the ``chosen`` documents; None if there are none.
 
     Whole texts are taken in the order of ``place`` until they reach ``max_bytes``, and of several rows with one id
-    only one. The sample goes to a single task, and only the fitted arrays come back.
+    only one. No text beyond that bound reaches the single task that fits, and only the fitted arrays come back.
     """
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,11 +53,9 @@ def fit_on_sample(
 
     inputs = docs.select("doc_id", F.struct(whole_text().alias("text"), *more).alias("inputs"))
     labelled = look_up(inputs, checkpointed(chosen.repartition(1)), "doc_id").where(F.col("label").isNotNull())
-    rows = labelled.groupBy("doc_id", "label", "place").agg(F.min("inputs").alias("inputs"))
-    size, order = F.octet_length("inputs.text"), ("place", "doc_id")
-    counted = rows.withColumn("bytes_before", F.sum(size).over(Window.orderBy(*order)) - size)
-    taken = counted.where(F.col("bytes_before") < max_bytes).coalesce(1).sortWithinPartitions(*order)
-    fitted = taken.select("inputs.*", "label").mapInArrow(fit_partition, "arrays binary").collect()
+    with cached(labelled.groupBy("doc_id", "label", "place").agg(F.min("inputs").alias("inputs"))) as rows:
+        taken = _within_bytes(rows, max_bytes).repartition(1).sortWithinPartitions("place", "doc_id")
+        fitted = taken.select("inputs.*", "label").mapInArrow(fit_partition, "arrays binary").collect()
     return _from_bytes(fitted[0].arrays) if fitted else None
 
 
@@ -81,6 +79,14 @@ def with_verdict(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _within_bytes(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows whose text begins within ``max_bytes``. The last of them is found from the sizes alone."""
+    position = F.struct("place", "doc_id")
+    sizes = rows.select(position.alias("position"), F.octet_length("inputs.text").alias("size"))
+    counted = sizes.withColumn("bytes_before", F.sum("size").over(Window.orderBy("position")) - F.col("size"))
+    return rows.where(position <= counted.where(F.col("bytes_before") < max_bytes).agg(F.max("position")).scalar())
+
+
 def _to_bytes(parameters: Parameters) -> bytes:
     stored = io.BytesIO()
     np.savez(stored, **parameters)
