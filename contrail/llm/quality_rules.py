@@ -94,15 +94,42 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
     true for the others if ``p_good`` is at least ``threshold``. Every row counts in the estimate and gets a result,
     also a repeated one or one with a null id. An empty table gives no rows. Other columns are ignored.
     """
-    voted = checkpointed(measure(docs)).withColumn("votes", F.array(*[rule.vote() for rule in rules]))
+    return _with_verdicts(measure(docs), rules, threshold)
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+    """The rows that ``judge`` keeps, with their columns as they are. Texts are measured once and never shuffled."""
+    measured = docs.select(F.struct("*").alias("row"), _counts())
+    return _with_verdicts(measured, rules, threshold).where("kept").select("row.*")
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts of each whole text that rules can use. All are 0 for an empty or null text."""
+    return docs.select("doc_id", _counts())
+
+
+def fit_label_model(voted: DataFrame, rule_count: int) -> LabelModel:
+    """Estimate a ``LabelModel`` from the column ``votes``, counting each pattern of votes once with its frequency."""
+    with cached(voted.groupBy("votes").count()) as counted:
+        patterns = checkpointed(counted.repartition(1 + counted.count() // _PATTERNS_PER_TASK))
+    model = LabelModel(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY,) * rule_count)
+    for _ in range(MAX_ROUNDS):
+        model, previous = _improved(model, patterns), model
+        if model.distance(previous) < TOLERANCE:
+            break
+    return model
+
+
+def _with_verdicts(measured: DataFrame, rules: Sequence[Rule], threshold: float) -> DataFrame:
+    voted = checkpointed(measured).withColumn("votes", F.array(*[rule.vote() for rule in rules]))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     p_good = fit_label_model(voted, len(rules)).posterior(F.col("votes"))
     judged = voted.withColumns({"p_good": p_good, "base_failed": (F.col("n_words") < MIN_WORDS) | repetitive})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of each whole text that rules can use. All are 0 for an empty or null text."""
+def _counts() -> Column:
+    """All counts of a row's text, as one generator of columns."""
 
     def counts(text: Column, words: Column, lines: Column) -> Column:
         def characters(pattern: str) -> Column:
@@ -129,19 +156,7 @@ def measure(docs: DataFrame) -> DataFrame:
         all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return let(all_words, lambda words: let(all_lines, lambda lines: counts(text, words, lines)))
 
-    return docs.select("doc_id", F.inline(F.transform(F.array(whole_text()), of_text)))
-
-
-def fit_label_model(voted: DataFrame, rule_count: int) -> LabelModel:
-    """Estimate a ``LabelModel`` from the column ``votes``, counting each pattern of votes once with its frequency."""
-    with cached(voted.groupBy("votes").count()) as counted:
-        patterns = checkpointed(counted.repartition(1 + counted.count() // _PATTERNS_PER_TASK))
-    model = LabelModel(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY,) * rule_count)
-    for _ in range(MAX_ROUNDS):
-        model, previous = _improved(model, patterns), model
-        if model.distance(previous) < TOLERANCE:
-            break
-    return model
+    return F.inline(F.transform(F.array(whole_text()), of_text))
 
 
 def _improved(model: LabelModel, patterns: DataFrame) -> LabelModel:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import queries
 from contrail.llm.expressions import WORD
-from contrail.llm.quality_rules import BAD, fit_label_model, judge, measure
+from contrail.llm.quality_rules import BAD, fit_label_model, judge, keep_good, measure
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, stored_rows, stored_texts, words
 from tests.support import physical_plan
 
@@ -57,12 +57,22 @@ def test_one_failed_rule_does_not_reject_a_text(spark):
     assert [row.kept for row in judged] == [True] * 81 + [False] * 20
 
 
+def test_filtering_keeps_the_accepted_rows_with_their_own_columns(spark):
+    rows = [*((seed, prose(seed, 10 + seed)) for seed in range(30)), *ODD_ROWS]
+    docs = documents(spark, rows)
+    kept = keep_good(docs)
+    assert kept.dtypes == docs.dtypes and "Exchange" not in physical_plan(kept)
+    assert kept.exceptAll(docs).count() == 0 < kept.count() < len(rows)
+    accepted = judge(docs).where("kept").select("doc_id", "n_words").collect()
+    assert in_any_order((row.doc_id, len(words(row.text))) for row in kept.collect()) == in_any_order(accepted)
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     assert judge(documents(spark, [(seed, prose(seed, 20 + seed)) for seed in range(200)])).where("kept").count() == 200
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert judge(documents(spark, [])).count() == 0
+    assert judge(documents(spark, [])).count() == keep_good(documents(spark, [])).count() == 0
 
 
 def test_measuring_needs_no_python_and_splits_each_text_once(spark, capture):
