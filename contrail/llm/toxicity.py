@@ -5,11 +5,14 @@ L1 penalty leaves nearly all weights at exactly zero, so the model is a short li
 
 A text has thousands of features and only a few of them make it toxic. So a feature's value is its log-count ratio
 between the classes (Wang and Manning, 2012), which keeps the many chance ones from explaining a few examples away.
+That value is scaled by the feature's prominence in the text: an insult says more in a sentence than on a page,
+and more when it is repeated.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from contrail.llm.arrays import KeyIndex, distinct, mix
 from contrail.llm.batches import per_text, share, text_slices
 from contrail.llm.training import Parameters, choose_labelled, fit_on_sample, sigmoid, with_verdict
-from contrail.llm.words import grams, hash_strings, split_terms
+from contrail.llm.words import Words, grams, hash_strings, split_terms
 from contrail.operators.sampling import DEFAULT_SEED
 
 THRESHOLD = 0.7
@@ -32,10 +35,23 @@ STEM_LENGTHS = (4, 6)
 
 FEATURE_BITS = 32
 
+# Occurrences in the whole text are set against at most this many words, so that length cannot dilute an insult away.
+PASSAGE_WORDS = 100
+
+# Every text counts as this many words longer, so that a single word cannot make up all of it.
+PRIOR_WORDS = 20
+
+
+class Example(NamedTuple):
+    """A text as a sparse vector. No coordinate is listed twice."""
+
+    coordinates: np.ndarray
+    values: np.ndarray
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that count, what each adds to a text's margin, and the intercept."""
+    """The sorted hashes of the features that count, the weight of each one's prominence, and the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -51,11 +67,11 @@ class ToxicityModel:
 
     def toxicity(self, texts: pa.StringArray) -> pa.Array:
         """The score of each text."""
-        margins = np.full(len(texts), self.bias, float)
-        for features, owners in hashed_features(texts):
+        terms, margins = split_terms(texts), np.full(len(texts), self.bias, float)
+        for features, owners in hashed_features(terms):
             found, places = self._index.find(features)
-            owners, places = np.divmod(distinct(owners[found] << FEATURE_BITS | places), 1 << FEATURE_BITS)
-            margins += np.bincount(owners, self.weights[places], len(texts))
+            owners, places, prominence = with_prominence(owners[found], places, terms.counts)
+            margins += np.bincount(owners, self.weights[places] * prominence, len(texts))
         return pa.array(sigmoid(margins))
 
     @cached_property
@@ -91,11 +107,13 @@ class ToxicityTrainer:
 
     def fit_sample(self, sample: pa.Table) -> Parameters:
         """The model's fields for a table of texts and labels."""
-        examples = [features for texts, _ in text_slices(sample.to_batches()) for features in _feature_sets(texts)]
+        examples = [example for texts, _ in text_slices(sample.to_batches()) for example in _hashed_examples(texts)]
         index = KeyIndex(_common_features(examples, self.min_documents))
         intercept = len(index.keys)
-        for number, features in enumerate(examples):
-            examples[number] = np.append(index.find(features)[1], intercept).astype(np.int32)
+        for number, (features, prominence) in enumerate(examples):
+            found, places = index.find(features)
+            coordinates = np.append(places, intercept).astype(np.int32)
+            examples[number] = Example(coordinates, np.append(prominence[found], np.float16(1)))
         labels = sample["label"].to_numpy()
         values = self.feature_values(examples, labels, intercept + 1)
         values[intercept] = 1.0
@@ -103,27 +121,28 @@ class ToxicityTrainer:
         active = np.flatnonzero(weights[:intercept])
         return {"features": index.keys[active], "weights": weights[active], "bias": weights[intercept]}
 
-    def feature_values(self, examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-        """For each of ``size`` coordinates, the log of how much commoner it is in one class than in the other.
+    def feature_values(self, examples: list[Example], labels: np.ndarray, size: int) -> np.ndarray:
+        """For each of ``size`` coordinates, the log of how much more prominent it is in one class than the other.
 
         Each starts with ``prior_documents`` occurrences that favour neither class. Harmless words seldom undo an
         insult, so the value of one that favours the harmless class is multiplied by ``harmless_scale``.
         """
         counts = np.zeros((2, size))
-        for present, label in zip(examples, labels, strict=True):
-            counts[int(label > 0), present] += 1
+        for (present, prominence), label in zip(examples, labels, strict=True):
+            counts[int(label > 0), present] += prominence
         totals = counts.sum(axis=1, keepdims=True) + 1
         harmless, toxic = np.log(counts * (totals.sum() / totals) + self.prior_documents)
         return np.maximum(toxic - harmless, self.harmless_scale * (harmless - toxic))
 
-    def follow_leader(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The weights that FTRL-proximal gives for examples that list the coordinates at which they have ``values``."""
-        pull, squares = np.zeros(len(values)), np.zeros(len(values))
+    def follow_leader(self, examples: list[Example], labels: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """The weights that FTRL-proximal gives for the examples, with each coordinate multiplied by its scale."""
+        pull, squares = np.zeros(len(scales)), np.zeros(len(scales))
         random = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
-                present = examples[number].astype(np.int64)
-                own_values, own_pull, own_squares = values[present], pull[present], squares[present]
+                present = examples[number].coordinates.astype(np.int64)
+                own_values = scales[present] * examples[number].values
+                own_pull, own_squares = pull[present], squares[present]
                 weights = self._weights(own_pull, own_squares)
                 gradient = (sigmoid((weights * own_values).sum()) - labels[number]) * own_values
                 stiffening = (np.sqrt(own_squares + gradient**2) - np.sqrt(own_squares)) / self.alpha
@@ -135,9 +154,8 @@ class ToxicityTrainer:
         return (pull.clip(-self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
 
-def hashed_features(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hashed_features(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the 32-bit hash of every occurrence and the number of its text."""
-    terms = split_terms(texts)
     for pattern in GRAM_PATTERNS:
         hashes, owners = grams(terms.hashes, terms.owners, pattern)
         yield hashes.astype(np.uint32), owners
@@ -146,13 +164,25 @@ def hashed_features(texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndar
         yield mix(stems + np.uint64(length)).astype(np.uint32), terms.owners
 
 
-def _feature_sets(texts: pa.StringArray) -> list[np.ndarray]:
-    keys = distinct(np.concatenate([owners << FEATURE_BITS | features for features, owners in hashed_features(texts)]))
-    return np.split(keys.astype(np.uint32), np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(texts))))
+def with_prominence(owners: np.ndarray, features: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each pair of a text and a feature once, in order, with the log of one plus its occurrences a passage."""
+    pairs, repeats = np.unique(owners << FEATURE_BITS | features, return_counts=True)
+    owners = pairs >> FEATURE_BITS
+    lengths = np.minimum(word_counts, PASSAGE_WORDS) + PRIOR_WORDS
+    return owners, pairs.astype(np.uint32), np.log1p(PASSAGE_WORDS * repeats / lengths[owners])
+
+
+def _hashed_examples(texts: pa.StringArray) -> Iterator[Example]:
+    terms = split_terms(texts)
+    features, owners = map(np.concatenate, zip(*hashed_features(terms), strict=True))
+    owners, features, prominence = with_prominence(owners, features, terms.counts)
+    cuts = np.searchsorted(owners, np.arange(1, len(texts)))
+    # The whole sample is held in one task, and three digits are enough to learn from.
+    return map(Example, np.split(features, cuts), np.split(prominence.astype(np.float16), cuts))
 
 
-def _common_features(examples: list[np.ndarray], min_documents: int) -> np.ndarray:
-    ordered = np.concatenate(examples)
+def _common_features(examples: list[Example], min_documents: int) -> np.ndarray:
+    ordered = np.concatenate([example.coordinates for example in examples])
     ordered.sort()
     later = ordered[min_documents - 1 :]
     return distinct(later[later == ordered[: len(later)]])

@@ -12,7 +12,7 @@ import pytest
 
 from contrail.llm import queries
 from contrail.llm.quality_model import QualityModel, QualityTrainer, extract_features
-from contrail.llm.toxicity import ToxicityModel, ToxicityTrainer
+from contrail.llm.toxicity import Example, ToxicityModel, ToxicityTrainer, with_prominence
 from contrail.llm.training import choose_labelled, fit_on_sample
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, stored_rows
 from tests.support import physical_plan
@@ -30,6 +30,7 @@ def test_updates_are_those_of_the_published_algorithm(x):
     chance, settings = random.Random(8), ToxicityTrainer(epochs=1, l1=0.6)
     examples = [np.array(chance.sample(range(30), 4)) for _ in range(300)]
     labels = np.array([int(0 in example or 1 in example) for example in examples])
+    own = [{i: chance.uniform(0.25, 3) for i in example} for example in examples]
     z, n = [0.0] * 30, [0.0] * 30
 
     def weight(i):
@@ -38,16 +39,35 @@ def test_updates_are_those_of_the_published_algorithm(x):
 
     for number in np.random.default_rng(settings.seed).permutation(300):
         w = {i: weight(i) for i in examples[number]}
-        miss = 1 / (1 + math.exp(-sum(w[i] * x[i] for i in w))) - labels[number]
+        miss = 1 / (1 + math.exp(-sum(w[i] * x[i] * own[number][i] for i in w))) - labels[number]
         for i in w:
-            g = miss * x[i]
+            g = miss * x[i] * own[number][i]
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
             n[i] += g * g
-    assert settings.follow_leader(examples, labels, x) == pytest.approx([weight(i) for i in range(30)])
+    vectors = [Example(np.array(list(values)), np.array(list(values.values()))) for values in own]
+    assert settings.follow_leader(vectors, labels, x) == pytest.approx([weight(i) for i in range(30)])
+
+
+def test_prominence_follows_a_features_rate_and_never_vanishes():
+    owners, features = np.array([2, 0, 0, 0]), np.array([7, 2**32 - 1, 7, 2**32 - 1], np.uint32)
+    owners, features, prominence = with_prominence(owners, features, np.array([80, 0, 10**12]))
+    assert (owners.tolist(), features.tolist()) == ([0, 0, 2], [7, 2**32 - 1, 7])
+    assert prominence == pytest.approx([math.log(2), math.log(3), math.log(1 + 100 / 120)])
+
+
+def test_a_tirade_is_told_from_a_mention_of_the_same_word():
+    def text(seed: int) -> str:
+        return " blorg ".join(prose(10 * seed + part, 30 if seed % 2 else 120) for part in range(8 if seed % 2 else 2))
+
+    sample = pa.table({"text": [text(seed) for seed in range(200)], "label": [0, 1] * 100})
+    model = ToxicityModel(**ToxicityTrainer().fit_sample(sample))
+    scores = model.toxicity(pa.array([text(seed) for seed in range(200, 400)])).to_numpy()
+    assert scores[1::2].min() > 0.7 > scores[::2].max()
 
 
 def test_a_features_value_is_its_smoothed_log_count_ratio():
-    examples, labels = [np.array([0, 1])] * 20 + [np.array([0, 2])] * 20, np.repeat([1, 0], 20)
+    labels = np.repeat([1, 0], 20)
+    examples = [Example(np.array([0, 2 - label]), np.ones(2)) for label in labels]
     values = ToxicityTrainer(prior_documents=10, harmless_scale=0.5).feature_values(examples, labels, 4)
     assert values == pytest.approx([0, math.log(25 / 5), 0.5 * math.log(25 / 5), 0])
 
@@ -62,6 +82,8 @@ def test_insults_in_long_texts_are_learned_from_few_examples():
     model = ToxicityModel(**ToxicityTrainer().fit_sample(sample))
     flagged = model.toxicity(pa.array([text(seed) for seed in range(256, 1056)])).to_numpy().reshape(-1, 8) >= 0.7
     assert flagged[:, 0].mean() >= 0.95 and not flagged[:, 1:].any()
+    book = prose(-1, 20_000, "0123456789")
+    assert model.toxicity(pa.array([book, f"{book} {insults[0]}"])).to_numpy().round().tolist() == [0, 1]
 
 
 @pytest.mark.parametrize("label", [0, 1])
