@@ -39,6 +39,12 @@ _PATTERNS_PER_TASK = 100_000
 _PLAIN_WORD = r"""(?<!\S)[("“«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[.,;:!?)"”»]?(?!\S)"""
 _SENTENCE_END = r"[.!?](?<![.!?]{2})(?=\s++[\p{Lu}\p{Lo}]|\s*+\z)"
 
+# A word without any letter or digit, such as the bars and arrows between the entries of a menu.
+_SEPARATOR = r"(?<!\S)[^\s\p{L}\p{N}]++(?!\S)"
+
+# Looking like prose is no evidence for a text that is padded out with separators or with words said over and over.
+_NOT_PADDED = "n_separators + n_stutters < 0.2 * n_words"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,15 +61,19 @@ class Rule:
 
 # The first two look for what prose has. The others each look for one defect, whose absence says nothing.
 RULES = (
-    Rule("letters", "n_letters < 0.7 * word_chars", "n_letters > 0.9 * word_chars"),
-    Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.8 * n_words"),
+    Rule("letters", "n_letters < 0.7 * word_chars", f"n_letters > 0.9 * word_chars AND {_NOT_PADDED}"),
+    Rule(
+        "plain_words", "n_plain_words - n_stutters < 0.6 * n_words", f"n_plain_words > 0.8 * n_words AND {_NOT_PADDED}"
+    ),
     Rule("fragment", "n_words < 10"),
     Rule("endless_sentences", "n_words > 100 * (n_sentences + 1)"),
     Rule("long_words", "word_chars > 12 * n_words"),
     Rule("symbols", "n_symbols > 0.1 * n_words"),
+    Rule("separators", "n_separators > 0.2 * n_words"),
     Rule("capitals", "n_capitals > 0.5 * n_letters"),
     Rule("exclamations", "n_exclamations > 0.2 * n_words"),
     Rule("vocabulary", "n_distinct_words < 0.2 * least(n_words, 5000)"),
+    Rule("stutter", "n_stutters > 0.2 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_passages", "n_repeat_words > 0.2 * n_words"),
 )
@@ -144,6 +154,8 @@ def _counts() -> Column:
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_plain_words": F.regexp_count(text, F.lit(_PLAIN_WORD)),
+            "n_separators": F.regexp_count(text, F.lit(_SEPARATOR)),
+            "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_sentences": F.regexp_count(text, F.lit(_SENTENCE_END)),
             "n_letters": characters(r"\p{L}\p{M}"),
             "n_capitals": characters(r"\p{Lu}"),

@@ -57,6 +57,21 @@ def test_one_failed_rule_does_not_reject_a_text(spark):
     assert [row.kept for row in judged] == [True] * 81 + [False] * 20
 
 
+def test_separators_and_stutters_are_counted(spark):
+    rows = [(1, "| home | » é 7 a|b ..."), (2, "no no\nno No yes no"), (3, None), (4, "- -")]
+    counted = measure(documents(spark, rows)).select("doc_id", "n_separators", "n_stutters").collect()
+    assert in_any_order(counted) == [(1, 4, 0), (2, 0, 2), (3, 0, 0), (4, 2, 1)]
+
+
+def test_menus_and_stuttering_are_rejected_though_made_of_real_words(spark):
+    clean = [prose(seed, 90) for seed in range(300)]
+    menus = [" | ".join(f"{word}department" for word in words(prose(seed, 40))) for seed in range(10)]
+    stuttering = [" ".join(f"{word} " * 4 for word in words(prose(seed, 20))) for seed in range(10)]
+    judged = judge(documents(spark, list(enumerate([*clean, *menus, *stuttering])))).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.kept for row in judged] == [True] * 300 + [False] * 20
+
+
 def test_filtering_keeps_the_accepted_rows_with_their_own_columns(spark):
     rows = [*((seed, prose(seed, 10 + seed)) for seed in range(30)), *ODD_ROWS]
     docs = documents(spark, rows)
