@@ -151,10 +151,6 @@ class _ChunkCache:
         return start
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
 def _chunk_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Where UTF-8 texts can be cut without changing their tokens.
 
