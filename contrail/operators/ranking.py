@@ -88,6 +88,15 @@ def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return placed.select(*rows.columns, "place")
 
 
+def number_short_list(rows: DataFrame, order: Sequence[Column], expected: int = 1000) -> DataFrame:
+    """``number_all`` in one pass for a list of at most ``expected`` rows. A longer one costs that pass extra."""
+    first = top(rows, order, expected + 1).withColumn("place", F.col("place").cast("long"))
+    fetched = first.toArrow()
+    if len(fetched) > expected:
+        return number_all(rows, order)
+    return rows.sparkSession.createDataFrame(fetched, first.schema)
+
+
 def _rows_per_second(rows: DataFrame, time_column: str, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, F.unix_seconds(time_column).alias("second")).count()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contrail.functions.flight import UNKNOWN
 from contrail.functions.times import ACTIVE_PERIOD, DAY, HOUR, MINUTE
 from contrail.operators.filters import complete, recent
-from contrail.operators.ranking import number_all, top
+from contrail.operators.ranking import number_short_list, top
 
 # How far back most panels look. Only the time series looks further.
 PANEL_SPAN = 30 * MINUTE
@@ -79,7 +79,7 @@ def time_series(hourly: DataFrame, now: datetime, span: timedelta = DAY) -> Data
 def distinct_countries(segments: DataFrame, now: datetime, span: timedelta = PANEL_SPAN) -> DataFrame:
     """The countries seen lately, numbered in code point order: the choices of the country filter."""
     countries = complete(recent_segments(segments, now, span), ["origin_country"]).select("origin_country").distinct()
-    return number_all(countries, [F.asc("origin_country")]).withColumn("place", F.col("place").cast("int"))
+    return number_short_list(countries, [F.asc("origin_country")]).withColumn("place", F.col("place").cast("int"))
 
 
 def countries_by_aircraft(observations: DataFrame, limit: int = 20) -> DataFrame:

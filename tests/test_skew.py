@@ -57,6 +57,13 @@ def test_numbering_runs_on_across_sorted_ranges(spark, skewed, order):
     assert numbered == [(place, *row) for place, row in enumerate(expected, 1)]
 
 
+@pytest.mark.parametrize(("length", "expected"), [(0, 5), (5, 5), (6, 5), (40, 5)])
+def test_a_list_is_numbered_whole_even_if_it_is_longer_than_expected(spark, length, expected):
+    numbered = ranking.number_short_list(spark.range(length), [F.desc("id")], expected)
+    assert numbered.dtypes == [("id", "bigint"), ("place", "bigint")]
+    assert sorted(numbered.collect()) == [(number, length - number) for number in range(length)]
+
+
 def test_the_size_check_counts_text(spark):
     assert fits_broadcast(spark.range(10).withColumn("text", F.lit("x")), max_bytes=1_000)
     assert not fits_broadcast(spark.range(10).withColumn("text", F.lit("x" * 100)), max_bytes=1_000)
