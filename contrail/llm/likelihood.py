@@ -1,13 +1,14 @@
 """Scoring documents with a probabilistic suffix tree that is learned from the whole corpus.
 
-The root of the tree is the add-one distribution over the whole vocabulary, which grows with the corpus and stays a
-table. A context is a candidate, and lists a next token, only from a least share of all tokens on. So each level of the
-tree has at most the inverse of that share in entries, and the tree can be sent to every task.
+The root of the tree is the add-one distribution over the whole vocabulary. The vocabulary and the contexts grow with
+the corpus and stay tables. A text's score is a sum over its runs of tokens: every task holds the terms of the most
+common runs, and all other runs get theirs by a join.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,40 +16,80 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.arrays import as_lists
+from contrail.llm.arrays import KeyIndex, as_lists
 from contrail.llm.batches import per_text, share, text_slices, texts_and_ids
-from contrail.llm.suffix_tree import NO_RUN, Runs, SuffixTree, grow, tokenize
+from contrail.llm.runs import COUNTED_BYTES, Sieve, Symbols, TextRuns, frequent_runs, hash_runs, tokenize
+from contrail.llm.suffix_tree import grow, next_level
 from contrail.session import materialize
 
-_COUNTED_BYTES = 2 << 20
+# The most tokens that get a short symbol, and the most runs that every task holds. Neither changes a score.
+CODED_TOKENS = 100_000
+HOT_RUNS = 500_000
 
-_SUMS = ("n_tokens", "n_known", "log_counts", "lift")
-_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, lift double, rare_tokens array<string>"
+_TERMS = ("n_known", "log_counts", "lift")
+_SUMS = ("n_tokens", *_TERMS)
+_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, lift double, rare_runs array<string>"
 
 
 @dataclass(frozen=True)
-class _FrequentPart:
-    """What every task holds: the tree, and the counts of its tokens."""
-
-    tree: SuffixTree
-    counts: np.ndarray
+class _HotPart:
+    """What every task holds: the most common ``runs`` with their ``terms``, by ascending hash, and a sieve of all."""
+
+    symbols: Symbols
+    depth: int
+    sieve: Sieve
+    hashes: np.ndarray
+    runs: pa.StringArray
+    terms: np.ndarray
+
+    @classmethod
+    def of(cls, terms: DataFrame, symbols: Symbols, depth: int) -> "_HotPart":
+        hot = _most_common(terms, HOT_RUNS)
+        runs = hot["run"].combine_chunks().cast(pa.string())
+        hashes = hash_runs(runs)
+        order = np.argsort(hashes)
+        values = np.array([hot[name].to_numpy()[order] for name in _TERMS], float)
+        return cls(symbols, depth, Sieve.of(terms), hashes[order], runs.take(order), values)
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.hashes)
 
     def partial_scores(self, texts: pa.StringArray) -> pa.StructArray:
-        """For each text, the sums that need no rare token's count, and its rare tokens."""
-        text = tokenize(texts)
-        numbers = self.tree.runs.numbers(text)
-        counts, rare = np.append(self.counts, 0)[numbers], text.only(numbers == NO_RUN)
-        terms = (np.sign(counts), np.log10(counts + 1), self.tree.lifts(text, numbers))
-        sums = [text.counts, *(np.add.reduceat(each, text.offsets[:-1]) for each in terms)]
-        return pa.StructArray.from_arrays([*sums, as_lists(rare.values, rare.counts)], [*_SUMS, "rare_tokens"])
+        """For each text, the sums over its hot runs, and those of its other runs that the tree may have."""
+        text, sums, rare, rare_owners = TextRuns(texts, self.symbols), np.zeros((len(_TERMS), len(texts))), [], []
+        for length in range(1, self.depth + 2):
+            hashes = text.hashes(length)
+            ends = np.flatnonzero(text.fits(length) & self.sieve.passes(hashes))
+            runs, owners = text.written(length, ends), text.tokens.owners[ends]
+            is_hot, places = self._find(runs, hashes[ends])
+            sums += [np.bincount(owners[is_hot], term[places], len(texts)) for term in self.terms]
+            rare.append(runs.filter(~is_hot))
+            rare_owners.append(owners[~is_hot])
+        owners = np.concatenate(rare_owners)
+        by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
+        rare_runs = as_lists(by_text, np.bincount(owners, minlength=len(texts)))
+        columns = [text.tokens.counts, sums[0].astype(np.int64), *sums[1:], rare_runs]
+        return pa.StructArray.from_arrays(columns, [*_SUMS, "rare_runs"])
+
+    def _find(self, runs: pa.StringArray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, places = self._index.find(hashes)
+        is_hot = np.zeros(len(runs), bool)
+        is_hot[found] = pc.equal(runs.take(found), self.runs.take(places)).to_numpy(zero_copy_only=False)
+        return is_hot, places[is_hot[found]]
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A suffix tree, the count of every ``token`` in ``vocabulary``, and the numbers of all and of distinct tokens."""
+    """A suffix tree, the count of every ``token`` in ``vocabulary``, and the numbers of all and of distinct tokens.
+
+    ``tree`` has the ``count``, ``other_lift`` and ``listed_lift`` of every ``run`` that bears on a score, single tokens
+    included. Its runs are written in ``symbols``, and no context has over ``depth`` tokens.
+    """
 
-    tree: SuffixTree
-    frequent_counts: np.ndarray
+    tree: DataFrame
+    symbols: Symbols
+    depth: int
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
@@ -59,16 +100,18 @@ class TextModel:
         Both scores are the log10 probability of the whole text with its end: ``base_score`` at the root alone, and
         ``score`` with each token in the state of its longest retained suffix. An empty or null text is its end alone.
         Repeated rows repeat their result, null ids are passed on, an empty table gives no rows, and other columns
-        are ignored. Only rare tokens are joined to the vocabulary, so frequent ones cannot crowd a task.
+        are ignored. Only rare runs are joined to the tree, so its common ones cannot crowd a task.
         """
-        shared = share(docs.sparkSession, _FrequentPart(self.tree, self.frequent_counts))
-        partial = per_text(_FrequentPart.partial_scores, shared, _PARTIAL_SCORE).alias("partial")
+        is_token = (~F.col("run").contains(" ")).cast("long")
+        log_counts, lift = is_token * F.log10(F.col("count") + 1), F.col("other_lift") + F.col("listed_lift")
+        terms = self.tree.withColumns({"n_known": is_token, "log_counts": log_counts, "lift": lift})
+        hot = _HotPart.of(terms.select("run", "count", *_TERMS), self.symbols, self.depth)
+        partial = per_text(_HotPart.partial_scores, share(docs.sparkSession, hot), _PARTIAL_SCORE).alias("partial")
         numbered = docs.select(F.col("doc_id").cast("long"), partial).withColumn("row", F.monotonically_increasing_id())
         # Once stored, a row keeps its number when a task is repeated, so ids need be neither unique nor evenly spread.
         rows = materialize(numbered.select("row", "doc_id", "partial.*"), "partial_scores")
-        rare = rows.select("row", F.explode("rare_tokens").alias("token")).join(self.vocabulary, "token")
-        known = rare.select("row", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("log_counts"))
-        parts = rows.drop("rare_tokens").unionByName(known, allowMissingColumns=True).groupBy("row")
+        rare = rows.select("row", F.explode("rare_runs").alias("run")).join(terms, "run").select("row", *_TERMS)
+        parts = rows.drop("rare_runs").unionByName(rare, allowMissingColumns=True).groupBy("row")
         totals = parts.agg(F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in _SUMS])
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)
         scores = [base.alias("base_score"), (base + F.col("lift")).alias("score")]
@@ -79,12 +122,11 @@ class TextModel:
 class TextModelTrainer:
     """Counts all of a corpus and grows a tree with contexts of up to ``max_depth`` tokens.
 
-    A run of tokens is frequent if it occurs ``min_count`` times and at ``min_share`` of all positions.
-    ``suffix_tree.grow`` explains the other settings.
+    A run of tokens is frequent if it occurs ``min_count`` times, however large the corpus is.
+    ``suffix_tree`` explains the other settings.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 8
     smoothing: float = 20.0
     min_divergence: float = 2.0
@@ -95,30 +137,42 @@ class TextModelTrainer:
         counted = texts.mapInArrow(_token_counts, "token string, count long")
         vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
         total, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        is_frequent = F.col("count") >= max(self.min_count, math.ceil(self.min_share * total))
-        tokens = vocabulary.where(is_frequent).toArrow().sort_by("token")
-        runs, counts = Runs(tokens["token"].combine_chunks().cast(pa.string())), [tokens["count"].to_numpy()]
-        while len(runs.keys) < self.max_depth and len(counts[-1]):
-            longer = _longer_runs(texts, runs).where(is_frequent).toArrow().sort_by("key")
-            runs = Runs(runs.tokens, (*runs.keys, longer["key"].to_numpy()))
-            counts.append(longer["count"].to_numpy())
-        root = (counts[0] + 1) / (total + different + 1)
-        tree = grow(runs, counts, root, self.smoothing, self.min_divergence)
-        return TextModel(tree, counts[0], vocabulary, total, different)
+        common = _most_common(vocabulary, CODED_TOKENS).sort_by([("count", "descending"), ("token", "ascending")])
+        symbols = Symbols(common["token"].combine_chunks().cast(pa.string()))
+        parts = materialize(_as_runs(vocabulary, symbols), "runs")
+        root = parts.withColumn("probability", (F.col("count") + 1) / (total + different + 1))
+        level, levels = root.where(F.col("count") >= self.min_count), []
+        for depth in range(1, self.max_depth + 1):
+            if level.isEmpty():
+                break
+            longer = frequent_runs(texts, symbols, level, depth + 1, self.min_count, total)
+            level = materialize(next_level(longer, level, depth, self.smoothing), "runs")
+            levels.append(level)
+        for part in grow(levels, self.smoothing, self.min_divergence):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        lifts = [(F.sum(name) if levels else F.lit(0.0)).alias(name) for name in ("other_lift", "listed_lift")]
+        tree = materialize(parts.groupBy("run", "count").agg(*lifts).fillna(0), "suffix_tree")
+        return TextModel(tree, symbols, len(levels), vocabulary, total, different)
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (texts,) in text_slices(batches, _COUNTED_BYTES):
+    for (texts,) in text_slices(batches, COUNTED_BYTES):
         yield pa.record_batch(pc.value_counts(tokenize(texts).values).flatten(), ["token", "count"])
 
 
-def _longer_runs(texts: DataFrame, runs: Runs) -> DataFrame:
-    """The ``key`` and ``count`` of every candidate run that is one token longer than the longest of ``runs``."""
-    shared = share(texts.sparkSession, runs)
+def _as_runs(vocabulary: DataFrame, symbols: Symbols) -> DataFrame:
+    """Each token as a ``run`` of one, with its ``count``."""
+    shared = share(vocabulary.sparkSession, symbols)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, counts in text_slices(batches):
+            yield pa.record_batch({"run": shared.value.of(tokens), "count": counts})
+
+    return vocabulary.mapInArrow(write, "run string, count long")
 
-    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (some,) in text_slices(batches, _COUNTED_BYTES):
-            keys, counts = np.unique(shared.value.longer_candidates(tokenize(some)), return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
 
-    return texts.mapInArrow(count_runs, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+def _most_common(counted: DataFrame, most: int) -> pa.Table:
+    """The rows with the highest ``count``, down to the lowest count that keeps them to ``most`` rows."""
+    sizes = counted.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by([("count", "descending")])
+    left_out = sizes["count"].to_numpy()[np.cumsum(sizes["rows"].to_numpy()) > most]
+    return counted.where(F.col("count") > int(left_out.max(initial=0))).toArrow()

@@ -1,135 +1,70 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays with one level for each length.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as tables with one level for each length.
 
-A run is a sequence of tokens that is frequent in the corpus. The runs of one length are numbered by their sorted keys,
-and the key of a run combines the number of the run without its last token with the number of that token.
+A context's parent is the context without its oldest token. A lift is the log10 of a token's probability after a context
+over that after its parent. The parent of a retained context is retained too, so the lifts of all the retained contexts
+before a token lead from its probability at the root to that in the state of the longest one.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+import sys
+from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from contrail.llm.arrays import KeyIndex, ranges
-from contrail.llm.words import Words, split_words
+from contrail.session import materialize
 
-# No word is empty, so this can stand for the end of a text. As a context, it stands for the beginning of one.
-END = ""
 
-NO_RUN = -1
+def next_level(runs: DataFrame, shorter: DataFrame, depth: int, smoothing: float) -> DataFrame:
+    """For each ``run`` and ``count``, the ``probability`` of its last token after its ``context`` of ``depth`` tokens.
 
-
-def tokenize(texts: pa.StringArray) -> Words:
-    """Each text's words, with A to Z in lower case, and then ``END``."""
-    words = split_words(pc.ascii_lower(texts))
-    places = ranges(words.offsets[:-1], words.counts + 1)
-    places[np.cumsum(words.counts + 1) - 1] = len(words.values)
-    return Words(pa.concat_arrays([words.values, pa.array([END])]).take(places), words.counts + 1)
-
-
-@dataclass(frozen=True)
-class Runs:
-    """The frequent ``tokens``, and the sorted ``keys`` of the runs of two tokens, of three and so on."""
-
-    tokens: pa.StringArray
-    keys: tuple[np.ndarray, ...] = ()
-
-    @cached_property
-    def _indexes(self) -> list[KeyIndex]:
-        return [KeyIndex(keys) for keys in self.keys]
-
-    def numbers(self, text: Words) -> np.ndarray:
-        """The number of each token of ``text`` among the frequent ones, or ``NO_RUN``."""
-        return pc.index_in(text.values, self.tokens).fill_null(NO_RUN).to_numpy().astype(np.int64)
-
-    def contexts(self, text: Words, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1 on: the run before each token, and the one that it makes with the token."""
-        # Every text ends with END, so the token before any text's first is END as well.
-        before = np.roll(numbers, 1)
-        for index in self._indexes:
-            possible = np.flatnonzero((before != NO_RUN) & (numbers != NO_RUN))
-            found, places = index.find(before[possible] * len(self.tokens) + numbers[possible])
-            extended = np.full(len(numbers), NO_RUN)
-            extended[possible[found]] = places
-            yield before, extended
-            before = np.roll(extended, 1)
-            before[text.offsets[:-1]] = NO_RUN
-
-    def longer_candidates(self, text: Words) -> np.ndarray:
-        """The key of each occurrence of a run that is one token longer than those known, and could be frequent.
-
-        It can be only if it is also frequent without its first token, and without its last.
-        """
-        longest = numbers = self.numbers(text)
-        for _, extended in self.contexts(text, numbers):
-            longest = extended
-        before = np.roll(longest, 1)
-        if self.keys:
-            before[text.offsets[:-1]] = NO_RUN
-        possible = (before != NO_RUN) & (longest != NO_RUN)
-        return before[possible] * len(self.tokens) + numbers[possible]
-
-
-class Level(NamedTuple):
-    """The contexts of one length. A lift is the log10 of a token's probability over its probability at the root.
-
-    ``listed_lift`` is that of each run one token longer, after its context. Any other token's lift is the one that it
-    has after the context's parent, plus the context's ``other_lift``.
+    The context was ``seen`` so often, and its counts are smoothed with ``smoothing`` draws from its parent, which gives
+    the token the ``inherited`` probability. ``shorter`` is the level before.
     """
+    contexts = shorter.select(F.col("run").alias("context"), F.col("count").alias("seen"))
+    suffixes = shorter.select(F.col("run").alias("suffix"), F.col("probability").alias("inherited"))
+    parts = {"context": F.substring_index("run", " ", depth), "suffix": F.substring_index("run", " ", -depth)}
+    joined = runs.withColumns(parts).join(contexts, "context").join(suffixes, "suffix").drop("suffix")
+    return joined.withColumn("probability", _smoothed(F.col("count"), F.col("inherited"), smoothing))
 
-    retained: np.ndarray
-    listed_lift: np.ndarray
-    other_lift: np.ndarray
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The states of the model. A context's parent is the context without its oldest token."""
-
-    runs: Runs
-    levels: tuple[Level, ...]
-
-    def lifts(self, text: Words, numbers: np.ndarray) -> np.ndarray:
-        """The lift of each token in the state of the longest retained suffix of what precedes it."""
-        lifts = np.zeros(len(numbers))
-        for level, (before, extended) in zip(self.levels, self.runs.contexts(text, numbers), strict=True):
-            known = np.flatnonzero(before != NO_RUN)
-            here = known[level.retained[before[known]]]
-            lifts[here] += level.other_lift[before[here]]
-            listed = here[extended[here] != NO_RUN]
-            lifts[listed] = level.listed_lift[extended[listed]]
-        return lifts
 
+def grow(levels: Sequence[DataFrame], smoothing: float, min_divergence: float) -> Iterator[DataFrame]:
+    """The tree as tables of ``run`` and ``count``, with either an ``other_lift`` or a ``listed_lift``.
 
-def grow(runs: Runs, counts: list[np.ndarray], root: np.ndarray, smoothing: float, min_divergence: float) -> SuffixTree:
-    """Build the tree from the ``counts`` of the runs of each length and the ``root`` probabilities of the tokens.
+    Any token after a retained context has the context's ``other_lift``. One that the context lists has the
+    ``listed_lift`` of their run on top of that.
 
-    A context lists the tokens with which it makes a run, and lumps all others together. Its counts are smoothed with
-    ``smoothing`` draws from its parent, and the lump is shared out in the parent's proportions. It is retained if its
-    count times its Kullback-Leibler divergence from the parent is at least ``min_divergence`` for each listed token,
-    or if a longer context that ends with it is retained.
+    A context lists the tokens with which it makes a frequent run, and lumps all others together. The lump is shared out
+    in the parent's proportions, so a context that lists nothing equals its parent. A context is retained if its count
+    times its Kullback-Leibler divergence from the parent is at least ``min_divergence`` for each listed token, or if a
+    longer context that ends with it is retained.
     """
-    size, shorter = max(len(runs.tokens), 1), root
-    levels, suffixes = [], []
-    for length, keys in enumerate(runs.keys, start=1):
-        contexts, tokens = np.divmod(keys, size)
-        # The same run without its oldest token.
-        suffix = np.searchsorted(runs.keys[length - 2], suffixes[-1][contexts] * size + tokens) if suffixes else tokens
-        seen, together, inherited = counts[length - 1], counts[length], shorter[suffix]
-        lumped = seen - np.bincount(contexts, together, len(seen))
-        # Rounding must not take away the little that a nearly certain parent leaves to other tokens.
-        inherited_lump = np.maximum(1 - np.bincount(contexts, inherited, len(seen)), np.finfo(float).eps)
-        shorter = (together + smoothing * inherited) / (seen[contexts] + smoothing)
-        lump = (lumped + smoothing * inherited_lump) / (seen + smoothing)
-        divergence = lumped * np.log(lump / inherited_lump)
-        divergence += np.bincount(contexts, together * np.log(shorter / inherited), len(seen))
-        listed = np.bincount(contexts, minlength=len(seen))
-        retained = (listed > 0) & (divergence >= min_divergence * listed)
-        levels.append(Level(retained, np.log10(shorter / root[tokens]), np.log10(lump / inherited_lump)))
-        suffixes.append(suffix)
-    for length in range(len(levels), 1, -1):
-        levels[length - 2].retained[suffixes[length - 2][levels[length - 1].retained]] = True
-    return SuffixTree(runs, tuple(levels))
+    longer = None
+    for depth, level in reversed(list(enumerate(levels, start=1))):
+        contexts, is_retained = _contexts(level, smoothing), F.col("divergence") >= min_divergence * F.col("listed")
+        if longer is not None:
+            parents = longer.select(F.substring_index("context", " ", -depth).alias("context")).distinct()
+            contexts = contexts.join(parents.withColumn("is_parent", F.lit(True)), "context", "left")
+            is_retained |= F.col("is_parent").isNotNull()
+        retained = materialize(contexts.where(is_retained).select("context", "seen", "other_lift"), "contexts")
+        listed_lift = F.log10(F.col("probability") / F.col("inherited")) - F.col("other_lift")
+        yield retained.select(F.col("context").alias("run"), F.col("seen").alias("count"), "other_lift")
+        yield level.join(retained, "context").select("run", "count", listed_lift.alias("listed_lift"))
+        longer = retained
+
+
+def _contexts(level: DataFrame, smoothing: float) -> DataFrame:
+    sums = level.groupBy("context", "seen").agg(
+        F.count("*").alias("listed"),
+        F.sum("count").alias("count"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(F.col("count") * F.log(F.col("probability") / F.col("inherited"))).alias("gain"),
+    )
+    lumped = F.col("seen") - F.col("count")
+    # Rounding must not take away the little that a nearly certain parent leaves to other tokens.
+    inherited_lump = F.greatest(1 - F.col("inherited"), F.lit(sys.float_info.epsilon))
+    ratio = _smoothed(lumped, inherited_lump, smoothing) / inherited_lump
+    return sums.withColumns({"divergence": F.col("gain") + lumped * F.log(ratio), "other_lift": F.log10(ratio)})
+
+
+def _smoothed(count: Column, inherited: Column, smoothing: float) -> Column:
+    return (count + smoothing * inherited) / (F.col("seen") + smoothing)
