@@ -2,7 +2,7 @@
 
 The root of the tree is the add-one distribution over the whole vocabulary. The vocabulary and the contexts grow with
 the corpus and stay tables. A text's score is a sum over its runs of tokens: every task holds the terms of the most
-common runs, and all other runs get theirs by a join.
+common runs, and all other runs get theirs from the shards of the tree.
 """
 
 import math
@@ -11,72 +11,128 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from contrail.llm.arrays import KeyIndex, as_lists
-from contrail.llm.batches import per_text, share, text_slices, texts_and_ids
-from contrail.llm.runs import COUNTED_BYTES, Sieve, Symbols, TextRuns, frequent_runs, hash_runs, tokenize
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from contrail.llm.arrays import GOLDEN, as_lists
+from contrail.llm.batches import share, text_slices, texts_and_ids
+from contrail.llm.runs import (
+    COUNTED_BYTES,
+    Sieve,
+    StringIndex,
+    Symbols,
+    TextRuns,
+    frequent_runs,
+    hash_suffixes,
+    suffix_places,
+    summed_over_suffixes,
+    tokenize,
+)
+from contrail.llm.shards import BUNDLE, RUNS_PER_SHARD, SUMS, TABLE, TERMS, bundled, summed_terms
 from contrail.llm.suffix_tree import grow, next_level
-from contrail.session import materialize
+from contrail.llm.words import split_words
+from contrail.session import materialize, releasing_shuffles
+from contrail.sources.files import Store, interim_tables
 
 # The most tokens that get a short symbol, and the most runs that every task holds. Neither changes a score.
 CODED_TOKENS = 100_000
 HOT_RUNS = 500_000
 
-_TERMS = ("n_known", "log_counts", "lift")
-_SUMS = ("n_tokens", *_TERMS)
-_PARTIAL_SCORE = "n_tokens long, n_known long, log_counts double, lift double, rare_runs array<string>"
+# A row has either the sums of a slice of texts over their hot runs, or a bundle of its requests to a shard.
+_PARTIAL_SCORES = pa.schema(BUNDLE | SUMS | dict.fromkeys(("doc_id", "n_tokens"), pa.list_(pa.int64())))
+_TOTALS = "doc_id long, n_tokens long, n_known double, log_counts double, lift double"
 
 
 @dataclass(frozen=True)
 class _HotPart:
-    """What every task holds: the most common ``runs`` with their ``terms``, by ascending hash, and a sieve of all."""
+    """What every task holds: the most common runs, the ``totals`` of their own and their suffixes' terms, and a sieve.
+
+    Single ``tokens`` come first, and each ``longer`` run is known by the places of its suffix and its first token.
+    Any other run is rare. Its shortest rare suffix picks one of the ``shards``, so no common ending can crowd one.
+    """
 
     symbols: Symbols
     depth: int
     sieve: Sieve
-    hashes: np.ndarray
-    runs: pa.StringArray
-    terms: np.ndarray
+    tokens: pa.StringArray
+    longer: np.ndarray
+    totals: np.ndarray
+    shards: int
 
     @classmethod
     def of(cls, terms: DataFrame, symbols: Symbols, depth: int) -> "_HotPart":
-        hot = _most_common(terms, HOT_RUNS)
-        runs = hot["run"].combine_chunks().cast(pa.string())
-        hashes = hash_runs(runs)
-        order = np.argsort(hashes)
-        values = np.array([hot[name].to_numpy()[order] for name in _TERMS], float)
-        return cls(symbols, depth, Sieve.of(terms), hashes[order], runs.take(order), values)
+        hot = _most_common(terms, HOT_RUNS).sort_by([("n_known", "descending"), ("count", "descending")])
+        runs, n_tokens = hot["run"].combine_chunks().cast(pa.string()), int(hot["n_known"].to_numpy().sum())
+        tokens, suffixes = runs.take(np.arange(n_tokens)), suffix_places(runs, StringIndex(runs))
+        firsts = StringIndex(tokens).places(pc.list_element(pc.split_pattern(runs[n_tokens:], " ", max_splits=1), 0))
+        totals = summed_over_suffixes(np.array([hot[name].to_numpy() for name in TERMS]), suffixes)
+        shards = (terms.count() - len(runs)) // RUNS_PER_SHARD + 1
+        return cls(symbols, depth, Sieve.of(terms), tokens, _pair(suffixes[n_tokens:], firsts), totals, shards)
+
+    @cached_property
+    def _token_index(self) -> StringIndex:
+        return StringIndex(self.tokens)
 
     @cached_property
-    def _index(self) -> KeyIndex:
-        return KeyIndex(self.hashes)
-
-    def partial_scores(self, texts: pa.StringArray) -> pa.StructArray:
-        """For each text, the sums over its hot runs, and those of its other runs that the tree may have."""
-        text, sums, rare, rare_owners = TextRuns(texts, self.symbols), np.zeros((len(_TERMS), len(texts))), [], []
-        for length in range(1, self.depth + 2):
-            hashes = text.hashes(length)
-            ends = np.flatnonzero(text.fits(length) & self.sieve.passes(hashes))
-            runs, owners = text.written(length, ends), text.tokens.owners[ends]
-            is_hot, places = self._find(runs, hashes[ends])
-            sums += [np.bincount(owners[is_hot], term[places], len(texts)) for term in self.terms]
-            rare.append(runs.filter(~is_hot))
-            rare_owners.append(owners[~is_hot])
-        owners = np.concatenate(rare_owners)
-        by_text = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
-        rare_runs = as_lists(by_text, np.bincount(owners, minlength=len(texts)))
-        columns = [text.tokens.counts, sums[0].astype(np.int64), *sums[1:], rare_runs]
-        return pa.StructArray.from_arrays(columns, [*_SUMS, "rare_runs"])
-
-    def _find(self, runs: pa.StringArray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        found, places = self._index.find(hashes)
-        is_hot = np.zeros(len(runs), bool)
-        is_hot[found] = pc.equal(runs.take(found), self.runs.take(places)).to_numpy(zero_copy_only=False)
-        return is_hot, places[is_hot[found]]
+    def _longer_index(self) -> pd.Index:
+        return pd.Index(self.longer)
+
+    def partial_scores(self, texts: pa.StringArray) -> tuple[dict[str, np.ndarray], dict[str, pa.Array]]:
+        """Each text's sums over its hot runs, and requests for the longest rare run that may end at each token.
+
+        The tree has every suffix of its runs, so the search at a token ends with the first run that the sieve stops.
+        """
+        text, lengths = TextRuns(texts, self.symbols), range(1, self.depth + 2)
+        tokens = text.places(self._token_index)
+        places, hot_length = self._longest_hot(tokens, np.arange(len(tokens)), text.preceding + 1)
+        sums = [np.add.reduceat(total.take(places), text.tokens.offsets[:-1]) for total in self.totals]
+        longest, shards = hot_length.copy(), np.zeros(len(tokens), np.min_scalar_type(self.shards))
+        for length in lengths:
+            ends = np.flatnonzero((longest == length - 1) & text.fits(length))
+            ends = ends[self.sieve.passes(text.hashes(length).take(ends))]
+            longest[ends] = length
+            shortest = ends[hot_length.take(ends) == length - 1]
+            shards[shortest] = self._shard(text.hashes(length).take(shortest))
+        longest[longest == hot_length] = 0
+        by_length = {length: np.flatnonzero(longest == length) for length in lengths}
+        runs = pa.concat_arrays([text.written(length, ends) for length, ends in by_length.items()])
+        ends = np.concatenate([*by_length.values()])
+        owners = text.tokens.owners.take(ends).astype(np.int32)
+        own = {"owner": np.arange(len(texts), dtype=np.int32), "n_tokens": text.tokens.counts, **dict(zip(TERMS, sums))}
+        return own, bundled(np.argsort(owners, kind="stable"), shards.take(ends), runs, owner=owners)
+
+    def rare_terms(self, runs: pa.StringArray, *terms: pa.Array) -> dict[str, pa.Array]:
+        """Those of the tree's ``runs`` that are rare, bundled by shard with their ``terms``."""
+        symbols = split_words(runs)
+        tokens = self._token_index.places(symbols.values)
+        _, hot_length = self._longest_hot(tokens, symbols.offsets[1:] - 1, symbols.counts)
+        shards = self._shard(hash_suffixes(symbols, hot_length + 1))
+        values = {name: term.to_numpy() for name, term in zip(TERMS, terms)}
+        return bundled(np.flatnonzero(hot_length < symbols.counts), shards, runs, **values)
+
+    def _longest_hot(self, tokens: np.ndarray, ends: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and length of the longest hot run of up to ``most`` tokens at each of ``ends``, or -1 and 0."""
+        places = tokens.take(ends)
+        lengths, growing = (places >= 0).astype(np.int32), np.flatnonzero(places >= 0)
+        for back in range(1, self.depth + 1):
+            growing = growing[most.take(growing) > back]
+            found = self._longer_index.get_indexer(_pair(places.take(growing), tokens.take(ends.take(growing) - back)))
+            growing = growing[found >= 0]
+            places[growing], lengths[growing] = found[found >= 0] + len(self.tokens), back + 1
+        return places, lengths
+
+    def _shard(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * self.shards >> 32).view(np.int64)
+
+
+def _pair(suffixes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """A different number for every pair of places, -1 included, spread over all bits."""
+    return ((suffixes << 32) + firsts).view(np.uint64) * GOLDEN
 
 
 @dataclass(frozen=True)
@@ -100,22 +156,20 @@ class TextModel:
         Both scores are the log10 probability of the whole text with its end: ``base_score`` at the root alone, and
         ``score`` with each token in the state of its longest retained suffix. An empty or null text is its end alone.
         Repeated rows repeat their result, null ids are passed on, an empty table gives no rows, and other columns
-        are ignored. Only rare runs are joined to the tree, so its common ones cannot crowd a task.
+        are ignored. At most one run is shuffled for each token, and none where the common runs settle its term.
         """
-        is_token = (~F.col("run").contains(" ")).cast("long")
+        is_token = (~F.col("run").contains(" ")).cast("double")
         log_counts, lift = is_token * F.log10(F.col("count") + 1), F.col("other_lift") + F.col("listed_lift")
         terms = self.tree.withColumns({"n_known": is_token, "log_counts": log_counts, "lift": lift})
-        hot = _HotPart.of(terms.select("run", "count", *_TERMS), self.symbols, self.depth)
-        partial = per_text(_HotPart.partial_scores, share(docs.sparkSession, hot), _PARTIAL_SCORE).alias("partial")
-        numbered = docs.select(F.col("doc_id").cast("long"), partial).withColumn("row", F.monotonically_increasing_id())
-        # Once stored, a row keeps its number when a task is repeated, so ids need be neither unique nor evenly spread.
-        rows = materialize(numbered.select("row", "doc_id", "partial.*"), "partial_scores")
-        rare = rows.select("row", F.explode("rare_runs").alias("run")).join(terms, "run").select("row", *_TERMS)
-        parts = rows.drop("rare_runs").unionByName(rare, allowMissingColumns=True).groupBy("row")
-        totals = parts.agg(F.max("doc_id").alias("doc_id"), *[F.sum(name).alias(name) for name in _SUMS])
+        hot = share(docs.sparkSession, _HotPart.of(terms.select("run", "count", *TERMS), self.symbols, self.depth))
+        partial, is_request = _partial_scores(docs, hot), F.col("shard").isNotNull()
+        requests = partial.where(is_request).select("slice", "shard", "runs", "n_bytes", "owner")
+        own, rare = partial.where(~is_request).drop(*BUNDLE), summed_terms(requests, _rare_terms(terms, hot))
+        by_slice = own.unionByName(rare, allowMissingColumns=True).groupBy("slice")
+        totals = by_slice.applyInArrow(_text_totals, _TOTALS)
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)
         scores = [base.alias("base_score"), (base + F.col("lift")).alias("score")]
-        return totals.select("doc_id", "n_tokens", "n_known", *scores)
+        return totals.select("doc_id", "n_tokens", F.col("n_known").cast("long"), *scores)
 
 
 @dataclass(frozen=True)
@@ -133,28 +187,63 @@ class TextModelTrainer:
 
     def fit(self, docs: DataFrame) -> TextModel:
         """Learn from every row, repeats included. Learned from no rows, the model gives every text a score of 0."""
-        texts = texts_and_ids(docs).select("text")
+        with releasing_shuffles(docs.sparkSession), interim_tables(docs.sparkSession, "runs") as store:
+            return self._fit(texts_and_ids(docs).select("text"), store)
+
+    def _fit(self, texts: DataFrame, store: Store) -> TextModel:
         counted = texts.mapInArrow(_token_counts, "token string, count long")
         vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
         total, different = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common = _most_common(vocabulary, CODED_TOKENS).sort_by([("count", "descending"), ("token", "ascending")])
         symbols = Symbols(common["token"].combine_chunks().cast(pa.string()))
-        parts = materialize(_as_runs(vocabulary, symbols), "runs")
+        parts = store(_as_runs(vocabulary, symbols))
         root = parts.withColumn("probability", (F.col("count") + 1) / (total + different + 1))
         level, levels = root.where(F.col("count") >= self.min_count), []
         for depth in range(1, self.max_depth + 1):
             if level.isEmpty():
                 break
             longer = frequent_runs(texts, symbols, level, depth + 1, self.min_count, total)
-            level = materialize(next_level(longer, level, depth, self.smoothing), "runs")
+            level = store(next_level(longer, level, depth, self.smoothing))
             levels.append(level)
-        for part in grow(levels, self.smoothing, self.min_divergence):
+        for part in grow(levels, self.smoothing, self.min_divergence, store):
             parts = parts.unionByName(part, allowMissingColumns=True)
         lifts = [(F.sum(name) if levels else F.lit(0.0)).alias(name) for name in ("other_lift", "listed_lift")]
         tree = materialize(parts.groupBy("run", "count").agg(*lifts).fillna(0), "suffix_tree")
         return TextModel(tree, symbols, len(levels), vocabulary, total, different)
 
 
+def _partial_scores(docs: DataFrame, hot: Broadcast) -> DataFrame:
+    """Rows of ``_PARTIAL_SCORES``. A text is known by its ``slice`` and by ``owner``, its place in that slice."""
+
+    def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, ids, numbers in text_slices(batches):
+            sums, requests = hot.value.partial_scores(texts)
+            arrays = {name: as_lists(pa.array(values), [len(texts)]) for name, values in sums.items()}
+            for columns in (arrays | {"doc_id": as_lists(ids, [len(texts)])}, requests):
+                size = len(columns["owner"])
+                blank = {field.name: pa.nulls(size, field.type) for field in _PARTIAL_SCORES}
+                yield pa.record_batch(blank | columns | {"slice": pa.repeat(numbers[0], size)})
+
+    numbered = texts_and_ids(docs).withColumn("row", F.monotonically_increasing_id())
+    # Once stored, a slice keeps its number when a task is repeated, so ids need be neither unique nor evenly spread.
+    return materialize(numbered.mapInArrow(score_slices, from_arrow_schema(_PARTIAL_SCORES)), "partial_scores")
+
+
+def _rare_terms(terms: DataFrame, hot: Broadcast) -> DataFrame:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in text_slices(batches):
+            yield pa.record_batch(hot.value.rare_terms(*columns))
+
+    return terms.select("run", *TERMS).mapInArrow(bundle, from_arrow_schema(pa.schema(TABLE)))
+
+
+def _text_totals(parts: pa.Table) -> pa.Table:
+    """A row for each text of one slice, from the slice's own sums and the answers to its requests."""
+    owners = pc.list_flatten(parts["owner"]).to_numpy()
+    sums = {name: np.bincount(owners, pc.list_flatten(parts[name]).to_numpy()) for name in TERMS}
+    return pa.table({name: pc.list_flatten(parts[name]) for name in ("doc_id", "n_tokens")} | sums)
+
+
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (texts,) in text_slices(batches, COUNTED_BYTES):
         yield pa.record_batch(pc.value_counts(tokenize(texts).values).flatten(), ["token", "count"])

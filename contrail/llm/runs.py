@@ -1,7 +1,7 @@
 """Exact counts of the runs of neighbouring tokens in a corpus.
 
-A run is written as its tokens' symbols with spaces between them, and is always counted and matched by that string.
-Hashes only deal runs out to tasks and rule out those that are certain to be absent from a table.
+A run is written as its tokens' symbols with spaces between them, and is always counted and matched by those symbols.
+Hashes only deal runs out to tasks, point to candidates and rule out runs that are certain to be absent from a table.
 """
 
 import math
@@ -11,6 +11,7 @@ from functools import cached_property
 from itertools import chain, count, islice, product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.arrays import GOLDEN, as_lists, ranges
 from contrail.llm.batches import share, text_slices
-from contrail.llm.words import Words, hash_strings, split_words
+from contrail.llm.words import Words, hash_strings, split_words, utf8_bytes
 
 # No word is empty, so this can stand for the end of a text. As a context, it stands for the beginning of one.
 END = ""
@@ -45,6 +46,27 @@ def tokenize(texts: pa.StringArray) -> Words:
     return Words(pa.concat_arrays([words.values, pa.array([END])]).take(places), words.counts + 1)
 
 
+class StringIndex:
+    """Finds strings by their hashes and confirms each by its bytes. Unlike ``index_in``, it builds its table once."""
+
+    def __init__(self, strings: pa.StringArray):
+        hashes = pd.Index(hash_strings(strings))
+        collides = hashes.duplicated()
+        self._strings, self._hashes = strings, hashes[~collides]
+        self._places, self._colliding = np.flatnonzero(~collides), np.flatnonzero(collides)
+
+    def places(self, wanted: pa.StringArray) -> np.ndarray:
+        """The place of each of ``wanted`` among the strings, or -1."""
+        places = self._hashes.get_indexer(hash_strings(wanted))
+        found = np.flatnonzero(places >= 0)
+        places[found] = self._places[places[found]]
+        differs = pc.not_equal(wanted.take(found), self._strings.take(places[found]))
+        mistaken = found[differs.to_numpy(zero_copy_only=False)]
+        others = pc.index_in(wanted.take(mistaken), self._strings.take(self._colliding))
+        places[mistaken] = pc.take(self._colliding, others).fill_null(-1).to_numpy()
+        return places
+
+
 @dataclass(frozen=True)
 class Symbols:
     """A different symbol for every token: a short code for the ``common`` ones, and any other spelled out."""
@@ -56,10 +78,17 @@ class Symbols:
         codes = chain.from_iterable(product(_DIGITS, repeat=length) for length in count(1))
         return pa.array(["".join(code) for code in islice(codes, len(self.common))], pa.string())
 
+    @cached_property
+    def _index(self) -> StringIndex:
+        return StringIndex(self.common)
+
     def of(self, tokens: pa.StringArray) -> pa.StringArray:
         """The symbol of each token."""
-        spelled = pc.binary_join_element_wise(_SPELLED_OUT, tokens, "")
-        return pc.coalesce(self._codes.take(pc.index_in(tokens, self.common)), spelled)
+        places = self._index.places(tokens)
+        others = np.flatnonzero(places < 0)
+        places[others] = len(self._codes) + np.arange(len(others))
+        spelled = pc.binary_replace_slice(tokens.take(others), 0, 0, _SPELLED_OUT)
+        return pa.concat_arrays([self._codes, spelled]).take(places)
 
 
 class TextRuns:
@@ -69,32 +98,75 @@ class TextRuns:
         self.tokens = tokenize(texts)
         coded = self.tokens.values.dictionary_encode()
         self._symbols, self._numbers = symbols.of(coded.dictionary), coded.indices.to_numpy()
-        self._hashes = hash_strings(self._symbols)[self._numbers]
-        self._preceding = ranges(np.ones_like(self.tokens.counts), self.tokens.counts)
+        self._hashes = [hash_strings(self._symbols).take(self._numbers)]
+        self.preceding = ranges(np.ones_like(self.tokens.counts), self.tokens.counts)
+
+    def places(self, symbols: StringIndex) -> np.ndarray:
+        """The place of each token among ``symbols``, or -1."""
+        return symbols.places(self._symbols).take(self._numbers)
 
     def fits(self, length: int) -> np.ndarray:
         """Whether a run of ``length`` ends at each place. The beginning of a text counts as a token."""
-        return self._preceding >= length - 1
+        return self.preceding >= length - 1
 
     def hashes(self, length: int) -> np.ndarray:
         """What ``hash_runs`` gives for the run of ``length`` at each place where one fits."""
-        hashes = self._hashes
-        for _ in range(length - 1):
+        while len(self._hashes) < length:
             # Every text ends with END, so the token before any text's first is END as well.
-            hashes = np.roll(hashes, 1) * GOLDEN + self._hashes
-        return hashes
+            longer = np.roll(self._hashes[-1], 1)
+            longer *= GOLDEN
+            longer += self._hashes[0]
+            self._hashes.append(longer)
+        return self._hashes[length - 1]
 
     def written(self, length: int, ends: np.ndarray) -> pa.StringArray:
         """The runs of ``length`` at the places ``ends``."""
-        symbols = [self._symbols.take(self._numbers[ends - back]) for back in reversed(range(length))]
-        return pc.binary_join_element_wise(*symbols, " ")
+        numbers = np.stack([self._numbers.take(ends - back) for back in reversed(range(length))], axis=1)
+        numbers[:, 1:] += len(self._symbols)
+        data, offsets = utf8_bytes(self._bare_and_spaced.take(numbers.ravel()))
+        return pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets[::length].copy()), pa.py_buffer(data))
+
+    @cached_property
+    def _bare_and_spaced(self) -> pa.StringArray:
+        return pa.concat_arrays([self._symbols, pc.binary_replace_slice(self._symbols, 0, 0, " ")])
 
 
 def hash_runs(runs: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each run."""
     symbols = split_words(runs)
+    return hash_suffixes(symbols, symbols.counts)
+
+
+def hash_suffixes(symbols: Words, lengths: np.ndarray) -> np.ndarray:
+    """What ``hash_runs`` gives for the last ``lengths`` of each run's ``symbols``."""
     following = -ranges(1 - symbols.counts, symbols.counts)
-    return np.add.reduceat(symbols.hashes * GOLDEN ** following.astype(np.uint64), symbols.offsets[:-1])
+    weights = GOLDEN ** following.astype(np.uint64) * (following < np.repeat(lengths, symbols.counts))
+    return np.add.reduceat(symbols.hashes * weights, symbols.offsets[:-1])
+
+
+def without_first_token(runs: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """What follows the first token in each run that has several, and the places of those runs."""
+    halves = pc.split_pattern(runs, " ", max_splits=1)
+    offsets = halves.offsets.to_numpy()
+    longer = np.flatnonzero(np.diff(offsets) > 1)
+    return halves.values.take(offsets[longer] + 1), longer
+
+
+def suffix_places(runs: pa.StringArray, index: StringIndex) -> np.ndarray:
+    """For each run, the place in ``index`` of what follows its first token, or -1."""
+    places, (suffixes, longer) = np.full(len(runs), -1), without_first_token(runs)
+    places[longer] = index.places(suffixes)
+    return places
+
+
+def summed_over_suffixes(terms: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Each run's column of ``terms`` plus those of all its ``suffixes``, and then zeros, which the place -1 finds."""
+    terms, suffixes = np.pad(terms, [(0, 0), (0, 1)]), np.append(suffixes, -1)
+    totals, places = terms.copy(), suffixes
+    while places.max() >= 0:
+        totals += terms.take(places, axis=1)
+        places = suffixes.take(places)
+    return totals
 
 
 @dataclass(frozen=True)

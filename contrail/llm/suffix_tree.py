@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.session import materialize
+from contrail.sources.files import Store
 
 
 def next_level(runs: DataFrame, shorter: DataFrame, depth: int, smoothing: float) -> DataFrame:
@@ -22,12 +22,12 @@ def next_level(runs: DataFrame, shorter: DataFrame, depth: int, smoothing: float
     """
     contexts = shorter.select(F.col("run").alias("context"), F.col("count").alias("seen"))
     suffixes = shorter.select(F.col("run").alias("suffix"), F.col("probability").alias("inherited"))
-    parts = {"context": F.substring_index("run", " ", depth), "suffix": F.substring_index("run", " ", -depth)}
-    joined = runs.withColumns(parts).join(contexts, "context").join(suffixes, "suffix").drop("suffix")
+    joined = runs.join(suffixes, F.substring_index("run", " ", -depth) == F.col("suffix")).drop("suffix")
+    joined = joined.join(contexts, F.substring_index("run", " ", depth) == F.col("context"))
     return joined.withColumn("probability", _smoothed(F.col("count"), F.col("inherited"), smoothing))
 
 
-def grow(levels: Sequence[DataFrame], smoothing: float, min_divergence: float) -> Iterator[DataFrame]:
+def grow(levels: Sequence[DataFrame], smoothing: float, min_divergence: float, store: Store) -> Iterator[DataFrame]:
     """The tree as tables of ``run`` and ``count``, with either an ``other_lift`` or a ``listed_lift``.
 
     Any token after a retained context has the context's ``other_lift``. One that the context lists has the
@@ -45,7 +45,7 @@ def grow(levels: Sequence[DataFrame], smoothing: float, min_divergence: float) -
             parents = longer.select(F.substring_index("context", " ", -depth).alias("context")).distinct()
             contexts = contexts.join(parents.withColumn("is_parent", F.lit(True)), "context", "left")
             is_retained |= F.col("is_parent").isNotNull()
-        retained = materialize(contexts.where(is_retained).select("context", "seen", "other_lift"), "contexts")
+        retained = store(contexts.where(is_retained).select("context", "seen", "other_lift"))
         listed_lift = F.log10(F.col("probability") / F.col("inherited")) - F.col("other_lift")
         yield retained.select(F.col("context").alias("run"), F.col("seen").alias("count"), "other_lift")
         yield level.join(retained, "context").select("run", "count", listed_lift.alias("listed_lift"))
@@ -53,7 +53,8 @@ def grow(levels: Sequence[DataFrame], smoothing: float, min_divergence: float) -
 
 
 def _contexts(level: DataFrame, smoothing: float) -> DataFrame:
-    sums = level.groupBy("context", "seen").agg(
+    sums = level.groupBy("context").agg(
+        F.max("seen").alias("seen"),
         F.count("*").alias("listed"),
         F.sum("count").alias("count"),
         F.sum("inherited").alias("inherited"),

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -80,6 +81,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, and not at some later garbage collection.
+
+    A chain of steps that each store their result then needs the disk of its largest shuffle, and not that of all.
+    """
+    before = spark.conf.get(SHUFFLE_RELEASE_SETTING, None)
+    spark.conf.set(SHUFFLE_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_RELEASE_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_RELEASE_SETTING, before)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a table whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,13 +1,17 @@
 """Folders of files, on whatever storage the session is set up for."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from contrail.session import task_slots
+from contrail.session import new_work_folder, task_slots
+
+Store = Callable[[DataFrame], DataFrame]
 
 # A backlog of files is worked off in batches of this many bytes for each task slot of the cluster.
 BATCH_BYTES_PER_SLOT = 128 * 1024 * 1024
@@ -90,3 +94,19 @@ class Folder:
         """Fetch a listing from the JVM in one call, and not in several for each entry."""
         paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
+@contextmanager
+def interim_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize``, whose tables lie in a new folder that is removed when the block ends."""
+    folder = Folder(spark, new_work_folder(spark, label))
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
