@@ -51,6 +51,19 @@ def test_loads_are_appended_once_and_the_hour_stays_unique(spark, database, ware
     assert notes == [("callsign_too_long",), ("country_missing",)]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_embedded_database_lies_in_a_shared_folder_given_as_path_or_uri(
+    spark, warehouse, tmp_path, monkeypatch, scheme
+):
+    folder = tmp_path / "shared #1"
+    with monkeypatch.context() as patch:
+        patch.setattr("contrail.session.shared_folder", lambda _: f"{scheme}{folder}")
+        database = scratch_database(spark)
+    loading.load_batch_into_database(database, warehouse, batch(spark, {}), 0)
+    assert row_counts(database) == [1] * 5
+    assert len(list(folder.glob("database-*/service.properties"))) == 1
+
+
 def test_the_dashboard_can_be_made_from_the_database(spark, database, warehouse):
     recent = batch(spark, {"event_timestamp": NOW_SECOND}, {"icao24": "b", "event_timestamp": NOW_SECOND})
     old = batch(spark, {"icao24": "c"}).withColumn("received_at", F.lit(ago(days=2)))
