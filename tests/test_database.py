@@ -102,6 +102,14 @@ def test_the_registry_refuses_overlong_runs_and_survives_a_failed_load(spark, da
     assert tuples(register(stored, runs((5, "m", NOW))).where("NOT is_active"), "run_id") == [(1,)]
 
 
+def test_runs_are_registered_when_the_shared_folder_is_a_uri(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("contrail.session.shared_folder", lambda _: f"file://{tmp_path}")
+        stored = DatabaseRegistry(scratch_database(spark))
+    runs = table(spark, MODEL_RUN, [{"run_id": run_id, "model_name": "m", "trained_at": NOW} for run_id in (1, 2)])
+    assert tuples(register(stored, runs), "run_id", "is_active") == [(1, False), (2, True)]
+
+
 def test_rows_doubled_by_a_repeated_task_are_not_published(spark, database, warehouse, monkeypatch):
     def doubling_the_last_layer(_, rows):
         return (rows.union(rows) if "bucket" in rows.columns else rows).write
