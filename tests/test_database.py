@@ -1,5 +1,7 @@
 """The relational sink, against the embedded database that ships with Spark."""
 
+from contextlib import contextmanager
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -110,6 +112,25 @@ def test_runs_are_registered_when_the_shared_folder_is_a_uri(spark, tmp_path, mo
     assert tuples(register(stored, runs), "run_id", "is_active") == [(1, False), (2, True)]
 
 
+def test_a_long_registry_takes_a_new_run_within_a_statement_timeout(spark, database, monkeypatch):
+    transaction = Database._transaction
+
+    @contextmanager
+    def with_timeout(self):
+        with transaction(self) as statement:
+            statement.setQueryTimeout(20)
+            yield statement
+
+    def runs(run_ids):
+        return table(spark, MODEL_RUN, [{"run_id": run_id, "model_name": "m", "trained_at": NOW} for run_id in run_ids])
+
+    monkeypatch.setattr(Database, "_transaction", with_timeout)
+    stored = DatabaseRegistry(database)
+    register(stored, runs(range(30_000)))
+    updated = register(stored, runs([0, 30_000]))
+    assert tuples(updated, "run_id", "is_active") == [(run_id, run_id == 30_000) for run_id in range(30_001)]
+
+
 def test_rows_doubled_by_a_repeated_task_are_not_published(spark, database, warehouse, monkeypatch):
     def doubling_the_last_layer(_, rows):
         return (rows.union(rows) if "bucket" in rows.columns else rows).write
